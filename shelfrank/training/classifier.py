@@ -1,0 +1,27 @@
+"""Logistic regression whose result is a plain column expression."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.sources.scratch import materialize
+
+
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str, ridge: float = 1e-3) -> Column:
+    """Learn the boolean ``label`` from SQL ``features``, which must be finite and never null.
+
+    The returned probability is an ordinary expression, so scoring needs neither vectors nor a UDF. If the
+    examples hold only one class there is nothing to learn, and it is the smoothed share of positives.
+    """
+    values = ", ".join(f"CAST({feature} AS DOUBLE)" for feature in features)
+    table = materialize(examples.selectExpr(f"array({values}) AS features", f"CAST({label} AS INT) AS label"))
+    count, positives = table.selectExpr("count(*)", "count_if(label = 1)").first()
+    if positives in (0, count):
+        return F.lit((positives + 1) / (count + 2))
+    vectors = table.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=ridge, maxIter=50, tol=1e-5).fit(vectors)
+    terms = (f"{weight!r}D * ({feature})" for weight, feature in zip(model.coefficients.toArray().tolist(), features))
+    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
