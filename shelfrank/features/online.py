@@ -54,6 +54,11 @@ class OnlineTable:
         """The stored rows that still hold at ``now``."""
         return self.read().where(f"expires_at >= {timestamp(now)}")
 
+    def with_expiry_flag(self, now: datetime) -> DataFrame:
+        """All stored rows, with ``is_expired`` as of ``now``."""
+        view, flag = self.view, f"expires_at < {timestamp(now)} AS is_expired"
+        return self.read().selectExpr(view.key, view.time, "expires_at", flag, *view.features)
+
     def lookup(self, requests: DataFrame, time: str) -> DataFrame:
         """Add the features to each request, and their ``status`` at its time: present, expired or missing."""
         view = self.view

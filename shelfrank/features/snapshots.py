@@ -61,7 +61,7 @@ def daily_snapshots(users: DataFrame, events: DataFrame, first: date, last: date
 def backfill(history: Table, users: DataFrame, events: DataFrame, first: date, last: date) -> DataFrame:
     """Store the snapshots of a range of dates, replacing only those dates, and return the whole history."""
     dates = [str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
-    history.replace_partitions(daily_snapshots(users, events, first, last), "CAST(event_timestamp AS DATE)", dates)
+    history.replace_partitions(daily_snapshots(users, events, first, last), F.to_date("event_timestamp"), dates)
     return history.read()
 
 

@@ -37,6 +37,11 @@ def micros_between(start: str, end: str) -> str:
     return f"(({end} - {start}) DIV {_MICROSECOND})"
 
 
+def seconds_between(start: str, end: str) -> str:
+    """Seconds from ``start`` to ``end``, with fractions."""
+    return f"({micros_between(start, end)} / {MICROS_PER_SECOND})"
+
+
 def epoch_micros(time: str) -> str:
     """Microseconds since 1970."""
     return micros_between(_EPOCH, time)

@@ -72,16 +72,10 @@ def _load(path: str, entry: RawFile, target: Namespace) -> dict:
     if header is None:
         log.warning("skipped %s: it is missing or empty", entry.file_name)
         return report | {"status": "skipped", "rows_loaded": 0, "rows_rejected": 0}
-
-    def store(name: str, rows: DataFrame) -> int:
-        stored = target.table(name).replace(rows)
-        target.publish(name)
-        return stored.count()
-
     columns = entry.columns_for(header)
     lines = csv_files.records(csv_files.with_origin(target.spark.read.text(path)), header)
     fits = csv_files.has_fields("line_text", len(columns))
     fields = lines.where(fits).select(csv_files.split_fields("line_text", columns).alias("fields"))
-    rejected = store(f"{entry.table_name}_rejected", lines.where(~fits).select("file_path", "line_text"))
-    loaded = store(entry.table_name, fields.select("fields.*"))
-    return report | {"status": "loaded", "rows_loaded": loaded, "rows_rejected": rejected}
+    rejected = target.store(f"{entry.table_name}_rejected", lines.where(~fits).select("file_path", "line_text"))
+    loaded = target.store(entry.table_name, fields.select("fields.*"))
+    return report | {"status": "loaded", "rows_loaded": loaded.count(), "rows_rejected": rejected.count()}

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,14 +114,14 @@ class _Broadcast(Factorization):
         ridge = self._regularization * np.eye(self._vectors.shape[1])
         solved = (
             self._baskets.mapInArrow(
-                lambda batches: solver.value.evidence(batches, bands), f"{algebra.EVIDENCE_SCHEMA}, band int"
+                lambda batches: solver.evidence(batches, bands), f"{algebra.EVIDENCE_SCHEMA}, band int"
             )
             .repartitionById(bands, "band")
             .sortWithinPartitions("key")
             .mapInArrow(lambda batches: algebra.solve_evidence(batches, ridge), algebra.SOLUTION_SCHEMA)
             .toArrow()
         )
-        solver.destroy()
+        solver.products.destroy()
         self._vectors = np.zeros_like(self._vectors)
         self._vectors[np.searchsorted(self._codes, solved["key"])] = to_matrix(solved["factors"])
         user_lengths = solved["shared_trace"][0].as_py() - ridge.trace()
@@ -129,22 +130,22 @@ class _Broadcast(Factorization):
     def users(self) -> DataFrame:
         solver = self._user_solver()
         schema = "user_id bigint, factors array<float>, seen_codes array<bigint>"
-        return self._baskets.mapInArrow(lambda batches: solver.value.users(batches), schema)
+        return self._baskets.mapInArrow(lambda batches: solver.users(batches), schema)
 
     def products(self) -> DataFrame:
         columns = {"product_code": self._codes, "factors": from_matrix(self._vectors.astype(np.float32))}
         return self._spark.createDataFrame(pa.table(columns))
 
-    def _user_solver(self):
-        solver = _UserSolver(self._codes, self._seen_by_users, self._regularization)
-        return self._spark.sparkContext.broadcast(solver)
+    def _user_solver(self) -> "_UserSolver":
+        products = self._spark.sparkContext.broadcast((self._codes, self._seen_by_users))
+        return _UserSolver(products, self._regularization)
 
 
 class _UserSolver:
-    """Solves baskets inside a task, a bounded block at a time."""
+    """Solves baskets inside a task, a bounded block at a time, against sorted product codes and their vectors."""
 
-    def __init__(self, codes: np.ndarray, vectors: np.ndarray, regularization: float):
-        self._codes, self._vectors, self._regularization = codes, vectors, regularization
+    def __init__(self, products: Broadcast, regularization: float):
+        self.products, self._regularization = products, regularization
 
     def users(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -160,13 +161,13 @@ class _UserSolver:
             yield common.append_column("band", pa.array(range(bands), pa.int32()))
             (codes, sizes), (strengths, _) = flatten(block["seen_codes"]), flatten(block["strengths"])
             for batch in algebra.gather_evidence(codes, users, owners(sizes), strengths):
-                band = np.searchsorted(self._codes, batch["key"]) % bands
+                band = np.searchsorted(self.products.value[0], batch["key"]) % bands
                 yield batch.append_column("band", pa.array(band, pa.int32()))
 
     def _solve(self, block: pa.Table) -> np.ndarray:
         (codes, sizes), (strengths, _) = flatten(block["seen_codes"]), flatten(block["strengths"])
-        members = np.searchsorted(self._codes, codes)
-        return algebra.solve_baskets(self._vectors, self._regularization, sizes, members, strengths)
+        known, vectors = self.products.value
+        return algebra.solve_baskets(vectors, self._regularization, sizes, np.searchsorted(known, codes), strengths)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -47,21 +47,28 @@ def find_hot_keys(keys: Sequence[str], rows: DataFrame, *more_rows: DataFrame) -
     return HotKeys(tuple(keys), tuple(sorted(key for key, count in heaviest if count >= threshold)))
 
 
+def salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a join: spread the ``rows`` of hot keys over many salts, and copy their ``lookup`` rows to each.
+
+    Returns both sides and the columns to join on. Without hot keys the sides are unchanged.
+    """
+    if not hot:
+        return rows, lookup, list(hot.keys)
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    spread = rows.withColumn("_salt", F.expr(f"IF({hot.condition}, pmod(hash(*), {salts}), 0)"))
+    alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in hot.keys})
+    copied = alike.withColumn("_salt", F.expr(f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))"))
+    return spread, copied, [*hot.keys, "_salt"]
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key. ``how`` is inner, left, semi or anti.
+    """Join ``rows`` to a table with few rows per key, salting hot keys. ``how`` is inner, left, semi or anti.
 
-    The rows of a hot key are salted over all shuffle partitions and its lookup rows are copied to each.
-    Adaptive execution can't do that when the lookup side comes straight from an aggregation or a window.
+    Adaptive execution can't split a hot key when the lookup side comes straight from an aggregation or a window.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    hot = find_hot_keys(keys, rows) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.expr(f"IF({hot.condition}, pmod(hash(*), {salts}), 0)"))
-    alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    copied = alike.withColumn("_salt", F.expr(f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))"))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    rows, lookup, on = salted(rows, lookup, find_hot_keys(keys, rows) if hot is None else hot)
+    return rows.join(lookup, on, how).drop("_salt")

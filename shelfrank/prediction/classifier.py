@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from shelfrank.sources.scratch import materialize
 
 
+def log_scaled(column: str) -> str:
+    """ln(1 + x), which tames heavy tails. Negative, missing and non-finite values count as 0."""
+    value = f"CAST({column} AS DOUBLE)"
+    return f"IF({value} > 0 AND {value} < double('Infinity'), log1p({value}), 0D)"
+
+
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str, ridge: float = 1e-3) -> Column:
     """Learn the boolean ``label`` from SQL ``features``, which must be finite and never null.
 
@@ -23,5 +29,6 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str, ri
         return F.lit((positives + 1) / (count + 2))
     vectors = table.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=ridge, maxIter=50, tol=1e-5).fit(vectors)
-    terms = (f"{weight!r}D * ({feature})" for weight, feature in zip(model.coefficients.toArray().tolist(), features))
-    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
+    weights = model.coefficients.toArray().tolist()
+    terms = " + ".join(f"{weight!r}D * CAST({feature} AS DOUBLE)" for weight, feature in zip(weights, features))
+    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {terms})))")

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfrank.operators.skew import lookup_join
+from shelfrank.operators.skew import HotKeys, lookup_join
 from shelfrank.serving.cache import RecommendationCache
 from shelfrank.serving.popularity import most_popular
 from shelfrank.training.model import Model
@@ -35,11 +35,15 @@ def answer_requests(
     The fallback is never cached.
     """
     cache.refresh(model.for_users(requests), now)
-    lists = cache.fresh(model, now).select("user_id", "items")
-    return lookup_join(requests.select("request_id", "user_id"), lists, ["user_id"]).selectExpr(
-        "request_id",
-        "user_id",
-        f"inline(coalesce(items, {_as_items(fallback)}))",
+    answers = with_lists(requests.select("request_id", "user_id"), cache.fresh(model, now), fallback)
+    return answers.selectExpr("request_id", "user_id", "inline(items)", "note")
+
+
+def with_lists(requests: DataFrame, entries: DataFrame, fallback: Fallback, hot: HotKeys | None = None) -> DataFrame:
+    """Add to each request the ``items`` of its user's cache entry, or the fallback's and a ``note``."""
+    return lookup_join(requests, entries.select("user_id", "items"), ["user_id"], hot=hot).selectExpr(
+        *requests.columns,
+        f"coalesce(items, {_as_items(fallback)}) AS items",
         f"IF(items IS NULL, '{FALLBACK_NOTE}', NULL) AS note",
     )
 

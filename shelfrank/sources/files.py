@@ -2,23 +2,25 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -26,7 +28,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The non-empty files that Spark would read at ``path``, a file or a flat folder, sorted by name."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     filled = (s.getPath() for s in file_system.listStatus(location) if s.isFile() and s.getLen() > 0)
@@ -35,14 +37,14 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The greatest path that matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     matches = file_system.globStatus(location)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -53,8 +55,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. An existing file is an error."""
     folder, _, name = path.rpartition("/")
-    file_system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
+    file_system, target = locate(spark, path)
+    _, draft = locate(spark, f"{folder}/.{name}.{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -62,9 +64,3 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{path} was written by another job")
-
-
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, by which file streams order their input."""
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)

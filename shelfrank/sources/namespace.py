@@ -33,7 +33,7 @@ class Namespace:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.name)} LOCATION '{location}'")
         for name in files.names_in(self.spark, self.folder):
             if self.table(name).exists():
-                self.publish(name)
+                self._publish(name)
         return self
 
     def qualified(self, name: str) -> str:
@@ -56,7 +56,12 @@ class Namespace:
         """Make Parquet files a member, without copying them."""
         self.create_view(name, f"SELECT * FROM parquet.{_quoted(parquet_path)}")
 
-    def publish(self, name: str) -> None:
-        """Point the catalog at the current files of a table that was written with ``replace``."""
+    def store(self, name: str, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Replace a table whole, point the catalog at its new files, and return it as read back."""
+        stored = self.table(name).replace(rows, note)
+        self._publish(name)
+        return stored
+
+    def _publish(self, name: str) -> None:
         (folder,) = self.table(name).folders()
         self.attach(name, folder)

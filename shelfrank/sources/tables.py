@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,18 +83,9 @@ class Table:
         current = self._existing()
         return self._scan([part for part, note in current.parts.items() if where_note(note)], current.schema)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        mark: Mark | None = None,
-        *,
-        note: dict | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return it as read back."""
-        current = self._current()
-        if not current.has(mark):
-            self._commit(current, {self._write(rows, partition_by): note or {}}, rows.schema, mark)
+        self._commit(self._current(), {self._write(rows): note or {}}, rows.schema, None)
         return self.read()
 
     def append(self, rows: DataFrame, mark: Mark | None = None, *, note: dict | None = None) -> None:
@@ -103,14 +94,18 @@ class Table:
         if not current.has(mark):
             self._commit(current, {**current.parts, self._write(rows): note or {}}, rows.schema, mark)
 
-    def replace_partitions(self, rows: DataFrame, partition: str, values: Iterable[str]) -> None:
-        """Replace the partitions named in ``values``; the SQL expression ``partition`` places each row."""
+    def replace_partitions(
+        self, rows: DataFrame, partition: Column, values: Iterable[str], mark: Mark | None = None
+    ) -> None:
+        """Replace the partitions named in ``values``; ``partition`` places each row."""
         current, values = self._current(), sorted(values)
-        folder = self._write(rows.withColumn("part", F.expr(partition)), ["part"])
+        if current.has(mark):
+            return
+        folder = self._write(rows.withColumn("part", partition), ["part"])
         filled = set(files.names_in(self.spark, self._folder(folder)))
         kept = {part: note for part, note in current.parts.items() if note["value"] not in values}
         added = {f"{folder}/part={value}": {"value": value} for value in values if f"part={value}" in filled}
-        self._commit(current, kept | added, rows.schema, None)
+        self._commit(current, kept | added, rows.schema, mark)
 
     def _folder(self, part: str) -> str:
         return f"{self.path}/data/{part}"
@@ -158,10 +153,12 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self._precedence = f"{newest_by} DESC, _written DESC" if newest_by else "_written DESC"
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or of the keys that match ``among``, which holds key columns only."""
         current = self._existing()
         rows = self._scan(current.parts, current.schema)
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "semi")
         return (self._winners(rows) if len(current.parts) > 1 else rows).drop("_written")
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from uuid import NAMESPACE_OID, uuid5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +56,7 @@ class ParameterSearch:
 
     def __init__(self, registry: Registry, name: str, grid: Sequence[AlsParams]):
         self._registry = registry
-        self._runs = [Run(name, params, uuid5(NAMESPACE_OID, f"{name} {params}").hex) for params in grid]
+        self._runs = [Run.named("search", name, params) for params in grid]
 
     def run(self, events: DataFrame, at_once: int = 4) -> DataFrame:
         """Fit, store and evaluate every setting that hasn't finished yet, and return the ``results``."""

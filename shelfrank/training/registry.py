@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
-from uuid import uuid4
+from uuid import NAMESPACE_OID, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ class Run:
     parent_run_id: str | None = None
     metrics: dict[str, float | None] = field(default_factory=dict)
 
+    @classmethod
+    def named(cls, name: str, experiment: str, params: AlsParams, parent_run_id: str | None = None) -> "Run":
+        """A run whose id follows from its name and settings, so that a resumed job finds it again."""
+        return cls(experiment, params, uuid5(NAMESPACE_OID, f"{name} {experiment} {params}").hex, parent_run_id)
+
 
 class Registry:
     """Runs and their artifacts under ``folder``. Serving only ever sees runs that finished."""

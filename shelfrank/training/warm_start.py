@@ -50,6 +50,31 @@ def continue_training(
     return small_table(registry.spark, report, "sweep int, loss double, n_users bigint, n_products bigint")
 
 
+def partial_update(model: Model, pairs: DataFrame, regularization: float) -> tuple[Model, dict[str, float]]:
+    """Run one sweep over some users only, given all their ``pairs`` (user_id, product_code, strength).
+
+    Those users get their exact vectors. The products move toward what these users alone would make them, by a
+    ``step`` equal to their share of all users, so the vectors of the others stay meaningful. With all users
+    this is an ordinary sweep. Returns the new model and figures on the update.
+    """
+    both = pairs.selectExpr("user_id", "true AS active").distinct().join(
+        model.users.selectExpr("user_id", "true AS known"), "user_id", "full"
+    )
+    figures = both.selectExpr(
+        "count(*) AS n_users",
+        "count(active) AS refitted_users",
+        "count(*) - count(known) AS new_users",
+        "count(active) / greatest(count(*), 1) AS step",
+    ).first()
+    factorization = start_factorization(pairs, model.products, regularization)
+    factorization.sweep()
+    moved = f"zip_with(factors, target, (old, new) -> CAST(old + {figures.step!r}D * (new - old) AS FLOAT))"
+    targets = factorization.products().withColumnRenamed("factors", "target")
+    products = model.products.join(targets, "product_code").withColumn("factors", F.expr(moved)).drop("target")
+    others = model.users.join(pairs.select("user_id").distinct(), "user_id", "anti")
+    return Model(factorization.users().unionByName(others), products), figures.asDict()
+
+
 def _resumed(registry: Registry, run: Run) -> Run:
     """The run itself, or the latest unfinished one like it."""
     alike = (
