@@ -16,9 +16,9 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.functions.arrays import flatten, from_matrix, in_chunks, runs, to_lists, to_matrix
+from shelfrank.functions.arrays import from_matrix, in_chunks, runs, to_matrix
 
-EVIDENCE_SCHEMA = "key bigint, target array<double>, root array<float>"
+EVIDENCE_SCHEMA = "key bigint, target array<double>, root binary"
 SOLUTION_SCHEMA = "key bigint, factors array<double>, explained double, shared_trace double"
 
 _PAIRS_PER_STEP = 8192
@@ -65,13 +65,12 @@ def solve_baskets(
 
 
 def evidence_batch(keys: list, targets: list[np.ndarray], roots: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of ``EVIDENCE_SCHEMA``."""
-    values = np.concatenate(roots, dtype=np.float32).ravel()
+    """Rows of ``EVIDENCE_SCHEMA``. Roots travel as raw doubles, which Spark copies instead of converting."""
     return pa.record_batch(
         {
             "key": pa.array(keys, pa.int64()),
             "target": from_matrix(np.array(targets)),
-            "root": to_lists(values, np.array([root.size for root in roots])),
+            "root": pa.array([root.tobytes() for root in roots], pa.binary()),
         }
     )
 
@@ -121,11 +120,9 @@ def solve_evidence(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Ite
 
 def _sums_per_batch(batches: Iterable[pa.RecordBatch], rank: int) -> Iterator[tuple]:
     for batch in in_chunks(batches, _PAIRS_PER_STEP):
-        keys, targets = batch["key"], to_matrix(batch["target"])
-        values, lengths = flatten(batch["root"])
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        keys, targets, roots = batch["key"], to_matrix(batch["target"]), batch["root"].to_pylist()
         for run in runs(np.asarray(keys.is_null()), np.asarray(keys.fill_null(0))):
-            rows = values[offsets[run.start] : offsets[run.stop]].astype(np.float64).reshape(-1, rank)
+            rows = np.frombuffer(b"".join(roots[run])).reshape(-1, rank)
             yield keys[run.start].as_py(), rows.T @ rows, targets[run].sum(axis=0)
 
 

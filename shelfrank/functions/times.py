@@ -4,7 +4,7 @@ Built-ins such as ``date_trunc`` and ``timestampdiff`` pass through the session'
 results around clock changes. These fragments use interval arithmetic only: it is exact in every zone.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _FIRST_DAY = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -15,6 +15,11 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
+def utc_now() -> datetime:
+    """The present as a zone-less time in UTC."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def timestamp(moment: datetime) -> str:
     """A timestamp literal."""
     if moment.tzinfo is not None:

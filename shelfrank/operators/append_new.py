@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Mark, Table
 
 
@@ -14,7 +13,6 @@ def append_new(table: Table, rows: DataFrame, key: str, mark: Mark) -> None:
     """
     if table.has(mark):
         return
-    rows = materialize(rows)
     low, high = rows.selectExpr(f"min({key})", f"max({key})").first()
     note = {} if low is None else {"low": low, "high": high}
     if note and table.exists():

@@ -8,16 +8,17 @@ Every returned score is exact; only the choice of matches is approximate.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from shelfrank.functions.arrays import from_matrix, in_chunks, places_in_runs, runs, to_matrix, unit_rows
+from shelfrank.functions.scoring import CosineScorer, ItemScorer, Matches, best_per_row
 from shelfrank.operators.ranking import top_per_group
-from shelfrank.operators.vector_search import ItemScorer, Matches, VectorSearch, best_per_row
+from shelfrank.operators.vector_search import VectorSearch
 from shelfrank.sources.scratch import materialize
 
 _CALIBRATION_QUERIES = 400
@@ -45,11 +46,9 @@ def fit_centers(vectors: np.ndarray, cells: int, min_members: int = 1) -> np.nda
     return centers[sizes >= min(min_members, sizes.max())]
 
 
-def probes_needed(
-    scorer: ItemScorer, centers: np.ndarray, sample: pa.Table, count: int, recall: float
-) -> int:
+def probes_needed(scorer: ItemScorer, centers: np.ndarray, sample: pa.Table, count: int, recall: float) -> int:
     """The fewest cells to search so that the share ``recall`` of the sample's best matches is reached."""
-    rows, matches, _ = best_per_row(scorer.scores(sample), count) if sample.num_rows else ([], [], [])
+    rows, matches, _ = best_per_row(scorer.scores(sample), count)
     if not len(rows):
         return len(centers)
     closeness = (to_matrix(sample["factors"]) @ centers.T)[rows]
@@ -111,21 +110,25 @@ def approximate_best_items(
 ) -> DataFrame:
     """Like ``search.best_items``, finding about the share ``recall`` of the truly best items."""
     sample = queries.orderBy(F.xxhash64(search.query_key)).limit(_CALIBRATION_QUERIES).toArrow()
-    scorer = partial(CellScorer, sample=sample, count=search.count, recall=recall)
-    return search.best_items(queries, items, scorer)
+
+    def scorer(offered: pa.Table, key: str) -> ItemScorer:
+        if offered.num_rows <= search.count:
+            return ItemScorer(offered, key)
+        return CellScorer(offered, key, sample=sample, count=search.count, recall=recall)
+
+    return replace(search, scorer=scorer).best_items(queries, items)
 
 
 def approximate_neighbors(search: VectorSearch, points: DataFrame, recall: float = 0.9) -> DataFrame:
-    """For each of any number of points (``search.query_key``, unit-length ``factors``), its nearest others.
+    """For each of any number of points (``search.query_key``, non-zero ``factors``), its nearest others by cosine.
 
     Only the cell centers, fitted on a bounded sample, are broadcast. The points are shuffled to their
     cells, and large cells are cut into tiles.
     """
     key, count = search.query_key, search.count
-    points = materialize(points.select(key, "factors"))
+    points = points.select(key, "factors")
     # Of many equal points only the first few can be anybody's neighbor, since ties go to the smaller key.
-    members = materialize(top_per_group(points, ["hash(factors)", "factors"], key, count + 1, "_copy"))
-    members = members.drop("_copy")
+    members = materialize(top_per_group(points, ["hash(factors)", "factors"], key, count + 1, "_copy").drop("_copy"))
     centers, probes = _plan_cells(members, key, count, recall)
     shared = points.sparkSession.sparkContext.broadcast(centers)
 
@@ -135,10 +138,10 @@ def approximate_neighbors(search: VectorSearch, points: DataFrame, recall: float
                 nearest = nearest_cells(to_matrix(chunk["factors"]), shared.value, cells)
                 yield chunk.append_column("cells", from_matrix(nearest))
 
-        assigned = rows.mapInArrow(assign, f"{key} bigint, factors array<double>, cells array<bigint>")
-        return assigned.selectExpr(key, "factors", "explode(cells) AS cell")
+        assigned = rows.mapInArrow(assign, StructType([*rows.schema]).add("cells", ArrayType(LongType())))
+        return materialize(assigned).selectExpr(key, "factors", "explode(cells) AS cell")
 
-    candidates = replace(search, within="cell").best_items_per_tile(
+    candidates = replace(search, within="cell", scorer=CosineScorer).best_items_per_tile(
         in_cells(points, probes).withColumn("excluded", F.array(key)),
         in_cells(members, 1).withColumnRenamed(key, search.item_key),
     )
@@ -151,9 +154,8 @@ def _plan_cells(members: DataFrame, key: str, count: int, recall: float) -> tupl
     if not total:
         return np.empty((0, 0)), 1
     cells = max(1, min(_MAX_CELLS, math.isqrt(total), total // _SAMPLE_PER_CELL))
-    wanted = cells * _SAMPLE_PER_CELL
-    drawn = members.where(f"pmod(xxhash64({key}), {total}) < {wanted}").limit(2 * wanted)
-    scorer = ItemScorer(drawn.withColumn("excluded", F.array(key)).toArrow(), key)
+    drawn = members.sample(min(1.0, cells * _SAMPLE_PER_CELL / total), seed=0)
+    scorer = CosineScorer(drawn.withColumn("excluded", F.array(key)).toArrow(), key)
     centers = fit_centers(scorer.vectors, cells, min_members=count + 1)
     asking = scorer.items.take(np.random.default_rng(0).permutation(len(scorer.keys))[:_CALIBRATION_QUERIES])
     return centers, probes_needed(scorer, centers, asking, count, recall)

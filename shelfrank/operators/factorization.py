@@ -15,23 +15,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.functions import least_squares as algebra
 from shelfrank.functions.arrays import flatten, from_matrix, owners, to_matrix
 from shelfrank.functions.expressions import exprs
+from shelfrank.operators.baskets import per_user
 from shelfrank.operators.checks import DataError, collect_if_small
 from shelfrank.operators.skew import find_hot_keys, lookup_join
 from shelfrank.session import shuffle_partitions
 from shelfrank.sources.scratch import materialize
 
 MAX_BROADCAST_PRODUCTS = 100_000
-_MIN_PAIRS_PER_TASK = 10_000
+_MIN_PAIRS_PER_TASK = 50_000
 _MAX_PAIRS_PER_TASK = 2_000_000
+_MIN_PRODUCTS_PER_BAND = 4
 
 
 class Factorization(ABC):
-    """A factorization in progress. Vectors are read as ``factors``, an array of floats."""
+    """A factorization in progress. Vectors are read as ``factors``, an array of doubles."""
 
     @abstractmethod
     def fit_users(self) -> None:
@@ -93,7 +94,7 @@ class _Broadcast(Factorization):
         count, self._total_strength = _measure(pairs)
         cores = min(self._spark.sparkContext.defaultParallelism, 1 + count // _MIN_PAIRS_PER_TASK)
         tasks = max(cores, count // _MAX_PAIRS_PER_TASK)
-        self._bands = max(1, min(tasks, len(self._codes)))
+        self._bands = max(1, min(tasks, len(self._codes) // _MIN_PRODUCTS_PER_BAND))
         # A basket holds each product once, so it is no longer than the catalog, whose size was checked.
         baskets = pairs.repartition(tasks, "user_id").groupBy("user_id")
         self._baskets = materialize(
@@ -129,11 +130,11 @@ class _Broadcast(Factorization):
 
     def users(self) -> DataFrame:
         solver = self._user_solver()
-        schema = "user_id bigint, factors array<float>, seen_codes array<bigint>"
+        schema = "user_id bigint, factors array<double>, seen_codes array<bigint>"
         return self._baskets.mapInArrow(lambda batches: solver.users(batches), schema)
 
     def products(self) -> DataFrame:
-        columns = {"product_code": self._codes, "factors": from_matrix(self._vectors.astype(np.float32))}
+        columns = {"product_code": self._codes, "factors": from_matrix(self._vectors)}
         return self._spark.createDataFrame(pa.table(columns))
 
     def _user_solver(self) -> "_UserSolver":
@@ -149,7 +150,7 @@ class _UserSolver:
 
     def users(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            factors = from_matrix(self._solve(block).astype(np.float32))
+            factors = from_matrix(self._solve(block))
             yield from block.select(["user_id", "seen_codes"]).add_column(1, "factors", factors).to_batches()
 
     def evidence(self, batches: Iterable[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
@@ -209,11 +210,11 @@ class _Joined(Factorization):
         return float(self._total_strength - explained + self._regularization * gram.trace())
 
     def users(self) -> DataFrame:
-        seen = self._pairs.groupBy("user_id").agg(*exprs("sort_array(collect_list(product_code)) AS seen_codes"))
-        return self._users.withColumn("factors", F.expr("CAST(factors AS ARRAY<FLOAT>)")).join(seen, "user_id")
+        seen = per_user(self._pairs, "sort_array(collect_list(product_code)) AS seen_codes")
+        return self._users.join(seen, "user_id")
 
     def products(self) -> DataFrame:
-        return self._products.withColumn("factors", F.expr("CAST(factors AS ARRAY<FLOAT>)"))
+        return self._products
 
     def _gram(self, vectors: DataFrame) -> np.ndarray:
         rank = self._rank

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.arrays import flatten, owners
 from shelfrank.functions.expressions import exprs
+from shelfrank.operators.baskets import per_user
 from shelfrank.operators.checks import collect_if_small
 from shelfrank.operators.skew import find_hot_keys, lookup_join
 from shelfrank.sources.scratch import materialize
@@ -41,19 +42,17 @@ def _solve_with_broadcast(links: DataFrame, products: pa.Table, jump: float, tol
     """
     spark = links.sparkSession
     ids, degrees = np.asarray(products["product_id"]), np.asarray(products["user_count"])
-    # A basket holds each product once, so it is no longer than the catalog, whose size was checked.
-    grouped = links.groupBy("user_id").agg(*exprs("collect_list(product_id) AS basket"))
-    baskets = materialize(grouped.select("basket"))
+    baskets = materialize(per_user(links, "collect_list(product_id) AS basket").select("basket"))
 
-    per_user, residual = np.zeros(len(ids)), np.full(len(ids), jump / max(1, len(ids)))
+    shares, residual = np.zeros(len(ids)), np.full(len(ids), jump / max(1, len(ids)))
     direction, energy = residual / degrees, residual @ (residual / degrees)
     while np.abs(residual).sum() > tolerance * jump:
         image = degrees * direction - (1 - jump) * _spread(baskets, ids, direction)
         step = energy / (direction @ image)
-        per_user, residual = per_user + step * direction, residual - step * image
+        shares, residual = shares + step * direction, residual - step * image
         previous, energy = energy, residual @ (residual / degrees)
         direction = residual / degrees + energy / previous * direction
-    return spark.createDataFrame(products.add_column(1, "score", pa.array(per_user * degrees)))
+    return spark.createDataFrame(products.add_column(1, "score", pa.array(shares * degrees)))
 
 
 def _spread(baskets: DataFrame, ids: np.ndarray, sent: np.ndarray) -> np.ndarray:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.session import shuffle_partitions
 
-MIN_HOT_ROWS = 256
-_COUNTERS_PER_KEY = 16
-_MAX_COUNTERS = 1_000_000
+# Below this many rows, splitting a key costs more than it saves.
+MIN_HOT_ROWS = 10_000
+SAMPLED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -34,17 +35,14 @@ class HotKeys:
 def find_hot_keys(keys: Sequence[str], rows: DataFrame, *more_rows: DataFrame) -> HotKeys:
     """Find the keys, null included, that would fill half an average shuffle partition on their own.
 
-    It takes one scan of the key columns with a frequent-items sketch. The answer only decides how work is
-    spread, so an error of the sketch cannot change a result.
+    By that definition there are at most two per partition. They are estimated from a sample of the key
+    columns. The answer only decides how work is spread, so a sampling error cannot change a result.
     """
-    all_keys = rows.select(*keys)
-    for more in more_rows:
-        all_keys = all_keys.union(more.select(*keys))
-    slots = min(2 * shuffle_partitions(rows.sparkSession), _MAX_COUNTERS // _COUNTERS_PER_KEY)
-    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {slots}, {slots * _COUNTERS_PER_KEY})"
-    total, heaviest = all_keys.selectExpr("count(*)", sketch).first()
-    threshold = max(MIN_HOT_ROWS, total / slots)
-    return HotKeys(tuple(keys), tuple(sorted(key for key, count in heaviest if count >= threshold)))
+    all_keys = reduce(DataFrame.union, (side.select(*keys) for side in (rows, *more_rows)))
+    counts = all_keys.sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    fair_share = counts.selectExpr(f"sum(count) / {2 * shuffle_partitions(rows.sparkSession)}").scalar()
+    hot = counts.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_HOT_ROWS * SAMPLED_SHARE)))
+    return HotKeys(tuple(keys), tuple(sorted(row.hash for row in hot.collect())))
 
 
 def salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame, list[str]]:

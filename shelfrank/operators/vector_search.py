@@ -1,90 +1,41 @@
-"""Exact top-k search by dot product, without ever forming the query-item pairs as rows.
+"""Exact top-k search over vectors, without ever forming the query-item pairs as rows.
 
-Queries carry ``factors`` and ``excluded``, an array of item keys they must not get. Items carry
-``factors``. The other columns of both sides pass through to the result, next to ``score`` and the rank.
+Queries carry ``factors`` and ``excluded``, an array of item keys they must not get. Items carry ``factors``.
+The other columns of both sides pass through to the result, next to the rank and the ``score``.
 
-Items that pass a size check are broadcast, and the queries are scored where they lie. Otherwise both sides
-are cut into tiles of bounded size, each tile keeps its own best matches, and those are merged.
+Items that pass a size check are broadcast, and the queries are scored where they lie, with no shuffle.
+Otherwise both sides are cut into tiles, each tile keeps its own best matches, and those are merged.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from shelfrank.functions.arrays import flatten, in_chunks, owners, places_in_runs, to_matrix
-from shelfrank.functions.expressions import exprs
+from shelfrank.functions.arrays import in_chunks, places_in_runs, to_lists
+from shelfrank.functions.scoring import ItemScorer
 from shelfrank.operators.checks import collect_if_small
 from shelfrank.operators.ranking import top_per_group
+from shelfrank.operators.tiles import apply_in_tiles
 from shelfrank.sources.scratch import materialize
 
-_SCORES_PER_CHUNK = 1 << 19
+_INPUTS = ("factors", "excluded")
 
-# Parallel arrays of query rows, item rows and scores.
-Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def best_per_row(scores: np.ndarray, count: int) -> Matches:
-    """Each row's highest finite entries in falling order, ties to the left. Overwrites ``scores``."""
-    rows = np.arange(len(scores))
-    columns = np.empty((len(scores), min(count, scores.shape[1])), dtype=np.int64)
-    values = np.empty(columns.shape)
-    for place in range(columns.shape[1]):
-        columns[:, place] = best = scores.argmax(axis=1)
-        values[:, place] = scores[rows, best]
-        scores[rows, best] = -np.inf
-    found = values > -np.inf
-    return np.nonzero(found)[0], columns[found], values[found]
-
-
-class ItemScorer:
-    """A bounded set of items, ordered by key, against which a task scores its queries."""
-
-    def __init__(self, items: pa.Table, key: str):
-        self.items = items.sort_by(key)
-        self.keys = np.asarray(self.items[key])
-        self.vectors = to_matrix(self.items["factors"])
-        self.chunk_rows = max(16, _SCORES_PER_CHUNK // len(self.keys))
-        as_bytes = self.vectors.view(f"V{self.vectors.strides[0]}").ravel()
-        _, first, group = np.unique(as_bytes, return_index=True, return_inverse=True)
-        self._copies = np.flatnonzero(first[group] != np.arange(len(group)))
-        self._originals = first[group][self._copies]
-
-    def excluded(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The query rows and item rows that must not be matched. Unknown keys are ignored."""
-        keys, lengths = flatten(queries["excluded"])
-        places = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
-        known = self.keys[places] == keys
-        return owners(lengths)[known], places[known]
-
-    def scores(self, queries: pa.RecordBatch) -> np.ndarray:
-        """The dot product of every query and item, minus infinity where excluded."""
-        scores = to_matrix(queries["factors"]) @ self.vectors.T
-        # A matrix product may sum different columns in a different order; equal vectors must tie exactly.
-        scores[:, self._copies] = scores[:, self._originals]
-        scores[self.excluded(queries)] = -np.inf
-        return scores
-
-    def best_items(self, queries: pa.RecordBatch, count: int) -> Matches:
-        """Each query's best items, ordered by query and rank."""
-        return best_per_row(self.scores(queries), count)
-
-
-MakeScorer = Callable[[pa.Table, str], ItemScorer]
-_Kernel = Callable[[ItemScorer, Iterable[pa.RecordBatch]], Iterator[pa.Table]]
+_Kernel = Callable[[ItemScorer, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
 class VectorSearch:
     """A search for the ``count`` best matches, numbered in the column ``rank``.
 
-    Keys are unique bigint columns, and ties go to the smaller key. With ``within``, a column of both sides,
-    queries meet only the items that share its value, and keys need only be unique per value.
+    Keys are unique bigint columns, and ties go to the smaller key. With ``within``, a column of both sides
+    that is never null, queries meet only the items that share its value.
     """
 
     query_key: str
@@ -92,29 +43,39 @@ class VectorSearch:
     count: int
     rank: str
     within: str | None = None
+    scorer: Callable[[pa.Table, str], ItemScorer] = ItemScorer
     max_broadcast_items: int = 100_000
     tile_rows: int = 20_000
 
-    def best_items(self, queries: DataFrame, items: DataFrame, scorer: MakeScorer = ItemScorer) -> DataFrame:
-        """The best items of each query."""
+    def best_lists(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """One row per query, with its best items in rank order as the array ``matches``. It may be empty."""
         small = collect_if_small(items, self.max_broadcast_items)
         if small is not None:
-            return self._with_broadcast(queries, items, small, self._items_of_queries, scorer)
-        return self._merge(self.best_items_per_tile(queries, items, scorer), self.query_key, self.item_key)
-
-    def best_items_per_tile(
-        self, queries: DataFrame, items: DataFrame, scorer: MakeScorer = ItemScorer
-    ) -> DataFrame:
+            return self._with_broadcast(queries, small, self._lists, self._list_schema(queries, items))
+        queries, keys = materialize(queries), [*self._groups, self.query_key]
+        per_tile = self.best_items_per_tile(queries.select(*keys, *_INPUTS), materialize(items))
+        best = self._merge(per_tile, self.query_key, self.item_key)
+        match = F.struct(*(column for column in best.columns if column not in keys))
+        lists = best.groupBy(keys).agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        everyone = queries.drop(*_INPUTS).join(lists, keys, "left")
+        return everyone.withColumn("matches", F.coalesce("matches", F.array()))
+
+    def best_items(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """One row per query and match."""
+        return _unnested(self.best_lists(queries, items))
+
+    def best_items_per_tile(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Each query's best items in every tile that it meets, for callers that merge in their own way."""
-        return self._in_tiles(queries, items, self._items_of_queries, scorer)
+        return _unnested(self._in_tiles(queries, items, self._lists, self._list_schema(queries, items)))
 
     def best_queries(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """The best queries of each item. Each task sends at most ``count`` rows per item to the merge."""
+        schema = StructType([*queries.drop(*_INPUTS).schema, *self._match_schema(items)])
         small = collect_if_small(items, self.max_broadcast_items)
         if small is not None:
-            leaders = self._with_broadcast(queries, items, small, self._queries_of_items, ItemScorer)
+            leaders = self._with_broadcast(queries, small, self._leading_queries, schema)
         else:
-            leaders = self._in_tiles(queries, items, self._queries_of_items, ItemScorer)
+            leaders = self._in_tiles(materialize(queries), materialize(items), self._leading_queries, schema)
         return self._merge(leaders, self.item_key, self.query_key)
 
     @property
@@ -124,97 +85,84 @@ class VectorSearch:
     def _merge(self, matches: DataFrame, key: str, tie_break: str) -> DataFrame:
         return top_per_group(matches, [*self._groups, key], f"score DESC, {tie_break}", self.count, self.rank)
 
-    def _schema(self, queries: DataFrame, items: DataFrame) -> StructType:
-        fields = [field for field in queries.schema if field.name not in ("factors", "excluded")]
-        fields += [field for field in items.schema if field.name not in ("factors", self.within)]
-        return StructType(fields).add(self.rank, "integer").add("score", "double").toNullable()
+    def _match_schema(self, items: DataFrame) -> StructType:
+        match = StructType().add(self.rank, "integer")
+        for field in items.drop(*_INPUTS, *self._groups).schema:
+            match.add(field.name, field.dataType)
+        return match.add("score", "double")
 
-    def _with_broadcast(
-        self, queries: DataFrame, items: DataFrame, small: pa.Table, kernel: _Kernel, scorer: MakeScorer
-    ) -> DataFrame:
-        shared = queries.sparkSession.sparkContext.broadcast(small)
+    def _list_schema(self, queries: DataFrame, items: DataFrame) -> StructType:
+        return StructType([*queries.drop(*_INPUTS).schema]).add("matches", ArrayType(self._match_schema(items)))
+
+    def _with_broadcast(self, queries: DataFrame, items: pa.Table, kernel: _Kernel, schema: StructType) -> DataFrame:
+        shared = queries.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            scorers = {group: scorer(rows, self.item_key) for group, rows in self._split(shared.value)}
-            pieces = ((group, [rows]) for batch in batches for group, rows in self._split(batch))
-            for group, rows in pieces if self.within else [(None, batches)]:
-                for found in kernel(scorers[group], rows) if group in scorers else ():
-                    yield from found.to_batches()
-
-        return queries.mapInArrow(search, self._schema(queries, items))
-
-    def _split(self, rows: pa.Table | pa.RecordBatch) -> list[tuple]:
-        if not self.within:
-            return [(None, rows)] if rows.num_rows else []
-        groups = rows[self.within]
-        return [(group.as_py(), rows.filter(pc.equal(groups, group))) for group in groups.unique().drop_null()]
-
-    def _in_tiles(self, queries: DataFrame, items: DataFrame, kernel: _Kernel, scorer: MakeScorer) -> DataFrame:
-        schema, group = self._schema(queries, items), F.expr(self.within or "'all'")
-        queries, items = (materialize(side).withColumn("_group", group) for side in (queries, items))
-        sides = queries.selectExpr("_group", "true AS asks").union(items.selectExpr("_group", "false"))
-        grid = sides.groupBy("_group").agg(
-            *exprs(
-                f"CAST(ceil(count_if(asks) / {self.tile_rows}) AS INT) AS _rows",
-                f"CAST(ceil(count_if(NOT asks) / {self.tile_rows}) AS INT) AS _columns",
-            )
-        )
-        grid = materialize(grid.where("_rows > 0 AND _columns > 0"))
-
-        def tiled(side: DataFrame, key: str, own: str, other: str):
-            placed = side.join(grid, "_group").selectExpr(
-                *side.columns,
-                f"pmod(hash({key}), {own}s) AS {own}",
-                f"explode(sequence(0, {other}s - 1)) AS {other}",
-            )
-            return placed.groupBy("_group", "_row", "_column")
-
-        def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-            asking, offered = (
-                side.drop_columns(["_group", "_row", "_column"]) for side in (tile_queries, tile_items)
-            )
-            found = kernel(scorer(offered, self.item_key), asking.to_batches()) if offered.num_rows else ()
-            nothing = self._labelled(asking.slice(0, 0), offered.slice(0, 0), np.empty(0), np.empty(0))
-            return pa.concat_tables([nothing, *found])
-
-        tiles = tiled(queries, self.query_key, "_row", "_column")
-        return tiles.cogroup(tiled(items, self.item_key, "_column", "_row")).applyInArrow(search, schema)
-
-    def _labelled(self, queries: pa.Table, items: pa.Table, places: np.ndarray, scores: np.ndarray) -> pa.Table:
-        columns = {name: side[name] for side in (queries, items) for name in _labels(side).schema.names}
-        return pa.table(columns | {self.rank: (places + 1).astype(np.int32), "score": scores})
-
-    def _items_of_queries(self, scorer: ItemScorer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-        items = _labels(scorer.items)
+            return kernel(self.scorer(shared.value, self.item_key), batches)
+
+        def search_per_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer_of = cache(lambda group: self.scorer(_having(shared.value, self.within, group), self.item_key))
+            for batch in batches:
+                for group in batch[self.within].unique().to_pylist():
+                    yield from kernel(scorer_of(group), [_having(batch, self.within, group)])
+
+        return queries.mapInArrow(search_per_group if self.within else search, schema)
+
+    def _in_tiles(self, queries: DataFrame, items: DataFrame, kernel: _Kernel, schema: StructType) -> DataFrame:
+        def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            found = list(kernel(self.scorer(offered, self.item_key), asking.to_batches()))
+            return pa.Table.from_batches(found) if found else pa.table({})
+
+        keys = self.query_key, self.item_key
+        return apply_in_tiles(queries, items, keys, search, schema, self.tile_rows, self.within)
+
+    def _matches(self, scorer: ItemScorer, rows: np.ndarray, places: np.ndarray, scores: np.ndarray) -> dict:
+        """The columns of ``_match_schema`` for the given item rows."""
+        items = _without(scorer.items, *_INPUTS, *self._groups).take(rows)
+        labels = {name: items[name].combine_chunks() for name in items.schema.names}
+        return {self.rank: pa.array(places + 1, pa.int32()), **labels, "score": pa.array(scores)}
+
+    def _lists(self, scorer: ItemScorer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, scorer.chunk_rows):
             rows, columns, scores = scorer.best_items(chunk, self.count)
-            yield self._labelled(_labels(chunk).take(rows), items.take(columns), places_in_runs(rows), scores)
+            matches = pa.record_batch(self._matches(scorer, columns, places_in_runs(rows), scores))
+            lists = to_lists(matches.to_struct_array(), np.bincount(rows, minlength=chunk.num_rows))
+            yield _without(chunk, *_INPUTS).append_column("matches", lists)
 
-    def _queries_of_items(self, scorer: ItemScorer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def _leading_queries(self, scorer: ItemScorer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep a running top list per item. Scores below an item's current last place are never sorted."""
         floor = np.full(len(scorer.keys), np.finfo(np.float64).min)
-        pending: list[pa.Table] = []
+        pending: list[pa.RecordBatch] = []
         for chunk in in_chunks(batches, scorer.chunk_rows):
             scores = scorer.scores(chunk)
             rows, columns = np.nonzero(scores >= floor)
-            found = pa.table(_labels(chunk).take(rows)).append_column("_item", [columns])
-            pending.append(found.append_column("_score", [scores[rows, columns]]))
-            if sum(table.num_rows for table in pending) > 2 * self.count * len(floor):
+            found = _without(chunk, *_INPUTS).take(rows).append_column("_item", pa.array(columns))
+            pending.append(found.append_column("_score", pa.array(scores[rows, columns])))
+            if sum(batch.num_rows for batch in pending) > 2 * self.count * len(floor):
                 leaders, places = self._leaders(pending)
                 last = leaders.filter(places == self.count - 1)
                 floor[np.asarray(last["_item"])] = np.asarray(last["_score"])
                 pending = [leaders]
         if pending:
             leaders, places = self._leaders(pending)
-            items, scores = _labels(scorer.items).take(leaders["_item"]), np.asarray(leaders["_score"])
-            yield self._labelled(leaders.drop_columns(["_item", "_score"]), items, places, scores)
+            matches = self._matches(scorer, np.asarray(leaders["_item"]), places, np.asarray(leaders["_score"]))
+            asking = _without(leaders, "_item", "_score")
+            yield pa.record_batch(dict(zip(asking.schema.names, asking.columns)) | matches)
 
-    def _leaders(self, candidates: list[pa.Table]) -> tuple[pa.Table, np.ndarray]:
+    def _leaders(self, candidates: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
         order = [("_item", "ascending"), ("_score", "descending"), (self.query_key, "ascending")]
-        ranked = pa.concat_tables(candidates).combine_chunks().sort_by(order)
+        ranked = pa.concat_batches(candidates).sort_by(order)
         places = places_in_runs(np.asarray(ranked["_item"]))
         return ranked.filter(places < self.count), places[places < self.count]
 
 
-def _labels(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
-    return rows.select([name for name in rows.schema.names if name not in ("factors", "excluded")])
+def _unnested(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr("* EXCEPT (matches)", "inline(matches)")
+
+
+def _without(rows: pa.Table | pa.RecordBatch, *columns: str) -> pa.Table | pa.RecordBatch:
+    return rows.select([name for name in rows.schema.names if name not in columns])
+
+
+def _having(rows: pa.Table | pa.RecordBatch, column: str, value: object) -> pa.Table | pa.RecordBatch:
+    return rows.filter(pc.equal(rows[column], value))

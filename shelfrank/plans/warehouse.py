@@ -52,14 +52,25 @@ def build_id(source: Namespace, as_of: datetime, last_output: Table) -> str:
     return uuid5(NAMESPACE_OID, f"{source.folder} {raw_files} {as_of} {last_output.folders()}").hex
 
 
+def create_staging_views(source: Namespace, target: Namespace) -> list[DataFrame]:
+    """Define the staging views in the catalog, and return the staged events, users and products."""
+
+    def create(view: staging.StagingView) -> DataFrame:
+        raw = source.read(view.raw_table)
+        columns = ", ".join(view.select_list(raw))
+        target.create_view(view.name, f"SELECT {columns} FROM {source.qualified(view.raw_table)}")
+        return view.select(raw)
+
+    with JobPool(target.spark) as pool:
+        return list(pool.map(create, staging.VIEWS))
+
+
 def build_models(source: Namespace, target: Namespace, as_of: datetime, build: str) -> None:
     """Create the views, and write the tables that the job named ``build`` hasn't written yet.
 
     Independent tables are written side by side. If one fails, those that read it keep their old content.
     """
-    target.open()
-    raw = {view: source.read(view.raw_table) for view in staging.VIEWS}
-    events, users, products = (view.select(rows) for view, rows in raw.items())
+    events, users, products = create_staging_views(source, target.open())
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         table, note = target.table(name), {"build": build}
@@ -70,8 +81,5 @@ def build_models(source: Namespace, target: Namespace, as_of: datetime, build: s
         fact = pool.submit(store, "fact_events", marts.fact_events(events, products))
         dimension = pool.submit(store, "dim_users", marts.dim_users(users, events))
         keyless = pool.submit(store, "user_product_interactions", marts.user_product_interactions(events, products))
-        for view, rows in raw.items():
-            columns = ", ".join(view.select_list(rows))
-            target.create_view(view.name, f"SELECT {columns} FROM {source.qualified(view.raw_table)}")
         store("mart_user_features", user_features(fact.result(), dimension.result(), as_of))
         keyless.result()

@@ -1,14 +1,13 @@
 """A second-stage ranker that reorders the factor model's candidates by their chance of being bought.
 
 The factor model knows neither the catalog nor anything that happened after its training. The reranker adds
-both. It learns from a past cutoff, where signals use only earlier data and the label is a later purchase.
+both. It learns at a past cutoff, where signals use only earlier data and the label is a later purchase.
 """
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from shelfrank.features.view import USER_FEATURES
 from shelfrank.functions.expressions import exprs
@@ -17,15 +16,19 @@ from shelfrank.operators.ranking import top_per_group
 from shelfrank.prediction.classifier import fit_probability, log_scaled
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import materialize
-from shelfrank.training.interactions import PAIR, links
+from shelfrank.training.evaluation import with_targets
+from shelfrank.training.interactions import links
 from shelfrank.training.model import Model
 
+# A user's own features can change the order of a list only through how much they make the model's rank count.
 SIGNALS = (
     "model_score",
     "ln(model_rank)",
     "coalesce(stock > 0, false)",
     "IF(rating BETWEEN 1 AND 5, rating, 3)",
-    *map(log_scaled, ("price", "product_events", "brand_events", *USER_FEATURES.features)),
+    *map(log_scaled, ("price", "product_events", "events_per_brand[brand]")),
+    *map(log_scaled, USER_FEATURES.features),
+    *(f"{log_scaled(name)} * ln(model_rank)" for name in USER_FEATURES.features),
 )
 
 
@@ -40,31 +43,44 @@ class Reranker:
     catalog: DataFrame
     feature_history: DataFrame
     period: timedelta = timedelta(days=14)
-    candidates: int = 5 * LIST_LENGTH
+    candidates: int = 3 * LIST_LENGTH
 
     def rerank(self, model: Model, requests: DataFrame, as_of: datetime, count: int = LIST_LENGTH) -> DataFrame:
-        """For the model's users who have made a request, the candidates with the best ``purchase_probability``."""
+        """For the model's users who have made a request by ``as_of``, the candidates that rerank best."""
         asking = model.for_users(requests.where(f"requested_at <= {timestamp(as_of)}"))
-        candidates = materialize(
-            asking.recommend(self.candidates).selectExpr(*PAIR, "rec_rank AS model_rank", "score AS model_score")
-        )
-        bought = links(self._period_before(as_of).where("event_type = 'purchase'")).withColumn("bought", F.lit(True))
-        examples = self.with_signals(candidates, as_of - self.period).join(bought, PAIR, "left")
-        probability = fit_probability(examples, SIGNALS, "bought IS NOT NULL", ridge=1e-4)
-        scored = self.with_signals(candidates, as_of).withColumn("purchase_probability", probability)
-        best = top_per_group(scored, ["user_id"], "purchase_probability DESC, model_rank", count, "rec_rank")
-        return best.select("user_id", "rec_rank", "product_id", "purchase_probability", "model_rank", "model_score")
+        lists = materialize(asking.matches(self.candidates))
+        scored = self._with_signals(lists, as_of).withColumn("score", self._learn(lists, as_of))
+        best = top_per_group(scored, ["user_id"], "score DESC, model_rank", count, "rec_rank")
+        return best.select("user_id", "rec_rank", "product_id", "score", "model_rank", "model_score")
+
+    def _learn(self, lists: DataFrame, as_of: datetime) -> Column:
+        """The chance that a buyer buys a candidate. Users who bought nothing tell nothing about the order."""
+        buyers = with_targets(lists, links(self._period_before(as_of).where("event_type = 'purchase'")))
+        examples = self._with_signals(buyers, as_of - self.period)
+        return fit_probability(examples, SIGNALS, "array_contains(targets, product_id)", ridge=1e-4)
 
-    def with_signals(self, candidates: DataFrame, moment: datetime) -> DataFrame:
-        """Add the columns that ``SIGNALS`` read, from nothing later than ``moment``."""
+    def _with_signals(self, lists: DataFrame, moment: datetime) -> DataFrame:
+        """One row per candidate with the columns that ``SIGNALS`` read, from nothing later than ``moment``.
+
+        The users' signals are joined while each list is still one row.
+        """
         recent = self._period_before(moment)
         products = self.catalog.select("product_id", "brand", "price", "rating", "stock")
         demand = recent.groupBy("product_id").agg(*exprs("count(*) AS product_events"))
-        tastes = recent.join(products, "product_id").groupBy("user_id", "brand").agg(*exprs("count(*) AS brand_events"))
+        tastes = (
+            recent.join(products.where("brand IS NOT NULL"), "product_id")
+            .groupBy("user_id", "brand")
+            .count()
+            .groupBy("user_id")
+            .agg(*exprs("map_from_entries(collect_list((brand, count))) AS events_per_brand"))
+        )
         return (
-            candidates.join(products.join(demand, "product_id", "left"), "product_id", "left")
-            .join(tastes, ["user_id", "brand"], "left")
+            lists.join(tastes, "user_id", "left")
             .join(USER_FEATURES.valid_at(self.feature_history, moment), "user_id", "left")
+            .selectExpr("*", "inline(matches)")
+            .withColumnsRenamed({"rec_rank": "model_rank", "score": "model_score"})
+            .where("product_id IS NOT NULL")
+            .join(materialize(products.join(demand, "product_id", "left")), "product_id", "left")
         )
 
     def _period_before(self, moment: datetime) -> DataFrame:

@@ -1,11 +1,11 @@
 """Other lists that a model can give: in-stock products, fast approximate lists, audiences and neighbors."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.expressions import exprs, is_zero_vector
+from shelfrank.functions.expressions import is_zero_vector
+from shelfrank.functions.scoring import CosineScorer
+from shelfrank.operators.baskets import per_user
 from shelfrank.operators.cell_search import approximate_best_items, approximate_neighbors
 from shelfrank.operators.overlap import audience_overlaps
 from shelfrank.operators.ranking import top_per_group
@@ -18,12 +18,11 @@ from shelfrank.training.model import Model
 def in_stock_lists(model: Model, catalog: DataFrame, links: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """Lists fit for display: only products in stock, and none that the user has touched since training."""
     available = catalog.where("stock > 0").select("product_id", "category", "brand")
-    model = replace(model, products=model.products.join(available, "product_id"))
-    touched = in_model_codes(links, model).groupBy("user_id").agg(*exprs("collect_list(product_code) AS touched"))
+    touched = per_user(in_model_codes(links, model), "collect_list(product_code) AS touched")
     users = model.users.join(touched, "user_id", "left").selectExpr(
         "user_id", "factors", "concat(seen_codes, coalesce(touched, array())) AS seen_codes"
     )
-    return replace(model, users=users).recommend(count, product_columns=["category", "brand"])
+    return Model(users, model.products.join(available, "product_id")).recommend(count, "category", "brand")
 
 
 def approximate_lists(model: Model, count: int = LIST_LENGTH, recall: float = 0.97) -> DataFrame:
@@ -42,9 +41,9 @@ def product_audiences(model: Model, count: int = 100) -> DataFrame:
 
 def similar_products(model: Model, count: int = LIST_LENGTH) -> DataFrame:
     """Each product's nearest other products by the cosine of their vectors."""
-    products = _directions(with_identified_products(model).products)
+    products = _with_direction(with_identified_products(model).products)
     others = products.selectExpr("product_code AS neighbor_code", "product_id AS neighbor_id", "factors")
-    search = VectorSearch("product_code", "neighbor_code", count, "neighbor_rank")
+    search = VectorSearch("product_code", "neighbor_code", count, "neighbor_rank", scorer=CosineScorer)
     best = search.best_items(products.withColumn("excluded", F.array("product_code")), others)
     return best.selectExpr("product_code", "neighbor_rank", "product_id", "neighbor_id", "score AS similarity")
 
@@ -52,7 +51,7 @@ def similar_products(model: Model, count: int = LIST_LENGTH) -> DataFrame:
 def similar_users(model: Model, count: int = LIST_LENGTH, recall: float = 0.9) -> DataFrame:
     """Look-alikes of each user by cosine, found approximately."""
     search = VectorSearch("user_id", "neighbor_id", count, "neighbor_rank")
-    best = approximate_neighbors(search, _directions(model.users), recall)
+    best = approximate_neighbors(search, _with_direction(model.users), recall)
     return best.selectExpr("user_id", "neighbor_rank", "neighbor_id", "score AS similarity")
 
 
@@ -64,8 +63,5 @@ def co_interaction_neighbors(links: DataFrame, count: int = LIST_LENGTH, min_sha
     return best.select("product_id", "neighbor_rank", "neighbor_id", "shared_users", "jaccard")
 
 
-def _directions(rows: DataFrame) -> DataFrame:
-    """Scale ``factors`` to length one, which turns dot products into cosines. Zero vectors are left out."""
-    scaled = """aggregate(factors, 0D, (squares, x) -> squares + CAST(x AS DOUBLE) * x,
-                          squares -> transform(factors, x -> x / sqrt(squares)))"""
-    return rows.where(f"NOT {is_zero_vector('factors')}").withColumn("factors", F.expr(scaled))
+def _with_direction(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {is_zero_vector('factors')}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.expressions import exprs
+from shelfrank.operators.baskets import per_user
 from shelfrank.operators.checks import broadcast_if_small
 from shelfrank.operators.ranking import number_rows, top_overall, top_per_group
 from shelfrank.operators.skew import find_hot_keys, lookup_join
@@ -28,25 +29,37 @@ def popular_unseen(pairs: DataFrame, users: DataFrame, count: int = LIST_LENGTH)
     Products are ranked once. A user who touched n of them finds their list among the first n + count
     places, so the work per user follows their own pairs and users are never paired with the catalog.
     """
-    ranking, products = number_rows(product_popularity(pairs), [F.desc("total_strength"), "product_id"], "place")
-    ranking = broadcast_if_small(ranking, products)
-    touched = pairs.join(ranking, "product_id").groupBy("user_id").agg(*exprs("collect_list(place) AS taken"))
-    free = f"slice(array_except(sequence(0L, size(taken) + {count - 1}), taken), 1, {count})"
+    ranking = _ranking(pairs)
+    touched = per_user(pairs.join(ranking, "product_id"), "collect_list(place) AS taken")
     return (
         users.join(touched, "user_id", "left")
         .selectExpr("user_id", "taken IS NULL AS is_cold", "coalesce(taken, array()) AS taken")
-        .selectExpr("user_id", "is_cold", f"posexplode({free}) AS (position, place)")
+        .selectExpr("user_id", "is_cold", f"posexplode({_free_places(count)}) AS (position, place)")
         .join(ranking, "place")
         .selectExpr("user_id", "position + 1 AS rec_rank", "product_id", "total_strength AS score", "is_cold")
     )
 
 
-def baseline_metrics(split_pairs: DataFrame) -> DataFrame:
-    """The ranking metrics of ``popular_unseen`` on the pairs marked ``is_held_out``."""
-    split_pairs = materialize(split_pairs)
-    held_out = split_pairs.where("is_held_out")
-    lists = popular_unseen(split_pairs.where("NOT is_held_out"), held_out.select("user_id").distinct())
-    return ranking_metrics(lists, held_out)
+def baseline_metrics(split_pairs: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
+    """The ranking metrics that ``popular_unseen`` reaches on the pairs marked ``is_held_out``."""
+    placed = split_pairs.join(_ranking(split_pairs.where("NOT is_held_out")), "product_id", "left")
+    # A product without training pairs has no place. It still counts as a target, which no list can reach.
+    users = per_user(
+        placed,
+        "collect_list(IF(is_held_out, NULL, place)) AS taken",
+        "collect_list(IF(is_held_out, coalesce(place, -1), NULL)) AS targets",
+    )
+    return ranking_metrics(users.selectExpr("targets", f"{_free_places(count)} AS listed"), count)
+
+
+def _ranking(pairs: DataFrame) -> DataFrame:
+    """The products with their ``place``, from 0 for the most popular."""
+    ranking, products = number_rows(product_popularity(pairs), [F.desc("total_strength"), "product_id"], "place")
+    return broadcast_if_small(ranking, products)
+
+
+def _free_places(count: int) -> str:
+    return f"slice(array_except(sequence(0L, size(taken) + {count - 1}), taken), 1, {count})"
 
 
 def country_fallback(links: DataFrame, users: DataFrame, known: DataFrame, count: int = LIST_LENGTH) -> DataFrame:

@@ -9,11 +9,11 @@ from shelfrank.operators.random_walk import walk_scores
 from shelfrank.serving import lists, popularity, reports
 from shelfrank.serving.cache import RecommendationCache, replay_requests, warm_and_refresh
 from shelfrank.serving.service import answer_accounts, answer_requests, popular_fallback
-from shelfrank.settings import AS_OF, LIVE_EXPERIMENT
+from shelfrank.settings import AS_OF
 from shelfrank.sources.scratch import materialize, scratch_folder, scratch_table
 from shelfrank.sources.shop import Shop
 from shelfrank.training.interactions import links, pair_strengths, with_holdout
-from shelfrank.training.model import Model, ModelStore, newest_finished
+from shelfrank.training.model import Model, ModelStore
 from shelfrank.warehouse.staging import EVENTS
 
 
@@ -72,7 +72,7 @@ def popular_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 
 def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, MAP and NDCG of the popularity baseline on held-out pairs."""
-    pairs = with_holdout(pair_strengths(Shop(spark, data_dir).events))
+    pairs = materialize(with_holdout(pair_strengths(Shop(spark, data_dir).events)))
     return popularity.baseline_metrics(pairs).drop("hit_rate")
 
 
@@ -116,16 +116,12 @@ def model_artifact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_model_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every stored model, judged by what its users went on to touch."""
     shop = Shop(spark, data_dir)
-    per_run = ModelStore(shop).recommend_per_run()
-    return reports.metrics_per_run(per_run, shop.model_users, shop.model_products, links(shop.events))
+    return reports.metrics_per_run(shop.model_users, shop.model_products, links(shop.events))
 
 
 def model_version_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how much the list changed between the two newest finished models. Empty without two."""
-    shop = Shop(spark, data_dir)
-    run_ids = newest_finished(shop.training_runs, LIVE_EXPERIMENT, count=2)
-    new, old = run_ids if len(run_ids) == 2 else (None, None)
-    return reports.version_overlap(ModelStore(shop).recommend_per_run(run_ids), shop.model_users, old, new)
+    return reports.version_overlap(*ModelStore(Shop(spark, data_dir)).last_two())
 
 
 def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +133,13 @@ def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the served model spreads exposure over the catalog."""
     shop, model = _shop_and_model(spark, data_dir)
-    return reports.exposure(reports.best_ranks(model), shop.products, shop.requests)
+    return reports.exposure(model, shop.products, shop.requests)
 
 
 def recommendation_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each click, cart addition and purchase, whether the product had just been recommended."""
     shop, model = _shop_and_model(spark, data_dir)
-    return reports.attribute_events(EVENTS.select(shop.events), shop.requests, reports.best_ranks(model))
+    return reports.attribute_events(EVENTS.select(shop.events), shop.requests, model)
 
 
 def _shop_and_model(spark: SparkSession, data_dir: str) -> tuple[Shop, Model]:

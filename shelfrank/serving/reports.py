@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from shelfrank.functions.expressions import all_present, exprs, is_zero_vector
 from shelfrank.operators.as_of import as_of_join
 from shelfrank.operators.skew import find_hot_keys, lookup_join
-from shelfrank.settings import ATTRIBUTION_PERIOD
+from shelfrank.operators.vector_search import VectorSearch
+from shelfrank.settings import ATTRIBUTION_PERIOD, LIST_LENGTH
 from shelfrank.training.evaluation import ranking_metrics
 from shelfrank.training.model import Model
 
+# The first place of product_id in the array ``listed``: two codes may stand for the same product.
+_BEST_RANK = "CAST(nullif(array_position(listed, product_id), 0) AS INT)"
+
 
 def audit_models(runs: DataFrame, users: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per stored run, its size and its flaws: zero vectors, lost ids and seen codes that lead nowhere."""
@@ -49,47 +53,35 @@ def audit_models(runs: DataFrame, users: DataFrame, products: DataFrame, catalog
     )
 
 
-def metrics_per_run(lists: DataFrame, users: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:
-    """Judge each stored run's ``lists`` by the unseen products that its users went on to touch."""
-    cell = ["run_id", "user_id", "product_code"]
-    targets = (
-        links.join(products.select("run_id", "product_id", "product_code"), "product_id")
-        .join(users, ["run_id", "user_id"], "semi")
-        .join(users.selectExpr("run_id", "user_id", "explode(seen_codes) AS product_code"), cell, "anti")
-        .select(*cell)
+def metrics_per_run(users: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:
+    """Judge the lists of all stored runs, in one pass, by the unseen products that users went on to touch."""
+    search = VectorSearch("user_id", "product_code", LIST_LENGTH, "rec_rank", within="run_id")
+    lists = search.best_lists(users.selectExpr("*", "seen_codes AS excluded"), products.drop("product_id"))
+    judged = (
+        links.repartition("user_id")
+        .join(products.select("run_id", "product_id", "product_code"), "product_id")
+        .groupBy("user_id", "run_id")
+        .agg(*exprs("collect_list(product_code) AS touched"))
+        .join(lists, ["user_id", "run_id"])
+        .selectExpr("run_id", "matches.product_code AS listed", "array_except(touched, seen_codes) AS targets")
     )
-    metrics = ranking_metrics(lists, targets, by=["run_id"], item="product_code")
     whole_runs = users.select("run_id").distinct().join(products.select("run_id").distinct(), "run_id")
     return (
-        whole_runs.join(metrics, "run_id", "left")
+        whole_runs.join(ranking_metrics(judged, by=["run_id"]), "run_id", "left")
         .fillna(0, ["tested_users", "hits"])
         .select("run_id", "tested_users", "hits", "precision_at_10", "recall_at_10", "hit_rate")
     )
 
 
-def version_overlap(lists: DataFrame, users: DataFrame, old_run_id: str, new_run_id: str) -> DataFrame:
-    """Per user of both runs, how much of their list is the same in the new run as in the old."""
-    rows = (
-        lists.select("run_id", "user_id", "rec_rank", "product_id")
-        .unionByName(users.select("run_id", "user_id"), allowMissingColumns=True)
-        .where(F.col("run_id").isin(old_run_id, new_run_id))
-        .withColumn("is_new", F.col("run_id") == new_run_id)
-    )
-    per_user = rows.groupBy("user_id").agg(
-        *exprs(
-            "bool_or(is_new) AND bool_or(NOT is_new) AS in_both",
-            "collect_list(IF(is_new, NULL, product_id)) AS old",
-            "collect_list(IF(is_new, product_id, NULL)) AS new",
-            "max(IF(rec_rank = 1 AND NOT is_new, product_id, NULL)) AS old_first",
-            "max(IF(rec_rank = 1 AND is_new, product_id, NULL)) AS new_first",
-        )
-    )
-    return per_user.where("in_both").selectExpr(
+def version_overlap(old: Model, new: Model) -> DataFrame:
+    """Per user of both models, how much of their list is the same in the new one as in the old."""
+    both = old.listed_ids().toDF("user_id", "old").join(new.listed_ids().toDF("user_id", "new"), "user_id")
+    return both.selectExpr(
         "user_id",
-        "size(old) AS old_size",
-        "size(new) AS new_size",
-        "size(array_intersect(old, new)) AS shared_products",
-        "coalesce(old_first = new_first, false) AS same_first",
+        "size(array_compact(old)) AS old_size",
+        "size(array_compact(new)) AS new_size",
+        "size(array_compact(array_intersect(old, new))) AS shared_products",
+        "coalesce(get(old, 0) = get(new, 0), false) AS same_first",
     )
 
 
@@ -106,10 +98,13 @@ def cold_start_users(requests: DataFrame, model: Model, users: DataFrame, events
     )
 
 
-def exposure(lists: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
+def exposure(model: Model, catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """For every catalog product, in how many lists it stands and how often those lists were asked for."""
     per_product = (
-        lists.join(requests.groupBy("user_id").count(), "user_id", "left")
+        model.listed_ids()
+        .join(requests.groupBy("user_id").count(), "user_id", "left")
+        .selectExpr("*", "explode(array_distinct(listed)) AS product_id")
+        .withColumn("rec_rank", F.expr(_BEST_RANK))
         .groupBy("product_id")
         .agg(
             *exprs(
@@ -124,14 +119,8 @@ def exposure(lists: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataF
     return listed.fillna(0, ["listed_users", "first_place_users", "impressions"])
 
 
-def best_ranks(model: Model) -> DataFrame:
-    """user_id, product_id and its best rec_rank: one row even where two codes stand for the same product."""
-    per_pair = model.recommend().repartition("user_id").groupBy("user_id", "product_id")
-    return per_pair.agg(*exprs("min(rec_rank) AS rec_rank"))
-
-
 def attribute_events(
-    events: DataFrame, requests: DataFrame, ranks: DataFrame, period: timedelta = ATTRIBUTION_PERIOD
+    events: DataFrame, requests: DataFrame, model: Model, period: timedelta = ATTRIBUTION_PERIOD
 ) -> DataFrame:
     """For each click, cart addition and purchase, the request just before it and the product's rank there."""
     actions = (
@@ -141,12 +130,11 @@ def attribute_events(
     )
     hot = find_hot_keys(["user_id"], actions, requests)
     asked = as_of_join(actions.distinct(), requests, ["user_id"], "event_timestamp", "requested_at", period, hot=hot)
-    shown = ranks.groupBy("user_id").agg(*exprs("map_from_entries(collect_list((product_id, rec_rank))) AS shown"))
-    return lookup_join(asked, shown, ["user_id"], hot=hot).selectExpr(
+    return lookup_join(asked, model.listed_ids(), ["user_id"], hot=hot).selectExpr(
         "event_id",
         "user_id",
         "product_id",
         "event_type",
         "request_id",
-        "IF(request_id IS NULL, NULL, shown[product_id]) AS rec_rank",
+        f"IF(request_id IS NULL, NULL, {_BEST_RANK}) AS rec_rank",
     )

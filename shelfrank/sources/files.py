@@ -12,10 +12,10 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same to every reader."""
     file_system, location = locate(spark, path)
-    return file_system.exists(location)
+    return file_system.makeQualified(location).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

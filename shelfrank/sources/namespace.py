@@ -29,7 +29,7 @@ class Namespace:
 
     def open(self) -> "Namespace":
         """Create the namespace if it is absent, and publish the tables that its folder already holds."""
-        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
+        location = files.absolute(self.spark, self.folder).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.name)} LOCATION '{location}'")
         for name in files.names_in(self.spark, self.folder):
             if self.table(name).exists():
@@ -54,7 +54,7 @@ class Namespace:
 
     def attach(self, name: str, parquet_path: str) -> None:
         """Make Parquet files a member, without copying them."""
-        self.create_view(name, f"SELECT * FROM parquet.{_quoted(parquet_path)}")
+        self.create_view(name, f"SELECT * FROM parquet.{_quoted(files.absolute(self.spark, parquet_path))}")
 
     def store(self, name: str, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Replace a table whole, point the catalog at its new files, and return it as read back."""

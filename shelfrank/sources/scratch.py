@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +13,12 @@ from shelfrank.sources.tables import Table
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="shelfrank-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -33,6 +33,20 @@ def scratch_table(spark: SparkSession, purpose: str) -> Table:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage, by writing them to the shared folder.
+
+    Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner the true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a block. The lineage stays, so a lost executor's share is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -87,17 +87,21 @@ class RecentCounts(StreamJob):
 class FeaturePush(StreamJob):
     """Pushes feature rows into an online table, in whatever order they come."""
 
+    @cached_property
+    def set_aside(self) -> Table:
+        """The rows that were stamped in the future."""
+        return Table(self.spark, f"{self.folder}/set_aside")
+
     def start(self, rows: DataFrame, online: OnlineTable, now: datetime | None = None) -> list[StreamingQuery]:
-        """Rows stamped after ``now``, by default each batch's own time, go to the table ``set_aside``.
+        """Rows stamped after ``now``, by default each batch's own time, are set aside.
 
         They come from a wrong clock, and would otherwise hide every correct row until their time has come.
         """
         clock = timestamp(now) if now else from_instant("current_timestamp()")
         plausible = F.expr(f"coalesce({online.view.time} <= {clock}, false)")
-        set_aside = Table(self.spark, f"{self.folder}/set_aside")
 
         def push(batch: DataFrame, mark: Mark) -> None:
-            set_aside.append(batch.where("NOT is_plausible").drop("is_plausible"), mark)
+            self.set_aside.append(batch.where("NOT is_plausible").drop("is_plausible"), mark)
             online.push(batch.where("is_plausible"), mark)
 
         return [self._to_table(rows.withColumn("is_plausible", plausible), online.table, push)]

@@ -10,7 +10,7 @@ from shelfrank.operators.append_new import append_new
 from shelfrank.operators.checks import require_unique
 from shelfrank.operators.ranking import first_per_group
 from shelfrank.sources import csv_files
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import Mark, Table
 from shelfrank.streaming.job import StreamJob
 from shelfrank.streaming.lateness import first_deliveries
@@ -39,10 +39,10 @@ class CsvIngest(StreamJob):
         return [self._to_table(csv_files.with_origin(lines), self.events, self._ingest)]
 
     def _ingest(self, lines: DataFrame, mark: Mark) -> None:
-        parsed = materialize(parse_events(csv_files.with_line_ids(lines)))
-        self.quarantine.append(rejected(parsed), mark)
-        firsts = first_per_group(accepted(parsed), ["event_id"], "line_id").drop("line_id")
-        append_new(self.events, firsts, "event_id", mark)
+        with cached(parse_events(csv_files.with_line_ids(lines))) as parsed:
+            self.quarantine.append(rejected(parsed), mark)
+            firsts = first_per_group(accepted(parsed), ["event_id"], "line_id").drop("line_id")
+            append_new(self.events, firsts, "event_id", mark)
 
 
 class FactStream(StreamJob):

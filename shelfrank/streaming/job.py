@@ -62,7 +62,8 @@ class StreamJob:
         """Pass each micro-batch and its mark to ``write``, which ends by committing the mark to ``table``."""
 
         def once(batch: DataFrame, batch_id: int) -> None:
-            mark = Mark(f"stream {self.folder}", batch_id)
+            # The query's id lives in its checkpoint, so a mark survives restarts and is never another job's.
+            mark = Mark(f"stream {self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", batch_id)
             if table.has(mark):
                 # The job stopped between the table's commit and Spark's. The state still needs this batch.
                 batch.write.format("noop").mode("append").save()

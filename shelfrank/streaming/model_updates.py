@@ -42,28 +42,32 @@ class ModelUpdates(StreamJob):
     def start(
         self, events: DataFrame, base: Model, registry: Registry, params: AlsParams = DEFAULT_PARAMS
     ) -> list[StreamingQuery]:
-        """Start on the events that ``base``, which was fitted with ``params``, has not been trained on."""
+        """Start on the events that ``base``, which was fitted with ``params``, has not been trained on.
+
+        Restarted with a newer base, the job builds on that one and forgets the events it has read so far.
+        """
         return [self._to_table(events, self.versions, partial(self._publish, base, registry, params))]
 
     def _publish(self, base: Model, registry: Registry, params: AlsParams, events: DataFrame, mark: Mark) -> None:
-        published = self.versions.notes()
-        model = registry.load(published[-1]["run_id"]) if published else base
+        published = [note["run_id"] for note in self.versions.notes() if note["base"] == base.run_id]
+        model = registry.load(published[-1]) if published else base
         pairs = self._history_of_active_users(base, events, mark)
         run = Run.named(str(mark), LIVE_EXPERIMENT, replace(params, iterations=1), model.run_id)
         with registry.recording(run):
             updated, run.metrics = partial_update(model, pairs, params.regularization)
             registry.save_model(run.run_id, updated)
         line = {"version": mark.number + 1, "run_id": run.run_id, "parent_run_id": model.run_id, **run.metrics}
-        self.versions.append(small_table(self.spark, [line], _VERSION_SCHEMA), mark, note={"run_id": run.run_id})
+        note = {"run_id": run.run_id, "base": base.run_id}
+        self.versions.append(small_table(self.spark, [line], _VERSION_SCHEMA), mark, note=note)
 
     def _history_of_active_users(self, base: Model, events: DataFrame, mark: Mark) -> DataFrame:
         """All pairs of the batch's users. What they had seen before the stream began counts one event each."""
         arrived = in_model_codes(pair_strengths(events), base).select("user_id", "product_code", "strength")
-        self._streamed_pairs.append(arrived, mark, note={"batch": mark.number})
+        self._streamed_pairs.append(arrived, mark, note={"batch": mark.number, "base": base.run_id})
         active = self._streamed_pairs.read(lambda note: note["batch"] == mark.number).select("user_id").distinct()
         earlier = base.users.selectExpr("user_id", "explode(seen_codes) AS product_code", "1L AS strength")
         return materialize(
-            self._streamed_pairs.read()
+            self._streamed_pairs.read(lambda note: note["base"] == base.run_id)
             .unionByName(earlier.join(base.products, "product_code", "semi"))
             .join(active, "user_id", "semi")
             .groupBy("user_id", "product_code")

@@ -1,5 +1,6 @@
 """Serving a stream of requests through the expiring cache."""
 
+from contextlib import ExitStack
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from shelfrank.functions.expressions import exprs
 from shelfrank.operators.skew import find_hot_keys
 from shelfrank.serving.cache import PRODUCT_IDS, RecommendationCache, replay_requests
 from shelfrank.serving.service import PLACEHOLDER_FALLBACK, Fallback, with_lists
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import Mark, Table
 from shelfrank.streaming.job import StreamJob
 from shelfrank.training.model import Model
@@ -43,14 +44,17 @@ class RequestServing(StreamJob):
 
     def _answer(self, model: Model, fallback: Fallback, requests: DataFrame, mark: Mark) -> None:
         hot = find_hot_keys(["user_id"], requests)
-        stored = materialize(self.cache.entries(model, requests))
-        # Replayed first, the miss behind each stored entry puts the cache back in its state before this batch.
-        last_misses = stored.selectExpr("user_id", "computed_at AS requested_at")
-        lookups = requests.unionByName(last_misses, allowMissingColumns=True)
-        replayed = materialize(replay_requests(lookups, model, hot=hot).where("request_id IS NOT NULL"))
-
-        missed = replayed.where("outcome = 'miss'").groupBy("user_id").agg(*exprs("max(computed_at) AS computed_at"))
-        scored = materialize(self.cache.compute(model, missed))
-        current = scored.unionByName(stored.join(scored, "user_id", "anti"))
-        self.answers.append(with_lists(replayed, current, fallback, hot), mark)
-        self.cache.table.upsert(scored, mark)
+        with ExitStack() as batch:
+            stored = batch.enter_context(cached(self.cache.entries(model, requests)))
+            # Replayed first, the miss behind each stored entry puts the cache back in its state before the batch.
+            last_misses = stored.selectExpr("user_id", "computed_at AS requested_at")
+            lookups = requests.unionByName(last_misses, allowMissingColumns=True)
+            outcomes = replay_requests(lookups, model, self.cache.lifetime, hot).where("request_id IS NOT NULL")
+            batch.enter_context(cached(outcomes))
+
+            misses = outcomes.where("outcome = 'miss'").groupBy("user_id")
+            scored = self.cache.compute(model, misses.agg(*exprs("max(computed_at) AS computed_at")))
+            batch.enter_context(cached(scored))
+            current = scored.unionByName(stored.join(scored, "user_id", "anti"))
+            self.answers.append(with_lists(outcomes, current, fallback, hot), mark)
+            self.cache.table.upsert(scored, mark)

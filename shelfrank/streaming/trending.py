@@ -10,7 +10,7 @@ from shelfrank.functions.expressions import all_present, exprs
 from shelfrank.functions.times import from_instant, slot_start
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.settings import LIST_LENGTH
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import KeyedTable, Mark
 from shelfrank.streaming.job import StreamJob
 from shelfrank.streaming.lateness import Punctuality, watermarked
@@ -44,13 +44,13 @@ class TrendingProducts(StreamJob):
 
     def _update_lists(self, changed: DataFrame, mark: Mark) -> None:
         """Counts only grow, so an hour's new list lies within its old list and the best changed counts."""
-        leaders = _leaders(changed)
-        if self.table.exists():
-            leaders = materialize(leaders)
-            both = leaders.unionByName(self.table.read(among=leaders.select("window_start")))
+        if not self.table.exists():
+            self.table.upsert(_leaders(changed), mark)
+            return
+        with cached(_leaders(changed)) as risers:
+            both = risers.unionByName(self.table.read(among=risers.select("window_start")))
             per_product = both.repartition("window_start").groupBy("window_start", "product_id")
-            leaders = _leaders(per_product.agg(*exprs("max(user_count) AS user_count")))
-        self.table.upsert(leaders, mark)
+            self.table.upsert(_leaders(per_product.agg(*exprs("max(user_count) AS user_count"))), mark)
 
 
 def _leaders(counts: DataFrame) -> DataFrame:

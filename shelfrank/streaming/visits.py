@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.expressions import exprs
 from shelfrank.functions.times import interval, time_slot
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import Mark, Table
 from shelfrank.streaming.job import StreamJob, open_rows, settle
 from shelfrank.streaming.lateness import Punctuality, first_deliveries
@@ -70,7 +70,7 @@ class Visits(StreamJob):
         return [self._to_table(first_deliveries(narrow), self.table, self._extend)]
 
     def _extend(self, events: DataFrame, mark: Mark) -> None:
-        pieces = materialize(visit_pieces(events, self.gap))
-        out_of_reach = pieces.selectExpr(f"max(ended_at) - {interval(self.punctuality.horizon + self.gap)}").scalar()
-        visits = merge_pieces(pieces.unionByName(open_rows(self.table, like=pieces)), self.gap)
-        settle(self.table, visits, F.col("ended_at") < out_of_reach, mark)
+        with cached(visit_pieces(events, self.gap)) as pieces:
+            out_of_reach = pieces.selectExpr(f"max(ended_at) - {interval(self.punctuality.horizon + self.gap)}")
+            visits = merge_pieces(pieces.unionByName(open_rows(self.table, like=pieces)), self.gap)
+            settle(self.table, visits, F.col("ended_at") < out_of_reach.scalar(), mark)

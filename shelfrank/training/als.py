@@ -27,8 +27,12 @@ DEFAULT_PARAMS = AlsParams()
 
 
 def factorize(pairs: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> Factorization:
-    """Fit ``pairs`` (user_id, product_code, strength), starting from small pseudo-random product vectors."""
-    draw = f"pmod(xxhash64({params.seed:d}, product_code, axis), 1000000) * 1e-8"
+    """Fit ``pairs`` (user_id, product_code, strength), starting from pseudo-random product vectors.
+
+    Their entries have mean 0 and variance 1. A tiny start gives about the same scores, but lets weak
+    directions weigh as much as strong ones in the product vectors, which blurs their cosines.
+    """
+    draw = f"sqrt(3) * xxhash64({params.seed:d}, product_code, axis) / pow(2, 63)"
     start = (
         pairs.select("product_code")
         .distinct()

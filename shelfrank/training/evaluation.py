@@ -5,19 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.expressions import exprs
+from shelfrank.operators.baskets import per_user
 from shelfrank.settings import LIST_LENGTH
 
 
 def ranking_metrics(
-    lists: DataFrame,
-    targets: DataFrame,
-    count: int = LIST_LENGTH,
-    *,
-    by: Sequence[str] = (),
-    item: str = "product_id",
-    catalog_size: int | None = None,
+    users: DataFrame, count: int = LIST_LENGTH, *, by: Sequence[str] = (), catalog_size: int | None = None
 ) -> DataFrame:
-    """Compare ``lists`` (user_id, item, rec_rank) with distinct ``targets`` (user_id, item).
+    """Compare each row's ``listed`` products, an array in rank order, with its distinct ``targets``.
 
     Users with targets are tested. With T targets, at best m = min(count, T) of them can be listed.
     One row, or one per value of ``by``, has tested_users, hits and these ratios, null without tests:
@@ -27,10 +22,10 @@ def ranking_metrics(
     - map and ndcg: the users' mean average precision and normalized discounted gain
     - auc, given ``catalog_size``: how often a target outranks another product, unlisted ones being tied
     """
+    hit_ranks = f"filter(sequence(1, {count}), r -> array_contains(targets, get(listed, r - 1)))"
     per_user = (
-        targets.join(lists.where(f"rec_rank <= {count}"), [*by, "user_id", item], "left")
-        .groupBy(*by, "user_id")
-        .agg(*exprs("count(*) AS wanted", "sort_array(collect_list(rec_rank)) AS ranks"))
+        users.where("size(targets) > 0")
+        .selectExpr(*by, "size(targets) AS wanted", f"{hit_ranks} AS ranks")
         .selectExpr("*", f"least(wanted, {count}) AS reachable", "size(ranks) AS found")
     )
 
@@ -48,13 +43,18 @@ def ranking_metrics(
         f"avg({gain} / {ideal_gain}) AS ndcg_at_{count}",
     ]
     if catalog_size is not None:
-        others = f"({catalog_size:d} - wanted)"
+        others = f"({catalog_size:d}L - wanted)"
         beaten = total("ranks", f"{others} - (r - 1 - earlier)")
         tied = f"(wanted - found) * greatest({others} - ({count} - found), 0)"
-        metrics.append(f"avg(try_divide({beaten} + {tied} / 2, {others})) AS auc_at_{count}")
+        metrics.append(f"avg(try_divide({beaten} + {tied} / 2, wanted * {others})) AS auc_at_{count}")
     return per_user.groupBy(*by).agg(*exprs(*metrics))
 
 
+def with_targets(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For every user of the distinct ``pairs``, their product ids as ``targets`` beside their list, if any."""
+    return per_user(pairs, "collect_list(product_id) AS targets").join(lists, "user_id", "left")
+
+
 def mark_hits(lists: DataFrame, targets: DataFrame) -> DataFrame:
     """Add ``is_hit``: whether the listed user and product are among the distinct ``targets``."""
     wanted = targets.selectExpr("user_id", "product_id", "true AS is_hit")

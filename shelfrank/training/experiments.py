@@ -11,7 +11,7 @@ from shelfrank.functions.times import timestamp
 from shelfrank.session import JobPool
 from shelfrank.sources.scratch import materialize
 from shelfrank.training.als import DEFAULT_PARAMS, AlsParams, fit
-from shelfrank.training.evaluation import mark_hits, ranking_metrics
+from shelfrank.training.evaluation import mark_hits, ranking_metrics, with_targets
 from shelfrank.training.interactions import links, pair_strengths, with_holdout
 from shelfrank.training.model import Model
 from shelfrank.training.registry import Registry, Run
@@ -33,7 +33,7 @@ def time_backtest(events: DataFrame, cutoff: datetime, params: AlsParams = DEFAU
 def labelled_factors(events: DataFrame, products: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
     """The vectors of all users and products under their real ids, fitted on all pairs."""
     pairs = materialize(pair_strengths(events))
-    model = fit(pairs, params)
+    model = fit(pairs, params).narrowed()
     of_users = model.users.selectExpr(
         "'user' AS entity",
         "user_id AS entity_id",
@@ -86,7 +86,7 @@ class ParameterSearch:
     def _try_setting(self, run: Run, pairs: DataFrame, sizes: dict[str, int]) -> None:
         with self._registry.recording(run):
             model = self._registry.save_model(run.run_id, fit(pairs.where("NOT is_held_out"), run.params))
-            quality = ranking_metrics(model.recommend(), pairs.where("is_held_out")).first().asDict()
+            quality = ranking_metrics(with_targets(model.listed_ids(), pairs.where("is_held_out"))).first().asDict()
             run.metrics = sizes | {name: value or 0.0 for name, value in quality.items()}
 
     def _finished(self) -> DataFrame:

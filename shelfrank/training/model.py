@@ -1,18 +1,18 @@
 """A factor model, and a store that keeps the models of many runs in two tables."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.checks import DataError
 from shelfrank.operators.ranking import first_per_group
 from shelfrank.operators.vector_search import VectorSearch
 from shelfrank.settings import LIST_LENGTH, LIVE_EXPERIMENT
 from shelfrank.sources.shop import Shop
 
 
-class NoFinishedRun(LookupError):
+class NoFinishedRun(DataError):
     """An experiment has no successful run to serve."""
 
 
@@ -53,19 +53,30 @@ class Model:
         """The users in the form that ``VectorSearch`` takes."""
         return self.users.withColumnRenamed("seen_codes", "excluded")
 
+    def narrowed(self) -> "Model":
+        """The same model with 32-bit vectors, which is how models are stored."""
+        vector = F.col("factors").cast("array<float>")
+        return Model(self.users.withColumn("factors", vector), self.products.withColumn("factors", vector), self.run_id)
+
     def for_users(self, rows: DataFrame) -> "Model":
         """The same model, knowing only the users that occur in ``rows``."""
         return replace(self, users=self.users.join(rows.select("user_id").distinct(), "user_id", "semi"))
 
-    def recommend(self, count: int = LIST_LENGTH, product_columns: Sequence[str] = ()) -> DataFrame:
-        """Each user's best unseen products: user_id, rec_rank, product_id and score.
+    def matches(self, count: int = LIST_LENGTH) -> DataFrame:
+        """One row per user, with their best unseen products as the array ``matches``. Ties go to the smaller code.
 
-        Ties go to the smaller code. A product that has lost its id is dropped and leaves a gap in the ranks.
+        Extra columns of ``users`` pass through. A match has rec_rank, the columns of its product, and score.
         """
-        products = self.products.select("product_code", "product_id", "factors", *product_columns)
-        best = VectorSearch("user_id", "product_code", count, "rec_rank").best_items(self.queries, products)
-        listed = best.where("product_id IS NOT NULL")
-        return listed.select("user_id", "rec_rank", "product_id", "score", *product_columns)
+        return VectorSearch("user_id", "product_code", count, "rec_rank").best_lists(self.queries, self.products)
+
+    def listed_ids(self, count: int = LIST_LENGTH) -> DataFrame:
+        """user_id and ``listed``: the product ids in rank order, null where a product has lost its id."""
+        return self.matches(count).selectExpr("user_id", "matches.product_id AS listed")
+
+    def recommend(self, count: int = LIST_LENGTH, *extra_columns: str) -> DataFrame:
+        """One row per user and rec_rank. A product that has lost its id is dropped and leaves a gap in the ranks."""
+        listed = self.matches(count).selectExpr("*", "inline(matches)").where("product_id IS NOT NULL")
+        return listed.select("user_id", "rec_rank", "product_id", "score", *extra_columns)
 
 
 class ModelStore:
@@ -74,23 +85,17 @@ class ModelStore:
     def __init__(self, shop: Shop):
         self._shop = shop
 
-    def served_run_id(self, experiment: str = LIVE_EXPERIMENT) -> str:
-        """The run that serving uses."""
-        return served_run_id(self._shop.training_runs, experiment)
-
     def served(self, experiment: str = LIVE_EXPERIMENT) -> Model:
         """The model that serving uses."""
-        return self.load(self.served_run_id(experiment))
+        return self.load(served_run_id(self._shop.training_runs, experiment))
+
+    def last_two(self, experiment: str = LIVE_EXPERIMENT) -> tuple[Model, Model]:
+        """The model served before the current one, and the current one. A missing one is empty."""
+        new, old, *_ = *newest_finished(self._shop.training_runs, experiment, count=2), None, None
+        return self.load(old), self.load(new)
 
-    def load(self, run_id: str) -> Model:
-        """The model of one run."""
+    def load(self, run_id: str | None) -> Model:
+        """The model of one run. It is empty if the run wasn't kept."""
         of_run = F.col("run_id") == run_id
         users, products = self._shop.model_users, self._shop.model_products
         return Model(users.where(of_run).drop("run_id"), products.where(of_run).drop("run_id"), run_id)
-
-    def recommend_per_run(self, run_ids: Sequence[str] | None = None, count: int = LIST_LENGTH) -> DataFrame:
-        """``Model.recommend`` for the given runs, or all, in one pass. Rows carry their run_id."""
-        chosen = F.lit(True) if run_ids is None else F.col("run_id").isin(list(run_ids))
-        users = self._shop.model_users.where(chosen).withColumnRenamed("seen_codes", "excluded")
-        search = VectorSearch("user_id", "product_code", count, "rec_rank", within="run_id")
-        return search.best_items(users, self._shop.model_products.where(chosen)).where("product_id IS NOT NULL")

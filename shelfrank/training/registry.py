@@ -4,13 +4,13 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
 from uuid import NAMESPACE_OID, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.expressions import small_table
+from shelfrank.functions.times import utc_now
 from shelfrank.settings import LIVE_EXPERIMENT
 from shelfrank.sources.tables import KeyedTable, Table
 from shelfrank.training.als import AlsParams
@@ -23,10 +23,6 @@ RUN_SCHEMA = (
 )
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 @dataclass
 class Run:
     """A run's record. The job fills in ``metrics``."""
@@ -64,13 +60,13 @@ class Registry:
     @contextmanager
     def recording(self, run: Run) -> Iterator[Run]:
         """Log ``run`` as RUNNING, then as FINISHED if the block completes and as FAILED if it doesn't."""
-        start_time, status = _now(), "FAILED"
+        start_time, status = utc_now(), "FAILED"
         self._record(run, status="RUNNING", start_time=start_time)
         try:
             yield run
             status = "FINISHED"
         finally:
-            self._record(run, status=status, start_time=start_time, end_time=_now())
+            self._record(run, status=status, start_time=start_time, end_time=utc_now())
 
     def folder_of(self, run_id: str) -> str:
         """Where a run keeps its artifacts."""
@@ -82,6 +78,7 @@ class Registry:
 
     def save_model(self, run_id: str, model: Model) -> Model:
         """Store a model under a run and return it as read back."""
+        model = model.narrowed()
         self.artifact(run_id, "model_users").replace(model.users.select("user_id", "factors", "seen_codes"))
         products = model.products.select("product_code", "product_id", "factors")
         self.artifact(run_id, "model_products").replace(products)
@@ -96,6 +93,10 @@ class Registry:
         """The model of the experiment's latest-started finished run."""
         return self.load(served_run_id(self.runs(), experiment))
 
+    def last_trained(self, experiment: str = LIVE_EXPERIMENT) -> Model:
+        """Like ``served``, among the runs that were trained from scratch and not derived from another."""
+        return self.load(served_run_id(self.runs().where("parent_run_id IS NULL"), experiment))
+
     def _record(self, run: Run, **state) -> None:
         with self._log_lock:
             self._log.upsert(small_table(self.spark, [asdict(run) | state], RUN_SCHEMA))

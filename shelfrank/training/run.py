@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.expressions import exprs
+from shelfrank.operators.baskets import per_user
 from shelfrank.operators.factorization import Factorization
 from shelfrank.session import JobPool
 from shelfrank.training.als import factorize
@@ -18,6 +18,8 @@ from shelfrank.training.registry import Registry, Run
 
 log = logging.getLogger(__name__)
 
+_SIZES = ("n_users", "n_products", "n_pairs", "n_held_out")
+
 
 def train(events: DataFrame, registry: Registry, run: Run, train_percent: int = 80) -> DataFrame:
     """Fit a model on ``train_percent`` of the pairs, evaluate it on the rest, and return the run's summary.
@@ -46,31 +48,27 @@ def run_summary(registry: Registry, run_id: str) -> DataFrame:
             "run_id",
             "status",
             *(f"params.{name}" for name in ("factors", "regularization", "iterations")),
-            *(f"CAST(metrics.{name} AS BIGINT) AS {name}" for name in ("n_users", "n_products", "n_pairs", "n_held_out")),
+            *(f"CAST(metrics.{name} AS BIGINT) AS {name}" for name in _SIZES),
             *(f"metrics.{name}" for name in ("precision_at_10", "recall_at_10")),
         )
     )
 
 
-def _codes_per_user(cells: DataFrame, name: str) -> DataFrame:
-    return cells.groupBy("user_id").agg(*exprs(f"sort_array(collect_list(product_code)) AS {name}"))
-
-
 def _whole_model(fitted: Factorization, matrix: InteractionMatrix, factors: int) -> Model:
     """Cover the whole matrix: held-out pairs count as seen, and what was never trained scores zero."""
     vector = F.expr(f"coalesce(factors, array_repeat(0F, {factors}))")
-    users = _codes_per_user(matrix.cells(), "seen_codes").join(fitted.users().drop("seen_codes"), "user_id", "left")
+    everyone = per_user(matrix.cells(), "sort_array(collect_list(product_code)) AS seen_codes")
+    users = everyone.join(fitted.users().drop("seen_codes").hint("merge"), "user_id", "left")
     products = matrix.codes("product").join(fitted.products(), "product_code", "left")
     return Model(users.withColumn("factors", vector), products.withColumn("factors", vector))
 
 
 def _held_out_metrics(model: Model, matrix: InteractionMatrix) -> dict[str, float | None]:
     cells, (n_users, n_products) = matrix.cells(), matrix.shape()
-    held_out = cells.where("is_held_out")
-    tested = model.users.join(_codes_per_user(held_out, "hidden"), "user_id").selectExpr(
-        "user_id", "factors", "array_except(seen_codes, hidden) AS seen_codes"
-    )
-    quality = ranking_metrics(replace(model, users=tested).recommend(), held_out, catalog_size=n_products)
+    held_out = per_user(cells.where("is_held_out"), "collect_list(product_code) AS targets")
+    tested = model.users.join(held_out, "user_id").withColumn("seen_codes", F.array_except("seen_codes", "targets"))
+    judged = replace(model, users=tested).matches().selectExpr("targets", "matches.product_code AS listed")
+    quality = ranking_metrics(judged, catalog_size=n_products)
     sizes = cells.selectExpr("count(*) AS n_pairs", "count_if(is_held_out) AS n_held_out")
     return {"n_users": n_users, "n_products": n_products, **sizes.first().asDict(), **quality.first().asDict()}
 

@@ -68,7 +68,7 @@ def partial_update(model: Model, pairs: DataFrame, regularization: float) -> tup
     ).first()
     factorization = start_factorization(pairs, model.products, regularization)
     factorization.sweep()
-    moved = f"zip_with(factors, target, (old, new) -> CAST(old + {figures.step!r}D * (new - old) AS FLOAT))"
+    moved = f"zip_with(factors, target, (old, new) -> old + {figures.step!r}D * (new - old))"
     targets = factorization.products().withColumnRenamed("factors", "target")
     products = model.products.join(targets, "product_code").withColumn("factors", F.expr(moved)).drop("target")
     others = model.users.join(pairs.select("user_id").distinct(), "user_id", "anti")

@@ -18,7 +18,7 @@ class IncrementalFact:
 
     def merge(self, events: DataFrame, load_no: int) -> None:
         """Add the staged events that the table lacks. A load that finished before is skipped."""
-        rows = marts.fact_events(events, self._products).distinct()
+        rows = marts.fact_events(events.drop("session_id", "device").distinct(), self._products)
         dated = rows.selectExpr("*", "CAST(event_timestamp AS DATE) AS event_date", f"{load_no:d} AS load_no")
         append_new(self.table, dated, "event_key", Mark(f"load {load_no}"))
 
