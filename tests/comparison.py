@@ -1,14 +1,34 @@
 """Comparing Spark results with DuckDB's."""
 
+import io
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from shelfrank.sources.shop import SCHEMAS
 
+# Cross joins, row-at-a-time Python, and windows that are ordered but not partitioned.
+_UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)")
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The result has a plan that scales, and the same rows as the statement gives over the folder's tables."""
+    assert not _UNSCALABLE.search(plan_of(result))
+    assert_same_rows(result.toArrow(), duckdb_over(data_dir).sql(statement).to_arrow_table())
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for each shop table in the folder."""
