@@ -10,7 +10,7 @@ from shelfrank.functions.times import timestamp
 from shelfrank.operators.as_of import as_of_join
 from shelfrank.operators.checks import require_columns
 from shelfrank.operators.ranking import first_per_group
-from shelfrank.operators.skew import HotKeys
+from shelfrank.operators.skew import HotKeys, find_hot_keys
 from shelfrank.settings import FEATURE_LIFETIME
 from shelfrank.warehouse.user_features import ACTIVITY_COUNTS, SESSION_MINUTES
 
@@ -50,6 +50,10 @@ class FeatureView:
     def attach(self, entities: DataFrame, time: str, source: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Give each row of ``entities`` the features that held at its own ``time``, or nulls."""
         history = self.select(source).withColumnRenamed(self.time, "feature_timestamp")
+        hot = find_hot_keys([self.key], entities, history) if hot is None else hot
+        if hot:
+            # Repeats share their time, so no slice of a hot key's timeline could separate them.
+            history = history.where(f"NOT {hot.condition}").union(history.where(hot.condition).distinct())
         return as_of_join(entities, history, [self.key], time, "feature_timestamp", self.lifetime, hot=hot)
 
 

@@ -79,18 +79,19 @@ def gather_evidence(
     keys: np.ndarray, fixed: np.ndarray, partners: np.ndarray, strengths: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """One evidence row per distinct key. Pair i joins ``keys[i]`` with the vector ``fixed[partners[i]]``."""
-    order = np.argsort(keys, kind="stable")
+    order = np.lexsort((strengths == 1, keys))
     keys, partners, strengths = keys[order], partners[order], strengths[order]
-    is_repeated, scales = strengths > 1, np.sqrt(strengths - 1)[:, None]
+    repeats_before, scales = np.cumsum(np.insert(strengths > 1, 0, False)), np.sqrt(strengths - 1)[:, None]
     groups = runs(keys)
     for first in range(0, len(groups), _KEYS_PER_BATCH):
         batch = groups[first : first + _KEYS_PER_BATCH]
         targets, roots = [], []
         for pairs in batch:
-            vectors = fixed[partners[pairs]]
-            targets.append(strengths[pairs] @ vectors)
-            vectors *= scales[pairs]
-            roots.append(compress(vectors[is_repeated[pairs]]))
+            vectors = fixed.take(partners[pairs], axis=0)
+            targets.append(strengths[pairs].dot(vectors))
+            # Pairs of strength 1 add nothing to the root. They were sorted to the end of their key.
+            repeats = repeats_before[pairs.stop] - repeats_before[pairs.start]
+            roots.append(compress(vectors[:repeats] * scales[pairs][:repeats]))
         yield evidence_batch([keys[pairs.start] for pairs in batch], targets, roots)
 
 

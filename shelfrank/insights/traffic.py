@@ -9,6 +9,7 @@ from shelfrank.functions.expressions import all_present, exprs
 from shelfrank.training.interactions import PAIR
 
 _COUNTED = {"users": "user_id", "products": "product_id", "pairs": "xxhash64(user_id, product_id)"}
+_MERGE_GROUPS = 128
 
 
 def daily_reach(events: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -37,17 +38,23 @@ def daily_reach(events: DataFrame, precision_bits: int = 14) -> DataFrame:
 def heavy_hitters(events: DataFrame, share: float = 0.005) -> DataFrame:
     """Every user and product with at least ``share`` of the events, and none with under half of that.
 
-    The frequent-items sketch is sized so that its counts are off by less than a tenth of ``share``.
+    The frequent-items sketch is sized so that its counts are off by less than a tenth of ``share``. The tasks'
+    sketches are merged in two steps, so that no single task has to read them all.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    per_entity = ", ".join(
-        f"""struct('{entity}' AS entity, count({entity}_id) AS total_rows,
-                   approx_top_k({entity}_id, {reported}, {tracked}) FILTER (WHERE {entity}_id IS NOT NULL) AS top)"""
-        for entity in ("user", "product")
+    sketches = ", ".join(
+        f"""struct('{entity}' AS entity, count({key}) AS size,
+                   approx_top_k_accumulate({key}, {tracked}) FILTER (WHERE {key} IS NOT NULL) AS sketch)"""
+        for entity, key in zip(("user", "product"), PAIR)
     )
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
-        events.selectExpr(f"array({per_entity}) AS entities")
+        events.selectExpr(*PAIR, f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .groupBy("merge_group")
+        .agg(*exprs(f"array({sketches}) AS entities"))
         .selectExpr("inline(entities)")
-        .selectExpr("entity", "inline(top) AS (entity_id, estimated_rows)", "total_rows")
+        .groupBy("entity")
+        .agg(*exprs("sum(size) AS total_rows", f"{heaviest} AS heaviest"))
+        .selectExpr("entity", "inline(heaviest) AS (entity_id, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {0.75 * share}D * total_rows")
     )

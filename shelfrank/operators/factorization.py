@@ -26,8 +26,8 @@ from shelfrank.session import shuffle_partitions
 from shelfrank.sources.scratch import materialize
 
 MAX_BROADCAST_PRODUCTS = 100_000
-_MIN_PAIRS_PER_TASK = 50_000
-_MAX_PAIRS_PER_TASK = 2_000_000
+MIN_PAIRS_PER_TASK = 50_000
+MAX_PAIRS_PER_TASK = 2_000_000
 _MIN_PRODUCTS_PER_BAND = 4
 
 
@@ -92,8 +92,8 @@ class _Broadcast(Factorization):
         self._codes, self._vectors = np.asarray(products["product_code"]), to_matrix(products["factors"])
         self._seen_by_users = self._vectors
         count, self._total_strength = _measure(pairs)
-        cores = min(self._spark.sparkContext.defaultParallelism, 1 + count // _MIN_PAIRS_PER_TASK)
-        tasks = max(cores, count // _MAX_PAIRS_PER_TASK)
+        cores = min(self._spark.sparkContext.defaultParallelism, 1 + count // MIN_PAIRS_PER_TASK)
+        tasks = max(cores, count // MAX_PAIRS_PER_TASK)
         self._bands = max(1, min(tasks, len(self._codes) // _MIN_PRODUCTS_PER_BAND))
         # A basket holds each product once, so it is no longer than the catalog, whose size was checked.
         baskets = pairs.repartition(tasks, "user_id").groupBy("user_id")
@@ -177,7 +177,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         pairs += len(batch["seen_codes"].values)
-        if pairs >= 2 * _MAX_PAIRS_PER_TASK:
+        if pairs >= 2 * MAX_PAIRS_PER_TASK:
             yield pa.Table.from_batches(held)
             held, pairs = [], 0
     if pairs:

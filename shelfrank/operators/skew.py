@@ -53,7 +53,8 @@ def salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame,
     if not hot:
         return rows, lookup, list(hot.keys)
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    spread = rows.withColumn("_salt", F.expr(f"IF({hot.condition}, pmod(hash(*), {salts}), 0)"))
+    # The partition tells copies of a row apart and, unlike a random number, is the same when a task is retried.
+    spread = rows.withColumn("_salt", F.expr(f"IF({hot.condition}, pmod(hash(*, spark_partition_id()), {salts}), 0)"))
     alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in hot.keys})
     copied = alike.withColumn("_salt", F.expr(f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))"))
     return spread, copied, [*hot.keys, "_salt"]

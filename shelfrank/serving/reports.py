@@ -54,12 +54,12 @@ def audit_models(runs: DataFrame, users: DataFrame, products: DataFrame, catalog
 
 
 def metrics_per_run(users: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:
-    """Judge the lists of all stored runs, in one pass, by the unseen products that users went on to touch."""
+    """Evaluate the lists of all stored runs, in one pass, by the unseen products that users went on to touch."""
     search = VectorSearch("user_id", "product_code", LIST_LENGTH, "rec_rank", within="run_id")
     lists = search.best_lists(users.selectExpr("*", "seen_codes AS excluded"), products.drop("product_id"))
     judged = (
-        links.repartition("user_id")
-        .join(products.select("run_id", "product_id", "product_code"), "product_id")
+        links.join(products.select("run_id", "product_id", "product_code"), "product_id")
+        .repartition("user_id", "run_id")
         .groupBy("user_id", "run_id")
         .agg(*exprs("collect_list(product_code) AS touched"))
         .join(lists, ["user_id", "run_id"])

@@ -47,6 +47,7 @@ class Table:
         self.path = path.rstrip("/")
         self._format = file_format
         self._options = options or {}
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -111,8 +112,18 @@ class Table:
         return f"{self.path}/data/{part}"
 
     def _current(self) -> _Version:
-        pointer = files.last_match(self.spark, f"{self.path}/versions/*.json")
-        return _Version(**json.loads(files.read_text(self.spark, pointer))) if pointer else _Version()
+        number = self._last_seen = self._newest_after(self._last_seen)
+        return _Version(**json.loads(files.read_text(self.spark, self._pointer(number)))) if number else _Version()
+
+    def _newest_after(self, number: int) -> int:
+        """Versions have no gaps, so a few probes find the newest without listing a long history."""
+        step = 1
+        while files.exists(self.spark, self._pointer(number + step)):
+            number, step = number + step, 2 * step
+        return number if step == 1 else self._newest_after(number)
+
+    def _pointer(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
     def _existing(self) -> _Version:
         current = self._current()
@@ -134,8 +145,7 @@ class Table:
     def _commit(self, previous: _Version, parts: dict, schema: StructType, mark: Mark | None) -> None:
         marks = previous.marks | ({mark.writer: mark.number} if mark else {})
         version = _Version(previous.number + 1, schema.jsonValue(), parts, marks)
-        pointer = f"{self.path}/versions/{version.number:012d}.json"
-        files.create_text(self.spark, pointer, json.dumps(asdict(version)))
+        files.create_text(self.spark, self._pointer(version.number), json.dumps(asdict(version)))
 
 
 class KeyedTable(Table):

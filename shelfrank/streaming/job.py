@@ -11,8 +11,8 @@ from shelfrank.session import configured
 from shelfrank.sources.shop import SCHEMAS
 from shelfrank.sources.tables import Mark, Table
 
-# No job waits for a watermark to emit rows, so the extra batches that only advance it would be wasted.
-_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _OPEN = "open"
 
 
@@ -73,7 +73,12 @@ class StreamJob:
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(once), "main")
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        with configured(self.spark, _ONLY_BATCHES_WITH_DATA):
+        # No job waits for a watermark to emit rows, so the extra batches that only advance it would be wasted.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if not self.spark.sparkContext.master.startswith("local"):
+            # A cluster's state outgrows the executors' heaps.
+            settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ROCKSDB)
+        with configured(self.spark, settings):
             return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
 

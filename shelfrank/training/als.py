@@ -11,7 +11,7 @@ from shelfrank.training.model import Model
 
 @dataclass(frozen=True)
 class AlsParams:
-    """The settings of a fit. The same pairs and settings give the same vectors on any cluster."""
+    """The settings of a fit. The same pairs and settings give the same vectors, up to rounding, on any cluster."""
 
     factors: int = 64
     regularization: float = 0.1

@@ -23,6 +23,13 @@ def holdout_recommendations(events: DataFrame, params: AlsParams = DEFAULT_PARAM
     return mark_hits(fit(pairs.where("NOT is_held_out"), params).recommend(), pairs.where("is_held_out"))
 
 
+def holdout_metrics(events: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every ranking metric, on the held-out pairs, of a model fitted without them."""
+    pairs = materialize(with_holdout(pair_strengths(events), seed=params.seed))
+    judged = with_targets(fit(pairs.where("NOT is_held_out"), params).listed_ids(), pairs.where("is_held_out"))
+    return ranking_metrics(judged, catalog_size=pairs.select("product_id").distinct().count())
+
+
 def time_backtest(events: DataFrame, cutoff: datetime, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
     """The lists of a model fitted on staged events before ``cutoff``, with ``is_hit`` where they came true."""
     past = materialize(pair_strengths(events.where(f"event_timestamp < {timestamp(cutoff)}")))

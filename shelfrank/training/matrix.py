@@ -35,8 +35,8 @@ class InteractionMatrix:
         pairs = materialize(pairs)
         shape = self.write_codes(pairs)
         coded = pairs.join(self.codes("product"), "product_id").join(self.codes("user"), "user_id")
-        cells = coded.select("user_code", "product_code", *pairs.columns)
-        return self._cells.replace(cells.withColumn("strength", cells["strength"].cast("double")), note={"shape": shape})
+        cells = coded.withColumn("strength", coded["strength"].cast("double"))
+        return self._cells.replace(cells.select("user_code", "product_code", *pairs.columns), note={"shape": shape})
 
     def codes(self, entity: str) -> DataFrame:
         """``<entity>_id`` and ``<entity>_code`` of the users or the products."""

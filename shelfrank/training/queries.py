@@ -80,6 +80,11 @@ def als_holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     return experiments.holdout_recommendations(Shop(spark, data_dir).events)
 
 
+def als_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, hit rate, MAP, NDCG and AUC of a fresh model on held-out pairs."""
+    return experiments.holdout_metrics(Shop(spark, data_dir).events)
+
+
 def als_time_backtest(spark: SparkSession, data_dir: str, cutoff: datetime = AS_OF - RECENT_PERIOD) -> DataFrame:
     """Lists from a model fitted on the past, marked where the following week bore them out."""
     return experiments.time_backtest(EVENTS.select(Shop(spark, data_dir).events), cutoff)

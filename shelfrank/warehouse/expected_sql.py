@@ -14,7 +14,8 @@ MEAN_MINUTES = "CAST((2 * sum(least(span, 7200000000)) // (count(*) * 600000) +
 
 
 def _date(text: str) -> str:
-    return f"if(regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d') AND {text} >= '0001', try_cast({text} AS DATE), NULL)"
+    spelled = f"regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d')"
+    return f"if({spelled} AND {text} >= '0001', try_cast({text} AS DATE), NULL)"
 
 
 STG_EVENTS = """

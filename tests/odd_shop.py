@@ -17,8 +17,8 @@ USERS = [HOT_USER, 2, 3, 4, 5, 6, 7, -8, 2**40, 2**63 - 1]
 PRODUCTS = [*range(1, 16), -3, 2**33]
 
 _INFINITY = float("inf")
-_TEXTS = ["Books", "books", " Books", "", "Écriture", "Écriture", "￿", "🙂", None]
-_NAMES = ['a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", "\r", " padded ", "#hash", '"', '""', "", None, "x" * 5000]
+_TEXTS = ["Books", "books", " Books", "", "\u00c9criture", "E\u0301criture", "\uffff", "\U0001f642", None]
+_NAMES = ['a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", "\r", " pad ", "#1", '"', '""', "", None, "x" * 5000]
 _DATES = ["2023-02-28", "2023-02-30", "2023-2-3", " 2023-02-28", "2023-02-28\n", "0000-01-01", "0001-01-01", "", None]
 _NUMBERS = [2.345, -2.345, 1.005, 9.95, 9.94, 0.0, 1.0, 99999999.995, 1e300, _INFINITY, float("nan"), None]
 _TYPES = [*["view", "click", "add_to_cart", "purchase"] * 3, "remove_from_cart", "wishlist", "Click", "", None]
@@ -75,14 +75,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (product, pick(_TEXTS), pick(_NAMES), *draw.sample(_NUMBERS, 2), pick([5, 0, 2**31, None]), pick(_DATES))
             for product in PRODUCTS
         ],
-        "shop_orders": draw.with_repeats(
-            [(n, draw.user(), draw.product(), pick([1, 3, 0, -1, None]), pick(_NUMBERS), draw.time()) for n in range(300)]
-        ),
+        "shop_orders": draw.with_repeats([draw.order(order_id) for order_id in range(300)]),
         "marketing": [(pick(_TEXTS), pick(["Mail", None]), pick([0.1, 0.5, *_NUMBERS])) for _ in range(60)],
         "export_lines": [(3 * n, file, line) for n, (file, line) in enumerate(draw.delivery())],
         "feature_history": draw.with_repeats(draw.feature_rows()),
         "training_runs": _runs(),
-        "model_users": [(user, run, draw.vector(), draw.seen()) for run in "abc" for user in [1, *draw.sample(USERS[1:], 6)]],
+        "model_users": [
+            (user, run, draw.vector(), draw.seen()) for run in "abc" for user in [HOT_USER, *draw.sample(USERS[1:], 6)]
+        ],
         "model_products": [
             (run, code, product, draw.vector())
             for run in "abz"
@@ -129,6 +129,10 @@ class _Draws(random.Random):
         received = sent + self.choice(_DELAYS) + self.nudge()
         return event_id, self.user(), self.product(), self.choice(_TYPES), time, session, device, received
 
+    def order(self, order_id: int) -> tuple:
+        user, product, quantity = self.user(), self.product(), self.choice([1, 3, 0, -1, None])
+        return order_id, user, product, quantity, self.choice(_NUMBERS), self.time()
+
     def feature_rows(self) -> list[tuple]:
         ends = {anchor - timedelta(days=days) for anchor in _ANCHORS for days in (0, 90)}
         builds = sorted({end + nudge * TICK for end in ends for nudge in (-1, 0, 1)})
@@ -153,7 +157,8 @@ class _Draws(random.Random):
         ids = [*map(str, range(1, 25)), "12.0", "007", '"5"', "1.5", "-1", "+1", " 1", "1e3", "١", str(2**63), ""]
         times = [*["2024-01-31 10:00:00"] * 6, "2024-03-31 02:30:00", "2024-02-30 00:00:00", "2024-01-31 24:00:00"]
         times += ["2024-01-31 23:59:60", "2024-01-31T10:00:00", "2024-01-31", "0001-01-01 00:00:00", ""]
-        texts = [*["plain"] * 12, '"a,b"', '"say ""hi"""', '""', '""""', " x ", '" y "', "\\", '"\\"', "#", "", 'a"b', '"open']
+        texts = [*["plain"] * 12, '"a,b"', '"say ""hi"""', '""', '""""', " x ", '" y "', "\\", '"\\"', "#", ""]
+        texts += ['a"b', '"open']
         numbers, flags = ["30", "-4", "30.0", "x", str(2**63), ""], ["True", "FALSE", "yes", " true", ""]
 
         def lines(header: str, *fields: list[str]) -> list[str]:

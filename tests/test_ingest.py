@@ -50,7 +50,8 @@ def test_bad_events_are_quarantined_with_their_first_fault(spark, tmp_path):
 def test_applying_account_changes_twice_changes_nothing(spark, tmp_path):
     users, quarantine = KeyedTable(spark, f"{tmp_path}/users", ["user_id"]), Table(spark, f"{tmp_path}/quarantine")
     users.upsert(table(spark, SCHEMAS["shop_users"], [(1, "Kept", 20), (2, "Old", 30)]))
-    lines = read_lines(spark, deliver(tmp_path / "users.csv", "2,First,1,,,,", "3,New,x,,,,", "2.0,Last,,,,,", "?,,,,,,"))
+    file = deliver(tmp_path / "users.csv", "2,First,1,,,,", "3,New,x,,,,", "2.0,Last,,,,,", "?,,,,,,")
+    lines = read_lines(spark, file)
 
     first = rows_of(upsert_users(lines, users, quarantine), "user_id", "user_name", "age", "outcome")
     assert first == [(1, "Kept", 20, "kept"), (2, "Last", None, "updated"), (3, "New", None, "inserted")]

@@ -100,6 +100,12 @@ def test_the_following_week_is_predicted(medium):
     assert_beats_popularity(medium.result("als_time_backtest"), pairs[pairs.is_past], pairs[~pairs.is_past])
 
 
+def test_the_model_beats_popularity_in_every_metric(medium):
+    model, baseline = medium.result("als_ranking_metrics").iloc[0], medium.result("popularity_ranking_metrics").iloc[0]
+    assert model.tested_users == baseline.pop("tested_users")
+    assert (model[baseline.index] > baseline).all() and model.auc_at_10 > 0.5
+
+
 def test_the_best_setting_beats_popularity(medium):
     settings = medium.result("als_parameter_search")
     (best,) = settings[settings.is_best].precision_at_10
@@ -157,7 +163,8 @@ def test_the_random_walk_converges(any_shop):
 def test_approximate_lists_are_nearly_the_best(any_shop):
     lists = any_shop.result("approx_recommendations")
     exact = any_shop.sql(
-        """SELECT user_id, product_id, score AS true_score, rank() OVER (PARTITION BY user_id ORDER BY score DESC) AS place
+        """SELECT user_id, product_id, score AS true_score,
+                  rank() OVER (PARTITION BY user_id ORDER BY score DESC) AS place
            FROM scores WHERE product_id IS NOT NULL"""
     )
     checked = lists.merge(exact, how="left")

@@ -69,7 +69,8 @@ def test_segments_are_tight_and_settled(spark, medium_shop):
 def test_equal_users_share_a_segment(spark, kinds):
     rows = [(user, None, user % kinds, 7, -1, None, Decimal(1), AS_OF) for user in range(30)]
     segments = segment_users(table(spark, SCHEMAS["feature_history"], rows), AS_OF).collect()
-    assert len({(row.user_id % kinds, row.segment) for row in segments}) == len({row.segment for row in segments}) == kinds
+    assert len({(row.user_id % kinds, row.segment) for row in segments}) == kinds
+    assert len({row.segment for row in segments}) == kinds
 
 
 def test_reranked_lists_hold_more_of_the_later_purchases(spark, medium_shop):

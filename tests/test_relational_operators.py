@@ -75,7 +75,7 @@ def test_only_dominant_keys_are_hot(spark):
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows, users: lookup_join(rows, users, ["user"]),
+        lambda rows, users: lookup_join(rows.select("user"), users, ["user"]),
         lambda rows, users: as_of_join(rows, users, ["user"], "time", "since", timedelta(days=9)),
         lambda rows, users: replay_lookups(rows, "user", "time", "id", timedelta(seconds=60)),
     ],
@@ -106,7 +106,8 @@ def test_rows_are_numbered_across_partitions(spark):
 def test_append_new_keeps_the_first_row_of_each_key(spark, tmp_path):
     stored = Table(spark, str(tmp_path))
     for load, keys in enumerate([[1, 5], [], [5, 9], [20], [0, 1, 20]]):
-        append_new(stored, table(spark, "key bigint, load int", [(key, load) for key in keys]), "key", Mark("load", load))
+        rows = table(spark, "key bigint, load int", [(key, load) for key in keys])
+        append_new(stored, rows, "key", Mark("load", load))
     assert rows_of(stored.read()) == ordered([(1, 0), (5, 0), (9, 2), (20, 3), (0, 4)])
 
 

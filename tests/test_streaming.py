@@ -202,7 +202,7 @@ def test_request_serving(spark, shop, tmp_path, folder, eager_splitting):
 
     known = {user for (user,) in rows_of(model.users, "user_id")}
     replayed = cache_outcomes([request for request in requests if request.user_id in known], CACHE_LIFETIME)
-    expected = [(request_id, "miss" if is_miss else "hit", computed_at) for request_id, is_miss, computed_at in replayed]
+    expected = [(request_id, "miss" if is_miss else "hit", computed) for request_id, is_miss, computed in replayed]
     expected += [(request.request_id, "fallback", None) for request in requests if request.user_id not in known]
     answers = job.answers.read()
     assert rows_of(answers, "request_id", "outcome", "computed_at") == sorted(expected)

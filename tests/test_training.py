@@ -62,8 +62,7 @@ def test_ranking_metrics_by_hand(spark):
 
 def test_a_fit_does_not_depend_on_partitioning(shop):
     pairs = pair_strengths(shop.events)
-    first, second = (rows_of(fit(cut, QUICK).products, "product_id", "factors") for cut in (pairs, pairs.repartition(7)))
-    assert first == second
+    assert rows_of(fit(pairs, QUICK).products) == rows_of(fit(pairs.repartition(7), QUICK).products)
 
 
 def test_a_runs_metrics_follow_from_its_saved_artifacts(spark, small_shop, registry):
@@ -147,5 +146,6 @@ def test_the_refresh_resumes_without_redoing_finished_stages(spark, shop, regist
     sated = pairs.groupBy("user_id").count().where(f"count = {pairs.select('product_id').distinct().count()}")
     assert set(rows_of(answers, "user_id")) == set(rows_of(shop.users.join(sated, "user_id", "anti"), "user_id"))
     assert rows_of(online.unexpired(AS_OF), "user_id") == rows_of(shop.users, "user_id")
-    assert rows_of(answers.where("note IS NOT NULL")) == [(user, 1, 9999, 0.0, "Cold-start fallback") for user in (50, 51)]
+    fallbacks = [(user, 1, 9999, 0.0, "Cold-start fallback") for user in (50, 51)]
+    assert rows_of(answers.where("note IS NOT NULL")) == fallbacks
     assert answers.join(shop.events, ["user_id", "product_id"]).isEmpty()

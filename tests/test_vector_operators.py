@@ -117,7 +117,8 @@ def test_neighbors_among_many_copies_of_one_point(spark):
 
 
 @broadcast_or_joined
-def test_sweeps_are_exact(spark, strengths, limit):
+def test_sweeps_are_exact(spark, strengths, limit, monkeypatch):
+    monkeypatch.setattr("shelfrank.operators.factorization.MIN_PAIRS_PER_TASK", 10)
     products = np.random.default_rng(3).normal(size=(15, 6))
     start = table(spark, "product_code bigint, factors array<double>", enumerate(products.tolist()))
     pairs = pairs_of(spark, strengths).withColumnRenamed("product_id", "product_code")

@@ -48,7 +48,8 @@ def raw(spark):
 
 
 def features_of(spark, events=None):
-    fact = marts.fact_events(EVENTS.select(raw_table(spark, "events", events)), PRODUCTS.select(raw_table(spark, "products")))
+    products = PRODUCTS.select(raw_table(spark, "products"))
+    fact = marts.fact_events(EVENTS.select(raw_table(spark, "events", events)), products)
     return user_features(fact, raw_table(spark, "users"), AS_OF)
 
 
