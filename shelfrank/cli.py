@@ -17,7 +17,6 @@ from shelfrank.features.snapshots import backfill
 from shelfrank.functions.times import utc_now
 from shelfrank.ingest.export import export_csv
 from shelfrank.ingest.raw_load import load_raw_tables
-from shelfrank.operators.checks import DataError
 from shelfrank.plans.refresh import refresh_recommendations
 from shelfrank.plans.warehouse import build_warehouse, create_staging_views
 from shelfrank.serving.service import PLACEHOLDER_FALLBACK, answer_requests, popular_fallback
@@ -39,7 +38,7 @@ def _load(site: Deployment, args: Arguments) -> DataFrame:
 
 def _build(site: Deployment, args: Arguments) -> DataFrame:
     """Build the staging views and the marts from the raw tables."""
-    return build_warehouse(site.raw, site.analytics, args.as_of)
+    return build_warehouse(site.raw, site.analytics, args.as_of, args.strict)
 
 
 def _backfill(site: Deployment, args: Arguments) -> DataFrame:
@@ -109,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     job(_load, shown).add_argument("folder")
-    job(_build, shown, timed)
+    job(_build, shown, timed).add_argument("--strict", action="store_true", help="fail on values that don't convert")
     dated = job(_backfill, shown)
     dated.add_argument("first", type=date.fromisoformat)
     dated.add_argument("last", type=date.fromisoformat)
@@ -146,7 +145,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     try:
         result = args.run(spark or get_session(), args)
-    except (DataError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"shelfrank: {error}") from error
     if result is None:
         return

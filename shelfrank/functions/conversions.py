@@ -40,3 +40,8 @@ def parse_date(text: str) -> str:
 def parse_timestamp(text: str) -> str:
     """A real time, written ``yyyy-MM-dd HH:mm:ss``."""
     return _cast_if_spelled(text, f"{_DATE} {_CLOCK}", "TIMESTAMP_NTZ")
+
+
+def parse_iso_timestamp(text: str) -> str:
+    """Like ``parse_timestamp``, but also accepts a date alone, a ``T`` before the time, and fractions of a second."""
+    return _cast_if_spelled(text, rf"{_DATE}([ T]{_CLOCK}(\.[0-9]+)?)?", "TIMESTAMP_NTZ")

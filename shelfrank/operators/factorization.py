@@ -28,7 +28,8 @@ from shelfrank.sources.scratch import materialize
 MAX_BROADCAST_PRODUCTS = 100_000
 MIN_PAIRS_PER_TASK = 50_000
 MAX_PAIRS_PER_TASK = 2_000_000
-_MIN_PRODUCTS_PER_BAND = 4
+_PRODUCTS_PER_CORE = 400
+_MIN_BAND_SIZE = 4
 
 
 class Factorization(ABC):
@@ -92,15 +93,18 @@ class _Broadcast(Factorization):
         self._codes, self._vectors = np.asarray(products["product_code"]), to_matrix(products["factors"])
         self._seen_by_users = self._vectors
         count, self._total_strength = _measure(pairs)
-        cores = min(self._spark.sparkContext.defaultParallelism, 1 + count // MIN_PAIRS_PER_TASK)
-        tasks = max(cores, count // MAX_PAIRS_PER_TASK)
-        self._bands = max(1, min(tasks, len(self._codes) // _MIN_PRODUCTS_PER_BAND))
+        cores, catalog = self._spark.sparkContext.defaultParallelism, len(self._codes)
+        tasks = max(min(cores, 1 + count // MIN_PAIRS_PER_TASK), count // MAX_PAIRS_PER_TASK)
+        # Products are solved in bands. More tasks send more evidence, but each band also costs every task a row.
+        self._bands = min(max(tasks, min(cores, catalog // _PRODUCTS_PER_CORE)), 1 + catalog // _MIN_BAND_SIZE)
         # A basket holds each product once, so it is no longer than the catalog, whose size was checked.
-        baskets = pairs.repartition(tasks, "user_id").groupBy("user_id")
+        # Sorting fixes the order in which floating-point sums are taken.
         self._baskets = materialize(
-            baskets.agg(*exprs("sort_array(collect_list(struct(product_code, strength))) AS basket")).selectExpr(
-                "user_id", "basket.product_code AS seen_codes", "basket.strength AS strengths"
-            )
+            pairs.repartition(tasks, "user_id")
+            .groupBy("user_id")
+            .agg(*exprs("sort_array(collect_list(struct(product_code, strength))) AS basket"))
+            .selectExpr("user_id", "basket.product_code AS seen_codes", "basket.strength AS strengths")
+            .sortWithinPartitions("user_id")
         )
 
     def fit_users(self) -> None:
@@ -117,8 +121,9 @@ class _Broadcast(Factorization):
             self._baskets.mapInArrow(
                 lambda batches: solver.evidence(batches, bands), f"{algebra.EVIDENCE_SCHEMA}, band int"
             )
+            .selectExpr("*", "spark_partition_id() AS task")
             .repartitionById(bands, "band")
-            .sortWithinPartitions("key")
+            .sortWithinPartitions("key", "task")
             .mapInArrow(lambda batches: algebra.solve_evidence(batches, ridge), algebra.SOLUTION_SCHEMA)
             .toArrow()
         )

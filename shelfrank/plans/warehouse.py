@@ -25,14 +25,14 @@ _MODELS = {
 }
 
 
-def build_warehouse(source: Namespace, target: Namespace, as_of: datetime) -> DataFrame:
+def build_warehouse(source: Namespace, target: Namespace, as_of: datetime, strict: bool = False) -> DataFrame:
     """Build all models from the raw tables ``events``, ``users`` and ``products``, and return a report.
 
     The report is measured on what was stored, and is kept as the table ``build_report``. A build that
     stopped is resumed by calling this again with the same arguments.
     """
     report = target.table("build_report")
-    build_models(source, target, as_of, build_id(source, as_of, report))
+    build_models(source, target, as_of, build_id(source, as_of, report), strict)
     lines = (
         target.read(name).selectExpr(
             f"'{name}' AS model_name",
@@ -49,7 +49,7 @@ def build_warehouse(source: Namespace, target: Namespace, as_of: datetime) -> Da
 def build_id(source: Namespace, as_of: datetime, last_output: Table) -> str:
     """Names a job. The name stays until the job's ``last_output`` is written or the raw tables are reloaded."""
     raw_files = [source.table(view.raw_table).folders() for view in staging.VIEWS]
-    return uuid5(NAMESPACE_OID, f"{source.folder} {raw_files} {as_of} {last_output.folders()}").hex
+    return uuid5(NAMESPACE_OID, f"{source.folder} {raw_files} {as_of} {last_output.path} {last_output.folders()}").hex
 
 
 def create_staging_views(source: Namespace, target: Namespace) -> list[DataFrame]:
@@ -65,9 +65,10 @@ def create_staging_views(source: Namespace, target: Namespace) -> list[DataFrame
         return list(pool.map(create, staging.VIEWS))
 
 
-def build_models(source: Namespace, target: Namespace, as_of: datetime, build: str) -> None:
+def build_models(source: Namespace, target: Namespace, as_of: datetime, build: str, strict: bool = False) -> None:
     """Create the views, and write the tables that the job named ``build`` hasn't written yet.
 
+    Raw values that don't convert are logged or, if ``strict``, stop the build before it writes anything.
     Independent tables are written side by side. If one fails, those that read it keep their old content.
     """
     events, users, products = create_staging_views(source, target.open())
@@ -77,7 +78,13 @@ def build_models(source: Namespace, target: Namespace, as_of: datetime, build: s
         return table.read() if table.notes() == [note] else target.store(name, rows, note)
 
     with JobPool(target.spark) as pool:
-        list(pool.map(require_unique, (users, products), ("user_id", "product_id"), ("the accounts", "the catalog")))
+        checks = [
+            pool.submit(require_unique, users, "user_id", "the accounts"),
+            pool.submit(require_unique, products, "product_id", "the catalog"),
+            *(pool.submit(view.check, source.read(view.raw_table), strict) for view in staging.VIEWS),
+        ]
+        for check in checks:
+            check.result()
         fact = pool.submit(store, "fact_events", marts.fact_events(events, products))
         dimension = pool.submit(store, "dim_users", marts.dim_users(users, events))
         keyless = pool.submit(store, "user_product_interactions", marts.user_product_interactions(events, products))

@@ -18,7 +18,7 @@ _TEXT_PARSERS = {
     "bigint": conversions.parse_whole_number,
     "boolean": conversions.parse_boolean,
     "date": conversions.parse_date,
-    "timestamp_ntz": conversions.parse_timestamp,
+    "timestamp_ntz": conversions.parse_iso_timestamp,
 }
 
 
@@ -72,15 +72,20 @@ class StagingView:
         per_column = raw.selectExpr(f"array({', '.join(counts)}) AS counts")
         return per_column.selectExpr(f"'{self.name}' AS view_name", "inline(counts)")
 
+    def check(self, raw: DataFrame, strict: bool = False) -> None:
+        """Log the values that don't convert, per column, or fail on them if ``strict``."""
+        if all(sql == column.source for column, sql in self._conversions(raw).items()):
+            return
+        failures = self.conversion_failures(raw).where("values_failed > 0").collect()
+        summary = ", ".join(f"{row.column_name}: {row.values_failed}" for row in failures)
+        if failures and strict:
+            raise DataError(f"{self.name} has values that don't convert ({summary})")
+        if failures:
+            log.warning("%s turns values that don't convert into nulls (%s)", self.name, summary)
+
     def stage(self, raw: DataFrame, strict: bool = False) -> DataFrame:
-        """Expose the staged rows as a temporary view. Failed conversions are logged, or fatal if strict."""
-        if any(sql != column.source for column, sql in self._conversions(raw).items()):
-            failures = self.conversion_failures(raw).where("values_failed > 0").collect()
-            summary = ", ".join(f"{row.column_name}: {row.values_failed}" for row in failures)
-            if failures and strict:
-                raise DataError(f"{self.name} has values that don't convert ({summary})")
-            if failures:
-                log.warning("%s turns values that don't convert into nulls (%s)", self.name, summary)
+        """Check the conversions, and expose the staged rows as a temporary view."""
+        self.check(raw, strict)
         staged = self.select(raw)
         staged.createOrReplaceTempView(self.name)
         return staged

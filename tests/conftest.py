@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from shelfrank.operators import skew
 from shelfrank.session import get_session
+from tests.helpers import splitting_eagerly
 from tests.odd_shop import odd_tables, write_tables
 
 
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     config = {
         "spark.checkpoint.dir": str(folder / "shared"),
+        # Tiny jobs end before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.sql.shuffle.partitions": "4",
@@ -51,7 +53,6 @@ def empty_shop(tmp_path_factory):
 
 
 @pytest.fixture
-def eager_splitting(monkeypatch):
-    """Treat frequent keys as hot however few rows they have, so that small inputs take the split paths."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+def eager_splitting():
+    with splitting_eagerly():
+        yield

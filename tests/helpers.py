@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfrank.functions.expressions import small_table
+from shelfrank.operators import skew
 from shelfrank.sources import files
 
 at = datetime.fromisoformat
@@ -34,6 +35,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return ordered(result.select(*columns or "*").collect())
 
 
+def splitting_eagerly():
+    """Treat frequent keys as hot however few rows they have, so that small inputs take the split paths."""
+    return patch.multiple(skew, MIN_HOT_ROWS=1, SAMPLED_SHARE=1.0)
+
+
 @contextmanager
 def stopped_before(commit: str, raises: type[Exception] = Stopped):
     """Expect the block to crash just before it commits a table version whose path contains ``commit``."""

@@ -11,13 +11,11 @@ from tests.helpers import rows_of
 
 def test_from_csv_files_to_answers(spark, small_shop, tmp_path, capsys):
     root, landing = str(tmp_path / "site"), tmp_path / "landing"
-    tables = {}
-    for name in ("users", "products", "events"):
-        tables[name] = pd.read_parquet(f"{small_shop}/shop_{name}.parquet")
+    tables = {name: pd.read_parquet(f"{small_shop}/shop_{name}.parquet") for name in ("users", "products", "events")}
     tables["users"]["user_name"] = "anonymous"
     events = tables["events"].drop(columns="received_at").rename(columns={"event_time": "timestamp"})
     for name, rows in (tables | {"events": events}).items():
-        rows.to_csv(tmp_path / f"{name}_data.csv", index=False, date_format="%Y-%m-%d %H:%M:%S")
+        rows.to_csv(tmp_path / f"{name}_data.csv", index=False)
     (landing / "reco_requests").mkdir(parents=True)
     pd.read_parquet(f"{small_shop}/reco_requests.parquet").to_parquet(landing / "reco_requests/first.parquet")
 

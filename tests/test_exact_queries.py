@@ -1,12 +1,15 @@
 """Every query with an exact result equals its DuckDB statement, and has a plan that scales."""
 
+from contextlib import nullcontext
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from shelfrank.catalog import ready_made_queries
+from shelfrank.session import JobPool
 from tests.comparison import assert_matches_sql
+from tests.helpers import splitting_eagerly
 
 QUERIES = ready_made_queries()
 
@@ -16,19 +19,20 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-each_query = pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+@pytest.fixture(scope="module", params=["small_shop", "odd_shop", "empty_shop"])
+def comparisons(spark, request):
+    """The outcome per selected query. They run side by side, since each mostly waits for tiny jobs."""
+    folder = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
 
-@each_query
-def test_on_ordinary_tables(spark, small_shop, name):
-    assert_matches_sql(QUERIES[name](spark, small_shop), statement_of(name), small_shop)
+    with splitting_eagerly() if request.param == "odd_shop" else nullcontext(), JobPool(spark, 6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@each_query
-def test_on_odd_rows_with_hot_keys_split(spark, odd_shop, eager_splitting, name):
-    assert_matches_sql(QUERIES[name](spark, odd_shop), statement_of(name), odd_shop)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_shop, name):
-    assert_matches_sql(QUERIES[name](spark, empty_shop), statement_of(name), empty_shop)
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -9,6 +9,7 @@ import pytest
 from shelfrank.features.online import OnlineTable
 from shelfrank.features.view import USER_FEATURES
 from shelfrank.plans.refresh import refresh_recommendations
+from shelfrank.plans.warehouse import build_warehouse
 from shelfrank.settings import AS_OF
 from shelfrank.sources.namespace import Namespace
 from shelfrank.sources.shop import Shop
@@ -149,3 +150,6 @@ def test_the_refresh_resumes_without_redoing_finished_stages(spark, shop, regist
     fallbacks = [(user, 1, 9999, 0.0, "Cold-start fallback") for user in (50, 51)]
     assert rows_of(answers.where("note IS NOT NULL")) == fallbacks
     assert answers.join(shop.events, ["user_id", "product_id"]).isEmpty()
+
+    build_warehouse(raw, target, AS_OF)
+    assert finished_work() != before, "a new job must not take a finished one for its own earlier attempt"

@@ -77,6 +77,21 @@ def test_staging_reports_or_refuses_bad_values(spark, caplog):
         PRODUCTS.stage(products, strict=True)
 
 
+def test_staging_types_the_text_of_a_csv_load(spark):
+    times = ["2024-03-31 02:30:00", "2024-03-31T02:30:00.000001", "2024-03-31", "2024-03-31 02:30:00Z", "today"]
+    as_text = ", ".join(f"{column.source} string" for column in EVENTS.columns)
+    raw = table(spark, as_text, [(str(n), "12.0", "1.5", "view", time) for n, time in enumerate(times)])
+    assert rows_of(EVENTS.select(raw), "event_id", "user_id", "product_id", "event_timestamp") == [
+        (n, 12, None, at(time) if n < 3 else None) for n, time in enumerate(times)
+    ]
+
+
+def test_a_strict_build_stops_at_a_bad_value(spark, raw):
+    raw.store("users", raw_table(spark, "users", [(1, "A", 2**40)]))
+    with pytest.raises(DataError, match="stg_users .*age: 1"):
+        build_warehouse(raw, Namespace.scratch(spark, "analytics"), AS_OF, strict=True)
+
+
 def test_staging_names_the_missing_columns(spark):
     with pytest.raises(DataError, match="users lacks the required columns: age, premium"):
         USERS.select(raw_table(spark, "users").drop("age", "premium"))
