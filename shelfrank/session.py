@@ -12,6 +12,7 @@ DEFAULT_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def get_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -19,7 +20,22 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
     settings = SparkConf().setAll(list({**DEFAULT_CONFIG, **(config or {})}.items()))
     if master:
         settings.setMaster(master)
-    return SparkSession.builder.appName("shelfrank").config(conf=settings).getOrCreate()
+    spark = SparkSession.builder.appName("shelfrank").config(conf=settings).getOrCreate()
+    for key, value in local_defaults(spark).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core instead of Spark's 200, for a local session that hasn't chosen a number."""
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return {}
 
 
 @contextmanager
@@ -40,7 +56,7 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is cut into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 class JobPool(ThreadPoolExecutor):

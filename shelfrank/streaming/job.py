@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfrank.session import configured
+from shelfrank.session import configured, is_local
 from shelfrank.sources.shop import SCHEMAS
 from shelfrank.sources.tables import Mark, Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _OPEN = "open"
@@ -74,13 +73,11 @@ class StreamJob:
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(once), "main")
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        context = self.spark.sparkContext
-        # Adaptive execution can't merge Spark's 200 state partitions, and on a cluster the state outgrows the heap.
-        is_local = context.master.startswith("local")
-        defaults = {_PARTITIONS: str(context.defaultParallelism)} if is_local else {_STATE_STORE: _ROCKSDB}
-        settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
         # No job waits for a watermark to emit rows, so the extra batches that only advance it would be wasted.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if not is_local(self.spark):
+            # A cluster's state outgrows the executors' heaps.
+            settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ROCKSDB)
         with configured(self.spark, settings):
             return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 

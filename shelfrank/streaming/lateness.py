@@ -4,9 +4,11 @@ Events are read in the order in which the collector received them. Whether an ev
 from its own two clocks, and watermarks are then set so wide that they never drop an accepted event.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,19 @@ def watermarked(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
     return timed.withWatermark("instant", f"{delay.total_seconds()} seconds")
 
 
+def deduplicated(rows: DataFrame, keys: list[str], time: str, delay: timedelta) -> DataFrame:
+    """The first row per ``keys``, ``watermarked``. Keys are never null, and rows that share them share their time.
+
+    Spark's streaming deduplication shuffles every row, so a flood of copies is first thinned out where it lies.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return watermarked(rows.mapInArrow(thin, rows.schema), time, delay).dropDuplicates([*keys, "instant"])
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Drop redelivered raw events. A copy has its original's ``received_at``, so only recent ids are kept."""
-    return watermarked(events, "received_at", ARRIVAL_DISORDER).dropDuplicates(["event_id", "instant"]).drop("instant")
+    return deduplicated(events, ["event_id"], "received_at", ARRIVAL_DISORDER).drop("instant")

@@ -1,6 +1,5 @@
 """Serving a stream of requests through the expiring cache."""
 
-from contextlib import ExitStack
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -43,18 +42,16 @@ class RequestServing(StreamJob):
         return counts.join(self.cache.table.read(), "user_id").selectExpr(*counts.columns, "expires_at", PRODUCT_IDS)
 
     def _answer(self, model: Model, fallback: Fallback, requests: DataFrame, mark: Mark) -> None:
-        hot = find_hot_keys(["user_id"], requests)
-        with ExitStack() as batch:
-            stored = batch.enter_context(cached(self.cache.entries(model, requests)))
-            # Replayed first, the miss behind each stored entry puts the cache back in its state before the batch.
-            last_misses = stored.selectExpr("user_id", "computed_at AS requested_at")
-            lookups = requests.unionByName(last_misses, allowMissingColumns=True)
-            outcomes = replay_requests(lookups, model, self.cache.lifetime, hot).where("request_id IS NOT NULL")
-            batch.enter_context(cached(outcomes))
-
-            misses = outcomes.where("outcome = 'miss'").groupBy("user_id")
-            scored = self.cache.compute(model, misses.agg(*exprs("max(computed_at) AS computed_at")))
-            batch.enter_context(cached(scored))
-            current = scored.unionByName(stored.join(scored, "user_id", "anti"))
+        hot, model = find_hot_keys(["user_id"], requests), model.for_users(requests)
+        stored = self.cache.entries(model, requests)
+        # Replayed first, the miss behind each stored entry puts the cache back in its state before the batch.
+        last_misses = stored.selectExpr("user_id", "computed_at AS requested_at")
+        lookups = requests.unionByName(last_misses, allowMissingColumns=True)
+        outcomes = replay_requests(lookups, model, self.cache.lifetime, hot).where("request_id IS NOT NULL")
+
+        misses = outcomes.where("outcome = 'miss'").groupBy("user_id").agg(*exprs("max(computed_at) AS computed_at"))
+        scored = self.cache.compute(model, misses)
+        current = scored.unionByName(stored.join(scored, "user_id", "anti"))
+        with cached(model.users), cached(stored), cached(outcomes), cached(scored):
             self.answers.append(with_lists(outcomes, current, fallback, hot), mark)
             self.cache.table.upsert(scored, mark)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.expressions import all_present, exprs
-from shelfrank.functions.times import from_instant, slot_start
+from shelfrank.functions.times import slot_start
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import KeyedTable, Mark
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.lateness import Punctuality, watermarked
+from shelfrank.streaming.lateness import Punctuality, deduplicated
 from shelfrank.training.interactions import PAIR
 
 _HOUR = timedelta(hours=1)
@@ -32,14 +32,9 @@ class TrendingProducts(StreamJob):
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of raw events."""
         counted = events.where(all_present(*PAIR)).where(self.punctuality.condition)
-        counts = (
-            watermarked(counted, slot_start("event_time", _HOUR), self.punctuality.horizon + _HOUR)
-            .select("instant", *PAIR)
-            .distinct()
-            .groupBy("instant", "product_id")
-            .count()
-            .selectExpr(f"{from_instant('instant')} AS window_start", "product_id", "count AS user_count")
-        )
+        hourly = counted.selectExpr(f"{slot_start('event_time', _HOUR)} AS window_start", *PAIR)
+        touches = deduplicated(hourly, hourly.columns, "window_start", self.punctuality.horizon + _HOUR)
+        counts = touches.groupBy("instant", "window_start", "product_id").agg(*exprs("count(*) AS user_count"))
         return [self._to_table(counts, self.table, self._update_lists, "update")]
 
     def _update_lists(self, changed: DataFrame, mark: Mark) -> None:
