@@ -65,13 +65,3 @@ def time_slot(time: str, width: timedelta) -> str:
 def slot_start(time: str, width: timedelta) -> str:
     """The start of the slot that holds a time."""
     return f"({_FIRST_DAY} + {time_slot(time, width)} * {interval(width)})"
-
-
-def to_instant(time: str) -> str:
-    """Read a zone-less time as UTC. Watermarks accept instants only."""
-    return f"timestamp_micros({epoch_micros(time)})"
-
-
-def from_instant(instant: str) -> str:
-    """The inverse of ``to_instant``."""
-    return from_epoch_micros(f"unix_micros({instant})")

@@ -73,7 +73,7 @@ def _load(path: str, entry: RawFile, target: Namespace) -> dict:
         log.warning("skipped %s: it is missing or empty", entry.file_name)
         return report | {"status": "skipped", "rows_loaded": 0, "rows_rejected": 0}
     columns = entry.columns_for(header)
-    lines = csv_files.records(csv_files.with_origin(target.spark.read.text(path)), header)
+    lines = csv_files.records(csv_files.scan_lines(target.spark, path), header)
     fits = csv_files.has_fields("line_text", len(columns))
     fields = lines.where(fits).select(csv_files.split_fields("line_text", columns).alias("fields"))
     rejected = target.store(f"{entry.table_name}_rejected", lines.where(~fits).select("file_path", "line_text"))

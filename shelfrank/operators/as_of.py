@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.expressions import all_present, exprs
+from shelfrank.functions.expressions import all_present
 from shelfrank.functions.times import interval, time_slot
 from shelfrank.operators.skew import HotKeys, find_hot_keys
 
@@ -39,16 +39,14 @@ def as_of_join(
     offers = right.where(all_present(*keys, right_time)).selectExpr(
         *keys, f"{right_time} AS _time", f"struct({match}) AS _match"
     )
-    timeline = left.selectExpr("*", f"{left_time} AS _time").unionByName(offers, allowMissingColumns=True)
+    asks = left.selectExpr("*", f"{left_time} AS _time")
 
-    hot = find_hot_keys(keys, timeline) if hot is None else hot
+    hot = find_hot_keys(keys, asks, offers) if hot is None else hot
+    time_slice = f"IF({hot.condition}, {time_slot('_time', hot_slice)}, 0)"
     # Rows that lack a key or a time can match nothing, so they are scattered rather than grouped.
-    time_slice = f"""CASE WHEN NOT ({all_present(*keys, "_time")}) THEN xxhash64({", ".join(left.columns)})
-                          WHEN {hot.condition} THEN {time_slot("_time", hot_slice)} ELSE 0 END"""
-    timeline = timeline.withColumn("_slice", F.expr(time_slice))
-    if hot:
-        openers = _slice_openers(timeline.where(hot.condition), keys)
-        timeline = timeline.unionByName(openers, allowMissingColumns=True)
+    asks = asks.selectExpr("*", f"IF({all_present(*keys, '_time')}, {time_slice}, xxhash64(*)) AS _slice")
+    offers = offers.selectExpr("*", f"{time_slice} AS _slice")
+    timeline = asks.unionByName(_sliced_offers(asks, offers, hot) if hot else offers, allowMissingColumns=True)
 
     latest = f"""last(_match, true) OVER (PARTITION BY {", ".join(keys)}, _slice
                  ORDER BY _time, _match NULLS LAST ROWS UNBOUNDED PRECEDING)"""
@@ -60,14 +58,21 @@ def as_of_join(
     )
 
 
-def _slice_openers(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each slice, a copy of the last right row before it. Only one row per slice is sorted by key."""
-    earlier = f"""last(_match, true) OVER (PARTITION BY {", ".join(keys)} ORDER BY _slice
+def _sliced_offers(asks: DataFrame, offers: DataFrame, hot: HotKeys) -> DataFrame:
+    """The right rows, where a hot key has one per instant and each of its slices opens with the last before it.
+
+    To find those openers, only one row per slice is sorted by key.
+    """
+    latest = F.expr("max(_match) AS _match")
+    of_hot_keys = offers.where(hot.condition).groupBy(*hot.keys, "_slice", "_time").agg(latest)
+    earlier = f"""last(_match, true) OVER (PARTITION BY {", ".join(hot.keys)} ORDER BY _slice
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    return (
-        timeline.where(all_present(*keys, "_time"))
-        .groupBy(*keys, "_slice")
-        .agg(*exprs("max(_match) AS _match"))
+    openers = (
+        asks.where(f"{hot.condition} AND {all_present(*hot.keys, '_time')}")
+        .unionByName(of_hot_keys, allowMissingColumns=True)
+        .groupBy(*hot.keys, "_slice")
+        .agg(latest)
         .withColumn("_match", F.expr(earlier))
         .where("_match IS NOT NULL")
     )
+    return offers.where(f"NOT {hot.condition}").unionByName(of_hot_keys).unionByName(openers, allowMissingColumns=True)

@@ -24,6 +24,9 @@ _QUOTING = {
 # For whole files whose values may hold line breaks. A fixed line end keeps carriage returns intact.
 FILE_OPTIONS = {**_QUOTING, "header": "true", "multiLine": "true", "lineSep": "\n", "encoding": "UTF-8"}
 
+# For reading lines. Left to itself, Spark would also end a line at a carriage return inside a field.
+LINE_OPTIONS = {"lineSep": "\n"}
+
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -51,16 +54,22 @@ def records(lines: DataFrame, header: str) -> DataFrame:
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a file, or of the first file in a folder. None if there is no line."""
     for file in files.data_files(spark, path):
-        lines = spark.read.text(file).where("_metadata.file_block_start = 0").head(1)
-        if lines:
-            return lines[0].value
+        for line in scan_lines(spark, file).where("block_start = 0").head(1):
+            return line.line_text
     return None
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file or folder, ``with_origin``."""
+    return with_origin(spark.read.text(path, **LINE_OPTIONS))
+
+
 def with_origin(text: DataFrame) -> DataFrame:
-    """Name the lines of a text source, batch or streaming, and keep which piece of a file each is from."""
+    """Each ``line_text`` of a batch or streaming text source, and which piece of which file it is from."""
     return text.selectExpr(
-        "value AS line_text", "_metadata.file_path AS file_path", "_metadata.file_block_start AS block_start"
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "_metadata.file_path AS file_path",
+        "_metadata.file_block_start AS block_start",
     )
 
 
@@ -73,4 +82,4 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_id`` and ``line_text`` of a file, or of a folder's files in name order."""
-    return with_line_ids(with_origin(spark.read.text(path)))
+    return with_line_ids(scan_lines(spark, path))

@@ -40,9 +40,7 @@ class _Version:
 class Table:
     """A table at ``path``, made of parts: folders of data files, each with a note from its writer."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", options: dict | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", options: dict | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._format = file_format

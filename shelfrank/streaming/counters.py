@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.features.online import OnlineTable
 from shelfrank.functions.expressions import all_present, exprs
-from shelfrank.functions.times import from_instant, timestamp
+from shelfrank.functions.times import timestamp
 from shelfrank.settings import RECENT_PERIOD
 from shelfrank.sources.tables import KeyedTable, Mark, Table
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.lateness import Punctuality, watermarked
+from shelfrank.streaming.lateness import Punctuality, time_of, watermarked
 from shelfrank.training.interactions import PAIR
 from shelfrank.warehouse import marts
 from shelfrank.warehouse.staging import EVENTS
@@ -76,7 +76,7 @@ class RecentCounts(StreamJob):
             watermarked(events.where(counted), "event_time", self.punctuality.horizon)
             .groupBy("user_id", F.window("instant", f"{RECENT_PERIOD.days} days", "1 day"))
             .agg(*exprs(*activity_counts()))
-            .selectExpr("user_id", f"{from_instant('window.end')} AS window_end", *ACTIVITY_COUNTS)
+            .selectExpr("user_id", f"{time_of('window.end')} AS window_end", *ACTIVITY_COUNTS)
         )
         return [
             self._to_table(counts, self.table, self.table.upsert, "update"),
@@ -97,7 +97,7 @@ class FeaturePush(StreamJob):
 
         They come from a wrong clock, and would otherwise hide every correct row until their time has come.
         """
-        clock = timestamp(now) if now else from_instant("current_timestamp()")
+        clock = timestamp(now) if now else time_of("current_timestamp()")
         plausible = F.expr(f"coalesce({online.view.time} <= {clock}, false)")
 
         def push(batch: DataFrame, mark: Mark) -> None:

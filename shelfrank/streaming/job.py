@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.session import configured, is_local
+from shelfrank.sources.csv_files import LINE_OPTIONS
 from shelfrank.sources.shop import SCHEMAS
 from shelfrank.sources.tables import Mark, Table
 
@@ -23,7 +24,7 @@ def table_stream(spark: SparkSession, table: str, folder: str, files_per_batch:
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of text files as they land in ``folder``."""
-    return spark.readStream.load(folder, "text", "value string", **_batch_limit(files_per_batch))
+    return spark.readStream.load(folder, "text", "value string", **LINE_OPTIONS, **_batch_limit(files_per_batch))
 
 
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:

@@ -12,11 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.times import interval, to_instant
+from shelfrank.functions.times import epoch_micros, from_epoch_micros, interval, micros
 
 # How far the landed files may stray from the order of ``received_at``.
 ARRIVAL_DISORDER = timedelta(hours=1)
 
+# A watermark starts in 1970 and would drop anything earlier, so its instants run 2000 calendar years ahead.
+_LEAD = micros(timedelta(days=730_485))
+
 
 @dataclass(frozen=True)
 class Punctuality:
@@ -39,10 +42,15 @@ class Punctuality:
 
 def watermarked(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
     """Add the zone-less SQL expression ``time`` as the column ``instant``, with a watermark on it."""
-    timed = rows.withColumn("instant", F.expr(to_instant(time)))
+    timed = rows.withColumn("instant", F.expr(f"timestamp_micros({epoch_micros(time)} + {_LEAD})"))
     return timed.withWatermark("instant", f"{delay.total_seconds()} seconds")
 
 
+def time_of(instant: str) -> str:
+    """The zone-less time that an instant of ``watermarked`` stands for."""
+    return from_epoch_micros(f"(unix_micros({instant}) - {_LEAD})")
+
+
 def deduplicated(rows: DataFrame, keys: list[str], time: str, delay: timedelta) -> DataFrame:
     """The first row per ``keys``, ``watermarked``. Keys are never null, and rows that share them share their time.
 

@@ -2,6 +2,7 @@
 
 import io
 import re
+import threading
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -15,11 +16,12 @@ from shelfrank.sources.shop import SCHEMAS
 
 # Cross joins, row-at-a-time Python, and windows that are ordered but not partitioned.
 _UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)")
+_STDOUT = threading.Lock()
 
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
 

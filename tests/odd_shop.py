@@ -23,9 +23,10 @@ _DATES = ["2023-02-28", "2023-02-30", "2023-2-3", " 2023-02-28", "2023-02-28\n",
 _NUMBERS = [2.345, -2.345, 1.005, 9.95, 9.94, 0.0, 1.0, 99999999.995, 1e300, _INFINITY, float("nan"), None]
 _TYPES = [*["view", "click", "add_to_cart", "purchase"] * 3, "remove_from_cart", "wishlist", "Click", "", None]
 
-# The edges of the jobs' periods, and two times that the test session's zone skips and repeats.
+# The edges of the jobs' periods, the epoch, and two times that the test session's zone skips and repeats.
 _ANCHORS = [
     *(datetime(2024, 1, day) for day in (1, 10, 17, 24, 24, 30, 30, 31, 31)),
+    datetime(1970, 1, 1),
     datetime(2023, 10, 29, 2, 30),
     datetime(2024, 3, 31, 2, 30),
 ]
@@ -124,7 +125,7 @@ class _Draws(random.Random):
 
     def event(self, event_id: int) -> tuple:
         time = self.time()
-        sent = time if time and time.year > 2000 else self.choice(_ANCHORS)
+        sent = time or self.choice(_ANCHORS)
         session, device = self.choice(["s1", "s2", "S1", "", None]), self.choice(["phone", "tablet", None])
         received = sent + self.choice(_DELAYS) + self.nudge()
         return event_id, self.user(), self.product(), self.choice(_TYPES), time, session, device, received

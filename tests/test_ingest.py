@@ -38,6 +38,13 @@ def test_a_load_replaces_delivered_tables_and_leaves_the_others(spark, tmp_path)
     assert rows_of(raw.read("marketing"), "campaign", "channel", "discount") == [('Sale, "big"', None, "0.1")]
 
 
+def test_a_byte_order_mark_and_windows_line_ends_are_not_data(spark, tmp_path):
+    raw = Namespace.scratch(spark, "raw")
+    deliver(tmp_path / "marketing_data.csv", f"\ufeff{MARKETING_FILE.header}\r", '"a\rb",Mail,0.1\r', "\r")
+    assert rows_of(load_raw_tables(str(tmp_path), raw, [MARKETING_FILE]), "rows_rejected") == [(0,)]
+    assert rows_of(raw.read("marketing"), "campaign", "discount") == [("a\rb", "0.1")]
+
+
 def test_bad_events_are_quarantined_with_their_first_fault(spark, tmp_path):
     faults = {"1,2,3": "shape", "x,1,1,view,never,s,d": "id", "2,1,1,view,2024-02-30 00:00:00,s,d": "time"}
     file = deliver(tmp_path / "events.csv", EVENTS_FILE.header, '7,12.0,," View",2024-01-05 10:00:00,"a,b",', *faults)

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from shelfrank.serving.cache import RecommendationCache, warm_and_refresh
+from shelfrank.serving.reports import exposure
 from shelfrank.serving.service import answer_requests
 from shelfrank.settings import AS_OF
 from shelfrank.sources.shop import SCHEMAS
@@ -56,6 +57,13 @@ def test_an_entry_lasts_under_a_minute_and_only_for_its_model(model, cache):
     assert refresh(replace(model, run_id="second"), 61) == ("refreshed", 61)
 
 
+def test_a_product_under_two_codes_is_exposed_once_at_its_best_rank(spark, model):
+    twice = replace(model, products=model.products.fillna({"product_id": 12}))
+    catalog = table(spark, SCHEMAS["shop_products"], [(12,)])
+    requests = table(spark, SCHEMAS["reco_requests"], [(1, 1)])
+    assert rows_of(exposure(twice, catalog, requests), "listed_users", "best_rank", "impressions") == [(1, 1, 1)]
+
+
 def test_the_payload_is_the_list_as_json(spark, model, cache):
     entries = warm_and_refresh(cache, model, table(spark, SCHEMAS["reco_requests"], []), AS_OF)
     payloads = {key: json.loads(payload) for key, payload in rows_of(entries, "cache_key", "payload")}

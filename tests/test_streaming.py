@@ -116,9 +116,11 @@ def test_fact_events(spark, shop, arriving, folder):
     assert rows_of(job.read()) == rows_of(marts.fact_events(EVENTS.select(shop.events), products).distinct())
 
 
-def test_user_activity(spark, shop, arriving, folder):
+def test_user_activity_with_a_clusters_state_store(spark, shop, arriving, folder, monkeypatch):
+    monkeypatch.setattr("shelfrank.streaming.job.is_local", lambda spark: False)
     job = UserActivity(spark, folder)
     run_roughly(job, arriving, last_commit=job.table.path)
+    assert "RocksDB" in Path(folder, "checkpoints/main/offsets/0").read_text()
     assert rows_of(job.table.read()) == rows_of(marts.lifetime_activity(EVENTS.select(shop.events)))
     assert rows_of(job.read(shop.users), "user_id") == rows_of(shop.users, "user_id")
 
