@@ -9,19 +9,19 @@ where the sums run over its observed pairs and ``c`` is a pair's strength. Tasks
 a square matrix, so a task's evidence about a key has bounded size however many pairs the key has.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.functions.arrays import from_matrix, in_chunks, runs, to_matrix
+from shelfrank.functions.arrays import from_matrix, in_chunks, owners, runs, to_matrix
 
 EVIDENCE_SCHEMA = "key bigint, target array<double>, root binary"
 SOLUTION_SCHEMA = "key bigint, factors array<double>, explained double, shared_trace double"
 
-_PAIRS_PER_STEP = 8192
+_PAIRS_PER_STEP = 1024
 _KEYS_PER_BATCH = 512
 
 
@@ -40,31 +40,50 @@ def solve_baskets(
 ) -> np.ndarray:
     """The exact vector of each basket: ``sizes`` consecutive ``members``, which are rows of ``fixed``.
 
-    After whitening by the shared ``YᵀY + λI``, a basket of n members needs only an n-by-n system (the
-    Woodbury identity). Baskets of equal size are solved together.
+    After whitening by the shared ``YᵀY + λI``, a basket whose strengths are all 1 is solved by the sum of its
+    members. Its n stronger members correct that sum through an n-by-n system (the Woodbury identity).
     """
     rank = fixed.shape[1]
     whitener = np.linalg.inv(np.linalg.cholesky(fixed.T @ fixed + regularization * np.eye(rank)))
     whitened = fixed @ whitener.T
+    solved = _weighted_sums(whitened, sizes, members, np.ones_like(strengths))
+    for baskets, rows, scales in _roots(whitened, sizes, members, strengths):
+        columns, plain, count = rows.transpose(0, 2, 1), solved[baskets, :, None], rows.shape[1]
+        if count < rank:
+            vectors = plain + columns @ np.linalg.solve(rows @ columns + np.eye(count), scales - rows @ plain)
+        else:
+            vectors = np.linalg.solve(columns @ rows + np.eye(rank), plain + columns @ scales)
+        solved[baskets] = vectors[..., 0]
+    return solved @ whitener
+
+
+def _equally_long(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Baskets of one size at a time, so that numpy can stack them: their numbers and their pairs' positions."""
     starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
-    solved = np.empty((len(sizes), rank))
     for run in runs(sizes[by_size]):
         size = sizes[by_size[run.start]]
-        step = max(1, _PAIRS_PER_STEP // size)
+        step = 1 + _PAIRS_PER_STEP // (1 + size)
         for first in range(run.start, run.stop, step):
             baskets = by_size[first : min(first + step, run.stop)]
-            pairs = starts[baskets, None] + np.arange(size)
-            rows, weights = whitened[members[pairs]], strengths[pairs][..., None]
-            columns = rows.transpose(0, 2, 1)
-            if size < rank:
-                vectors = columns @ np.linalg.solve((rows @ columns) * (weights - 1) + np.eye(size), weights)
-            else:
-                vectors = np.linalg.solve(columns @ (rows * (weights - 1)) + np.eye(rank), columns @ weights)
-            solved[baskets] = vectors[..., 0]
-    return solved @ whitener
+            yield baskets, starts[baskets, None] + np.arange(size)
+
+
+def _weighted_sums(fixed: np.ndarray, sizes: np.ndarray, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    sums = np.empty((len(sizes), fixed.shape[1]))
+    for baskets, pairs in _equally_long(sizes):
+        sums[baskets] = (weights[pairs][:, None] @ fixed.take(members[pairs], axis=0))[:, 0]
+    return sums
+
+
+def _roots(fixed: np.ndarray, sizes: np.ndarray, members: np.ndarray, strengths: np.ndarray) -> Iterator[tuple]:
+    """Stacks of baskets with their rows ``W`` and the rows' scales. Pairs of strength 1 have no row."""
+    strong = strengths > 1
+    members, scales = members[strong], np.sqrt(strengths[strong] - 1)[:, None]
+    for baskets, pairs in _equally_long(np.bincount(owners(sizes)[strong], minlength=len(sizes))):
+        yield baskets, fixed.take(members[pairs], axis=0) * scales[pairs], scales[pairs]
 
 
-def evidence_batch(keys: list, targets: list[np.ndarray], roots: list[np.ndarray]) -> pa.RecordBatch:
+def evidence_batch(keys: Sequence, targets: Sequence[np.ndarray], roots: Iterable[np.ndarray]) -> pa.RecordBatch:
     """Rows of ``EVIDENCE_SCHEMA``. Roots travel as raw doubles, which Spark copies instead of converting."""
     return pa.record_batch(
         {
@@ -79,20 +98,12 @@ def gather_evidence(
     keys: np.ndarray, fixed: np.ndarray, partners: np.ndarray, strengths: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """One evidence row per distinct key. Pair i joins ``keys[i]`` with the vector ``fixed[partners[i]]``."""
-    order = np.lexsort((strengths == 1, keys))
-    keys, partners, strengths = keys[order], partners[order], strengths[order]
-    repeats_before, scales = np.cumsum(np.insert(strengths > 1, 0, False)), np.sqrt(strengths - 1)[:, None]
-    groups = runs(keys)
-    for first in range(0, len(groups), _KEYS_PER_BATCH):
-        batch = groups[first : first + _KEYS_PER_BATCH]
-        targets, roots = [], []
-        for pairs in batch:
-            vectors = fixed.take(partners[pairs], axis=0)
-            targets.append(strengths[pairs].dot(vectors))
-            # Pairs of strength 1 add nothing to the root. They were sorted to the end of their key.
-            repeats = repeats_before[pairs.stop] - repeats_before[pairs.start]
-            roots.append(compress(vectors[:repeats] * scales[pairs][:repeats]))
-        yield evidence_batch([keys[pairs.start] for pairs in batch], targets, roots)
+    order = np.argsort(keys, kind="stable")
+    (keys, sizes), partners, strengths = np.unique(keys, return_counts=True), partners[order], strengths[order]
+    targets = _weighted_sums(fixed, sizes, partners, strengths)
+    roots = (pair for baskets, rows, _ in _roots(fixed, sizes, partners, strengths) for pair in zip(baskets, rows))
+    while batch := {basket: compress(rows) for basket, rows in islice(roots, _KEYS_PER_BATCH)}:
+        yield evidence_batch(keys[list(batch)], targets[list(batch)], batch.values())
 
 
 def solve_evidence(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
