@@ -83,7 +83,8 @@ def _sql(site: Deployment, args: Arguments) -> DataFrame:
 
 def _stream(site: Deployment, args: Arguments) -> None:
     """Run a streaming job on the files that land in a folder."""
-    run_stream(site, args.job, args.landing, timedelta(seconds=args.every) if args.every else None)
+    every = timedelta(seconds=args.every) if args.every else None
+    run_stream(site, args.job, args.landing, every, args.files_per_batch)
 
 
 def _als_params(args: Arguments) -> AlsParams:
@@ -123,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("landing", help="a folder with one subfolder per table, such as shop_events")
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running; default: stop when caught up")
+    stream.add_argument("--files-per-batch", type=int, metavar="COUNT", help="work off a backlog in smaller batches")
 
     queries = ready_made_queries()
     query = commands.add_parser(

@@ -34,12 +34,15 @@ STREAMS: dict[str, tuple[type[StreamJob], list[str], Callable[[Deployment], list
 }
 
 
-def run_stream(site: Deployment, name: str, landing: str, every: timedelta | None = None) -> None:
+def run_stream(
+    site: Deployment, name: str, landing: str, every: timedelta | None = None, files_per_batch: int | None = None
+) -> None:
     """Run one of ``STREAMS`` until it has caught up or, given ``every``, until it is stopped."""
     job, tables, other_inputs = STREAMS[name]
 
     def stream(table: str) -> DataFrame:
-        folder = f"{landing}/{table}"
-        return line_stream(site.spark, folder) if table == _CSV_EVENTS else table_stream(site.spark, table, folder)
+        if table == _CSV_EVENTS:
+            return line_stream(site.spark, f"{landing}/{table}", files_per_batch)
+        return table_stream(site.spark, table, f"{landing}/{table}", files_per_batch)
 
     wait_for(job(site.spark, site.stream_folder(name), every).start(*map(stream, tables), *other_inputs(site)))

@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from shelfrank.operators.factorization import Factorization, start_factorization
+from shelfrank.operators.factorization import start_factorization
 from shelfrank.sources.scratch import materialize
 from shelfrank.training.model import Model
 
@@ -26,12 +26,13 @@ class AlsParams:
 DEFAULT_PARAMS = AlsParams()
 
 
-def factorize(pairs: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> Factorization:
-    """Fit ``pairs`` (user_id, product_code, strength), starting from pseudo-random product vectors.
+def fit(pairs: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> Model:
+    """A model of ``pairs`` (user_id, product_id, strength), in which a product's code is its id.
 
-    Their entries have mean 0 and variance 1. A tiny start gives about the same scores, but lets weak
-    directions weigh as much as strong ones in the product vectors, which blurs their cosines.
+    The products start from pseudo-random entries of mean 0 and variance 1. A tiny start gives about the same
+    scores, but lets weak directions weigh as much as strong ones in the product vectors, which blurs their cosines.
     """
+    pairs = pairs.withColumnRenamed("product_id", "product_code")
     draw = f"sqrt(3) * xxhash64({params.seed:d}, product_code, axis) / pow(2, 63)"
     start = (
         pairs.select("product_code")
@@ -41,13 +42,7 @@ def factorize(pairs: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> Factoriza
     factorization = start_factorization(pairs, start, params.regularization)
     for _ in range(params.iterations):
         factorization.sweep()
-    return factorization
-
-
-def fit(pairs: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> Model:
-    """A model of ``pairs`` (user_id, product_id, strength), in which a product's code is its id."""
-    fitted = factorize(pairs.withColumnRenamed("product_id", "product_code"), params)
-    return Model(fitted.users(), fitted.products().selectExpr("*", "product_code AS product_id"))
+    return Model(factorization.users(), factorization.products().selectExpr("*", "product_code AS product_id"))
 
 
 def in_model_codes(pairs: DataFrame, model: Model) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.ranking import number_rows
 from shelfrank.session import JobPool
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Table
 
 ENTITIES = ("user", "product")
@@ -31,8 +30,7 @@ class InteractionMatrix:
             return list(pool.map(write, ENTITIES))
 
     def write(self, pairs: DataFrame) -> DataFrame:
-        """Store the maps, the shape and one cell per pair with all of its columns. Returns the cells."""
-        pairs = materialize(pairs)
+        """Store the maps, the shape and one cell per pair with all of its columns. Reads ``pairs`` three times."""
         shape = self.write_codes(pairs)
         coded = pairs.join(self.codes("product"), "product_id").join(self.codes("user"), "user_id")
         cells = coded.withColumn("strength", coded["strength"].cast("double"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.expressions import all_present
 from shelfrank.settings import AS_OF, LIVE_EXPERIMENT, RECENT_PERIOD
-from shelfrank.sources.scratch import scratch_folder, scratch_table
+from shelfrank.sources.scratch import materialize, scratch_folder, scratch_table
 from shelfrank.sources.shop import Shop
 from shelfrank.training import experiments, interactions
 from shelfrank.training.als import DEFAULT_PARAMS, AlsParams, fold_in
@@ -50,7 +50,7 @@ def id_code_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sparse user-by-product matrix in dense codes."""
     matrix = InteractionMatrix(spark, scratch_folder(spark, "interaction_matrix"))
-    return matrix.write(pair_strengths(Shop(spark, data_dir).events))
+    return matrix.write(materialize(pair_strengths(Shop(spark, data_dir).events)))
 
 
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.baskets import per_user
-from shelfrank.operators.factorization import Factorization
 from shelfrank.session import JobPool
-from shelfrank.training.als import factorize
+from shelfrank.sources.scratch import materialize
+from shelfrank.training.als import fit
 from shelfrank.training.evaluation import ranking_metrics
 from shelfrank.training.interactions import pair_strengths, with_holdout
 from shelfrank.training.matrix import InteractionMatrix
@@ -27,15 +27,16 @@ def train(events: DataFrame, registry: Registry, run: Run, train_percent: int =
     The run's folder gets both code maps, the whole matrix, the model, and the first user's list as
     ``first_user_recommendations``. The metrics are measured on the model as read back from there.
     """
-    with registry.recording(run):
+    with registry.recording(run), JobPool(registry.spark) as pool:
+        pairs = materialize(with_holdout(pair_strengths(events), train_percent, run.params.seed))
         matrix = InteractionMatrix(registry.spark, registry.folder_of(run.run_id))
-        cells = matrix.write(with_holdout(pair_strengths(events), train_percent, run.params.seed))
-        fitted = factorize(cells.where("NOT is_held_out"), run.params)
+        stored = pool.submit(matrix.write, pairs)
+        fitted = fit(pairs.where("NOT is_held_out"), run.params)
+        stored.result()
         model = registry.save_model(run.run_id, _whole_model(fitted, matrix, run.params.factors))
-        with JobPool(registry.spark) as pool:
-            example = pool.submit(_report_first_user, model, matrix, registry)
-            run.metrics = _held_out_metrics(model, matrix)
-            example.result()
+        example = pool.submit(_report_first_user, model, matrix, registry)
+        run.metrics = _held_out_metrics(model, matrix)
+        example.result()
     return run_summary(registry, run.run_id)
 
 
@@ -54,12 +55,13 @@ def run_summary(registry: Registry, run_id: str) -> DataFrame:
     )
 
 
-def _whole_model(fitted: Factorization, matrix: InteractionMatrix, factors: int) -> Model:
-    """Cover the whole matrix: held-out pairs count as seen, and what was never trained scores zero."""
+def _whole_model(fitted: Model, matrix: InteractionMatrix, factors: int) -> Model:
+    """Cover the whole matrix, in its codes: held-out pairs count as seen, and what was never trained scores zero."""
     vector = F.expr(f"coalesce(factors, array_repeat(0F, {factors}))")
     everyone = per_user(matrix.cells(), "sort_array(collect_list(product_code)) AS seen_codes")
-    users = everyone.join(fitted.users().drop("seen_codes").hint("merge"), "user_id", "left")
-    products = matrix.codes("product").join(fitted.products(), "product_code", "left")
+    # The planner can't tell how large freshly solved vectors are, and must not broadcast them.
+    users = everyone.join(fitted.users.drop("seen_codes").hint("merge"), "user_id", "left")
+    products = matrix.codes("product").join(fitted.products.drop("product_code"), "product_id", "left")
     return Model(users.withColumn("factors", vector), products.withColumn("factors", vector))
 
 

@@ -17,7 +17,9 @@ def test_from_csv_files_to_answers(spark, small_shop, tmp_path, capsys):
     for name, rows in (tables | {"events": events}).items():
         rows.to_csv(tmp_path / f"{name}_data.csv", index=False)
     (landing / "reco_requests").mkdir(parents=True)
-    pd.read_parquet(f"{small_shop}/reco_requests.parquet").to_parquet(landing / "reco_requests/first.parquet")
+    requests = pd.read_parquet(f"{small_shop}/reco_requests.parquet")
+    for is_late, rows in requests.groupby(requests.requested_at > "2024-01-15"):
+        rows.to_parquet(landing / f"reco_requests/{is_late:d}.parquet", index=False)
 
     def run(*arguments):
         main([*map(str, arguments), "--root", root], spark)
@@ -33,11 +35,12 @@ def test_from_csv_files_to_answers(spark, small_shop, tmp_path, capsys):
         run("serve", landing / "reco_requests")
     assert "FINISHED" in run("train", "--factors", 4, "--iterations", 2)
     run("serve", landing / "reco_requests")
-    run("stream", "serving", landing)
+    run("stream", "serving", landing, "--files-per-batch", 1)
 
     site = Deployment(spark, root)
-    streamed = RequestServing(spark, site.stream_folder("serving")).answers.read()
-    in_rows = streamed.selectExpr("request_id", "user_id", "inline(items)", "note")
+    streamed = RequestServing(spark, site.stream_folder("serving")).answers
+    assert len(streamed.folders()) == 2
+    in_rows = streamed.read().selectExpr("request_id", "user_id", "inline(items)", "note")
     assert rows_of(in_rows.drop("score")) == rows_of(site.analytics.read("answers").drop("score"))
 
 
