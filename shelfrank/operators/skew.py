@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from shelfrank.session import shuffle_partitions
 
@@ -39,8 +40,13 @@ def find_hot_keys(keys: Sequence[str], rows: DataFrame, *more_rows: DataFrame) -
     columns. The answer only decides how work is spread, so a sampling error cannot change a result.
     """
     all_keys = reduce(DataFrame.union, (side.select(*keys) for side in (rows, *more_rows)))
-    counts = all_keys.sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    fair_share = counts.selectExpr(f"sum(count) / {2 * shuffle_partitions(rows.sparkSession)}").scalar()
+    return hot_keys_of_sample(keys, all_keys.sample(SAMPLED_SHARE, seed=0))
+
+
+def hot_keys_of_sample(keys: Sequence[str], sample: DataFrame) -> HotKeys:
+    """``find_hot_keys`` for keys that are costly to compute, where the caller draws ``SAMPLED_SHARE`` beforehand."""
+    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    fair_share = counts.selectExpr(f"sum(count) / {2 * shuffle_partitions(sample.sparkSession)}").scalar()
     hot = counts.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_HOT_ROWS * SAMPLED_SHARE)))
     return HotKeys(tuple(keys), tuple(sorted(row.hash for row in hot.collect())))
 
@@ -54,7 +60,9 @@ def salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame,
         return rows, lookup, list(hot.keys)
     salts = 4 * shuffle_partitions(rows.sparkSession)
     # The partition tells copies of a row apart and, unlike a random number, is the same when a task is retried.
-    spread = rows.withColumn("_salt", F.expr(f"IF({hot.condition}, pmod(hash(*, spark_partition_id()), {salts}), 0)"))
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    salt = F.pmod(F.hash(*plain, F.spark_partition_id()), F.lit(salts))
+    spread = rows.withColumn("_salt", F.when(F.expr(hot.condition), salt).otherwise(0))
     alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in hot.keys})
     copied = alike.withColumn("_salt", F.expr(f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))"))
     return spread, copied, [*hot.keys, "_salt"]

@@ -7,9 +7,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.session import is_local
+from shelfrank.session import configured, is_local
+from shelfrank.sources.files import locate
 from shelfrank.sources.tables import Table
 
+# Once a result is stored, nothing reads the shuffle files that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -38,10 +42,49 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "intermediate")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "intermediate"))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Workspace:
+    """The intermediate results of one job, removed when the job releases them or leaves the ``with`` block.
+
+    It only ever removes folders that it named and wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a result that is needed only inside the block."""
+        folder = scratch_folder(self._spark, "intermediate")
+        with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+            stored = _write_and_read(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a stored result outlive the block."""
+        self._folders.pop(stored, None)
+        return stored
+
+    def release(self, *superseded: DataFrame) -> None:
+        """Remove results that nothing will read again. Rows that this workspace did not store are left alone."""
+        for rows in superseded:
+            if folder := self._folders.pop(rows, None):
+                file_system, location = locate(self._spark, folder)
+                file_system.delete(location, True)
 
 
 @contextmanager
