@@ -1,6 +1,6 @@
 """Shorthands for writing columns and small tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,11 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, however often the body or its lambdas use it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def all_present(*columns: str) -> str:
     """A condition that holds when none of the columns is null. It is pushed down to Parquet scans."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
@@ -24,6 +29,12 @@ def is_zero_vector(column: str) -> str:
     return f"(array_min({column}) = 0 AND array_max({column}) = 0)"
 
 
+def no_shorter_than(column: str, size: float) -> Column:
+    """The vector, scaled up if its largest entry is below ``size`` but not zero."""
+    peak = f"greatest(array_max({column}), -array_min({column}))"
+    return F.expr(f"IF({peak} > 0 AND {peak} < {size}D, transform({column}, x -> x / {peak} * {size}D), {column})")
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """Build a DataFrame from a few dictionaries, such as report lines, without starting Python workers."""
     fields = StructType.fromDDL(schema)
