@@ -1,6 +1,5 @@
 """Expressions on texts, and ways to add columns to tables whose other columns are unknown."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +36,6 @@ def digest(text: Column) -> Column:
     return F.coalesce(F.substring(F.unhex(F.sha2(text.cast("binary"), 256)), 1, 16), F.lit(b""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once per row, however often the body or its lambdas use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same names.
 

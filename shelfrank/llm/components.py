@@ -77,4 +77,5 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a root has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
-    return ends.groupBy("node").agg(F.expr("any(has_root) AND count(*) > 1 AS unsettled")).where("unsettled").count() == 0
+    by_node = ends.groupBy("node").agg(F.expr("any(has_root) AND count(*) > 1 AS unsettled"))
+    return by_node.where("unsettled").count() == 0

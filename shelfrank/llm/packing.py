@@ -13,15 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.expressions import small_table
 from shelfrank.llm.batches import binary_array, bounded_slices, bounds_of
 from shelfrank.llm.tokenizer import SharedTokenizer
 from shelfrank.session import shuffle_partitions
 from shelfrank.sources.scratch import materialize
 
 _PIECE = ("doc_id", "piece", "start", "length", "tokens")
-_SLOTS = pa.schema(
-    (name, pa.int64()) for name in ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
-)
+_SLOT = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 # The pieces of one length are numbered in groups of about this many.
 _PIECES_PER_GROUP = 200
 
@@ -135,8 +134,9 @@ def _place(pieces: DataFrame, capacity: int) -> tuple[DataFrame, int]:
         n_sequences += repeats
 
     # Each kind of bin uses up nearly all items of some length, so the slots grow with the capacity, not the corpus.
-    plan = pa.Table.from_pylist([dict(zip(_SLOTS.names, slot)) for slot in slots], _SLOTS)
-    matched = _ranked(pieces, histogram).join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
+    schema = ", ".join(f"{name} long" for name in _SLOT)
+    plan = small_table(pieces.sparkSession, (dict(zip(_SLOT, slot)) for slot in slots), schema)
+    matched = _ranked(pieces, histogram).join(F.broadcast(plan), "length")
     placed = matched.where("rank >= first_rank AND rank < end_rank").selectExpr(
         *_PIECE,
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",

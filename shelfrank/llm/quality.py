@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columns import WORD, attach, let, or_empty, with_fields, words
+from shelfrank.functions.expressions import let
+from shelfrank.llm.columns import WORD, attach, or_empty, with_fields, words
 from shelfrank.sources.scratch import Workspace
 
 SYMBOL = "[#*$%&|<>]"

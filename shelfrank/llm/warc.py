@@ -73,9 +73,8 @@ def write_warc(
                         break
             yield pa.record_batch({"path": [path]})
 
-    payloads = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty(F.col("html")).cast("binary").alias("payload")
-    )
+    payload = or_empty(F.col("html")).cast("binary").alias("payload")
+    payloads = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
     key = digest(F.col("payload"))
     by_payload = payloads.where(F.length("payload") >= min_revisit_bytes).groupBy(key.alias("payload_key"))
     repeated = by_payload.agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
