@@ -1,22 +1,41 @@
-"""Appending to a stored table so that every key is stored once."""
+"""Adding to stored tables so that every key is stored once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from shelfrank.sources.tables import Mark, Table
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfrank.sources.scratch import cached
+from shelfrank.sources.tables import KeyedTable, Mark, Table
 
-def append_new(table: Table, rows: DataFrame, key: str, mark: Mark) -> None:
-    """Append the ``rows`` whose integer ``key``, unique among them, the table does not hold yet.
+
+def append_new(table: Table, rows: DataFrame, key: str, mark: Mark, by: str | None = None) -> DataFrame:
+    """Append the ``rows`` whose integer ``key``, unique among them, the table lacks. Returns what the mark added.
 
     Each part notes the range of its keys. Only the key column of overlapping parts is read, so with ids that
     grow over time the cost follows the size of the load, not of the table.
     """
-    if table.has(mark):
-        return
-    low, high = rows.selectExpr(f"min({key})", f"max({key})").first()
-    note = {} if low is None else {"low": low, "high": high}
-    if note and table.exists():
-        nearby = table.read(lambda part: not part or (part["low"] <= high and low <= part["high"]))
-        stored = nearby.where(f"{key} BETWEEN {low}L AND {high}L").select(key)
-        rows = rows.join(stored, key, "anti").select(*rows.columns)
-    table.append(rows, mark, note=note)
+    if not table.has(mark):
+        with cached(rows):
+            low, high = rows.selectExpr(f"min({key})", f"max({key})").first()
+            note, new = {"mark": list(mark), "range": [] if low is None else [low, high]}, rows
+            if low is not None and table.exists():
+                nearby = table.read(lambda part: _may_overlap(part.get("range", note["range"]), low, high))
+                stored = nearby.where(f"{key} BETWEEN {low}L AND {high}L").select(key)
+                new = rows.join(stored, key, "anti").select(*rows.columns)
+            table.append(new, mark, note=note, by=by)
+    return table.read(lambda part: part.get("mark") == list(mark))
+
+
+def add_counts(table: KeyedTable, increments: DataFrame, mark: Mark, where: Column | str = "true") -> None:
+    """Add ``increments``, one row per key, to the table's other columns. ``where`` holds for all their keys."""
+    totals = increments
+    if table.exists():
+        stored = table.read(among=increments.select(table.keys), where=where)
+        sums = (F.sum(name).alias(name) for name in increments.drop(*table.keys).columns)
+        totals = increments.unionByName(stored).groupBy(table.keys).agg(*sums).select(increments.columns)
+    table.upsert(totals, mark)
+
+
+def _may_overlap(stored: Sequence[int], low: int, high: int) -> bool:
+    return bool(stored) and stored[0] <= high and low <= stored[1]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,3 +36,12 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 def broadcast_if_small(rows: DataFrame, row_count: int, max_rows: int = 500_000) -> DataFrame:
     """Hint a broadcast of narrow rows that have been counted. Larger tables are left to a shuffle join."""
     return F.broadcast(rows) if row_count <= max_rows else rows
+
+
+def key_filter(rows: DataFrame, key: str, max_keys: int = 1000) -> Column:
+    """A condition that file scans can skip data by, and that holds for every integer ``key`` among ``rows``.
+
+    It lists the keys if they are few, and else holds for all rows: many keys would touch every file anyway.
+    """
+    few = collect_if_small(rows.select(key).dropna().distinct(), max_keys)
+    return F.lit(True) if few is None else F.col(key).isin(few[key].to_pylist())

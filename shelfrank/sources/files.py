@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's file system API, so that every path Spark reads works here too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -53,13 +55,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. An existing file is an error."""
-    folder, _, name = path.rpartition("/")
-    file_system, target = locate(spark, path)
-    _, draft = locate(spark, f"{folder}/.{name}.{uuid4().hex}")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
+    with drafted(spark, path) as draft:
+        file_system, location = locate(spark, draft)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path for a file or folder that takes the unused name ``path`` if the block completes."""
+    file_system, target = locate(spark, absolute(spark, path))
+    draft = f"{target.getParent().toString()}/.{target.getName()}.{uuid4().hex}"
+    yield draft
+    if file_system.exists(target) or not file_system.rename(locate(spark, draft)[1], target):
         raise FileExistsError(f"{path} was written by another job")

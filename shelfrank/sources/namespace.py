@@ -33,7 +33,7 @@ class Namespace:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.name)} LOCATION '{location}'")
         for name in files.names_in(self.spark, self.folder):
             if self.table(name).exists():
-                self._publish(name)
+                self.publish(name)
         return self
 
     def qualified(self, name: str) -> str:
@@ -52,16 +52,17 @@ class Namespace:
         """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def attach(self, name: str, parquet_path: str) -> None:
+    def attach(self, name: str, *parquet_paths: str) -> None:
         """Make Parquet files a member, without copying them."""
-        self.create_view(name, f"SELECT * FROM parquet.{_quoted(files.absolute(self.spark, parquet_path))}")
+        scans = (f"SELECT * FROM parquet.{_quoted(files.absolute(self.spark, path))}" for path in parquet_paths)
+        self.create_view(name, " UNION ALL ".join(scans))
 
     def store(self, name: str, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Replace a table whole, point the catalog at its new files, and return it as read back."""
         stored = self.table(name).replace(rows, note)
-        self._publish(name)
+        self.publish(name)
         return stored
 
-    def _publish(self, name: str) -> None:
-        (folder,) = self.table(name).folders()
-        self.attach(name, folder)
+    def publish(self, name: str) -> None:
+        """Point the catalog at a table's current files."""
+        self.attach(name, *self.table(name).folders())

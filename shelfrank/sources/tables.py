@@ -9,6 +9,7 @@ writer at a time.
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from shelfrank.sources import files
 
+_PARTITIONED_BY = "partitioned_by"
+
 
 class Mark(NamedTuple):
     """Names a unit of work, such as a load or a micro-batch. A table takes each mark only once."""
@@ -51,6 +54,10 @@ class Table:
         """Whether any write has finished."""
         return self._current().number > 0
 
+    def version(self) -> int:
+        """The number of finished writes."""
+        return self._current().number
+
     def has(self, mark: Mark) -> bool:
         """Whether the work with this mark is already in the table."""
         return self._current().has(mark)
@@ -80,37 +87,64 @@ class Table:
     def read(self, where_note: Callable[[dict], bool] = lambda note: True) -> DataFrame:
         """The current rows. Later writes don't affect the returned DataFrame."""
         current = self._existing()
-        return self._scan([part for part, note in current.parts.items() if where_note(note)], current.schema)
+        return self._rows_of(current, [part for part, note in current.parts.items() if where_note(note)])
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were written after that version."""
+        current, earlier = self._existing(), self._at(version).parts
+        return self._rows_of(current, [part for part in current.parts if part not in earlier])
+
+    def only_grew_since(self, version: int) -> bool:
+        """Whether the table still holds everything that it held at that version."""
+        return 0 < version <= self.version() and self._at(version).parts.keys() <= self._current().parts.keys()
 
-    def replace(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
-        """Make ``rows`` the whole content, and return it as read back."""
-        self._commit(self._current(), {self._write(rows): note or {}}, rows.schema, None)
+    def replace(self, rows: DataFrame, note: dict | None = None, *, by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, and return it as read back. Files are partitioned ``by`` a column."""
+        self._commit(self._current(), self._new_part(rows, note, by), rows.schema, None)
         return self.read()
 
-    def append(self, rows: DataFrame, mark: Mark | None = None, *, note: dict | None = None) -> None:
+    def append(self, rows: DataFrame, mark: Mark | None = None, *, note: dict | None = None, by: str | None = None):
         """Add ``rows`` as a new part."""
         current = self._current()
         if not current.has(mark):
-            self._commit(current, {**current.parts, self._write(rows): note or {}}, rows.schema, mark)
+            self._commit(current, current.parts | self._new_part(rows, note, by), rows.schema, mark)
 
     def replace_partitions(
-        self, rows: DataFrame, partition: Column, values: Iterable[str], mark: Mark | None = None
+        self, rows: DataFrame, partition: Column, values: Sequence[str], mark: Mark | None = None
     ) -> None:
-        """Replace the partitions named in ``values``; ``partition`` places each row."""
-        current, values = self._current(), sorted(values)
+        """Replace the partitions named in ``values``, and any other in which ``partition`` places a row."""
+        current = self._current()
         if current.has(mark):
             return
         folder = self._write(rows.withColumn("part", partition), ["part"])
-        filled = set(files.names_in(self.spark, self._folder(folder)))
-        kept = {part: note for part, note in current.parts.items() if note["value"] not in values}
-        added = {f"{folder}/part={value}": {"value": value} for value in values if f"part={value}" in filled}
+        filled = [name.removeprefix("part=") for name in self._partitions_in(folder)]
+        kept = {part: note for part, note in current.parts.items() if note["value"] not in {*values, *filled}}
+        added = {f"{folder}/part={value}": {"value": value} for value in filled}
         self._commit(current, kept | added, rows.schema, mark)
 
+    def _new_part(self, rows: DataFrame, note: dict | None, by: str | None) -> dict[str, dict]:
+        if by and self._partitions_in(part := self._write(rows, [by])):
+            return {part: {**(note or {}), _PARTITIONED_BY: by}}
+        return {self._write(rows): note or {}}
+
+    def _partitions_in(self, part: str) -> list[str]:
+        return [name for name in files.names_in(self.spark, self._folder(part)) if "=" in name]
+
+    def _rows_of(self, version: _Version, parts: list[str]) -> DataFrame:
+        if not any(_PARTITIONED_BY in version.parts[part] for part in parts):
+            return self._scan(parts, version.schema)
+        # Spark discovers partitions under one folder at a time.
+        rows = reduce(DataFrame.unionByName, (self._scan([part], version.schema) for part in parts))
+        return rows.select([column["name"] for column in version.schema["fields"]])
+
     def _folder(self, part: str) -> str:
         return f"{self.path}/data/{part}"
 
     def _current(self) -> _Version:
-        number = self._last_seen = self._newest_after(self._last_seen)
+        self._last_seen = self._newest_after(self._last_seen)
+        return self._at(self._last_seen)
+
+    def _at(self, number: int) -> _Version:
         return _Version(**json.loads(files.read_text(self.spark, self._pointer(number)))) if number else _Version()
 
     def _newest_after(self, number: int) -> int:
@@ -151,7 +185,8 @@ class KeyedTable(Table):
 
     An upsert writes only the changed rows, and reading picks each key's winner: the greatest
     ``newest_by`` if given, then the latest write. Every few parts of one generation are merged into one
-    of the next, so a key has few stored rows and no upsert has to rewrite the table.
+    of the next, so a key has few stored rows and no upsert has to rewrite the table. Files are sorted by
+    key, so Parquet's statistics let a read of a few keys skip most of them.
     """
 
     PARTS_PER_MERGE = 8
@@ -161,10 +196,13 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self._precedence = f"{newest_by} DESC, _written DESC" if newest_by else "_written DESC"
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current row of each key, or of the keys that match ``among``, which holds key columns only."""
-        current = self._existing()
-        rows = self._scan(current.parts, current.schema)
+    def read(self, among: DataFrame | None = None, where: Column | str = "true", version: int = 0) -> DataFrame:
+        """The row of each key, now or at an earlier ``version``.
+
+        ``among`` holds key columns whose values are wanted. ``where``, a condition on key columns, reaches the files.
+        """
+        current = self._at(version) if version else self._existing()
+        rows = self._scan(current.parts, current.schema).where(where)
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "semi")
         return (self._winners(rows) if len(current.parts) > 1 else rows).drop("_written")
@@ -184,6 +222,9 @@ class KeyedTable(Table):
             parts[merged] = {"generation": generation}
         self._commit(current, parts, rows.schema, mark)
 
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        return super()._write(rows.sortWithinPartitions(self.keys), partition_by)
+
     @staticmethod
     def _of_generation(parts: dict[str, dict], generation: int) -> list[str]:
         return [part for part, note in parts.items() if note.get("generation", 0) == generation]

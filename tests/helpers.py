@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -25,6 +26,13 @@ def table(spark, schema: str, rows) -> DataFrame:
     return small_table(spark, (dict(zip(names, row)) for row in rows), schema)
 
 
+def deliver(path: Path, *lines: str) -> str:
+    """Write a file of lines."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
 def ordered(rows) -> list[tuple]:
     """Rows as tuples in a fixed order, nulls last."""
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])

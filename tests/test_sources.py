@@ -1,5 +1,6 @@
 """Stored tables change all at once, take each mark once, and never lose a finished write."""
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,8 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelfrank.sources.namespace import Namespace
-from shelfrank.sources.scratch import materialize, shared_folder
+from shelfrank.sources.scratch import Workspace, materialize, shared_folder
 from shelfrank.sources.tables import KeyedTable, Mark, Table
+from tests.comparison import plan_of
 from tests.helpers import rows_of, table
 
 
@@ -70,3 +72,28 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_workspace_removes_only_what_it_stored_and_was_not_told_to_keep(spark):
+    def is_stored(rows):
+        return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    foreign = materialize(spark.range(1))
+    with Workspace(spark) as work:
+        early, late, kept = (work.store(foreign) for _ in range(3))
+        work.keep(kept)
+        work.release(early, foreign)
+        assert list(map(is_stored, (early, late))) == [False, True]
+    assert list(map(is_stored, (late, kept, foreign))) == [False, True, True]
+
+
+def test_partitioned_parts_are_read_as_one_table_and_pruned(spark, tmp_path):
+    stored, schema = Table(spark, str(tmp_path)), "day date, value int"
+    loads = [[(date(2024, 1, 1), 1), (date(2024, 1, 2), 2)], [], [(date(2024, 1, 2), 3)], [(None, 4)]]
+    for rows in loads:
+        stored.append(table(spark, schema, rows), by="day")
+    assert rows_of(stored.read()) == [row for rows in loads for row in rows]
+    assert "PartitionFilters: [isnotnull(day" in plan_of(stored.read().where("day = '2024-01-02'"))
+    assert rows_of(stored.written_since(2), "value") == [(3,), (4,)] and stored.only_grew_since(2)
+    stored.replace(stored.read())
+    assert not stored.only_grew_since(2)
