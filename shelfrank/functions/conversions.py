@@ -27,6 +27,11 @@ def parse_whole_number(text: str) -> str:
     return _cast_if_spelled(text, r"-?[0-9]+(\.0)?", "BIGINT", f"substring_index({text}, '.', 1)")
 
 
+def parse_decimal(text: str) -> str:
+    """Digits with an optional minus sign, fraction and exponent, as a double."""
+    return _cast_if_spelled(text, r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?", "DOUBLE")
+
+
 def parse_boolean(text: str) -> str:
     """``true`` or ``false`` in any case."""
     return _cast_if_spelled(text, "(?i)true|false", "BOOLEAN")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.conversions import parse_id, parse_timestamp
 from shelfrank.ingest.raw_load import EVENTS_FILE
+from shelfrank.operators.ranking import first_per_group
 from shelfrank.sources import csv_files
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import Table
@@ -45,6 +46,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where("reject_reason IS NULL").select("line_id", *EVENT_COLUMNS)
 
 
+def first_accepted(parsed: DataFrame) -> DataFrame:
+    """One event per id: that of its first accepted line."""
+    return first_per_group(accepted(parsed), ["event_id"], "line_id").drop("line_id")
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """The faulty ones among parsed lines, with their text and the reason."""
     return parsed.where("reject_reason IS NOT NULL").select("line_id", "line_text", "reject_reason")

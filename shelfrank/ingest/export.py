@@ -1,8 +1,13 @@
 """Exporting tables as CSV files."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
 
-from shelfrank.sources import csv_files
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfrank.ingest.raw_load import MANIFEST, RawFile
+from shelfrank.session import JobPool
+from shelfrank.sources import csv_files, files
 from shelfrank.sources.tables import Table
 
 
@@ -15,3 +20,46 @@ def export_csv(rows: DataFrame, path: str) -> Table:
     export = Table(rows.sparkSession, path, "csv", csv_files.FILE_OPTIONS)
     export.replace(rows)
     return export
+
+
+def export_delivery(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write raw tables, given by name, as a new delivery that ``load_raw_tables`` reads whole with ``multiline``.
+
+    Each gets its file name and header from the manifest. The folder appears only once all of them are written.
+    """
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+
+    def write(entry: RawFile) -> None:
+        fields = _under_field_names(tables[entry.table_name], entry)
+        fields.write.save(f"{draft}/{entry.file_name}", "csv", **csv_files.FILE_OPTIONS)
+
+    with files.drafted(spark, folder) as draft, JobPool(spark) as pool:
+        list(pool.map(write, [entry for entry in MANIFEST if entry.table_name in tables]))
+
+
+def column_digests(tables: Mapping[str, DataFrame], typed_like: Mapping[str, DataFrame]) -> DataFrame:
+    """Figures per raw table and delivered field that are equal for a table and a faithful copy of it.
+
+    They count the rows, the nulls and the values with a line break. Columns that are text or integers in
+    ``typed_like`` have one spelling, and also get a ``checksum``: the sum of the first 32 bits of each value's MD5.
+    """
+
+    def digests(entry: RawFile) -> DataFrame:
+        def figures(name: str, source_type: str) -> str:
+            text = f"CAST(`{name}` AS STRING)"
+            total = f"coalesce(sum(CAST(conv(left(md5({text}), 8), 16, 10) AS DECIMAL(28))), 0)"
+            checksum = f"CAST({total} % {1 << 63} AS BIGINT)" if source_type in ("string", "bigint") else "BIGINT(NULL)"
+            return f"""struct('{name}' AS column_name, count(*) AS row_count, count_if({text} IS NULL) AS null_count,
+                              count_if({text} RLIKE r'[\\r\\n]') AS multiline_count, {checksum} AS checksum)"""
+
+        columns = (figures(*column) for column in _under_field_names(typed_like[entry.table_name], entry).dtypes)
+        rows = _under_field_names(tables[entry.table_name], entry)
+        measured = rows.selectExpr(f"array({', '.join(columns)}) AS each")
+        return measured.selectExpr(f"'{entry.table_name}' AS table_name", "inline(each)")
+
+    return reduce(DataFrame.union, (digests(entry) for entry in MANIFEST if entry.table_name in tables))
+
+
+def _under_field_names(rows: DataFrame, entry: RawFile) -> DataFrame:
+    return rows.selectExpr(*(f"{entry.renamed.get(name, name)} AS `{name}`" for name in entry.header.split(",")))

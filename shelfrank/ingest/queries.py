@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.ingest.events import ingest_events
-from shelfrank.ingest.export import export_csv
-from shelfrank.ingest.raw_load import EVENTS_FILE, USERS_FILE
+from shelfrank.ingest.export import column_digests, export_csv, export_delivery
+from shelfrank.ingest.raw_load import EVENTS_FILE, USERS_FILE, load_raw_tables
 from shelfrank.ingest.users import preview, upsert_users
+from shelfrank.sources.namespace import Namespace
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.tables import KeyedTable, Table
@@ -32,6 +33,15 @@ def users_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_csv(Shop(spark, data_dir).users, scratch_folder(spark, "users_export")).read()
 
 
+def raw_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the five raw tables as a delivery, load it again, and digest each loaded column."""
+    shop, folder, raw = Shop(spark, data_dir), scratch_folder(spark, "delivery"), Namespace.scratch(spark, "raw")
+    tables = shop.raw_tables()
+    export_delivery(spark, tables, folder)
+    load_raw_tables(folder, raw, multiline=True)
+    return column_digests({name: raw.table(name).read() for name in tables}, typed_like=tables)
+
+
 def preview_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five accounts, to check that the table was loaded."""
     return preview(Shop(spark, data_dir).users)

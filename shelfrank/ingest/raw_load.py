@@ -8,12 +8,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shelfrank.functions.expressions import small_table
 from shelfrank.session import JobPool
 from shelfrank.sources import csv_files
 from shelfrank.sources.namespace import Namespace
+from shelfrank.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -54,28 +56,41 @@ MARKETING_FILE = RawFile("marketing_data.csv", "marketing", "campaign,channel,di
 MANIFEST = (USERS_FILE, PRODUCTS_FILE, EVENTS_FILE, ORDERS_FILE, MARKETING_FILE)
 
 
-def load_raw_tables(folder: str, target: Namespace, manifest: Sequence[RawFile] = MANIFEST) -> DataFrame:
+def load_raw_tables(
+    folder: str, target: Namespace, manifest: Sequence[RawFile] = MANIFEST, multiline: bool = False
+) -> DataFrame:
     """Replace one raw table per file in ``folder``, and report the rows loaded and rejected.
 
-    A file may also be a folder of parts. Lines whose fields or quoting don't fit the header go to the table
-    ``<name>_rejected``. A missing or empty file is reported as skipped, and its table stays as it was.
+    A file may also be a folder of parts. Records whose fields or quoting don't fit the header go to the table
+    ``<name>_rejected``. A missing or empty file is reported as skipped, and its table stays as it was. A record is
+    one line, unless ``multiline`` lets quoted fields hold line breaks.
     """
     target.open()
     with JobPool(target.spark) as pool:
-        loads = [pool.submit(_load, f"{folder}/{entry.file_name}", entry, target) for entry in manifest]
+        loads = [pool.submit(_load, f"{folder}/{entry.file_name}", entry, target, multiline) for entry in manifest]
     return small_table(target.spark, [load.result() for load in loads], REPORT_SCHEMA)
 
 
-def _load(path: str, entry: RawFile, target: Namespace) -> dict:
+def _load(path: str, entry: RawFile, target: Namespace, multiline: bool) -> dict:
     report = {"file_name": entry.file_name, "table_name": entry.table_name}
     header = csv_files.first_line(target.spark, path)
     if header is None:
         log.warning("skipped %s: it is missing or empty", entry.file_name)
         return report | {"status": "skipped", "rows_loaded": 0, "rows_rejected": 0}
     columns = entry.columns_for(header)
-    lines = csv_files.records(csv_files.scan_lines(target.spark, path), header)
-    fits = csv_files.has_fields("line_text", len(columns))
-    fields = lines.where(fits).select(csv_files.split_fields("line_text", columns).alias("fields"))
-    rejected = target.store(f"{entry.table_name}_rejected", lines.where(~fits).select("file_path", "line_text"))
-    loaded = target.store(entry.table_name, fields.select("fields.*"))
-    return report | {"status": "loaded", "rows_loaded": loaded.count(), "rows_rejected": rejected.count()}
+    if multiline:
+        records = csv_files.scan_records(target.spark, path, columns)
+    else:
+        lines = csv_files.records(csv_files.scan_lines(target.spark, path), header)
+        records = lines.withColumn("fields", csv_files.checked_fields("line_text", columns))
+
+    def store(name: str, rows: DataFrame, struct: str) -> int:
+        written = Observation()
+        target.store(name, rows.dropna(subset=struct).select(f"{struct}.*").observe(written, F.expr("count(*) AS n")))
+        return written.get["n"]
+
+    fault = "IF(fields IS NULL, struct(file_path, line_text), NULL) AS fault"
+    with cached(records.selectExpr("fields", fault)) as rows:
+        rejected = store(f"{entry.table_name}_rejected", rows, "fault")
+        loaded = store(entry.table_name, rows, "fields")
+    return report | {"status": "loaded", "rows_loaded": loaded, "rows_rejected": rejected}

@@ -2,45 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from shelfrank.functions.conversions import parse_boolean, parse_id, parse_integer
-from shelfrank.ingest.raw_load import USERS_FILE
-from shelfrank.operators.ranking import first_per_group
-from shelfrank.sources import csv_files
+from shelfrank.ingest.changes import USER_CHANGES
+from shelfrank.ingest.events import rejected
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import KeyedTable, Table
 
-USER_COLUMNS = USERS_FILE.header.split(",")
-_PARSERS = {"user_id": parse_id, "age": parse_integer, "premium": parse_boolean}
-
-
-def parse_users(lines: DataFrame) -> DataFrame:
-    """Add the account's values and a ``reject_reason``, 'shape' or 'id', to each record among ``lines``.
-
-    A malformed age or premium flag becomes null; only a bad id makes a well-formed line unusable.
-    """
-    values = (f"{_PARSERS.get(name, str)(f'fields.{name}')} AS {name}" for name in USER_COLUMNS)
-    reason = "CASE WHEN fields IS NULL THEN 'shape' WHEN user_id IS NULL THEN 'id' END AS reject_reason"
-    return (
-        csv_files.records(lines, USERS_FILE.header)
-        .withColumn("fields", csv_files.checked_fields("line_text", USER_COLUMNS))
-        .selectExpr("*", *values)
-        .selectExpr("line_id", *USER_COLUMNS, reason, "line_text")
-    )
-
 
 def upsert_users(lines: DataFrame, users: KeyedTable, quarantine: Table) -> DataFrame:
     """Apply a file of accounts: each user's last usable line replaces all of their values.
 
     Returns the updated table with each row's ``outcome``: 'inserted', 'updated' or 'kept'.
     """
-    parsed = materialize(parse_users(lines))
-    quarantine.replace(parsed.where("reject_reason IS NOT NULL").select("line_id", "line_text", "reject_reason"))
-    usable = parsed.where("reject_reason IS NULL").select("line_id", *USER_COLUMNS)
-    changes = first_per_group(usable, ["user_id"], "line_id DESC").drop("line_id")
+    parsed = materialize(USER_CHANGES.parse(lines))
+    quarantine.replace(rejected(parsed))
+    changes = USER_CHANGES.latest(parsed)
 
     known = users.read() if users.exists() else changes.limit(0)
     outcomes = (
-        usable.select("user_id")
+        parsed.where("reject_reason IS NULL")
+        .select("user_id")
         .distinct()
         .join(known.selectExpr("user_id", "'updated' AS outcome"), "user_id", "left")
         .fillna({"outcome": "inserted"})

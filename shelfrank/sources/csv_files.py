@@ -2,7 +2,8 @@
 
 Deliveries hold one record per line. They are read as lines first: that keeps large files splittable,
 stops an unclosed quote from swallowing the records after it, and keeps a bad line's text for the
-quarantine. Spark's CSV parser then splits the lines whose shape is right.
+quarantine. Lines are split by an expression without state, since ``from_csv`` takes U+FFFF for the end of
+its input and lets the rest of such a line leak into the next. Records that span lines need ``scan_records``.
 """
 
 from collections.abc import Sequence
@@ -10,20 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.expressions import let
 from shelfrank.sources import files
 
-_QUOTING = {
+# For whole files whose values may hold line breaks. A fixed line end keeps carriage returns intact.
+FILE_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is NUL, and the reader loses a NUL next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# For whole files whose values may hold line breaks. A fixed line end keeps carriage returns intact.
-FILE_OPTIONS = {**_QUOTING, "header": "true", "multiLine": "true", "lineSep": "\n", "encoding": "UTF-8"}
-
 # For reading lines. Left to itself, Spark would also end a line at a carriage return inside a field.
 LINE_OPTIONS = {"lineSep": "\n"}
 
@@ -38,7 +45,14 @@ def has_fields(line: str, count: int) -> Column:
 
 def split_fields(line: str, names: Sequence[str]) -> Column:
     """A well-formed line as a struct of text fields, empty ones null."""
-    return F.from_csv(line, ", ".join(f"`{name}` string" for name in names), _QUOTING)
+    text = F.col(line)
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
+
+    def named(values: Column) -> Column:
+        return F.struct(*(F.when(values[n] != "", values[n]).alias(name) for n, name in enumerate(names)))
+
+    return let(F.when(text.contains('"'), unquoted).otherwise(F.split(text, ",")), named)
 
 
 def checked_fields(line: str, names: Sequence[str]) -> Column:
@@ -64,6 +78,18 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_origin(spark.read.text(path, **LINE_OPTIONS))
 
 
+def scan_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The records of files that have a header each and line feeds as line ends, and may quote line breaks.
+
+    Gives ``file_path``, ``fields`` as ``checked_fields`` does, and for a malformed record its ``line_text``. Such
+    a file cannot be split, so a large table should come as a folder of parts, as ``export_csv`` writes it.
+    """
+    schema = ", ".join(f"`{name}` string" for name in (*names, "line_text"))
+    parsed = spark.read.load(path, "csv", schema, columnNameOfCorruptRecord="line_text", **FILE_OPTIONS)
+    fields = F.when(F.col("line_text").isNull(), F.struct(*names)).alias("fields")
+    return parsed.select("_metadata.file_path", "line_text", fields)
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Each ``line_text`` of a batch or streaming text source, and which piece of which file it is from."""
     return text.selectExpr(

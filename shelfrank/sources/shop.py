@@ -69,6 +69,10 @@ class Shop:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The five tables that a delivery can hold, by their names in the raw namespace."""
+        return {name: getattr(self, name) for name in ("users", "products", "events", "orders", "marketing")}
+
     def delivered_lines(self, file_name: str) -> DataFrame:
         """The ``line_id`` and ``line_text`` of one delivered CSV file."""
         lines = self.export_lines

@@ -1,23 +1,27 @@
 """Loading, merging and exporting CSV files. The broken lines are made up for the tests."""
 
 import csv
+import hashlib
 from pathlib import Path
 
+import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
+
 from shelfrank.ingest.events import ingest_events
-from shelfrank.ingest.export import export_csv
+from shelfrank.ingest.export import export_csv, export_delivery
+from shelfrank.ingest.queries import raw_export_reload
 from shelfrank.ingest.raw_load import EVENTS_FILE, MARKETING_FILE, USERS_FILE, load_raw_tables
 from shelfrank.ingest.users import upsert_users
-from shelfrank.sources.csv_files import read_lines
+from shelfrank.sources.csv_files import checked_fields, read_lines
 from shelfrank.sources.namespace import Namespace
 from shelfrank.sources.shop import SCHEMAS, Shop
 from shelfrank.sources.tables import KeyedTable, Table
-from tests.helpers import at, rows_of, table
-
+from tests.helpers import at, deliver, ordered, rows_of, table
 
-def deliver(path: Path, *lines: str) -> str:
-    path.parent.mkdir(exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in lines))
-    return str(path)
+values = st.text(st.sampled_from('",\\ \r\n\x00\uffff\ufeff\u2028#') | st.characters(codec="utf-8"), max_size=6)
+records = st.lists(st.tuples(values, values, values), min_size=20, max_size=60)
 
 
 def test_a_load_replaces_delivered_tables_and_leaves_the_others(spark, tmp_path):
@@ -76,3 +80,69 @@ def test_an_export_is_standard_csv_and_supersedes_the_last(spark, odd_shop, tmp_
     with file.open(newline="", encoding="utf-8") as text:
         names = {int(record["user_id"]): record["user_name"] for record in csv.DictReader(text)}
     assert names == {user.user_id: user.user_name or "" for user in users.collect()}
+
+
+@settings(max_examples=15, deadline=None)
+@given(records, st.booleans())
+@example([("1", "A\uffffB", "30"), ("2", "C", "31")], False)
+def test_lines_are_split_as_the_standard_library_splits_them(spark, rows, quote_all):
+    def quoted(value: str) -> str:
+        return '"' + value.replace('"', '""') + '"' if quote_all or set(value) & set('",\r\n') else value
+
+    lines = [",".join(map(quoted, row)) for row in rows]
+    split = table(spark, "line string", zip(lines)).coalesce(1).select(checked_fields("line", ["a", "b", "c"]))
+    assert [[*fields] for (fields,) in split.collect()] == [[v or None for v in row] for row in csv.reader(lines)]
+
+
+def test_no_character_leaks_into_the_next_account(spark, tmp_path):
+    users, quarantine = KeyedTable(spark, f"{tmp_path}/users", ["user_id"]), Table(spark, f"{tmp_path}/quarantine")
+    users.upsert(table(spark, SCHEMAS["shop_users"], [(31, "Untouched", 20)]))
+    lines = (USERS_FILE.header, "1,A\uffffB,30,F,PL,2023-01-01,true", "2,C,31,M,DE,2023-01-01,true")
+    merged = upsert_users(read_lines(spark, deliver(tmp_path / "users_data.csv", *lines)), users, quarantine)
+    assert rows_of(merged, "user_id", "user_name", "age") == [(1, "A\uffffB", 30), (2, "C", 31), (31, "Untouched", 20)]
+    raw = Namespace.scratch(spark, "raw")
+    load_raw_tables(str(tmp_path), raw, [USERS_FILE])
+    assert rows_of(raw.read("users"), "user_name", "country") == [("A\uffffB", "PL"), ("C", "DE")]
+
+
+@settings(max_examples=5, deadline=None)
+@given(records)
+@example([("", "", ""), tuple(MARKETING_FILE.header.split(",")), ("a\r", "\n\n", "\r"), ("#", "\uffff", '\\"\r\n')])
+@example([('"\x00', '\x00"', "\x00")])
+def test_any_text_survives_an_export_and_a_load(spark, tmp_path_factory, rows):
+    folder, raw = str(tmp_path_factory.mktemp("export") / "delivery"), Namespace.scratch(spark, "raw")
+    marketing = table(spark, "campaign string, channel string, discount string", rows)
+    export_delivery(spark, {"marketing": marketing}, folder)
+    report = load_raw_tables(folder, raw, [MARKETING_FILE], multiline=True)
+    assert rows_of(report, "rows_loaded", "rows_rejected") == [(len(rows), 0)]
+    assert rows_of(raw.read("marketing")) == ordered([value or None for value in row] for row in rows)
+
+
+def test_malformed_records_that_span_lines_are_quarantined(spark, tmp_path):
+    raw = Namespace.scratch(spark, "raw")
+    deliver(tmp_path / "marketing_data.csv", MARKETING_FILE.header, '"too\nfew",1', '"two\nlines",Mail,0.1', "1,2,3,4")
+    report = load_raw_tables(str(tmp_path), raw, [MARKETING_FILE], multiline=True)
+    assert rows_of(report, "rows_loaded", "rows_rejected") == [(1, 2)]
+
+
+def test_a_delivery_appears_whole_or_not_at_all(spark, odd_shop, tmp_path):
+    tables, folder = Shop(spark, odd_shop).raw_tables(), tmp_path / "delivery"
+    failing = tables["orders"].where("raise_error('broken') IS NULL")
+    with pytest.raises(SparkRuntimeException):
+        export_delivery(spark, tables | {"orders": failing}, str(folder))
+    assert not folder.exists()
+    export_delivery(spark, tables, str(folder))
+    assert len(list(folder.iterdir())) == 5
+
+
+@pytest.mark.parametrize("shop", ["odd_shop", "empty_shop"])
+def test_reloaded_columns_have_the_digests_of_their_sources(spark, request, shop):
+    folder, expected = request.getfixturevalue(shop), []
+    for name, source in Shop(spark, folder).raw_tables().items():
+        source = source.drop("received_at").withColumnRenamed("event_time", "timestamp")
+        for (column, kind), held in zip(source.dtypes, source.toArrow().to_pydict().values()):
+            texts = [str(value) for value in held if value not in (None, "")]
+            checksum = sum(int(hashlib.md5(text.encode()).hexdigest()[:8], 16) for text in texts)
+            counts = len(held), len(held) - len(texts), sum("\r" in text or "\n" in text for text in texts)
+            expected.append((name, column, *counts, checksum if kind in ("string", "bigint") else None))
+    assert rows_of(raw_export_reload(spark, folder)) == ordered(expected) and len(expected) == 30
