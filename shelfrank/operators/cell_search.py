@@ -1,161 +1,186 @@
 """Approximate vector search over an inverted file (Sivic and Zisserman, 2003).
 
-Items are grouped into cells by direction, and a query is scored only against the cells nearest to it. How
-many cells that takes depends on the data, so the number is calibrated on a sample with known best matches.
+Items are grouped into about √n cells by direction, and a query is scored only against the cells nearest to it. How
+many cells that takes depends on the data, so the number is calibrated on queries with known best matches.
 Every returned score is exact; only the choice of matches is approximate.
+
+One index serves the whole search. Whether the items are then broadcast or the queries travel to their cells only
+decides where the work is done, not which matches are found.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from shelfrank.functions.arrays import from_matrix, in_chunks, places_in_runs, runs, to_matrix, unit_rows
+from shelfrank.functions.arrays import flatten, in_chunks, places_in_runs, runs, to_lists, to_matrix, unit_rows
 from shelfrank.functions.scoring import CosineScorer, ItemScorer, Matches, best_per_row
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.operators.vector_search import VectorSearch
-from shelfrank.sources.scratch import materialize
-
-_CALIBRATION_QUERIES = 400
-_MAX_CELLS = 8192
-_SAMPLE_PER_CELL = 40
-_LLOYD_STEPS = 8
-_CHUNK_ROWS = 2048
-
-
-def nearest_cells(vectors: np.ndarray, centers: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each vector, the ``count`` cells that it points to most, best first."""
-    chunks = (vectors[start : start + _CHUNK_ROWS] for start in range(0, len(vectors), _CHUNK_ROWS))
-    return np.concatenate([best_per_row(chunk @ centers.T, count)[1] for chunk in chunks]).reshape(-1, count)
-
-
-def fit_centers(vectors: np.ndarray, cells: int, min_members: int = 1) -> np.ndarray:
-    """Spherical k-means on a bounded set of vectors. Cells with too few members are dissolved."""
-    directions = unit_rows(vectors)
-    centers = directions[np.random.default_rng(0).permutation(len(directions))[:cells]]
-    for _ in range(_LLOYD_STEPS):
-        sums = np.zeros_like(centers)
-        np.add.at(sums, nearest_cells(directions, centers)[:, 0], directions)
-        centers = unit_rows(sums)
-    sizes = np.bincount(nearest_cells(directions, centers)[:, 0], minlength=len(centers))
-    return centers[sizes >= min(min_members, sizes.max())]
-
-
-def probes_needed(scorer: ItemScorer, centers: np.ndarray, sample: pa.Table, count: int, recall: float) -> int:
-    """The fewest cells to search so that the share ``recall`` of the sample's best matches is reached."""
-    rows, matches, _ = best_per_row(scorer.scores(sample), count)
-    if not len(rows):
-        return len(centers)
-    closeness = (to_matrix(sample["factors"]) @ centers.T)[rows]
-    of_home = np.take_along_axis(closeness, nearest_cells(scorer.vectors[matches], centers), axis=1)
-    return int(np.quantile((closeness > of_home).sum(axis=1), recall, method="higher")) + 1
-
-
-class CellScorer(ItemScorer):
-    """Scores each query against its nearest cells, and against all items if those offer too few."""
-
-    def __init__(self, items: pa.Table, key: str, *, sample: pa.Table, count: int, recall: float):
-        super().__init__(items, key)
-        self.centers = fit_centers(self.vectors, math.isqrt(len(self.keys)))
-        self.probes = probes_needed(self, self.centers, sample, count, recall)
-        self._home = nearest_cells(self.vectors, self.centers)[:, 0]
-        self._sizes = np.bincount(self._home, minlength=len(self.centers))
-        by_cell = np.argsort(self._home, kind="stable")
-        self._members = np.split(by_cell, np.cumsum(self._sizes)[:-1])
-        self._place_in_cell = places_in_runs(self._home[by_cell])[np.argsort(by_cell)]
-        self.chunk_rows *= min(16, len(self.centers) // self.probes)
+from shelfrank.sources.scratch import Workspace, materialize
 
-    def best_items(self, queries: pa.RecordBatch, count: int) -> Matches:
-        scores, candidates = self._probe(queries)
-        rows, slots, values = best_per_row(scores, count)
-        is_full = np.bincount(rows, minlength=queries.num_rows) == count
-        matches = [part[is_full[rows]] for part in (rows, candidates[rows, slots], values)]
-        if not is_full.all():
-            short = np.flatnonzero(~is_full)
-            rows, items, values = super().best_items(queries.take(short), count)
-            matches = [np.concatenate(pair) for pair in zip(matches, (short[rows], items, values))]
-        order = np.argsort(matches[0], kind="stable")
-        return tuple(part[order] for part in matches)
-
-    def _probe(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Lay each query's probed cells side by side in one row: their scores, and their item rows."""
-        vectors = to_matrix(queries["factors"])
-        probed = nearest_cells(vectors, self.centers, self.probes)
-        ends = np.cumsum(self._sizes[probed], axis=1)
-        starts = np.full((len(vectors), len(self.centers)), -1)
-        np.put_along_axis(starts, probed, ends - self._sizes[probed], axis=1)
-        scores = np.full((len(vectors), ends.max()), -np.inf)
-        candidates = np.zeros(scores.shape, dtype=np.int32)
-        cells, visitors = np.nonzero(starts.T >= 0)
-        for run in runs(cells):
-            cell, rows = cells[run.start], visitors[run]
-            members = self._members[cell]
-            block = rows[:, None], starts[rows, cell][:, None] + np.arange(len(members))
-            scores[block] = vectors[rows] @ self.vectors[members].T
-            candidates[block] = members
-        rows, items = self.excluded(queries)
-        first_slot = starts[rows, self._home[items]]
-        met = first_slot >= 0
-        scores[rows[met], (first_slot + self._place_in_cell[items])[met]] = -np.inf
-        return scores, candidates
+_SCORES_PER_CHUNK = 1 << 18
 
 
-def approximate_best_items(
-    search: VectorSearch, queries: DataFrame, items: DataFrame, recall: float = 0.97
-) -> DataFrame:
-    """Like ``search.best_items``, finding about the share ``recall`` of the truly best items."""
-    sample = queries.orderBy(F.xxhash64(search.query_key)).limit(_CALIBRATION_QUERIES).toArrow()
+@dataclass(frozen=True)
+class IndexParams:
+    """Centers are fitted on a hashed sample of ``sample_per_cell`` items per cell, which stays in Spark.
 
-    def scorer(offered: pa.Table, key: str) -> ItemScorer:
-        if offered.num_rows <= search.count:
-            return ItemScorer(offered, key)
-        return CellScorer(offered, key, sample=sample, count=search.count, recall=recall)
+    Recall is measured against exact search for ``calibration_queries`` queries drawn by hash. Every item is indexed.
+    """
 
-    return replace(search, scorer=scorer).best_items(queries, items)
+    sample_per_cell: int = 64
+    lloyd_steps: int = 5
+    calibration_queries: int = 1000
 
 
-def approximate_neighbors(search: VectorSearch, points: DataFrame, recall: float = 0.9) -> DataFrame:
-    """For each of any number of points (``search.query_key``, non-zero ``factors``), its nearest others by cosine.
+@dataclass(frozen=True)
+class Cells:
+    """The broadcast centers of the cells, the number of items in each, and how many cells a query probes."""
 
-    Only the cell centers, fitted on a bounded sample, are broadcast. The points are shuffled to their
-    cells, and large cells are cut into tiles.
-    """
-    key, count = search.query_key, search.count
-    points = points.select(key, "factors")
+    centers: Broadcast
+    sizes: np.ndarray
+    probes: int = 1
+
+    @property
+    def chunk_rows(self) -> int:
+        """How many vectors to compare with all centers at a time."""
+        return 16 + _SCORES_PER_CHUNK // len(self.sizes)
+
+    def by_closeness(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """For each row, all cells from the nearest to the farthest."""
+        return np.argsort(-to_matrix(rows["factors"]) @ self.centers.value.T, axis=1, kind="stable")
+
+    def probed(self, queries: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Query rows and their cells. A query goes on until its cells must hold ``count`` items that it may get."""
+        order = self.by_closeness(queries)
+        met_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        wanted = met_before < count + flatten(queries["excluded"])[1][:, None]
+        wanted[:, : self.probes] = True
+        return np.nonzero(wanted)[0], order[wanted]
+
+
+class _ProbingScorer:
+    """Restricts a scorer, whose items carry their ``cell``, to the cells that each query probes."""
+
+    def __init__(self, exact: ItemScorer, cells: Cells):
+        self._exact, self._cells = exact, cells
+        self.items, self._home = exact.items, np.asarray(exact.items["cell"])
+        self.chunk_rows = min(cells.chunk_rows, 16 + 16 * _SCORES_PER_CHUNK // cells.sizes.max())
+
+    def best_items(self, queries: pa.RecordBatch, count: int) -> Matches:
+        vectors, (barred_rows, barred_items) = self._exact.vectors_of(queries), self._exact.excluded(queries)
+        visitors, cells = self._cells.probed(queries, count)
+        by_cell, found = np.argsort(cells, kind="stable"), []
+        for run in runs(cells[by_cell]):
+            cell, rows = cells[by_cell[run.start]], visitors[by_cell[run]]
+            members = np.flatnonzero(self._home == cell)
+            scores = vectors[rows] @ self._exact.vectors[members].T
+            barred = np.flatnonzero(self._home[barred_items] == cell)
+            barred = barred[np.isin(barred_rows[barred], rows)]
+            scores[rows.searchsorted(barred_rows[barred]), members.searchsorted(barred_items[barred])] = -np.inf
+            row, column, score = best_per_row(scores, count)
+            found.append((rows[row], members[column], score))
+        rows, items, scores = map(np.concatenate, zip(*found))
+        order = np.lexsort((items, -scores, rows))
+        best = order[places_in_runs(rows[order]) < count]
+        return rows[best], items[best], scores[best]
+
+
+def approximate_best_items(
+    search: VectorSearch,
+    queries: DataFrame,
+    items: DataFrame,
+    recall: float = 0.97,
+    params: IndexParams = IndexParams(),
+) -> DataFrame:
+    """Like ``search.best_items``, finding about the share ``recall`` of the truly best items."""
+    total = items.count()
+    if total <= search.count:
+        return search.best_items(queries, items)
+    items, cells = _indexed(items, _fit_centers(items, search.item_key, total, params))
+    cells = replace(cells, probes=_probes_needed(search, queries, items, cells, recall, params))
+    if total <= search.max_broadcast_items:
+        probing = replace(search, scorer=lambda offered, key: _ProbingScorer(search.scorer(offered, key), cells))
+        return probing.best_items(queries, items).drop("cell")
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, cells.chunk_rows):
+            rows, probed = cells.probed(chunk, search.count)
+            yield chunk.append_column("cell", to_lists(probed, np.bincount(rows)))
+
+    routed = materialize(queries.mapInArrow(route, StructType([*queries.schema]).add("cell", ArrayType(LongType()))))
+    per_cell = replace(search, within="cell").best_items_per_tile(routed.withColumn("cell", F.explode("cell")), items)
+    order = f"score DESC, {search.item_key}"
+    return top_per_group(per_cell.drop("cell"), [search.query_key], order, search.count, search.rank)
+
+
+def approximate_neighbors(search: VectorSearch, points: DataFrame, recall: float = 0.92) -> DataFrame:
+    """For each of any number of points (``search.query_key``, non-zero ``factors``), its nearest others by cosine."""
+    key, points = search.query_key, points.select(search.query_key, "factors")
     # Of many equal points only the first few can be anybody's neighbor, since ties go to the smaller key.
-    members = materialize(top_per_group(points, ["hash(factors)", "factors"], key, count + 1, "_copy").drop("_copy"))
-    centers, probes = _plan_cells(members, key, count, recall)
-    shared = points.sparkSession.sparkContext.broadcast(centers)
-
-    def in_cells(rows: DataFrame, cells: int) -> DataFrame:
-        def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, _CHUNK_ROWS):
-                nearest = nearest_cells(to_matrix(chunk["factors"]), shared.value, cells)
-                yield chunk.append_column("cells", from_matrix(nearest))
-
-        assigned = rows.mapInArrow(assign, StructType([*rows.schema]).add("cells", ArrayType(LongType())))
-        return materialize(assigned).selectExpr(key, "factors", "explode(cells) AS cell")
-
-    candidates = replace(search, within="cell", scorer=CosineScorer).best_items_per_tile(
-        in_cells(points, probes).withColumn("excluded", F.array(key)),
-        in_cells(members, 1).withColumnRenamed(key, search.item_key),
-    )
-    return top_per_group(candidates.drop("cell"), [key], f"score DESC, {search.item_key}", count, search.rank)
-
-
-def _plan_cells(members: DataFrame, key: str, count: int, recall: float) -> tuple[np.ndarray, int]:
-    """Cell centers and the number to probe. Each cell can fill a whole list from its own members."""
-    total = members.count()
-    if not total:
-        return np.empty((0, 0)), 1
-    cells = max(1, min(_MAX_CELLS, math.isqrt(total), total // _SAMPLE_PER_CELL))
-    drawn = members.sample(min(1.0, cells * _SAMPLE_PER_CELL / total), seed=0)
-    scorer = CosineScorer(drawn.withColumn("excluded", F.array(key)).toArrow(), key)
-    centers = fit_centers(scorer.vectors, cells, min_members=count + 1)
-    asking = scorer.items.take(np.random.default_rng(0).permutation(len(scorer.keys))[:_CALIBRATION_QUERIES])
-    return centers, probes_needed(scorer, centers, asking, count, recall)
+    members = top_per_group(points, ["hash(factors)", "factors"], key, search.count + 1, "_copy")
+    members = materialize(members.select(F.col(key).alias(search.item_key), "factors"))
+    asking = points.withColumn("excluded", F.array(key))
+    return approximate_best_items(replace(search, scorer=CosineScorer), asking, members, recall)
+
+
+def _fit_centers(items: DataFrame, key: str, total: int, params: IndexParams) -> np.ndarray:
+    """Spherical k-means in Spark. Only the √n centers are ever collected or broadcast."""
+    spark, n_cells = items.sparkSession, math.isqrt(total)
+    drawn = items.select((F.pmod(F.xxhash64(key), F.lit(total))).alias("draw"), key, "factors")
+    with Workspace(spark) as work:
+        sample = work.store(drawn.where(F.col("draw") < n_cells * params.sample_per_cell).hint("rebalance"))
+        centers = unit_rows(to_matrix(sample.orderBy("draw", key).limit(n_cells).toArrow()["factors"]))
+        for _ in range(params.lloyd_steps):
+            centers = _lloyd_step(sample.select("factors"), centers)
+    return centers
+
+
+def _lloyd_step(sample: DataFrame, centers: np.ndarray) -> np.ndarray:
+    shared = sample.sparkSession.sparkContext.broadcast(centers)
+
+    def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(shared.value)
+        for chunk in in_chunks(batches, 16 + _SCORES_PER_CHUNK // len(sums)):
+            directions = unit_rows(to_matrix(chunk["factors"]))
+            np.add.at(sums, (directions @ shared.value.T).argmax(axis=1), directions)
+        used = np.flatnonzero(sums)
+        yield pa.record_batch({"place": used, "value": sums.ravel()[used]})
+
+    sums = sample.mapInArrow(of_partition, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    shared.destroy()
+    return unit_rows(np.bincount(sums[0], sums[1], centers.size).reshape(centers.shape))
+
+
+def _indexed(items: DataFrame, centers: np.ndarray) -> tuple[DataFrame, Cells]:
+    """The items, stored with their ``cell``."""
+    cells = Cells(items.sparkSession.sparkContext.broadcast(centers), np.zeros(len(centers)))
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, cells.chunk_rows):
+            yield chunk.append_column("cell", pa.array((to_matrix(chunk["factors"]) @ cells.centers.value.T).argmax(1)))
+
+    stored = materialize(items.mapInArrow(assign, StructType([*items.schema]).add("cell", LongType())))
+    counts = stored.groupBy("cell").count().toArrow()
+    return stored, replace(cells, sizes=np.bincount(counts["cell"], counts["count"], len(centers)).astype(np.int64))
+
+
+def _probes_needed(
+    search: VectorSearch, queries: DataFrame, items: DataFrame, cells: Cells, recall: float, params: IndexParams
+) -> int:
+    """The fewest cells to search so that the share ``recall`` of the drawn queries' best matches is reached."""
+    key = search.query_key
+    drawn = queries.select(key, "factors", "excluded").orderBy(F.xxhash64(key)).limit(params.calibration_queries)
+    asking = drawn.toArrow().sort_by(key)
+    best = search.best_items(queries.sparkSession.createDataFrame(asking), items).select(key, "cell").toArrow()
+    if not best.num_rows:
+        return 1
+    places = np.argsort(cells.by_closeness(asking), axis=1)[np.searchsorted(asking[key], best[key]), best["cell"]]
+    return int(np.quantile(places, recall, method="higher")) + 1

@@ -2,7 +2,8 @@
 
 A self-join on the user would emit n² rows for a user with n products. Here each task adds its users'
 baskets into a dense tile of counters instead, and only the tiles are shuffled and summed. A tile covers a
-fixed number of products each way, so its size depends neither on the users nor on the catalog.
+fixed number of products each way, so its size depends neither on the users nor on the catalog. The task that
+sums a band of a tile also ranks it, so only each product's best neighbors per tile ever become rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,74 +15,95 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import flatten, to_lists
+from shelfrank.functions.arrays import flatten, runs, to_lists
 from shelfrank.functions.expressions import exprs
+from shelfrank.functions.scoring import best_per_row
 from shelfrank.operators.checks import broadcast_if_small
-from shelfrank.operators.ranking import number_rows
+from shelfrank.operators.ranking import number_rows, top_per_group
 from shelfrank.sources.scratch import materialize
 
 _BAND_ROWS = 32
+_PAIRS_PER_STEP = 1 << 20
 
 
-def audience_overlaps(links: DataFrame, min_shared: int = 1, tile_size: int = 2048) -> DataFrame:
-    """For distinct ``links`` (user_id, product_id), the ordered pairs of products with enough shared users.
+def closest_audiences(links: DataFrame, count: int, min_shared: int = 1, tile_size: int = 2048) -> DataFrame:
+    """For distinct ``links`` (user_id, product_id), each product's nearest others by their audiences' Jaccard.
 
-    Returns product_id, audience, neighbor_id, neighbor_audience and shared_users.
+    Returns product_id, neighbor_rank, neighbor_id, shared_users and jaccard. Ties go to the smaller id.
     """
+    per_tile = closest_per_tile(links, count, min_shared, tile_size)
+    best = top_per_group(per_tile, ["product_id"], "jaccard DESC, neighbor_id", count, "neighbor_rank")
+    return best.select("product_id", "neighbor_rank", "neighbor_id", "shared_users", "jaccard")
+
+
+def closest_per_tile(links: DataFrame, count: int, min_shared: int, tile_size: int) -> DataFrame:
+    """Each product's ``count`` nearest others within every tile, unranked."""
     links = materialize(links)
     audiences = links.groupBy("product_id").agg(*exprs("count(*) AS audience"))
     # Popular products get neighboring codes, so that most of a basket falls into few tiles.
-    products, count = number_rows(
+    products, total = number_rows(
         audiences.where(f"audience >= {min_shared}"), [F.desc("audience"), "product_id"], "code"
     )
-    products = broadcast_if_small(products, count)
+    products = products.selectExpr("*", f"code DIV {tile_size} AS tile", f"CAST(code % {tile_size} AS INT) AS place")
     baskets = (
-        links.join(products, "product_id")
-        .repartition("user_id")
-        .groupBy("user_id", F.expr(f"code DIV {tile_size} AS tile"))
-        .agg(*exprs(f"collect_list(CAST(code % {tile_size} AS INT)) AS places"))
+        links.join(broadcast_if_small(products, total), "product_id")
+        .repartition("user_id", "tile")
+        .groupBy("user_id", "tile")
+        .agg(*exprs("collect_list(place) AS places"))
     )
-    if count <= tile_size:
+    if total <= tile_size:
         crossed = baskets.selectExpr("tile", "places", "tile AS other_tile", "places AS other_places")
     else:
-        others = baskets.selectExpr("user_id", "tile AS other_tile", "places AS other_places")
-        crossed = baskets.join(others, "user_id").repartitionByRange("tile", "other_tile", "user_id")
-        crossed = crossed.sortWithinPartitions("tile", "other_tile")
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _band_total(batches, tile_size, min_shared)
-
-    shared = (
+        crossed = _across_tiles(baskets)
+    counts = materialize(
         crossed.mapInArrow(
             lambda batches: _count_tiles(batches, tile_size),
             "first_code bigint, other_tile bigint, cells array<int>, counts array<int>",
         )
-        .groupBy("first_code", "other_tile")
-        .applyInArrow(add_up, "code bigint, other_code bigint, shared_users bigint")
-    )
-    neighbors = products.selectExpr(
-        "code AS other_code", "product_id AS neighbor_id", "audience AS neighbor_audience"
-    )
-    return (
-        shared.join(products, "code")
-        .join(neighbors, "other_code")
-        .select("product_id", "audience", "neighbor_id", "neighbor_audience", "shared_users")
     )
 
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _best_of_band(batches, tile_size, count, min_shared)
+
+    bands = counts.unionByName(_band_labels(counts, products), allowMissingColumns=True)
+    schema = "product_id bigint, neighbor_id bigint, shared_users bigint, jaccard double"
+    return bands.groupBy("first_code", "other_tile").applyInArrow(rank, schema)
+
+
+def _across_tiles(baskets: DataFrame) -> DataFrame:
+    """Each part of a user's basket with each other. They are paired by user and tile, which spreads a heavy user."""
+    tiles = baskets.groupBy("user_id").agg(*exprs("collect_list(tile) AS tiles"))
+    asking = baskets.join(tiles, "user_id").repartition("tile", "user_id")
+    others = baskets.selectExpr("user_id", "tile AS other_tile", "places AS other_places")
+    crossed = asking.withColumn("other_tile", F.explode("tiles")).drop("tiles").join(others, ["user_id", "other_tile"])
+    return crossed.repartitionByRange("tile", "other_tile", "user_id").sortWithinPartitions("tile", "other_tile")
+
+
+def _band_labels(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """One more row per band that has counts: the products of its ``rows`` and of its ``columns``, in code order."""
+    listed = F.sort_array(F.collect_list(F.struct("code", "product_id", "audience")))
+    rows = products.groupBy(F.expr(f"code - place % {_BAND_ROWS} AS first_code")).agg(listed.alias("rows"))
+    columns = products.groupBy(F.col("tile").alias("other_tile")).agg(listed.alias("columns"))
+    return counts.select("first_code", "other_tile").distinct().join(rows, "first_code").join(columns, "other_tile")
+
 
-def _baskets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _touched_cells(batches: Iterable[pa.RecordBatch], tile_size: int) -> Iterator[tuple]:
+    """The tile and the cells that a run of baskets counts in, for a bounded number of cells at a time."""
     for batch in batches:
-        sides = (flatten(batch[name]) for name in ("places", "other_places"))
-        rows, columns = (np.split(values.astype(np.intp), np.cumsum(sizes)[:-1]) for values, sizes in sides)
-        yield from zip(zip(batch["tile"].to_pylist(), batch["other_tile"].to_pylist()), rows, columns)
+        tiles, other_tiles = np.asarray(batch["tile"]), np.asarray(batch["other_tile"])
+        pairs = flatten(batch["places"])[1] * flatten(batch["other_places"])[1]
+        for run in runs(tiles, other_tiles, np.cumsum(pairs) // _PAIRS_PER_STEP):
+            rows = batch["places"][run]
+            columns, sizes = flatten(batch["other_places"][run].take(rows.value_parent_indices()))
+            yield (tiles[run.start], other_tiles[run.start]), np.repeat(flatten(rows)[0] * tile_size, sizes) + columns
 
 
 def _count_tiles(batches: Iterable[pa.RecordBatch], tile_size: int) -> Iterator[pa.RecordBatch]:
     """Count a task's baskets per tile, and emit the used counters in bands of rows."""
-    for (tile, other_tile), baskets in groupby(_baskets(batches), key=itemgetter(0)):
-        counts = np.zeros((tile_size, tile_size), dtype=np.int32)
-        for _, rows, columns in baskets:
-            counts[rows[:, None], columns] += 1
+    for (tile, other_tile), steps in groupby(_touched_cells(batches, tile_size), key=itemgetter(0)):
+        counts = np.zeros(tile_size * tile_size, dtype=np.int32)
+        for _, cells in steps:
+            np.add.at(counts, cells, np.int32(1))
         used = np.flatnonzero(counts)
         band, cell = np.divmod(used.astype(np.int32), _BAND_ROWS * tile_size)
         sizes = np.bincount(band)
@@ -91,19 +113,24 @@ def _count_tiles(batches: Iterable[pa.RecordBatch], tile_size: int) -> Iterator[
                 "first_code": tile * tile_size + bands * _BAND_ROWS,
                 "other_tile": np.full(len(bands), other_tile),
                 "cells": to_lists(cell, sizes[bands]),
-                "counts": to_lists(counts.ravel()[used], sizes[bands]),
+                "counts": to_lists(counts[used], sizes[bands]),
             }
         )
 
 
-def _band_total(batches: Iterable[pa.RecordBatch], tile_size: int, min_shared: int) -> pa.RecordBatch:
-    """Sum all tasks' counters of one band, and keep the cells that reach ``min_shared``."""
+def _best_of_band(batches: Iterable[pa.RecordBatch], tile_size: int, count: int, min_shared: int) -> pa.RecordBatch:
+    """Sum all tasks' counters of one band, and keep the best cells of each row."""
     total = np.zeros(_BAND_ROWS * tile_size, dtype=np.int64)
     for batch in batches:
-        first_code, other_tile = batch["first_code"][0].as_py(), batch["other_tile"][0].as_py()
         (cells, _), (counts, _) = flatten(batch["cells"]), flatten(batch["counts"])
         total += np.bincount(cells, counts, len(total)).astype(np.int64)
-    cells = np.flatnonzero(total >= min_shared)
-    code, other_code = first_code + cells // tile_size, other_tile * tile_size + cells % tile_size
-    found = pa.record_batch({"code": code, "other_code": other_code, "shared_users": total[cells]})
-    return found.filter(code != other_code)
+        if batch["rows"].null_count < batch.num_rows:
+            _, ids, audiences = map(np.asarray, batch["rows"].flatten().flatten())
+            _, other_ids, other_audiences = map(np.asarray, batch["columns"].flatten().flatten())
+    by_id = np.argsort(other_ids)
+    shared, other_ids = total.reshape(_BAND_ROWS, tile_size)[: len(ids), by_id], other_ids[by_id]
+    jaccard = shared / (audiences[:, None] + other_audiences[by_id] - shared)
+    eligible = (shared >= min_shared) & (ids[:, None] != other_ids)
+    rows, columns, best = best_per_row(np.where(eligible, jaccard, -np.inf), count)
+    found = {"product_id": ids[rows], "neighbor_id": other_ids[columns], "shared_users": shared[rows, columns]}
+    return pa.record_batch(found | {"jaccard": best})

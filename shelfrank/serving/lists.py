@@ -7,8 +7,7 @@ from shelfrank.functions.expressions import is_zero_vector
 from shelfrank.functions.scoring import CosineScorer
 from shelfrank.operators.baskets import per_user
 from shelfrank.operators.cell_search import approximate_best_items, approximate_neighbors
-from shelfrank.operators.overlap import audience_overlaps
-from shelfrank.operators.ranking import top_per_group
+from shelfrank.operators.overlap import closest_audiences
 from shelfrank.operators.vector_search import VectorSearch
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.training.als import in_model_codes, with_identified_products
@@ -39,16 +38,17 @@ def product_audiences(model: Model, count: int = 100) -> DataFrame:
     return best.select("product_code", "audience_rank", "product_id", "user_id", "score")
 
 
-def similar_products(model: Model, count: int = LIST_LENGTH) -> DataFrame:
-    """Each product's nearest other products by the cosine of their vectors."""
-    products = _with_direction(with_identified_products(model).products)
+def similar_products(model: Model, count: int = LIST_LENGTH, with_zero_vectors: bool = False) -> DataFrame:
+    """Each product's nearest other products by cosine. Zero vectors are left out, or else have a cosine of 0."""
+    products = with_identified_products(model).products
+    products = products if with_zero_vectors else _with_direction(products)
     others = products.selectExpr("product_code AS neighbor_code", "product_id AS neighbor_id", "factors")
     search = VectorSearch("product_code", "neighbor_code", count, "neighbor_rank", scorer=CosineScorer)
     best = search.best_items(products.withColumn("excluded", F.array("product_code")), others)
     return best.selectExpr("product_code", "neighbor_rank", "product_id", "neighbor_id", "score AS similarity")
 
 
-def similar_users(model: Model, count: int = LIST_LENGTH, recall: float = 0.9) -> DataFrame:
+def similar_users(model: Model, count: int = LIST_LENGTH, recall: float = 0.92) -> DataFrame:
     """Look-alikes of each user by cosine, found approximately."""
     search = VectorSearch("user_id", "neighbor_id", count, "neighbor_rank")
     best = approximate_neighbors(search, _with_direction(model.users), recall)
@@ -57,10 +57,7 @@ def similar_users(model: Model, count: int = LIST_LENGTH, recall: float = 0.9) -
 
 def co_interaction_neighbors(links: DataFrame, count: int = LIST_LENGTH, min_shared: int = 2) -> DataFrame:
     """Each product's nearest others by the Jaccard similarity of their audiences. It needs no model."""
-    jaccard = "shared_users / (audience + neighbor_audience - shared_users) AS jaccard"
-    scored = audience_overlaps(links, min_shared).selectExpr("product_id", "neighbor_id", "shared_users", jaccard)
-    best = top_per_group(scored, ["product_id"], "jaccard DESC, neighbor_id", count, "neighbor_rank")
-    return best.select("product_id", "neighbor_rank", "neighbor_id", "shared_users", "jaccard")
+    return closest_audiences(links, count, min_shared)
 
 
 def _with_direction(rows: DataFrame) -> DataFrame:
