@@ -94,6 +94,11 @@ def evidence_batch(keys: Sequence, targets: Sequence[np.ndarray], roots: Iterabl
     )
 
 
+def root_rows(roots: pa.Array) -> np.ndarray:
+    """The entries of the rows of several roots, end to end."""
+    return np.frombuffer(b"".join(roots.to_pylist()))
+
+
 def gather_evidence(
     keys: np.ndarray, fixed: np.ndarray, partners: np.ndarray, strengths: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
@@ -132,9 +137,9 @@ def solve_evidence(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Ite
 
 def _sums_per_batch(batches: Iterable[pa.RecordBatch], rank: int) -> Iterator[tuple]:
     for batch in in_chunks(batches, _PAIRS_PER_STEP):
-        keys, targets, roots = batch["key"], to_matrix(batch["target"]), batch["root"].to_pylist()
+        keys, targets = batch["key"], to_matrix(batch["target"])
         for run in runs(np.asarray(keys.is_null()), np.asarray(keys.fill_null(0))):
-            rows = np.frombuffer(b"".join(roots[run])).reshape(-1, rank)
+            rows = root_rows(batch["root"][run]).reshape(-1, rank)
             yield keys[run.start].as_py(), rows.T @ rows, targets[run].sum(axis=0)
 
 

@@ -9,25 +9,30 @@ which a best seller overflows. Below, each task reduces its pairs to bounded evi
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.functions import least_squares as algebra
 from shelfrank.functions.arrays import flatten, from_matrix, owners, to_matrix
-from shelfrank.functions.expressions import exprs
+from shelfrank.functions.expressions import exprs, no_shorter_than
 from shelfrank.operators.baskets import per_user
 from shelfrank.operators.checks import DataError, collect_if_small
 from shelfrank.operators.skew import find_hot_keys, lookup_join
 from shelfrank.session import shuffle_partitions
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import Workspace, materialize
 
 MAX_BROADCAST_PRODUCTS = 100_000
 MIN_PAIRS_PER_TASK = 50_000
 MAX_PAIRS_PER_TASK = 2_000_000
+MAX_USERS_PER_BLOCK = 250_000
+MAX_GRAM_COPIES = 1024
+# Keeps vectors that shrink with every sweep from underflowing, and is far too small to affect any other.
+_SHORTEST = 1e-100
 _PRODUCTS_PER_CORE = 400
 _MIN_BAND_SIZE = 4
 
@@ -83,7 +88,9 @@ def _measure(pairs: DataFrame) -> tuple[int, float]:
 class _Broadcast(Factorization):
     """For a catalog that fits a task. The pairs are grouped by user once and never shuffled again.
 
-    A sweep is one job: each task solves its users and sends evidence to the tasks that solve the products.
+    In a sweep, each task solves its users and sends evidence to the tasks that solve the products. These also
+    need the users' Gram matrix. Few tasks each send their share to all of them, which makes the sweep one job.
+    Many tasks store their evidence instead, and the shares are summed once.
     """
 
     def __init__(self, pairs: DataFrame, products: pa.Table, regularization: float):
@@ -97,6 +104,7 @@ class _Broadcast(Factorization):
         tasks = max(min(cores, 1 + count // MIN_PAIRS_PER_TASK), count // MAX_PAIRS_PER_TASK)
         # Products are solved in bands. More tasks send more evidence, but each band also costs every task a row.
         self._bands = min(max(tasks, min(cores, catalog // _PRODUCTS_PER_CORE)), 1 + catalog // _MIN_BAND_SIZE)
+        self._copies_grams = tasks * self._bands <= MAX_GRAM_COPIES
         # A basket holds each product once, so it is no longer than the catalog, whose size was checked.
         # Sorting fixes the order in which floating-point sums are taken.
         self._baskets = materialize(
@@ -115,18 +123,24 @@ class _Broadcast(Factorization):
         if not self._total_strength:
             self._vectors = np.zeros_like(self._vectors)
             return 0.0
-        solver, bands = self._user_solver(), self._bands
-        ridge = self._regularization * np.eye(self._vectors.shape[1])
-        solved = (
-            self._baskets.mapInArrow(
-                lambda batches: solver.evidence(batches, bands), f"{algebra.EVIDENCE_SCHEMA}, band int"
+        solver, bands, rank = self._user_solver(), self._bands, self._vectors.shape[1]
+        shared = ridge = self._regularization * np.eye(rank)
+        copies = bands if self._copies_grams else 1
+        evidence = self._baskets.mapInArrow(
+            lambda batches: solver.evidence(batches, bands, copies), f"{algebra.EVIDENCE_SCHEMA}, band int"
+        ).selectExpr("*", "spark_partition_id() AS task")
+        with Workspace(self._spark) as work:
+            if not self._copies_grams:
+                stored = work.store(evidence)
+                shared = ridge + _gram(stored.where("key IS NULL").select("root"), rank, algebra.root_rows)
+                evidence = stored.where("key IS NOT NULL")
+            solved = (
+                evidence.repartitionById(bands, "band")
+                .sortWithinPartitions("key", "task")
+                .mapInArrow(lambda batches: algebra.solve_evidence(batches, shared), algebra.SOLUTION_SCHEMA)
+                .withColumn("factors", no_shorter_than("factors", _SHORTEST))
+                .toArrow()
             )
-            .selectExpr("*", "spark_partition_id() AS task")
-            .repartitionById(bands, "band")
-            .sortWithinPartitions("key", "task")
-            .mapInArrow(lambda batches: algebra.solve_evidence(batches, ridge), algebra.SOLUTION_SCHEMA)
-            .toArrow()
-        )
         solver.products.destroy()
         self._vectors = np.zeros_like(self._vectors)
         self._vectors[np.searchsorted(self._codes, solved["key"])] = to_matrix(solved["factors"])
@@ -158,13 +172,13 @@ class _UserSolver:
             factors = from_matrix(self._solve(block))
             yield from block.select(["user_id", "seen_codes"]).add_column(1, "factors", factors).to_batches()
 
-    def evidence(self, batches: Iterable[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
-        """Evidence per product, and for every band of products the users' Gram matrix under a null key."""
+    def evidence(self, batches: Iterable[pa.RecordBatch], bands: int, copies: int) -> Iterator[pa.RecordBatch]:
+        """Evidence per product, and for the first ``copies`` bands the users' Gram matrix under a null key."""
         for block in _blocks(batches):
             users = self._solve(block)
             no_target, root = np.zeros(users.shape[1]), algebra.compress(users)
-            common = algebra.evidence_batch([None] * bands, [no_target] * bands, [root] * bands)
-            yield common.append_column("band", pa.array(range(bands), pa.int32()))
+            common = algebra.evidence_batch([None] * copies, [no_target] * copies, [root] * copies)
+            yield common.append_column("band", pa.array(range(copies), pa.int32()))
             (codes, sizes), (strengths, _) = flatten(block["seen_codes"]), flatten(block["strengths"])
             for batch in algebra.gather_evidence(codes, users, owners(sizes), strengths):
                 band = np.searchsorted(self.products.value[0], batch["key"]) % bands
@@ -178,61 +192,68 @@ class _UserSolver:
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Join batches of baskets into larger blocks: the larger a block, the more its evidence compresses."""
-    held, pairs = [], 0
+    held, users, pairs = [], 0, 0
     for batch in batches:
         held.append(batch)
-        pairs += len(batch["seen_codes"].values)
-        if pairs >= 2 * MAX_PAIRS_PER_TASK:
+        users, pairs = users + batch.num_rows, pairs + len(batch["seen_codes"].values)
+        if users >= MAX_USERS_PER_BLOCK or pairs >= 2 * MAX_PAIRS_PER_TASK:
             yield pa.Table.from_batches(held)
-            held, pairs = [], 0
+            held, users, pairs = [], 0, 0
     if pairs:
         yield pa.Table.from_batches(held)
 
 
+def _gram(vectors: DataFrame, rank: int, decode: Callable[[pa.Array], np.ndarray] = to_matrix) -> np.ndarray:
+    """The Gram matrix of the rows that ``decode`` finds in a table's only column."""
+
+    def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (decode(batch[0]).reshape(-1, rank) for batch in batches if batch.num_rows)
+        gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((rank, rank)))
+        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+
+    sums = vectors.mapInArrow(of_partition, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    return np.bincount(sums[0], sums[1], rank * rank).reshape(rank, rank)
+
+
 class _Joined(Factorization):
-    """For a catalog of any size. Both sides stay in tables and reach the pairs through salted joins."""
+    """For a catalog of any size. Both sides stay in tables and reach the pairs through salted joins.
+
+    Each sweep removes the tables of the one before, so read the vectors before sweeping again.
+    """
 
     def __init__(self, pairs: DataFrame, products: DataFrame, regularization: float):
         self._regularization = regularization
-        self._pairs, self._products = materialize(pairs), materialize(products)
+        self._work = Workspace(pairs.sparkSession)
+        self._pairs, self._products = materialize(pairs), self._work.store(products)
         self._users = None
         self._rank = len(self._products.first().factors)
         _, self._total_strength = _measure(self._pairs)
         self._hot = {key: find_hot_keys([key], self._pairs) for key in ("user_id", "product_code")}
 
     def fit_users(self) -> None:
-        solved = self._solve("user_id", self._products, "product_code", self._gram(self._products))
-        self._users = solved.drop("explained")
+        self._work.release(self._users)
+        gram = _gram(self._products.select("factors"), self._rank)
+        self._users = self._solve("user_id", self._products, "product_code", gram)
 
     def sweep(self) -> float:
         self.fit_users()
-        gram = self._gram(self._users)
+        gram = _gram(self._users.select("factors"), self._rank)
         solved = self._solve("product_code", self._users, "user_id", gram)
         (explained,) = solved.selectExpr("coalesce(sum(explained), 0)").first()
         untouched_are_zero = f"coalesce(factors, array_repeat(0D, {self._rank})) AS factors"
-        catalog = self._products.select("product_code").join(solved, "product_code", "left")
-        self._products = materialize(catalog.selectExpr("product_code", untouched_are_zero))
+        previous = self._products
+        catalog = previous.select("product_code").join(solved, "product_code", "left")
+        self._products = self._work.store(catalog.selectExpr("product_code", untouched_are_zero))
+        self._work.release(previous, solved)
         return float(self._total_strength - explained + self._regularization * gram.trace())
 
     def users(self) -> DataFrame:
         seen = per_user(self._pairs, "sort_array(collect_list(product_code)) AS seen_codes")
-        return self._users.join(seen, "user_id")
+        return self._users.drop("explained").join(seen, "user_id")
 
     def products(self) -> DataFrame:
         return self._products
 
-    def _gram(self, vectors: DataFrame) -> np.ndarray:
-        rank = self._rank
-
-        def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrices = (to_matrix(batch["factors"]) for batch in batches if batch.num_rows)
-            gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((rank, rank)))
-            yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
-
-        cells = vectors.select("factors").mapInArrow(of_partition, "cell bigint, value double")
-        sums = cells.groupBy("cell").agg(*exprs("sum(value) AS value")).toArrow()
-        return np.bincount(sums["cell"], sums["value"], rank * rank).reshape(rank, rank)
-
     def _solve(self, key: str, fixed: DataFrame, fixed_key: str, gram: np.ndarray) -> DataFrame:
         shared = gram + self._regularization * np.eye(self._rank)
 
@@ -242,12 +263,12 @@ class _Joined(Factorization):
                 vectors = to_matrix(batch["factors"])
                 yield from algebra.gather_evidence(keys, vectors, np.arange(len(keys)), strengths)
 
-        return materialize(
+        return self._work.store(
             lookup_join(self._pairs, fixed, [fixed_key], "inner", self._hot[fixed_key])
             .sortWithinPartitions(key)
             .mapInArrow(evidence, algebra.EVIDENCE_SCHEMA)
             .repartition(shuffle_partitions(fixed.sparkSession), "key")
             .sortWithinPartitions("key")
             .mapInArrow(lambda batches: algebra.solve_evidence(batches, shared), algebra.SOLUTION_SCHEMA)
-            .selectExpr(f"key AS {key}", "factors", "explained")
+            .select(F.col("key").alias(key), no_shorter_than("factors", _SHORTEST).alias("factors"), "explained")
         )

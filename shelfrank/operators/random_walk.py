@@ -12,7 +12,7 @@ from shelfrank.functions.expressions import exprs
 from shelfrank.operators.baskets import per_user
 from shelfrank.operators.checks import collect_if_small
 from shelfrank.operators.skew import find_hot_keys, lookup_join
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import Workspace, materialize
 
 
 def walk_scores(
@@ -77,7 +77,7 @@ def _spread(baskets: DataFrame, ids: np.ndarray, sent: np.ndarray) -> np.ndarray
 
 def _iterate_with_joins(links: DataFrame, products: DataFrame, jump: float, tolerance: float) -> DataFrame:
     """Power iteration with the scores in a table, for catalogs of any size."""
-    count = products.count()
+    count, work = products.count(), Workspace(links.sparkSession)
     hot_products, hot_users = find_hot_keys(["product_id"], links), find_hot_keys(["user_id"], links)
     scores = products.selectExpr("product_id", f"1D / {count} AS score", "user_count")
     for _ in range(math.ceil(math.log(tolerance / 2, 1 - jump))):
@@ -87,13 +87,14 @@ def _iterate_with_joins(links: DataFrame, products: DataFrame, jump: float, tole
             .agg(*exprs("avg(score / user_count) AS share"))
         )
         arrivals = f"{jump / count}D + {1 - jump}D * sum(share) AS score"
-        previous = scores.selectExpr("product_id", "score AS previous")
-        scores = materialize(
+        superseded, previous = scores, scores.selectExpr("product_id", "score AS previous")
+        scores = work.store(
             lookup_join(links, at_users, ["user_id"], "inner", hot_users)
             .groupBy("product_id")
             .agg(*exprs(arrivals, "count(*) AS user_count"))
         )
         (change,) = scores.join(previous, "product_id").selectExpr("sum(abs(score - previous))").first()
+        work.release(superseded)
         if change <= tolerance * jump:
             break
     return scores

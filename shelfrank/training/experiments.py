@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.expressions import exprs
 from shelfrank.functions.times import timestamp
 from shelfrank.session import JobPool
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import Workspace, materialize
 from shelfrank.training.als import DEFAULT_PARAMS, AlsParams, fit
 from shelfrank.training.evaluation import mark_hits, ranking_metrics, with_targets
 from shelfrank.training.interactions import links, pair_strengths, with_holdout
@@ -62,22 +62,25 @@ class ParameterSearch:
     """Compares the settings in ``grid`` on one split. Each is a run of the experiment ``name``."""
 
     def __init__(self, registry: Registry, name: str, grid: Sequence[AlsParams]):
-        self._registry = registry
-        self._runs = [Run.named("search", name, params) for params in grid]
+        self._registry, self._name, self._grid = registry, name, grid
+        self._runs: list[Run] = []
 
     def run(self, events: DataFrame, at_once: int = 4) -> DataFrame:
-        """Fit, store and evaluate every setting that hasn't finished yet, and return the ``results``."""
-        finished = {row.run_id for row in self._finished().select("run_id").collect()}
-        if open_runs := [run for run in self._runs if run.run_id not in finished]:
-            pairs = materialize(with_holdout(pair_strengths(events)))
-            sizes = pairs.selectExpr("count_if(NOT is_held_out) AS n_train", "count_if(is_held_out) AS n_held_out")
-            sizes = sizes.first().asDict()
-            with JobPool(self._registry.spark, at_once) as pool:
-                list(pool.map(lambda run: self._try_setting(run, pairs, sizes), open_runs))
+        """Fit, store and evaluate every setting that hasn't finished on these very pairs; return the ``results``."""
+        with Workspace(self._registry.spark) as work, JobPool(self._registry.spark, at_once) as pool:
+            pairs = work.store(with_holdout(pair_strengths(events)))
+            n_train, n_held_out, content = pairs.selectExpr(
+                "count_if(NOT is_held_out)", "count_if(is_held_out)", "bit_xor(xxhash64(*))"
+            ).first()
+            self._runs = [Run.named(f"search {content}", self._name, params) for params in self._grid]
+            finished = {row.run_id for row in self._finished().select("run_id").collect()}
+            sizes = {"n_train": n_train, "n_held_out": n_held_out}
+            open_runs = (run for run in self._runs if run.run_id not in finished)
+            list(pool.map(lambda run: self._try_setting(run, pairs, sizes), open_runs))
         return self.results()
 
     def results(self) -> DataFrame:
-        """One row per finished setting. The best has the highest precision, then is the simplest."""
+        """One row per setting of the last ``run``. The best has the highest precision, then is the simplest."""
         return self._finished().select(
             "params.factors",
             "params.regularization",

@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.expressions import no_shorter_than
 from shelfrank.operators.checks import DataError
 from shelfrank.operators.ranking import first_per_group
 from shelfrank.operators.vector_search import VectorSearch
 from shelfrank.settings import LIST_LENGTH, LIVE_EXPERIMENT
 from shelfrank.sources.shop import Shop
 
+# Its square is still a 32-bit float.
+_SHORTEST_STORED = 1e-18
+
 
 class NoFinishedRun(DataError):
     """An experiment has no successful run to serve."""
@@ -54,13 +58,17 @@ class Model:
         return self.users.withColumnRenamed("seen_codes", "excluded")
 
     def narrowed(self) -> "Model":
-        """The same model with 32-bit vectors, which is how models are stored."""
-        vector = F.col("factors").cast("array<float>")
+        """The same model with 32-bit vectors, which is how models are stored.
+
+        The vectors of a user and a product linked only to each other shrink with every sweep. They keep their
+        direction here, at a length that still scores as nothing, instead of being rounded to zero.
+        """
+        vector = no_shorter_than("factors", _SHORTEST_STORED).cast("array<float>")
         return Model(self.users.withColumn("factors", vector), self.products.withColumn("factors", vector), self.run_id)
 
-    def for_users(self, rows: DataFrame) -> "Model":
-        """The same model, knowing only the users that occur in ``rows``."""
-        return replace(self, users=self.users.join(rows.select("user_id").distinct(), "user_id", "semi"))
+    def for_users(self, rows: DataFrame, where: Column | str = "true") -> "Model":
+        """The same model, knowing only the users that occur in ``rows``. ``where`` is their ``key_filter``."""
+        return replace(self, users=self.users.where(where).join(rows.select("user_id").distinct(), "user_id", "semi"))
 
     def matches(self, count: int = LIST_LENGTH) -> DataFrame:
         """One row per user, with their best unseen products as the array ``matches``. Ties go to the smaller code.

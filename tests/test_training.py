@@ -66,6 +66,16 @@ def test_a_fit_does_not_depend_on_partitioning(shop):
     assert rows_of(fit(pairs, QUICK).products) == rows_of(fit(pairs.repartition(7), QUICK).products)
 
 
+def test_a_lone_pair_keeps_vectors_that_are_not_zero(spark):
+    crowd = [(user, product, 5) for user in range(200) for product in range(30) if (user + product) % 3]
+    pairs = table(spark, "user_id bigint, product_id bigint, strength bigint", [*crowd, (-1, -1, 1)])
+    model = fit(pairs, AlsParams(factors=2))
+    lone = model.users.where("user_id = -1").select("factors")
+    assert 0 < np.abs(lone.first()[0]).max() < 1e-46
+    for side in (model.narrowed().users, model.narrowed().products):
+        assert all(np.linalg.norm(np.float32(vector)) > 0 for (vector,) in rows_of(side, "factors"))
+
+
 def test_a_runs_metrics_follow_from_its_saved_artifacts(spark, small_shop, registry):
     summary = train(Shop(spark, small_shop).events, registry, Run("als", QUICK)).first()
     matrix, model = InteractionMatrix(spark, registry.folder_of(summary.run_id)), registry.served()
@@ -127,6 +137,14 @@ def test_a_resumed_search_skips_finished_settings(shop, registry):
     assert len(search.best_model().products.first().factors) == best.factors
 
 
+def test_a_finished_search_fits_again_on_new_events(shop, registry):
+    first, second = (
+        ParameterSearch(registry, "search", [QUICK]).run(events).first()
+        for events in (shop.events.where("event_id < 50"), shop.events)
+    )
+    assert first.n_train < second.n_train and registry.runs().count() == 2
+
+
 def test_the_refresh_resumes_without_redoing_finished_stages(spark, shop, registry, tmp_path):
     raw, target = Namespace.scratch(spark, "raw"), Namespace.scratch(spark, "analytics")
     for name in ("events", "users", "products"):

@@ -8,9 +8,11 @@ import pytest
 from shelfrank.operators.cell_search import approximate_best_items, approximate_neighbors
 from shelfrank.operators.checks import DataError
 from shelfrank.operators.factorization import start_factorization
-from shelfrank.operators.overlap import audience_overlaps
+from shelfrank.operators.overlap import closest_audiences, closest_per_tile
 from shelfrank.operators.random_walk import walk_scores
 from shelfrank.operators.vector_search import VectorSearch
+from shelfrank.sources.files import names_in
+from shelfrank.sources.scratch import shared_folder
 from tests import brute_force
 from tests.comparison import plan_of
 from tests.helpers import rows_of, table
@@ -103,11 +105,26 @@ def test_approximate_lists_are_full_and_truly_scored(search, vectors, sides):
     assert {(query, item, score) for query, _, item, score in rows} <= set(scores)
 
 
-def test_neighbors_among_many_copies_of_one_point(spark):
+def test_approximate_lists_do_not_depend_on_whether_the_items_are_broadcast(spark):
+    draw = np.random.default_rng(4)
+    queries, items = (draw.integers(-9, 9, (count, 6)).astype(float).tolist() for count in (150, 400))
+    asking = [(n, vector, draw.choice(400, n % 20).tolist()) for n, vector in enumerate(queries)]
+    asking = table(spark, "query bigint, factors array<float>, excluded array<bigint>", asking)
+    offered = table(spark, "item bigint, factors array<float>", enumerate(items))
+    broadcast, tiled = (
+        rows_of(approximate_best_items(search, asking, offered, recall=0.8), "query", "item", "score")
+        for search in (SEARCH, TILED)
+    )
+    exact = rows_of(SEARCH.best_items(asking, offered), "query", "item", "score")
+    assert broadcast == tiled and 0.8 <= len(set(broadcast) & set(exact)) / len(exact) < 1
+
+
+@broadcast_or_tiled
+def test_neighbors_among_many_copies_of_one_point(spark, search):
     matrix = np.random.default_rng(2).normal(size=(600, 4)).astype(np.float32)
     matrix[:200] = matrix[0]
     points = table(spark, "query bigint, factors array<float>", enumerate(matrix.tolist()))
-    found = approximate_neighbors(replace(SEARCH, tile_rows=50), points).toPandas()
+    found = approximate_neighbors(replace(search, tile_rows=50), points).toPandas()
 
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = unit @ unit.T - 9 * np.eye(600)
@@ -116,8 +133,10 @@ def test_neighbors_among_many_copies_of_one_point(spark):
     assert found["score"].mean() > np.sort(cosines)[:, -5:].mean() - 0.01
 
 
-@broadcast_or_joined
-def test_sweeps_are_exact(spark, strengths, limit, monkeypatch):
+@pytest.mark.parametrize("limit, gram_copies", [(1000, 99), (1000, 0), (0, 0)], ids=["one job", "summed", "joined"])
+def test_sweeps_are_exact(spark, strengths, limit, gram_copies, monkeypatch):
+    monkeypatch.setattr("shelfrank.operators.factorization.MAX_GRAM_COPIES", gram_copies)
+    monkeypatch.setattr("shelfrank.operators.factorization.MAX_USERS_PER_BLOCK", 3)
     monkeypatch.setattr("shelfrank.operators.factorization.MIN_PAIRS_PER_TASK", 10)
     products = np.random.default_rng(3).normal(size=(15, 6))
     start = table(spark, "product_code bigint, factors array<double>", enumerate(products.tolist()))
@@ -134,6 +153,16 @@ def test_sweeps_are_exact(spark, strengths, limit, monkeypatch):
     assert list(seen) == [np.flatnonzero(row).tolist() for row in strengths]
 
 
+def test_sweeps_over_a_large_catalog_do_not_pile_up_tables(spark, strengths):
+    start = table(spark, "product_code bigint, factors array<double>", enumerate(np.eye(15, 3).tolist()))
+    pairs = pairs_of(spark, strengths).withColumnRenamed("product_id", "product_code")
+    factorization, stored = start_factorization(pairs, start, 0.1, 0), []
+    for _ in range(2):
+        factorization.sweep()
+        stored.append(len(names_in(spark, shared_folder(spark))))
+    assert stored[0] == stored[1]
+
+
 def test_strengths_below_one_are_refused(spark):
     pairs = table(spark, "user_id bigint, product_code bigint, strength double", [(1, 1, 0.5)])
     with pytest.raises(DataError, match="at least 1"):
@@ -141,11 +170,12 @@ def test_strengths_below_one_are_refused(spark):
 
 
 @pytest.mark.parametrize("tile_size", [64, 4])
-def test_audience_overlaps(spark, strengths, tile_size):
-    shared = (strengths > 0).T.astype(int) @ (strengths > 0)
-    found = audience_overlaps(pairs_of(spark, strengths).drop("strength"), 3, tile_size)
-    expected = [(a, b, shared[a, b], shared[a, a], shared[b, b]) for a, b in np.argwhere(shared >= 3) if a != b]
-    assert rows_of(found, "product_id", "neighbor_id", "shared_users", "audience", "neighbor_audience") == expected
+def test_closest_audiences(spark, strengths, tile_size):
+    shared, links = (strengths > 0).T.astype(int) @ (strengths > 0), pairs_of(spark, strengths).drop("strength")
+    jaccard = shared / np.maximum(shared.diagonal()[:, None] + shared.diagonal() - shared, 1)
+    best = best_of(((a, b, jaccard[a, b]) for a, b in np.argwhere(shared >= 3) if a != b), count=2)
+    assert rows_of(closest_audiences(links, 2, 3, tile_size)) == [(a, n, b, shared[a, b], j) for a, n, b, j in best]
+    assert closest_per_tile(links, 2, 3, tile_size).count() <= 2 * 14 * -(-14 // tile_size)
 
 
 @broadcast_or_joined
