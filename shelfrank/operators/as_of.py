@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.expressions import all_present
-from shelfrank.functions.times import interval, time_slot
-from shelfrank.operators.skew import HotKeys, find_hot_keys
+from shelfrank.functions.times import epoch_micros, interval
+from shelfrank.operators.skew import HotKeys, even_slices, find_hot_keys
 
 
 def as_of_join(
@@ -20,7 +20,7 @@ def as_of_join(
     max_age: timedelta,
     *,
     hot: HotKeys | None = None,
-    hot_slice: timedelta = timedelta(minutes=1),
+    hot_slices: int | None = None,
 ) -> DataFrame:
     """Give each left row the latest right row of its key from ``max_age`` before its time up to that time.
 
@@ -28,8 +28,8 @@ def as_of_join(
     Left rows without a match stay, with nulls.
 
     The two sides are merged into one timeline per key and the last right row is carried forward, so the
-    work is linear where a range join would be quadratic. A hot key's timeline is cut into slices of
-    ``hot_slice`` that run in separate tasks.
+    work is linear where a range join would be quadratic. A hot key's timeline is cut into ``hot_slices``
+    of equally many rows, by default a few per shuffle partition, that run in separate tasks.
     """
     attached = [column for column in right.columns if column not in keys]
     clashes = set(attached) & set(left.columns)
@@ -42,10 +42,15 @@ def as_of_join(
     asks = left.selectExpr("*", f"{left_time} AS _time")
 
     hot = find_hot_keys(keys, asks, offers) if hot is None else hot
-    time_slice = f"IF({hot.condition}, {time_slot('_time', hot_slice)}, 0)"
+    can_match, place = all_present(*keys, "_time"), f"{epoch_micros('_time')} AS _micros"
+    # Within one instant, right rows come first and left rows may be cut anywhere.
+    asks = asks.selectExpr("*", place, "shiftrightunsigned(xxhash64(*), 1) AS _turn")
+    offers = offers.selectExpr("*", place, "-1L AS _turn")
+    both = asks.where(can_match).unionByName(offers, allowMissingColumns=True)
+    time_slice = even_slices(both, hot, ["_micros", "_turn"], hot_slices)
     # Rows that lack a key or a time can match nothing, so they are scattered rather than grouped.
-    asks = asks.selectExpr("*", f"IF({all_present(*keys, '_time')}, {time_slice}, xxhash64(*)) AS _slice")
-    offers = offers.selectExpr("*", f"{time_slice} AS _slice")
+    asks = asks.withColumn("_slice", F.when(F.expr(can_match), time_slice).otherwise(F.col("_turn")))
+    asks, offers = (side.drop("_micros", "_turn") for side in (asks, offers.withColumn("_slice", time_slice)))
     timeline = asks.unionByName(_sliced_offers(asks, offers, hot) if hot else offers, allowMissingColumns=True)
 
     latest = f"""last(_match, true) OVER (PARTITION BY {", ".join(keys)}, _slice

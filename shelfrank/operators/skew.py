@@ -1,10 +1,11 @@
 """Finding hot keys, and joining on them without overloading one task."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -13,14 +14,16 @@ from shelfrank.session import shuffle_partitions
 # Below this many rows, splitting a key costs more than it saves.
 MIN_HOT_ROWS = 10_000
 SAMPLED_SHARE = 0.01
+_DRAWS_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too frequent for one task. False if there are none."""
+    """The hashes of the keys that are too frequent for one task, and about how many rows they have. False if none."""
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
+    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -48,7 +51,25 @@ def hot_keys_of_sample(keys: Sequence[str], sample: DataFrame) -> HotKeys:
     counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
     fair_share = counts.selectExpr(f"sum(count) / {2 * shuffle_partitions(sample.sparkSession)}").scalar()
     hot = counts.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_HOT_ROWS * SAMPLED_SHARE)))
-    return HotKeys(tuple(keys), tuple(sorted(row.hash for row in hot.collect())))
+    drawn = dict(hot.collect())
+    return HotKeys(tuple(keys), tuple(sorted(drawn)), round(sum(drawn.values()) / SAMPLED_SHARE))
+
+
+def even_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str], count: int | None = None) -> Column:
+    """A number that cuts the rows of hot keys into ``count`` runs of about equal size along ``order``; else 0.
+
+    ``order`` names bigint columns without nulls. The cuts come from a sample, so even a burst at one instant is split.
+    """
+    if not hot:
+        return F.lit(0)
+    count = count or 4 * shuffle_partitions(rows.sparkSession)
+    share = min(1.0, _DRAWS_PER_SLICE * count / hot.rows)
+    drawn = sorted(rows.where(hot.condition).select(*order).sample(share, seed=0).collect())
+    cuts = drawn[:: len(drawn) // count + 1] or [[0] * len(order)]
+    listed = f"from_json('{json.dumps(cuts)}', 'array<array<bigint>>')"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    bisect = f"(below, step) -> IF(get({listed}, below + step - 1) <= array({', '.join(order)}), below + step, below)"
+    return F.expr(f"IF({hot.condition}, aggregate(array({steps}), 0, {bisect}), 0)")
 
 
 def salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame, list[str]]:

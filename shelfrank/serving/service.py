@@ -5,6 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from shelfrank.functions.expressions import small_table
+from shelfrank.operators.checks import key_filter
 from shelfrank.operators.skew import HotKeys, lookup_join
 from shelfrank.serving.cache import RecommendationCache
 from shelfrank.serving.popularity import most_popular
@@ -32,13 +34,28 @@ def answer_requests(
     """One row per request (request_id, user_id) and rank, with product_id, score and note.
 
     A user is scored once however often they ask, and not at all while their cache entry is fresh.
-    The fallback is never cached.
+    The fallback is never cached. For a few users, only their parts of the cache and the model are read.
     """
-    cache.refresh(model.for_users(requests), now)
+    asking = key_filter(requests, "user_id")
+    model, cache = model.for_users(requests, asking), cache.for_users(requests, asking)
+    cache.refresh(model, now)
     answers = with_lists(requests.select("request_id", "user_id"), cache.fresh(model, now), fallback)
     return answers.selectExpr("request_id", "user_id", "inline(items)", "note")
 
 
+def answer_users(
+    user_ids: Sequence[int],
+    model: Model,
+    cache: RecommendationCache,
+    now: datetime,
+    fallback: Fallback = PLACEHOLDER_FALLBACK,
+) -> DataFrame:
+    """``answer_requests`` for one user or a few, whose requests are numbered from 1."""
+    asked = ({"request_id": number, "user_id": user_id} for number, user_id in enumerate(user_ids, start=1))
+    requests = small_table(cache.table.spark, asked, "request_id bigint, user_id bigint")
+    return answer_requests(requests, model, cache, now, fallback)
+
+
 def with_lists(requests: DataFrame, entries: DataFrame, fallback: Fallback, hot: HotKeys | None = None) -> DataFrame:
     """Add to each request the ``items`` of its user's cache entry, or the fallback's and a ``note``."""
     return lookup_join(requests, entries.select("user_id", "items"), ["user_id"], hot=hot).selectExpr(

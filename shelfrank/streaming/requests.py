@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.expressions import exprs
+from shelfrank.operators.checks import key_filter
 from shelfrank.operators.skew import find_hot_keys
 from shelfrank.serving.cache import PRODUCT_IDS, RecommendationCache, replay_requests
 from shelfrank.serving.service import PLACEHOLDER_FALLBACK, Fallback, with_lists
@@ -42,8 +43,8 @@ class RequestServing(StreamJob):
         return counts.join(self.cache.table.read(), "user_id").selectExpr(*counts.columns, "expires_at", PRODUCT_IDS)
 
     def _answer(self, model: Model, fallback: Fallback, requests: DataFrame, mark: Mark) -> None:
-        hot, model = find_hot_keys(["user_id"], requests), model.for_users(requests)
-        stored = self.cache.entries(model, requests)
+        hot, asking = find_hot_keys(["user_id"], requests), key_filter(requests, "user_id")
+        model, stored = model.for_users(requests, asking), self.cache.for_users(requests, asking).entries(model)
         # Replayed first, the miss behind each stored entry puts the cache back in its state before the batch.
         last_misses = stored.selectExpr("user_id", "computed_at AS requested_at")
         lookups = requests.unionByName(last_misses, allowMissingColumns=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.expressions import small_table
 from shelfrank.functions.times import utc_now
 from shelfrank.settings import LIVE_EXPERIMENT
+from shelfrank.sources import files
 from shelfrank.sources.tables import KeyedTable, Table
 from shelfrank.training.als import AlsParams
 from shelfrank.training.model import Model, served_run_id
@@ -77,17 +78,30 @@ class Registry:
         return Table(self.spark, f"{self.folder_of(run_id)}/{name}")
 
     def save_model(self, run_id: str, model: Model) -> Model:
-        """Store a model under a run and return it as read back."""
+        """Store a model under a run and return it as read back. Users are sorted so that a few can be read alone."""
         model = model.narrowed()
-        self.artifact(run_id, "model_users").replace(model.users.select("user_id", "factors", "seen_codes"))
+        users = model.users.select("user_id", "factors", "seen_codes").sortWithinPartitions("user_id")
+        self.artifact(run_id, "model_users").replace(users)
         products = model.products.select("product_code", "product_id", "factors")
         self.artifact(run_id, "model_products").replace(products)
         return self.load(run_id)
 
+    def save_update(self, run_id: str, base: Model, changed_users: KeyedTable, products: DataFrame) -> None:
+        """Store a model without copying its users: they are those of ``base``, overlaid by the table as it is now."""
+        if not self.artifact(base.run_id, "model_products").exists():
+            self.save_model(base.run_id, base)
+        path = files.absolute(self.spark, changed_users.path)
+        overlay = {"base": base.run_id, "users": path, "version": changed_users.version()}
+        self.artifact(run_id, "model_products").replace(products, note=overlay)
+
     def load(self, run_id: str) -> Model:
         """The model that a run stored."""
-        users, products = (self.artifact(run_id, name).read() for name in ("model_users", "model_products"))
-        return Model(users, products, run_id)
+        products = self.artifact(run_id, "model_products")
+        for overlay in filter(None, products.notes()):
+            changed = KeyedTable(self.spark, overlay["users"], ["user_id"]).read(version=overlay["version"])
+            unchanged = self.load(overlay["base"]).users.join(changed, "user_id", "anti")
+            return Model(changed.unionByName(unchanged), products.read(), run_id)
+        return Model(self.artifact(run_id, "model_users").read(), products.read(), run_id)
 
     def served(self, experiment: str = LIVE_EXPERIMENT) -> Model:
         """The model of the experiment's latest-started finished run."""

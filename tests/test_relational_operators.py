@@ -28,14 +28,15 @@ def timeline(seed: int, count: int, users: list, seconds: int) -> list[tuple]:
     return [(n, draw.choice(users), START + timedelta(seconds=5 * draw.randrange(seconds // 5))) for n in range(count)]
 
 
-def skewed(spark):
+def skewed(spark, seconds_apart=1):
     """Nine tenths of the rows have the user 0."""
-    time = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS time"
+    time = f"TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL {seconds_apart} SECOND AS time"
     return spark.range(100_000).selectExpr("id", "IF(id % 10 = 0, id, 0) AS user", time)
 
 
 @split_or_not
-def test_as_of_join_takes_the_latest_row_in_reach(spark, eager_splitting, hot):
+@pytest.mark.parametrize("slices", [None, 200])
+def test_as_of_join_takes_the_latest_row_in_reach(spark, eager_splitting, hot, slices):
     users, reach = [1, 1, 1, 1, 2, 3, None], timedelta(minutes=3)
     left = [*timeline(1, 300, users, 3600), (300, 1, None)]
     right = [*timeline(2, 60, users, 3600), (60, 1, None), (61, 1, START), (62, 1, START)]
@@ -52,16 +53,17 @@ def test_as_of_join_takes_the_latest_row_in_reach(spark, eager_splitting, hot):
         "since",
         reach,
         hot=hot,
+        hot_slices=slices,
     )
     assert rows_of(joined, "id", "offer") == [(n, match(user, time)) for n, user, time in left]
 
 
 @split_or_not
-@pytest.mark.parametrize("lifetimes_per_slice", [1, 4])
-def test_cache_replay_follows_the_chain_of_misses(spark, eager_splitting, hot, lifetimes_per_slice):
+@pytest.mark.parametrize("slices", [12, 200])
+def test_cache_replay_follows_the_chain_of_misses(spark, eager_splitting, hot, slices):
     requests, lifetime = timeline(3, 900, [1, 1, 1, 1, 2, 2, *range(3, 8)], 3000), timedelta(seconds=60)
     lookups = table(spark, "id bigint, user bigint, time timestamp_ntz", requests)
-    replayed = replay_lookups(lookups, "user", "time", "id", lifetime, hot=hot, lifetimes_per_slice=lifetimes_per_slice)
+    replayed = replay_lookups(lookups, "user", "time", "id", lifetime, hot=hot, hot_slices=slices)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert rows_of(replayed, "id", "is_miss", "computed_at") == cache_outcomes(requests, lifetime)
 
@@ -81,10 +83,12 @@ def test_only_dominant_keys_are_hot(spark):
     ],
     ids=["lookup_join", "as_of_join", "replay_lookups"],
 )
-def test_a_hot_key_is_spread_over_tasks(spark, operator):
+@pytest.mark.parametrize("seconds_apart", [1, 0], ids=["steady", "burst"])
+def test_a_hot_key_is_spread_over_tasks(spark, operator, seconds_apart):
     users = spark.range(1000).selectExpr("id AS user", "TIMESTAMP_NTZ '2024-01-01' AS since")
     with configured(spark, FIXED_SHUFFLES):
-        sizes = operator(skewed(spark), users).withColumn("task", F.spark_partition_id()).toPandas()["task"]
+        result = operator(skewed(spark, seconds_apart), users)
+        sizes = result.withColumn("task", F.spark_partition_id()).toPandas()["task"]
     assert sizes.value_counts(normalize=True).max() < 0.5
 
 

@@ -6,12 +6,16 @@ from datetime import timedelta
 
 import pytest
 
+from shelfrank.operators.checks import key_filter
 from shelfrank.serving.cache import RecommendationCache, warm_and_refresh
 from shelfrank.serving.reports import exposure
-from shelfrank.serving.service import answer_requests
+from shelfrank.serving.service import answer_requests, answer_users
+from shelfrank.session import configured
 from shelfrank.settings import AS_OF
 from shelfrank.sources.shop import SCHEMAS
 from shelfrank.training.model import Model
+from shelfrank.training.registry import Registry
+from tests.comparison import plan_of
 from tests.helpers import rows_of, table
 
 SECOND = timedelta(seconds=1)
@@ -68,3 +72,27 @@ def test_the_payload_is_the_list_as_json(spark, model, cache):
     entries = warm_and_refresh(cache, model, table(spark, SCHEMAS["reco_requests"], []), AS_OF)
     payloads = {key: json.loads(payload) for key, payload in rows_of(entries, "cache_key", "payload")}
     assert payloads == {"user:reco:1": [{"product_id": 12, "score": 1.0}], "user:reco:2": []}
+
+
+def rows_scanned(rows) -> int:
+    """Run a query, and count the rows that its file scans produce."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_one_user_is_answered_from_a_part_of_the_cache_and_the_model(spark, model, cache, tmp_path):
+    users = spark.range(0, 150_000, 1, 1).selectExpr(
+        "id * 7919 % 150000 AS user_id", "array(1F) AS factors", "array(0L) AS seen_codes"
+    )
+    model = Registry(spark, str(tmp_path / "registry")).save_model("large", replace(model, users=users))
+    cache.refresh(model, AS_OF)
+    answer = answer_users([70_000], model, cache, AS_OF)
+    assert rows_of(answer) == [(1, 70_000, 2, 12, 1.0, None)]
+    assert "EqualTo(user_id,70000)" in plan_of(answer)
+
+    request = table(spark, "user_id bigint", [(70_000,)])
+    asking = key_filter(request, "user_id")
+    assert rows_scanned(cache.for_users(request, asking).entries(model)) < 30_000
+    assert rows_scanned(model.for_users(request, asking).users) < 30_000
