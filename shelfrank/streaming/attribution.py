@@ -46,17 +46,23 @@ class OrderAttribution(StreamJob):
         both = usable.unionByName(requests.select(_REQUEST), allowMissingColumns=True)
         return [self._to_table(both, self.table, self._match)]
 
+    def requests_in_reach(self, first_order: datetime, last_order: datetime) -> DataFrame:
+        """The stored requests that an order of this span can be matched with. Those that ran ahead are not read."""
+        earliest = first_order - min(self.period, first_order - datetime.min)
+        parts = self._requests.read(lambda note: note["since"] <= last_order.isoformat() and earliest <= _until(note))
+        return parts.where(f"requested_at BETWEEN {timestamp(earliest)} AND {timestamp(last_order)}")
+
     def _match(self, batch: DataFrame, mark: Mark) -> None:
         arrived = batch.where("purchase_date IS NOT NULL").select(_ORDER)
         waiting = open_rows(self.table, like=arrived)
         extent = batch.unionByName(waiting, allowMissingColumns=True).selectExpr(
-            "min(purchase_date)", "max(purchase_date)", "max(requested_at)"
+            "min(purchase_date)", "max(purchase_date)", "min(requested_at)", "max(requested_at)"
         )
-        first_order, last_order, last_request = (time or datetime.min for time in extent.first())
+        first_order, last_order, first_request, last_request = (time or datetime.min for time in extent.first())
 
         asked = batch.where("requested_at IS NOT NULL").select(_REQUEST)
-        self._requests.append(asked, mark, note={"until": last_request.isoformat()})
-        in_reach = self._requests.read(lambda note: first_order - _until(note) <= self.period)
+        self._requests.append(asked, mark, note={"since": first_request.isoformat(), "until": last_request.isoformat()})
+        in_reach = self.requests_in_reach(first_order, last_order)
         orders = arrived.union(waiting).distinct()
         matched = as_of_join(orders, in_reach, ["user_id"], "purchase_date", "requested_at", self.period).selectExpr(
             *_ORDER, "request_id", f"{seconds_between('requested_at', 'purchase_date')} AS delay_seconds"

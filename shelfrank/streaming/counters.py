@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.features.online import OnlineTable
 from shelfrank.functions.expressions import all_present, exprs
-from shelfrank.functions.times import timestamp
+from shelfrank.functions.times import from_epoch_micros, timestamp
+from shelfrank.operators.append_new import add_counts
 from shelfrank.settings import RECENT_PERIOD
+from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import KeyedTable, Mark, Table
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.lateness import Punctuality, time_of, watermarked
+from shelfrank.streaming.lateness import Punctuality
 from shelfrank.training.interactions import PAIR
 from shelfrank.warehouse import marts
 from shelfrank.warehouse.staging import EVENTS
@@ -72,16 +74,21 @@ class RecentCounts(StreamJob):
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of raw events."""
         counted = F.expr(f"user_id IS NOT NULL AND {self.punctuality.condition}")
-        counts = (
-            watermarked(events.where(counted), "event_time", self.punctuality.horizon)
-            .groupBy("user_id", F.window("instant", f"{RECENT_PERIOD.days} days", "1 day"))
+        narrow = events.where(counted).selectExpr("user_id", "event_type", "CAST(event_time AS DATE) AS day")
+        return [self._to_table(narrow, self.table, self._count), self._to_files(events.where(~counted), "set_aside")]
+
+    def _count(self, events: DataFrame, mark: Mark) -> None:
+        window_ends = f"explode(sequence(1, {RECENT_PERIOD.days})) AS days_ahead"
+        increments = (
+            events.groupBy("user_id", "day")
             .agg(*exprs(*activity_counts()))
-            .selectExpr("user_id", f"{time_of('window.end')} AS window_end", *ACTIVITY_COUNTS)
+            .selectExpr("*", window_ends)
+            .groupBy("user_id", F.expr("CAST(day + days_ahead AS TIMESTAMP_NTZ) AS window_end"))
+            .agg(*exprs(*(f"sum({name}) AS {name}" for name in ACTIVITY_COUNTS)))
         )
-        return [
-            self._to_table(counts, self.table, self.table.upsert, "update"),
-            self._to_files(events.where(~counted), "set_aside"),
-        ]
+        with cached(increments):
+            (earliest,) = increments.selectExpr("min(window_end)").first()
+            add_counts(self.table, increments, mark, f"window_end >= {timestamp(earliest or datetime.max)}")
 
 
 class FeaturePush(StreamJob):
@@ -97,7 +104,7 @@ class FeaturePush(StreamJob):
 
         They come from a wrong clock, and would otherwise hide every correct row until their time has come.
         """
-        clock = timestamp(now) if now else time_of("current_timestamp()")
+        clock = timestamp(now) if now else from_epoch_micros("unix_micros(current_timestamp())")
         plausible = F.expr(f"coalesce({online.view.time} <= {clock}, false)")
 
         def push(batch: DataFrame, mark: Mark) -> None:

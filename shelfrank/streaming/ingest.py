@@ -5,15 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.ingest.events import accepted, parse_events, rejected
+from shelfrank.ingest.events import first_accepted, parse_events, rejected
 from shelfrank.operators.append_new import append_new
 from shelfrank.operators.checks import require_unique
-from shelfrank.operators.ranking import first_per_group
 from shelfrank.sources import csv_files
 from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import Mark, Table
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.lateness import first_deliveries
 from shelfrank.warehouse import marts
 from shelfrank.warehouse.staging import EVENTS
 
@@ -41,18 +39,22 @@ class CsvIngest(StreamJob):
     def _ingest(self, lines: DataFrame, mark: Mark) -> None:
         with cached(parse_events(csv_files.with_line_ids(lines))) as parsed:
             self.quarantine.append(rejected(parsed), mark)
-            firsts = first_per_group(accepted(parsed), ["event_id"], "line_id").drop("line_id")
-            append_new(self.events, firsts, "event_id", mark)
+            append_new(self.events, first_accepted(parsed), "event_id", mark)
 
 
 class FactStream(StreamJob):
-    """Appends each event to the fact table once, whatever its own time says."""
+    """Appends each event to the fact table once, whatever its own time says and whenever its file lands."""
+
+    @cached_property
+    def table(self) -> Table:
+        """The fact rows of all finished batches."""
+        return Table(self.spark, f"{self.folder}/fact_events")
 
     def start(self, events: DataFrame, products: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of raw events and the staged catalog."""
         require_unique(products, "product_id", "the catalog")
-        return [self._to_files(marts.fact_events(EVENTS.select(first_deliveries(events)), products), "fact_events")]
 
-    def read(self) -> DataFrame:
-        """The fact rows of all finished batches."""
-        return self.spark.read.parquet(f"{self.folder}/fact_events")
+        def append(batch: DataFrame, mark: Mark) -> None:
+            append_new(self.table, marts.fact_events(batch.distinct(), products), "event_key", mark)
+
+        return [self._to_table(EVENTS.select(events).drop("session_id", "device"), self.table, append)]

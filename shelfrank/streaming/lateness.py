@@ -1,24 +1,13 @@
-"""Bounding the state of event streams without making results depend on batch boundaries.
+"""Deciding whether an event came too late, from its own two clocks alone.
 
-Events are read in the order in which the collector received them. Whether an event is too late is decided
-from its own two clocks, and watermarks are then set so wide that they never drop an accepted event.
+No job uses a watermark. That would silently drop whatever lands behind it, and files often land out of order.
+The jobs merge each batch into what they have stored instead, and read only as far back as the batch reaches.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from shelfrank.functions.times import epoch_micros, from_epoch_micros, interval, micros
-
-# How far the landed files may stray from the order of ``received_at``.
-ARRIVAL_DISORDER = timedelta(hours=1)
-
-# A watermark starts in 1970 and would drop anything earlier, so its instants run 2000 calendar years ahead.
-_LEAD = micros(timedelta(days=730_485))
+from shelfrank.functions.times import interval
 
 
 @dataclass(frozen=True)
@@ -33,37 +22,3 @@ class Punctuality:
         """A SQL condition on raw events. It is never null."""
         bounds = f"event_time - {interval(self.early)} AND event_time + {interval(self.late)}"
         return f"(event_time IS NOT NULL AND received_at BETWEEN {bounds})"
-
-    @property
-    def horizon(self) -> timedelta:
-        """How far an accepted event's time can lie behind the greatest one accepted before it."""
-        return self.early + self.late + ARRIVAL_DISORDER
-
-
-def watermarked(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    """Add the zone-less SQL expression ``time`` as the column ``instant``, with a watermark on it."""
-    timed = rows.withColumn("instant", F.expr(f"timestamp_micros({epoch_micros(time)} + {_LEAD})"))
-    return timed.withWatermark("instant", f"{delay.total_seconds()} seconds")
-
-
-def time_of(instant: str) -> str:
-    """The zone-less time that an instant of ``watermarked`` stands for."""
-    return from_epoch_micros(f"(unix_micros({instant}) - {_LEAD})")
-
-
-def deduplicated(rows: DataFrame, keys: list[str], time: str, delay: timedelta) -> DataFrame:
-    """The first row per ``keys``, ``watermarked``. Keys are never null, and rows that share them share their time.
-
-    Spark's streaming deduplication shuffles every row, so a flood of copies is first thinned out where it lies.
-    """
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    return watermarked(rows.mapInArrow(thin, rows.schema), time, delay).dropDuplicates([*keys, "instant"])
-
-
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Drop redelivered raw events. A copy has its original's ``received_at``, so only recent ids are kept."""
-    return deduplicated(events, ["event_id"], "received_at", ARRIVAL_DISORDER).drop("instant")

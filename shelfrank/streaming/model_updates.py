@@ -7,27 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.expressions import exprs, small_table
+from shelfrank.operators.append_new import add_counts
+from shelfrank.operators.checks import key_filter
 from shelfrank.settings import LIVE_EXPERIMENT
-from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import Mark, Table
+from shelfrank.sources.scratch import Workspace
+from shelfrank.sources.tables import KeyedTable, Mark, Table
 from shelfrank.streaming.job import StreamJob
 from shelfrank.training.als import DEFAULT_PARAMS, AlsParams, in_model_codes
-from shelfrank.training.interactions import pair_strengths
+from shelfrank.training.interactions import PAIR, pair_strengths
 from shelfrank.training.model import Model
 from shelfrank.training.registry import Registry, Run
-from shelfrank.training.warm_start import partial_update
+from shelfrank.training.warm_start import partial_update, with_new_products
 
 _VERSION_SCHEMA = (
     "version int, run_id string, parent_run_id string, n_users bigint, refitted_users bigint, "
-    "new_users bigint, step double"
+    "new_users bigint, new_products bigint, step double"
 )
 
 
 class ModelUpdates(StreamJob):
     """Publishes a new model version per batch, as a finished run that serving picks up.
 
-    A version is a whole model, so the job is meant for triggers of many minutes or hours. Products that the
-    base model lacks have to wait for the next full training.
+    A batch writes the products, new ones included, and only the pairs and the users that it changed.
     """
 
     @cached_property
@@ -35,9 +36,9 @@ class ModelUpdates(StreamJob):
         """One row per published version, with its run and how many users it refitted and added."""
         return Table(self.spark, f"{self.folder}/versions")
 
-    @cached_property
-    def _streamed_pairs(self) -> Table:
-        return Table(self.spark, f"{self.folder}/pairs")
+    def changed_users(self, base: Model) -> KeyedTable:
+        """The users that have been refitted since ``base``."""
+        return KeyedTable(self.spark, f"{self.folder}/since/{base.run_id}/users", ["user_id"])
 
     def start(
         self, events: DataFrame, base: Model, registry: Registry, params: AlsParams = DEFAULT_PARAMS
@@ -49,27 +50,28 @@ class ModelUpdates(StreamJob):
         return [self._to_table(events, self.versions, partial(self._publish, base, registry, params))]
 
     def _publish(self, base: Model, registry: Registry, params: AlsParams, events: DataFrame, mark: Mark) -> None:
-        published = [note["run_id"] for note in self.versions.notes() if note["base"] == base.run_id]
-        model = registry.load(published[-1]) if published else base
-        pairs = self._history_of_active_users(base, events, mark)
+        published = [note for note in self.versions.notes() if note["base"] == base.run_id]
+        model = registry.load(published[-1]["run_id"]) if published else base
+        n_users = published[-1]["n_users"] if published else base.users.count()
         run = Run.named(str(mark), LIVE_EXPERIMENT, replace(params, iterations=1), model.run_id)
-        with registry.recording(run):
-            updated, run.metrics = partial_update(model, pairs, params.regularization)
-            registry.save_model(run.run_id, updated)
+        with Workspace(self.spark) as work, registry.recording(run):
+            arrived = work.store(pair_strengths(events))
+            model, new_products = with_new_products(model, arrived, params.factors)
+            pairs = work.store(self._history_of_active_users(base, model, arrived, mark))
+            changes, figures = partial_update(model, n_users, pairs, params.regularization)
+            run.metrics, changes = figures | {"new_products": new_products}, changes.narrowed()
+            self.changed_users(base).upsert(changes.users, mark)
+            registry.save_update(run.run_id, base, self.changed_users(base), changes.products)
         line = {"version": mark.number + 1, "run_id": run.run_id, "parent_run_id": model.run_id, **run.metrics}
-        note = {"run_id": run.run_id, "base": base.run_id}
+        note = {"run_id": run.run_id, "base": base.run_id, "n_users": figures["n_users"]}
         self.versions.append(small_table(self.spark, [line], _VERSION_SCHEMA), mark, note=note)
 
-    def _history_of_active_users(self, base: Model, events: DataFrame, mark: Mark) -> DataFrame:
+    def _history_of_active_users(self, base: Model, model: Model, arrived: DataFrame, mark: Mark) -> DataFrame:
         """All pairs of the batch's users. What they had seen before the stream began counts one event each."""
-        arrived = in_model_codes(pair_strengths(events), base).select("user_id", "product_code", "strength")
-        self._streamed_pairs.append(arrived, mark, note={"batch": mark.number, "base": base.run_id})
-        active = self._streamed_pairs.read(lambda note: note["batch"] == mark.number).select("user_id").distinct()
-        earlier = base.users.selectExpr("user_id", "explode(seen_codes) AS product_code", "1L AS strength")
-        return materialize(
-            self._streamed_pairs.read(lambda note: note["base"] == base.run_id)
-            .unionByName(earlier.join(base.products, "product_code", "semi"))
-            .join(active, "user_id", "semi")
-            .groupBy("user_id", "product_code")
-            .agg(*exprs("sum(strength) AS strength"))
-        )
+        streamed = KeyedTable(self.spark, f"{self.folder}/since/{base.run_id}/pairs", PAIR)
+        active = key_filter(arrived, "user_id")
+        add_counts(streamed, arrived, mark, active)
+        since = in_model_codes(streamed.read(arrived.select("user_id"), active), model).drop("product_id")
+        seen = base.for_users(arrived, active).users.selectExpr("user_id", "explode(seen_codes) AS product_code")
+        earlier = seen.join(base.products, "product_code", "semi").selectExpr("*", "1L AS strength")
+        return since.unionByName(earlier).groupBy("user_id", "product_code").agg(*exprs("sum(strength) AS strength"))

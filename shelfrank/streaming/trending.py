@@ -1,19 +1,19 @@
 """Each hour's trending products, as a live fallback list."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.expressions import all_present, exprs
-from shelfrank.functions.times import slot_start
+from shelfrank.functions.times import slot_start, timestamp
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import cached
-from shelfrank.sources.tables import KeyedTable, Mark
+from shelfrank.sources.tables import KeyedTable, Mark, Table
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.lateness import Punctuality, deduplicated
+from shelfrank.streaming.lateness import Punctuality
 from shelfrank.training.interactions import PAIR
 
 _HOUR = timedelta(hours=1)
@@ -29,25 +29,27 @@ class TrendingProducts(StreamJob):
         """window_start, rec_rank, product_id and user_count."""
         return KeyedTable(self.spark, f"{self.folder}/lists", ["window_start", "rec_rank"])
 
+    @cached_property
+    def _touches(self) -> Table:
+        return Table(self.spark, f"{self.folder}/touches")
+
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of raw events."""
         counted = events.where(all_present(*PAIR)).where(self.punctuality.condition)
         hourly = counted.selectExpr(f"{slot_start('event_time', _HOUR)} AS window_start", *PAIR)
-        touches = deduplicated(hourly, hourly.columns, "window_start", self.punctuality.horizon + _HOUR)
-        counts = touches.groupBy("instant", "window_start", "product_id").agg(*exprs("count(*) AS user_count"))
-        return [self._to_table(counts, self.table, self._update_lists, "update")]
-
-    def _update_lists(self, changed: DataFrame, mark: Mark) -> None:
-        """Counts only grow, so an hour's new list lies within its old list and the best changed counts."""
-        if not self.table.exists():
-            self.table.upsert(_leaders(changed), mark)
-            return
-        with cached(_leaders(changed)) as risers:
-            both = risers.unionByName(self.table.read(among=risers.select("window_start")))
-            per_product = both.repartition("window_start").groupBy("window_start", "product_id")
-            self.table.upsert(_leaders(per_product.agg(*exprs("max(user_count) AS user_count"))), mark)
-
-
-def _leaders(counts: DataFrame) -> DataFrame:
-    best = top_per_group(counts, ["window_start"], "user_count DESC, product_id", LIST_LENGTH, "rec_rank")
-    return best.select("window_start", "rec_rank", "product_id", "user_count")
+        return [self._to_table(hourly, self.table, self._update_lists)]
+
+    def _update_lists(self, hourly: DataFrame, mark: Mark) -> None:
+        """Count again the hours that the batch spans. Lists never shrink, so upserting the ranks replaces them."""
+        with cached(hourly.distinct()) as touches:
+            span = touches.selectExpr("min(window_start)", "max(window_start)").first()
+            first, last = (hour or datetime.min for hour in span)
+            self._touches.append(touches, mark, note={"first": first.isoformat(), "last": last.isoformat()})
+        counts = (
+            self._touches.read(lambda note: note["first"] <= last.isoformat() and first.isoformat() <= note["last"])
+            .where(f"window_start BETWEEN {timestamp(first)} AND {timestamp(last)}")
+            .groupBy("window_start", "product_id")
+            .agg(*exprs("count(DISTINCT user_id) AS user_count"))
+        )
+        best = top_per_group(counts, ["window_start"], "user_count DESC, product_id", LIST_LENGTH, "rec_rank")
+        self.table.upsert(best.select("window_start", "rec_rank", "product_id", "user_count"), mark)

@@ -4,7 +4,7 @@ Spark's ``session_window`` would sort all events of a hot user in one task, and
 has closed. Here events are first reduced to one piece per user and time slot, and open visits are stored too.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.expressions import exprs
 from shelfrank.functions.times import interval, time_slot
+from shelfrank.operators.append_new import append_new
 from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import Mark, Table
-from shelfrank.streaming.job import StreamJob, open_rows, settle
-from shelfrank.streaming.lateness import Punctuality, first_deliveries
+from shelfrank.streaming.job import StreamJob
+from shelfrank.streaming.lateness import Punctuality
 
 _COMBINED = (
     "min(started_at) AS started_at",
@@ -60,17 +61,25 @@ class Visits(StreamJob):
 
     @cached_property
     def table(self) -> Table:
-        """user_id, started_at, ended_at, event_count and purchase_count."""
+        """user_id, started_at, ended_at, event_count and purchase_count, partitioned by the day of the end."""
         return Table(self.spark, f"{self.folder}/visits")
 
+    @cached_property
+    def _counted(self) -> Table:
+        return Table(self.spark, f"{self.folder}/counted_events")
+
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of raw events."""
         counted = events.where(f"user_id IS NOT NULL AND {self.punctuality.condition}")
-        narrow = counted.select("event_id", "user_id", "event_type", "event_time", "received_at")
-        return [self._to_table(first_deliveries(narrow), self.table, self._extend)]
+        narrow = counted.select("event_id", "user_id", "event_type", "event_time")
+        return [self._to_table(narrow, self.table, self._extend)]
 
     def _extend(self, events: DataFrame, mark: Mark) -> None:
-        with cached(visit_pieces(events, self.gap)) as pieces:
-            out_of_reach = pieces.selectExpr(f"max(ended_at) - {interval(self.punctuality.horizon + self.gap)}")
-            visits = merge_pieces(pieces.unionByName(open_rows(self.table, like=pieces)), self.gap)
-            settle(self.table, visits, F.col("ended_at") < out_of_reach.scalar(), mark)
+        """Merge the new events with the visits of the days that they can reach, and replace those days."""
+        new = append_new(self._counted, events.distinct(), "event_id", mark)
+        (first_day,) = new.selectExpr(f"CAST(min(event_time) - {interval(self.gap)} AS DATE)").first()
+        days = [note["value"] for note in self.table.notes() if note["value"] >= str(first_day or date.max)]
+        pieces = visit_pieces(new, self.gap)
+        if days:
+            pieces = pieces.unionByName(self.table.read(lambda note: note["value"] in days))
+        self.table.replace_partitions(merge_pieces(pieces, self.gap), F.to_date("ended_at"), days, mark)

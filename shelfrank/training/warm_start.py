@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.expressions import small_table
+from shelfrank.operators.checks import key_filter
 from shelfrank.operators.factorization import start_factorization
+from shelfrank.operators.ranking import number_rows
 from shelfrank.settings import LIVE_EXPERIMENT
 from shelfrank.sources.scratch import materialize
 from shelfrank.training.als import DEFAULT_PARAMS, in_model_codes, with_identified_products
@@ -50,29 +52,37 @@ def continue_training(
     return small_table(registry.spark, report, "sweep int, loss double, n_users bigint, n_products bigint")
 
 
-def partial_update(model: Model, pairs: DataFrame, regularization: float) -> tuple[Model, dict[str, float]]:
-    """Run one sweep over some users only, given all their ``pairs`` (user_id, product_code, strength).
+def partial_update(
+    model: Model, n_users: int, pairs: DataFrame, regularization: float
+) -> tuple[Model, dict[str, float]]:
+    """Run one sweep over some of a model's ``n_users`` users or new ones, given all their stored ``pairs``.
 
     Those users get their exact vectors. The products move toward what these users alone would make them, by a
     ``step`` equal to their share of all users, so the vectors of the others stay meaningful. With all users
-    this is an ordinary sweep. Returns the new model and figures on the update.
+    this is an ordinary sweep. Returns a model of the refitted users and all products, and figures on the update.
     """
-    both = pairs.selectExpr("user_id", "true AS active").distinct().join(
-        model.users.selectExpr("user_id", "true AS known"), "user_id", "full"
-    )
-    figures = both.selectExpr(
-        "count(*) AS n_users",
-        "count(active) AS refitted_users",
-        "count(*) - count(known) AS new_users",
-        "count(active) / greatest(count(*), 1) AS step",
-    ).first()
+    refitted = pairs.select("user_id").distinct().count()
+    new = refitted - model.for_users(pairs, key_filter(pairs, "user_id")).users.count()
+    step = refitted / max(n_users + new, 1)
     factorization = start_factorization(pairs, model.products, regularization)
     factorization.sweep()
-    moved = f"zip_with(factors, target, (old, new) -> old + {figures.step!r}D * (new - old))"
+    moved = f"zip_with(factors, target, (old, new) -> old + {step!r}D * (new - old))"
     targets = factorization.products().withColumnRenamed("factors", "target")
     products = model.products.join(targets, "product_code").withColumn("factors", F.expr(moved)).drop("target")
-    others = model.users.join(pairs.select("user_id").distinct(), "user_id", "anti")
-    return Model(factorization.users().unionByName(others), products), figures.asDict()
+    figures = {"n_users": n_users + new, "refitted_users": refitted, "new_users": new, "step": step}
+    return Model(factorization.users(), products), figures
+
+
+def with_new_products(model: Model, rows: DataFrame, factors: int) -> tuple[Model, int]:
+    """Add the products among ``rows`` that the model lacks, with the next codes and zero vectors; also their number.
+
+    The vectors are as long as the model's own, or ``factors`` long if it has none.
+    """
+    last_code, length = model.products.selectExpr("coalesce(max(product_code), -1)", "max(size(factors))").first()
+    unknown = rows.select("product_id").distinct().join(model.products, "product_id", "anti")
+    coded, count = number_rows(unknown, ["product_id"], "product_code", first=last_code + 1)
+    added = coded.withColumn("factors", F.expr(f"array_repeat(0F, {length or factors})"))
+    return replace(model, products=model.products.unionByName(added)), count
 
 
 def _resumed(registry: Registry, run: Run) -> Run:

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfrank.features.online import OnlineTable
 from shelfrank.features.view import USER_FEATURES
-from shelfrank.ingest.events import accepted, parse_events, rejected
+from shelfrank.ingest.expected_sql import EVENTS_CSV_INGEST
 from shelfrank.ingest.raw_load import EVENTS_FILE
 from shelfrank.settings import AS_OF, CACHE_LIFETIME
 from shelfrank.sources.shop import Shop
@@ -23,12 +23,13 @@ from shelfrank.streaming.model_updates import ModelUpdates
 from shelfrank.streaming.requests import RequestServing
 from shelfrank.streaming.trending import TrendingProducts
 from shelfrank.streaming.visits import Visits
-from shelfrank.training.interactions import PAIR, links, pair_strengths
+from shelfrank.training.interactions import PAIR, links
 from shelfrank.training.model import ModelStore
 from shelfrank.training.registry import Registry
 from shelfrank.warehouse import marts
 from shelfrank.warehouse.staging import EVENTS, PRODUCTS
 from tests.brute_force import cache_outcomes
+from tests.comparison import duckdb_over
 from tests.helpers import ordered, rows_of, stopped_before
 from tests.odd_shop import write_rows
 
@@ -91,6 +92,14 @@ def arriving(spark, tmp_path, events):
     return [Landing(spark, tmp_path, "shop_events", events)]
 
 
+@pytest.fixture(params=["in order", "earliest last"])
+def in_any_order(request, spark, tmp_path, events):
+    """The second order also parts the copies of an event, and lands some events weeks behind the others."""
+    held_back = [n < len(events) // 5 or n % 9 == 0 for n in range(len(events))]
+    disordered = [event for _, event in sorted(zip(held_back, events), key=lambda pair: pair[0])]
+    return [Landing(spark, tmp_path, "shop_events", events if request.param == "in order" else disordered)]
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "job")
@@ -105,15 +114,18 @@ def test_csv_ingest(spark, shop, tmp_path, folder):
     landing = Landing(spark, tmp_path, "lines", [text for _, text in rows_of(lines)])
     run_roughly(job, [landing], last_commit=job.events.path)
 
-    firsts = {event[1]: event[1:] for event in reversed(rows_of(accepted(parse_events(lines))))}
+    judged = sorted(duckdb_over(shop.folder).sql(EVENTS_CSV_INGEST).fetchall())
+    firsts = {line[1]: line[1:-1] for line in reversed(judged) if line[-1] is None}
     assert rows_of(job.events.read()) == ordered(firsts.values())
-    assert rows_of(job.quarantine.read().drop("line_id")) == rows_of(rejected(parse_events(lines)).drop("line_id"))
+    text_of = dict(rows_of(lines))
+    faulty = [(text_of[line[0]], line[-1]) for line in judged if line[-1]]
+    assert rows_of(job.quarantine.read().drop("line_id")) == ordered(faulty)
 
 
-def test_fact_events(spark, shop, arriving, folder):
+def test_fact_events(spark, shop, in_any_order, folder):
     job, products = FactStream(spark, folder), PRODUCTS.select(shop.products)
-    run_roughly(job, arriving, products)
-    assert rows_of(job.read()) == rows_of(marts.fact_events(EVENTS.select(shop.events), products).distinct())
+    run_roughly(job, in_any_order, products, last_commit=job.table.path)
+    assert rows_of(job.table.read()) == rows_of(marts.fact_events(EVENTS.select(shop.events), products).distinct())
 
 
 def test_user_activity_with_a_clusters_state_store(spark, shop, arriving, folder, monkeypatch):
@@ -125,15 +137,18 @@ def test_user_activity_with_a_clusters_state_store(spark, shop, arriving, folder
     assert rows_of(job.read(shop.users), "user_id") == rows_of(shop.users, "user_id")
 
 
-def test_pair_strengths(spark, shop, arriving, folder):
-    job = PairStrengths(spark, folder)
+def test_pair_strengths(spark, events, arriving, folder):
+    job, times = PairStrengths(spark, folder), defaultdict(list)
     run_roughly(job, arriving)
-    assert rows_of(job.table.read().drop("last_event")) == rows_of(pair_strengths(shop.events))
+    for event in events:
+        times[event.user_id, event.product_id].append(event.event_time)
+    expected = [(*pair, len(each), max(filter(None, each), default=None)) for pair, each in times.items() if all(pair)]
+    assert rows_of(job.table.read()) == ordered(expected)
 
 
-def test_recent_counts(spark, events, arriving, folder):
+def test_recent_counts(spark, events, in_any_order, folder):
     job, types = RecentCounts(spark, folder), defaultdict(Counter)
-    run_roughly(job, arriving)
+    run_roughly(job, in_any_order, last_commit=job.table.path)
     for event in punctual(events):
         for ahead in range(1, 8):
             types[event.user_id, datetime.combine(event.event_time, time.min) + timedelta(ahead)][event.event_type] += 1
@@ -141,9 +156,9 @@ def test_recent_counts(spark, events, arriving, folder):
     assert spark.read.parquet(f"{folder}/set_aside").count() == len(events) - len(punctual(events))
 
 
-def test_trending_products(spark, events, arriving, folder):
+def test_trending_products(spark, events, in_any_order, folder):
     job = TrendingProducts(spark, folder)
-    run_roughly(job, arriving)
+    run_roughly(job, in_any_order, last_commit=job.table.path)
     touches = {
         (event.event_time.replace(minute=0, second=0, microsecond=0), event.product_id, event.user_id)
         for event in punctual(events, late=HOUR)
@@ -157,9 +172,9 @@ def test_trending_products(spark, events, arriving, folder):
     ]
 
 
-def test_visits(spark, events, arriving, folder):
+def test_visits(spark, events, in_any_order, folder):
     job, visits = Visits(spark, folder), []
-    run_roughly(job, arriving, last_commit=job.table.path)
+    run_roughly(job, in_any_order, last_commit=job.table.path)
     for event in sorted(set(punctual(events)), key=lambda event: (event.user_id, event.event_time)):
         last = visits[-1][-1] if visits else None
         if not last or last.user_id != event.user_id or event.event_time - last.event_time > HALF_HOUR:
@@ -169,7 +184,12 @@ def test_visits(spark, events, arriving, folder):
         (v[0].user_id, v[0].event_time, v[-1].event_time, len(v), sum(e.event_type == "purchase" for e in v))
         for v in visits
     ]
-    assert 0 < job.table.read(lambda note: note["value"] == "open").count() < len(visits) / 2
+
+
+def test_a_batch_rewrites_only_the_visits_that_it_can_reach(spark, arriving, folder):
+    job = Visits(spark, folder)
+    run_roughly(job, arriving)
+    assert 0 < job.table.written_since(job.table.version() - 1).count() < job.table.read().count() / 2
 
 
 @pytest.mark.parametrize("shares", [((0.8, 1), (0, 0.4)), ((0, 0.5), (0.6, 0.9))], ids=["orders lead", "requests lead"])
@@ -195,6 +215,18 @@ def test_feature_push(spark, shop, tmp_path, folder):
     newest = dict(sorted((row.user_id, row.event_timestamp) for row in rows if row.event_timestamp <= AS_OF))
     assert dict(rows_of(online.read(), "user_id", "event_timestamp")) == newest
     assert job.set_aside.read().count() == sum(row.event_timestamp > AS_OF for row in rows) > 0
+    last_valid = sorted(newest.values())[len(newest) // 2] + timedelta(days=90)
+    expired = {user: time + timedelta(days=90) < last_valid for user, time in newest.items()}
+    assert dict(rows_of(online.with_expiry_flag(last_valid), "user_id", "is_expired")) == expired
+
+
+def test_feature_push_goes_by_the_real_clock_unless_given_one(spark, shop, tmp_path, folder):
+    rows, online = shop.feature_history.collect(), OnlineTable(spark, str(tmp_path / "online"), USER_FEATURES)
+    job, future = FeaturePush(spark, folder), (*rows[0][:-1], datetime(2999, 1, 1))
+    landing = Landing(spark, tmp_path, "feature_history", [*rows, future], shares=())
+    landing.land_next()
+    wait_for(job.start(landing.stream(), online))
+    assert rows_of(job.set_aside.read()) == [future]
 
 
 def test_request_serving(spark, shop, tmp_path, folder, eager_splitting):
@@ -212,6 +244,14 @@ def test_request_serving(spark, shop, tmp_path, folder, eager_splitting):
     assert rows_of(lists) == rows_of(model.recommend())
     assert answers.where("(note IS NULL) = (outcome = 'fallback')").isEmpty()
 
+    user_of, listed = {request.request_id: request.user_id for request in requests}, rows_of(lists)
+    for user, hits, misses, expires_at, product_ids in job.usage().collect():
+        own = [(is_miss, computed) for request_id, is_miss, computed in replayed if user_of[request_id] == user]
+        assert (hits + misses, misses) == (len(own), sum(is_miss for is_miss, _ in own))
+        assert expires_at == max(computed for _, computed in own) + CACHE_LIFETIME
+        assert product_ids == ",".join(str(product) for owner, _, product, _ in listed if owner == user)
+    assert job.usage().count() == len(known & set(user_of.values()))
+
 
 def test_model_updates_predict_the_next_week_better(spark, medium_shop, tmp_path, folder):
     shop, registry = Shop(spark, medium_shop), Registry(spark, str(tmp_path / "registry"))
@@ -223,7 +263,23 @@ def test_model_updates_predict_the_next_week_better(spark, medium_shop, tmp_path
     versions, run_ids, parents = zip(*rows_of(job.versions.read(), "version", "run_id", "parent_run_id"))
     assert (versions, parents, registry.served().run_id) == ((1, 2, 3), (base.run_id, *run_ids[:2]), run_ids[-1])
     old, new = (rows_of(model.products, "product_code", "factors") for model in (base, registry.served()))
-    assert not np.allclose([vector for _, vector in old], [vector for _, vector in new])
+    assert not np.allclose([vector for _, vector in old], [vector for _, vector in new[: len(old)]])
     next_week = links(shop.events).join(past, PAIR, "anti")
     old_hits, new_hits = (model.recommend().join(next_week, PAIR).count() for model in (base, registry.served()))
     assert new_hits > old_hits
+
+    added = registry.served().products.join(base.products, "product_code", "anti")
+    assert rows_of(added, "product_id") == rows_of(links(past)[["product_id"]].subtract(base.products[["product_id"]]))
+    assert not registry.served().recommend().join(added, "product_id").isEmpty()
+    sizes = rows_of(job.versions.read(), "version", "n_users", "refitted_users")
+    assert [registry.load(run_id).users.count() for run_id in run_ids] == [n_users for _, n_users, _ in sizes]
+    assert job.changed_users(base).written_since(2).count() == sizes[-1][2] < sizes[-1][1]
+
+
+def test_requests_that_run_ahead_of_the_orders_are_not_read(spark, shop, tmp_path, folder):
+    requests, job = shop.requests.orderBy("requested_at").collect(), OrderAttribution(spark, folder)
+    run_roughly(job, [Landing(spark, tmp_path, *table) for table in (("shop_orders", []), ("reco_requests", requests))])
+    bought = requests[len(requests) // 5].requested_at
+    in_reach = job.requests_in_reach(bought, bought)
+    assert rows_of(in_reach) == ordered(r for r in requests if bought - HALF_HOUR <= r.requested_at <= bought)
+    assert len({Path(file).parent for file in in_reach.inputFiles()}) == 1
