@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.features.view import FeatureView
 from shelfrank.functions.times import interval, timestamp
 from shelfrank.operators.skew import lookup_join
-from shelfrank.sources.tables import KeyedTable, Mark
+from shelfrank.sources.tables import KeyedTable, Mark, Table
 
 _RANGE = "range "
 
@@ -39,11 +39,18 @@ class OnlineTable:
         return reached
 
     def catch_up(self, source: DataFrame, end: datetime) -> None:
-        """Materialize whatever is still missing up to ``end``."""
+        """Materialize the times that are still missing up to ``end``."""
         reached = self.materialized_until()
         if reached < end:
             self.materialize(source, end, after=reached)
 
+    def follow(self, source: Table, end: datetime) -> None:
+        """Catch up with a stored source, including what was written late for times that are already materialized."""
+        mark, reached = Mark(f"source {source.path}", source.version()), self.materialized_until()
+        written = self.view.select(source.written_since(self.table.marks().get(mark.writer, 0)))
+        self.push(written.where(f"{self.view.time} <= {timestamp(reached)}"), mark)
+        self.catch_up(source.read(), end)
+
     def read(self) -> DataFrame:
         """All stored rows with their ``expires_at``, however old."""
         view = self.view

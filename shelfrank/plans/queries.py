@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.features.online import OnlineTable
 from shelfrank.features.view import USER_FEATURES
+from shelfrank.functions.times import timestamp
 from shelfrank.plans.refresh import refresh_recommendations
+from shelfrank.plans.release import release_model
 from shelfrank.plans.warehouse import build_warehouse
-from shelfrank.settings import AS_OF
+from shelfrank.settings import AS_OF, RECENT_PERIOD
 from shelfrank.sources.namespace import Namespace
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.shop import Shop
@@ -29,6 +31,13 @@ def recommendation_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
     return refresh_recommendations(source, target, online, registry, as_of)
 
 
+def model_release(spark: SparkSession, data_dir: str, cutoff: datetime = AS_OF - RECENT_PERIOD) -> DataFrame:
+    """Train on what arrived before the cutoff, and publish lists, neighbors and audiences from the stored run."""
+    shop, registry = Shop(spark, data_dir), Registry(spark, scratch_folder(spark, "registry"))
+    earlier = shop.events.where(f"received_at < {timestamp(cutoff)}")
+    return release_model(earlier, shop.events, shop.products, registry, Namespace.scratch(spark, "analytics"))
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> Namespace:
     shop, raw = Shop(spark, data_dir), Namespace.scratch(spark, "raw")
     for view in VIEWS:

@@ -1,5 +1,6 @@
 """The warehouse build: three staging views and four mart tables, from the raw tables."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from uuid import NAMESPACE_OID, uuid5
@@ -23,6 +24,7 @@ _MODELS = {
     "dim_users": ("table", "count(user_id)", "coalesce(sum(total_lifetime_interactions), 0)"),
     "mart_user_features": ("table", "count(user_id)", "coalesce(sum(count_interactions_last_7_days), 0)"),
 }
+_CATALOG_LABELS = "bit_xor(xxhash64(to_json(struct(product_id, product_brand, category))))"
 
 
 def build_warehouse(source: Namespace, target: Namespace, as_of: datetime, strict: bool = False) -> DataFrame:
@@ -52,41 +54,67 @@ def build_id(source: Namespace, as_of: datetime, last_output: Table) -> str:
     return uuid5(NAMESPACE_OID, f"{source.folder} {raw_files} {as_of} {last_output.path} {last_output.folders()}").hex
 
 
-def create_staging_views(source: Namespace, target: Namespace) -> list[DataFrame]:
-    """Define the staging views in the catalog, and return the staged events, users and products."""
-
-    def create(view: staging.StagingView) -> DataFrame:
-        raw = source.read(view.raw_table)
-        columns = ", ".join(view.select_list(raw))
+def create_staging_views(source: Namespace, target: Namespace) -> None:
+    """Define the staging views in the catalog."""
+    for view in staging.VIEWS:
+        columns = ", ".join(view.select_list(source.read(view.raw_table)))
         target.create_view(view.name, f"SELECT {columns} FROM {source.qualified(view.raw_table)}")
-        return view.select(raw)
-
-    with JobPool(target.spark) as pool:
-        return list(pool.map(create, staging.VIEWS))
 
 
 def build_models(source: Namespace, target: Namespace, as_of: datetime, build: str, strict: bool = False) -> None:
     """Create the views, and write the tables that the job named ``build`` hasn't written yet.
 
-    Raw values that don't convert are logged or, if ``strict``, stop the build before it writes anything.
-    Independent tables are written side by side. If one fails, those that read it keep their old content.
+    A repeated id stops the build before it changes anything. So do raw values that don't convert if ``strict``;
+    otherwise they are logged. Independent tables are written side by side. If one fails, those that read it keep
+    their old content. While events were only added and no brand or category changed, the two event-level marts
+    are extended instead of rewritten.
     """
-    events, users, products = create_staging_views(source, target.open())
+    raw = {view: source.read(view.raw_table) for view in staging.VIEWS}
+    events, users, products = (view.select(rows) for view, rows in raw.items())
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         table, note = target.table(name), {"build": build}
         return table.read() if table.notes() == [note] else target.store(name, rows, note)
 
+    def enrich(raw_events: DataFrame) -> DataFrame:
+        return marts.with_event_date(marts.fact_events(staging.EVENTS.select(raw_events), products))
+
     with JobPool(target.spark) as pool:
         checks = [
             pool.submit(require_unique, users, "user_id", "the accounts"),
             pool.submit(require_unique, products, "product_id", "the catalog"),
-            *(pool.submit(view.check, source.read(view.raw_table), strict) for view in staging.VIEWS),
+            *(pool.submit(view.check, rows, strict) for view, rows in raw.items()),
         ]
+        (labels,) = products.selectExpr(_CATALOG_LABELS).first()
         for check in checks:
             check.result()
-        fact = pool.submit(store, "fact_events", marts.fact_events(events, products))
+        views = pool.submit(create_staging_views, source, target.open())
         dimension = pool.submit(store, "dim_users", marts.dim_users(users, events))
-        keyless = pool.submit(store, "user_product_interactions", marts.user_product_interactions(events, products))
-        store("mart_user_features", user_features(fact.result(), dimension.result(), as_of))
+        fact = _follow(source, "events", target, "fact_events", enrich, build, labels, by="event_date")
+        keyless = pool.submit(_follow, target, "fact_events", target, "user_product_interactions", marts.keyless, build)
+        store("mart_user_features", user_features(fact, dimension.result(), as_of))
         keyless.result()
+        views.result()
+
+
+def _follow(
+    source: Namespace,
+    input_name: str,
+    target: Namespace,
+    name: str,
+    derive: Callable[[DataFrame], DataFrame],
+    build: str,
+    lookups: int | None = None,
+    by: str | None = None,
+) -> DataFrame:
+    """Bring a table that ``derive`` makes row by row up to date. ``lookups`` is a hash of whatever else it uses."""
+    upstream, table = source.table(input_name), target.table(name)
+    note = {"build": build, "inputs": [upstream.path, lookups], "version": upstream.version()}
+    *_, last = {}, *table.notes()
+    if last.get("inputs") == note["inputs"] and upstream.only_grew_since(last["version"]):
+        if last["version"] < note["version"]:
+            table.append(derive(upstream.written_since(last["version"])), note=note, by=by)
+    elif last.get("build") != build:
+        table.replace(derive(upstream.read() if upstream.exists() else source.read(input_name)), note, by=by)
+    target.publish(name)
+    return table.read()

@@ -1,6 +1,7 @@
 """The training job: from events to a stored, evaluated and logged model."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -21,11 +22,18 @@ log = logging.getLogger(__name__)
 _SIZES = ("n_users", "n_products", "n_pairs", "n_held_out")
 
 
-def train(events: DataFrame, registry: Registry, run: Run, train_percent: int = 80) -> DataFrame:
+def train(
+    events: DataFrame,
+    registry: Registry,
+    run: Run,
+    train_percent: int = 80,
+    check: Callable[[Model], None] = lambda model: None,
+) -> DataFrame:
     """Fit a model on ``train_percent`` of the pairs, evaluate it on the rest, and return the run's summary.
 
     The run's folder gets both code maps, the whole matrix, the model, and the first user's list as
-    ``first_user_recommendations``. The metrics are measured on the model as read back from there.
+    ``first_user_recommendations``. The metrics are measured on the model as read back from there. The run
+    finishes, and can be served, only if ``check`` accepts that model without raising.
     """
     with registry.recording(run), JobPool(registry.spark) as pool:
         pairs = materialize(with_holdout(pair_strengths(events), train_percent, run.params.seed))
@@ -35,8 +43,10 @@ def train(events: DataFrame, registry: Registry, run: Run, train_percent: int =
         stored.result()
         model = registry.save_model(run.run_id, _whole_model(fitted, matrix, run.params.factors))
         example = pool.submit(_report_first_user, model, matrix, registry)
+        checked = pool.submit(check, model)
         run.metrics = _held_out_metrics(model, matrix)
         example.result()
+        checked.result()
     return run_summary(registry, run.run_id)
 
 

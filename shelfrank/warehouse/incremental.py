@@ -9,7 +9,7 @@ from shelfrank.warehouse import marts
 
 
 class IncrementalFact:
-    """A stored fact table with one row per event, however often and however late the event is delivered."""
+    """A fact table, partitioned by date, with one row per event however often and however late it is delivered."""
 
     def __init__(self, table: Table, products: DataFrame):
         require_unique(products, "product_id", "the catalog")
@@ -19,8 +19,8 @@ class IncrementalFact:
     def merge(self, events: DataFrame, load_no: int) -> None:
         """Add the staged events that the table lacks. A load that finished before is skipped."""
         rows = marts.fact_events(events.drop("session_id", "device").distinct(), self._products)
-        dated = rows.selectExpr("*", "CAST(event_timestamp AS DATE) AS event_date", f"{load_no:d} AS load_no")
-        append_new(self.table, dated, "event_key", Mark(f"load {load_no}"))
+        dated = marts.with_event_date(rows).selectExpr("*", f"{load_no:d} AS load_no")
+        append_new(self.table, dated, "event_key", Mark(f"load {load_no}"), by="event_date")
 
     def finished_loads(self) -> list[int]:
         """The numbers of the loads in the table."""

@@ -17,9 +17,19 @@ def fact_events(events: DataFrame, products: DataFrame) -> DataFrame:
     return events.withColumnRenamed("event_id", "event_key").join(catalog, "product_id", "left")[FACT_COLUMNS]
 
 
-def user_product_interactions(events: DataFrame, products: DataFrame) -> DataFrame:
+def with_event_date(fact: DataFrame) -> DataFrame:
+    """Add the column by which stored fact tables are partitioned."""
+    return fact.selectExpr("*", "CAST(event_timestamp AS DATE) AS event_date")
+
+
+def keyless(fact: DataFrame) -> DataFrame:
     """The fact rows without their key: who did what with which product, and when."""
-    return fact_events(events, products).drop("event_key")
+    return fact[FACT_COLUMNS].drop("event_key")
+
+
+def user_product_interactions(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``keyless`` mart, straight from the events."""
+    return keyless(fact_events(events, products))
 
 
 def lifetime_activity(events: DataFrame) -> DataFrame:

@@ -5,44 +5,95 @@ import pytest
 
 from shelfrank.cli import main
 from shelfrank.deployment import Deployment
+from shelfrank.ingest.raw_load import EVENTS_FILE, USERS_FILE
 from shelfrank.streaming.requests import RequestServing
-from tests.helpers import rows_of
+from tests.helpers import deliver, rows_of
 
+UNUSED_ID = str(2**62)
 
-def test_from_csv_files_to_answers(spark, small_shop, tmp_path, capsys):
-    root, landing = str(tmp_path / "site"), tmp_path / "landing"
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Deployment(spark, str(tmp_path / "site"))
+
+
+@pytest.fixture
+def run(site, capsys):
+    def command(*arguments):
+        main([*map(str, arguments), "--root", site.root], site.spark)
+        return capsys.readouterr().out
+
+    return command
+
+
+@pytest.fixture
+def tables(small_shop, tmp_path, run):
+    """The shop's tables, which another tool has written as CSV files, loaded and built."""
     tables = {name: pd.read_parquet(f"{small_shop}/shop_{name}.parquet") for name in ("users", "products", "events")}
-    tables["users"]["user_name"] = "anonymous"
-    events = tables["events"].drop(columns="received_at").rename(columns={"event_time": "timestamp"})
-    for name, rows in (tables | {"events": events}).items():
+    tables["users"].loc[0, "user_name"] = 'two "quoted"\nlines'
+    tables["events"] = tables["events"].drop(columns="received_at").rename(columns={"event_time": "timestamp"})
+    for name, rows in tables.items():
         rows.to_csv(tmp_path / f"{name}_data.csv", index=False)
+    assert "skipped" in run("load", tmp_path, "--multiline")
+    assert "mart_user_features" in run("build", "--as-of", "2024-01-31")
+    return tables
+
+
+def test_from_csv_files_to_answers(spark, small_shop, tmp_path, site, run, tables):
+    landing, events = tmp_path / "landing", tables["events"]
     (landing / "reco_requests").mkdir(parents=True)
     requests = pd.read_parquet(f"{small_shop}/reco_requests.parquet")
     for is_late, rows in requests.groupby(requests.requested_at > "2024-01-15"):
         rows.to_parquet(landing / f"reco_requests/{is_late:d}.parquet", index=False)
 
-    def run(*arguments):
-        main([*map(str, arguments), "--root", root], spark)
-        return capsys.readouterr().out
-
-    assert "skipped" in run("load", tmp_path)
-    assert "mart_user_features" in run("build", "--as-of", "2024-01-31")
     counted = run("sql", "SELECT concat(count(user_id), '/', count(event_timestamp)) FROM analytics.stg_events")
     assert f"{events.user_id.count()}/{events.timestamp.count()}" in counted
-    run("backfill", "2024-01-30", "2024-01-31")
-    assert "2024-04-30 00:00:00" in run("materialize", "--as-of", "2024-01-31")
     with pytest.raises(SystemExit, match="no finished run"):
         run("serve", landing / "reco_requests")
     assert "FINISHED" in run("train", "--factors", 4, "--iterations", 2)
     run("serve", landing / "reco_requests")
     run("stream", "serving", landing, "--files-per-batch", 1)
 
-    site = Deployment(spark, root)
     streamed = RequestServing(spark, site.stream_folder("serving")).answers
     assert len(streamed.folders()) == 2
     in_rows = streamed.read().selectExpr("request_id", "user_id", "inline(items)", "note")
     assert rows_of(in_rows.drop("score")) == rows_of(site.analytics.read("answers").drop("score"))
 
+    trained = site.registry.served()
+    (known,) = trained.users.selectExpr("max(user_id)").first()
+    answered = run("serve", "--users", known, UNUSED_ID)
+    assert answered.count(f"{known}|") == 10 and "Cold-start fallback" in answered
+    assert trained.run_id in run("audit")
+    published = {"fold-in": "user_lists", "neighbors": "product_neighbors", "audiences": "product_audiences"}
+    for command, table in published.items():
+        run(command)
+        assert not site.analytics.read(table).isEmpty()
+    assert "loss" in run("continue-training", "--sweeps", 1)
+    assert run("search", "--factors", 2, 3, "--iterations", 1).count("true") == 1
+    assert site.registry.last_trained().run_id == trained.run_id != site.registry.served().run_id
+
+
+def test_late_snapshots_exports_and_merges(tmp_path, site, run, tables):
+    run("backfill", "2024-01-20", "2024-01-20")
+    assert "2024-04-19 00:00:00" in run("materialize", "--as-of", "2024-01-31")
+    run("backfill", "2024-01-30", "2024-02-01")
+    assert "2024-04-30 00:00:00" in run("materialize", "--as-of", "2024-01-31")
+    assert "2024-05-01 00:00:00" in run("materialize", "--from", "2024-01-31", "--as-of", "2024-02-01")
+
+    names = {str(user.user_id): user.user_name or None for user in tables["users"].itertuples()}
+    run("export", tmp_path / "export")
+    run("load", tmp_path / "export", "--multiline")
+    assert dict(rows_of(site.raw.read("users"), "user_id", "user_name")) == names
+
+    changed = next(iter(names))
+    deliver(tmp_path / "changes/users_data.csv", USERS_FILE.header, f"{changed},Renamed,,,,,", f"{UNUSED_ID},New,,,,,")
+    click = f"{UNUSED_ID},{UNUSED_ID},,click,2024-02-01 10:00:00,,"
+    deliver(tmp_path / "changes/events_data.csv", EVENTS_FILE.header, click)
+    run("merge", tmp_path / "changes", "--as-of", "2024-02-02")
+    merged = names | {changed: "Renamed", UNUSED_ID: "New"}
+    assert dict(rows_of(site.raw.read("users"), "user_id", "user_name")) == merged
+    assert site.online_features.read().where(f"user_id = {UNUSED_ID}").first().count_clicks_last_7_days == 1
+
 
 def test_a_ready_made_query_can_be_exported(spark, small_shop, tmp_path, capsys):
     main(["query", "popular_products", small_shop, "--csv", str(tmp_path)], spark)

@@ -4,7 +4,11 @@ from decimal import Decimal
 
 import pytest
 
+from shelfrank.features.online import OnlineTable
+from shelfrank.features.view import USER_FEATURES
+from shelfrank.ingest.raw_load import EVENTS_FILE
 from shelfrank.operators.checks import DataError
+from shelfrank.plans.delivery import apply_delivery
 from shelfrank.plans.warehouse import build_warehouse
 from shelfrank.settings import AS_OF
 from shelfrank.sources.namespace import Namespace
@@ -15,7 +19,7 @@ from shelfrank.warehouse.incremental import IncrementalFact
 from shelfrank.warehouse.staging import EVENTS, PRODUCTS, USERS
 from shelfrank.warehouse.user_features import user_features
 from tests.comparison import plan_of
-from tests.helpers import at, rows_of, stopped_before, table
+from tests.helpers import at, deliver, rows_of, stopped_before, table
 
 ROWS = {
     "users": [(1, "A", 30, "F", "Poland"), (2, "B", 40, "M", "Germany"), (3, "C", 50, "F", "Ukraine")],
@@ -109,7 +113,7 @@ def test_a_repeated_product_stops_the_build_before_any_write(spark, raw):
     target = Namespace.scratch(spark, "analytics")
     with pytest.raises(DataError, match="product_id is not unique"):
         build_warehouse(raw, target, AS_OF)
-    assert not target.table("fact_events").exists()
+    assert not target.table("fact_events").exists() and not spark.catalog.tableExists(target.qualified("stg_events"))
 
 
 def test_a_failed_model_spares_its_dependents_and_the_build_resumes(spark, raw):
@@ -142,3 +146,30 @@ def test_loads_merge_once_and_resume_after_a_stop(spark, tmp_path):
     fact = merge(1, first)
     assert fact.finished_loads() == [1, 2]
     assert rows_of(fact.table.read(), "event_key", "load_no") == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2)]
+    assert "PartitionFilters: [isnotnull(event_date" in plan_of(fact.table.read().where("event_date = '2024-01-29'"))
+
+
+def test_deliveries_extend_the_facts_and_relabel_them_only_when_the_catalog_changes(spark, raw, tmp_path):
+    target, online = Namespace.scratch(spark, "analytics"), OnlineTable(spark, f"{tmp_path}/online", USER_FEATURES)
+    build_warehouse(raw, target, AS_OF)
+    (built,) = target.table("fact_events").folders()
+
+    def apply(day):
+        features = apply_delivery(str(tmp_path / day), raw, target, online, AS_OF)
+        return rows_of(features, "user_id", "total_lifetime_interactions", "favorite_category_last_7_days")
+
+    new, stored = "11,4,2,click,2024-01-30 09:00:00,,", "1,3,2,click,,,"
+    deliver(tmp_path / "monday/events_data.csv", EVENTS_FILE.header, new, stored, "11,3,1,view,,,", "broken")
+    with stopped_before("user_product_interactions"):
+        apply("monday")
+    assert apply("monday") == apply("monday") == [(1, 7, "Books"), (2, 2, "Electronics"), (3, 0, None)]
+    assert target.table("fact_events").folders()[0] == built
+    assert {target.read(name).count() for name in ("stg_events", "fact_events", "user_product_interactions")} == {11}
+    assert rows_of(raw.read("events_rejected"), "line_text", "reject_reason") == [("broken", "shape")]
+    assert "PartitionFilters: [isnotnull" in plan_of(target.read("fact_events").where("event_date = '2024-01-29'"))
+
+    deliver(tmp_path / "tuesday/users_data.csv", "4,New,x,,,,")
+    deliver(tmp_path / "tuesday/products_data.csv", "2,Maps,,1,,,", "2,Toys,,x,,,", "99,Art,,,,,")
+    assert apply("tuesday") == [(1, 7, "Electronics"), (2, 2, "Art"), (3, 0, None), (4, 1, "Toys")]
+    assert target.read("user_product_interactions").where("category = 'Toys'").count() == 4
+    assert rows_of(online.read(), "user_id", "count_clicks_last_7_days") == [(1, 1), (2, 0), (3, 0), (4, 1)]
