@@ -101,7 +101,10 @@ def abandoned_carts(
 
 
 def logged_sessions(events: DataFrame) -> DataFrame:
-    """One row per logged session id and user, since ids may be shared. Redelivered events count once."""
+    """One row per logged session id and user, since ids may be shared. Redelivered events count once.
+
+    Distinct products are gathered as a set, which the catalog bounds, because counting them would take another shuffle.
+    """
     opening = "min(struct(event_timestamp IS NULL, event_timestamp, event_id, device))"
     return (
         events.where("session_id <> ''")
@@ -110,7 +113,7 @@ def logged_sessions(events: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "count(*) AS event_count",
-                "count(DISTINCT product_id) AS product_count",
+                "CAST(size(collect_set(product_id)) AS BIGINT) AS product_count",
                 "count_if(event_type = 'purchase') AS purchase_count",
                 f"{opening}.event_timestamp AS started_at",
                 "max(event_timestamp) AS ended_at",
