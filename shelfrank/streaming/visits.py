@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.functions.expressions import exprs
 from shelfrank.functions.times import interval, time_slot
 from shelfrank.operators.append_new import append_new
-from shelfrank.sources.scratch import cached
 from shelfrank.sources.tables import Mark, Table
 from shelfrank.streaming.job import StreamJob
 from shelfrank.streaming.lateness import Punctuality
