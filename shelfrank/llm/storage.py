@@ -29,19 +29,32 @@ def open_file(address: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
-@contextmanager
-def published_file(address: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name, and give it its own once it is whole.
+def draft_of(address: str) -> str:
+    """An unused, hidden address beside a file's own. A lost task leaves nothing else behind."""
+    folder, name = posixpath.split(address)
+    return f"{folder}/.{name}.{uuid4().hex}"
+
 
-    A lost task leaves only a hidden draft, and a repeated task replaces its earlier file.
-    """
+def create_file(address: str) -> pa.NativeFile:
+    """Open a new file for writing."""
     file_system, path = _locate(address)
-    folder, name = posixpath.split(path)
-    draft = f"{folder}/.{name}.{uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+    file_system.create_dir(posixpath.dirname(path))
+    return file_system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
+
+
+def publish(draft: str, address: str) -> None:
+    """Give a finished draft its own name, unless an earlier attempt has done so already."""
+    (file_system, draft_path), (_, path) = _locate(draft), _locate(address)
+    if file_system.get_file_info(draft_path).is_file or not file_system.get_file_info(path).is_file:
+        file_system.move(draft_path, path)
+
+
+@contextmanager
+def published_file(address: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears only once it is whole. Every attempt of a task must write the same bytes."""
+    with create_file(draft := draft_of(address)) as stream:
         yield stream
-    file_system.move(draft, path)
+    publish(draft, address)
 
 
 def _locate(address: str) -> tuple[FileSystem, str]:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfrank.llm.batches import SLICE_BYTES, bounded_slices
 from shelfrank.llm.columns import attach, digest, or_empty
 from shelfrank.llm.record_chains import entered_splits, require_unbroken, verified_records
-from shelfrank.llm.storage import ByteRange, new_folder, open_file, published_file
+from shelfrank.llm.storage import ByteRange, create_file, draft_of, new_folder, open_file, publish
 from shelfrank.llm.warc_format import build_record, candidate_records, parse_record, payload_digest
 from shelfrank.operators.skew import lookup_join
 from shelfrank.sources import files
@@ -66,12 +66,12 @@ def write_warc(
         rows = (row for batch in bounded_slices(batches, "payload") for row in batch.to_pylist())
         for number, opening in zip(count(), rows):
             path, size = f"{folder}/{TaskContext.get().partitionId():07d}-{number:05d}.{suffix}", 0
-            with published_file(path) as stream:
+            with create_file(draft := draft_of(path)) as stream:
                 for page in chain([opening], rows):
                     size += stream.write(build_record(*_describe(page, folder, f"{path}#{size}", date), gzip_level))
                     if size >= archive_bytes:
                         break
-            yield pa.record_batch({"path": [path]})
+            yield pa.record_batch({"draft": [draft], "path": [path]})
 
     payload = or_empty(F.col("html")).cast("binary").alias("payload")
     payloads = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
@@ -79,7 +79,9 @@ def write_warc(
     by_payload = payloads.where(F.length("payload") >= min_revisit_bytes).groupBy(key.alias("payload_key"))
     repeated = by_payload.agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     with Workspace(spark) as work:
-        attach(payloads, key, work.store(repeated)).mapInArrow(write, "path string").count()
+        # Two attempts of a task may see its rows in different orders. Storing the list picks the drafts of one.
+        drafts = work.store(attach(payloads, key, work.store(repeated)).mapInArrow(write, "draft string, path string"))
+        drafts.foreach(lambda archive: publish(*archive))
     files.create_text(spark, f"{folder}/_SUCCESS", "")
 
 

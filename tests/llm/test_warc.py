@@ -7,6 +7,7 @@ import hashlib
 import pytest
 from pyspark.errors import PythonException
 
+from shelfrank.llm.storage import create_file, draft_of, publish
 from shelfrank.llm.warc import read_warc, with_originals, write_warc
 from shelfrank.llm.warc_format import build_record, candidate_records
 from tests.helpers import ordered, rows_of, table
@@ -67,6 +68,17 @@ def test_a_truncated_archive_fails_unless_told_otherwise(spark, tmp_path, gzip_l
     assert read_warc(spark, str(tmp_path), 2000, strict=False).count() == 8
 
 
+def test_an_attempt_that_is_not_committed_leaves_no_archive(spark, tmp_path):
+    address = f"file:{tmp_path}/0.warc"
+    lost, committed = draft_of(address), draft_of(address)
+    for draft, block in ((lost, b"lost"), (committed, b"committed")):
+        with create_file(draft) as stream:
+            stream.write(build_record({}, block, None))
+    for _ in range(2):
+        publish(committed, address)
+    assert rows_of(read_warc(spark, str(tmp_path)), "payload") == [(b"committed",)]
+
+
 def test_small_payloads_ties_null_ids_and_odd_urls(spark, tmp_path):
     long_url = "http://example.org/" + "é" * 40_000
     rows = [(1, None, "ab"), (2, long_url, "ab"), (None, "a b\r\nWARC-Type: x", "abc"), *[(3, "", "abc")] * 2]
