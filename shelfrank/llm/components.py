@@ -58,7 +58,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """The smallest node, ``root``, that each ``node`` reaches over links (``node``, ``other``); roots have no row.
 
     Large-star and small-star steps alternate (Kiveris et al., 2014) until only stars are left, which takes about
-    logarithmically many rounds. Neither step gathers a node's neighbours, and neither adds edges.
+    logarithmically many passes. Neither step gathers a node's neighbours, and neither adds edges.
     """
     edges = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS root").where("node != root")
     edges = work.store(edges.distinct())

@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A vector is rotated by three rounds of random signs and a fast Hadamard transform, and hashed to the nearest signed
+A vector is rotated by three passes of random signs and a fast Hadamard transform, and hashed to the nearest signed
 axis. A table's code joins several such hashes. Besides its own bucket, a vector probes those whose axes came closest.
 """
 
@@ -11,7 +11,7 @@ import numpy as np
 
 MIN_WIDTH = 64
 
-_ROUNDS = 3
+_PASSES = 3
 _CALIBRATION_PAIRS = 4000
 
 
@@ -54,7 +54,7 @@ class CrossPolytope:
         for done in range(0, self.bits, bits_per_hash):
             bits = min(bits_per_hash, self.bits - done)
             rotated = padded
-            for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, self.width, 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_PASSES, self.width, 1)):
                 rotated = hadamard(rotated * signs)
             vertices, penalties = _nearest_vertices(rotated[: 1 << (bits - 1)].T, self.n_probes)
             codes = (codes[:, :, None] << bits | vertices[:, None]).reshape(len(codes), -1)

@@ -80,7 +80,7 @@ def _exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def _entries(candidates: DataFrame, most_hops: int, work: Workspace) -> DataFrame:
-    """The offsets that exits lead to from the start of each file. Every round doubles the distance covered."""
+    """The offsets that exits lead to from the start of each file. Every step doubles the distance covered."""
     reached = candidates.where("start = 0").selectExpr("path", "0L AS offset")
     exits = candidates.selectExpr("path", "length", "inline(arrays_zip(offsets, exits)) AS (offset, target)")
     exits = exits.where("target < length").drop("length")
