@@ -13,7 +13,7 @@ MAX_BROADCAST_ROWS = 250_000
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " "), "")
 
 
 def word_count(text: Column) -> Column:

@@ -51,11 +51,16 @@ class QualityModel:
         # One literal, which Spark parses once while planning.
         weights = F.from_json(F.lit(json.dumps(self.weights, separators=(",", ":"))), "array<int>")
 
-        def mean_weight(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, bucket: so_far + weights[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1)) / _WEIGHT_UNIT
+        def weight(token: Column, following: Column) -> Column:
+            unigram, bigram = _buckets(token, following, self.params.buckets)
+            return weights[unigram] + weights[bigram]
 
-        return let(ngram_buckets(text, self.params.buckets), mean_weight)
+        def mean_weight(tokens: Column) -> Column:
+            per_token = F.zip_with(tokens, _following(tokens), weight)
+            total = F.aggregate(per_token, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+            return total / F.greatest(F.size(tokens), F.lit(1)) / (2 * _WEIGHT_UNIT)
+
+        return let(_tokens(text), mean_weight)
 
     def judge(self, documents: DataFrame) -> DataFrame:
         """Add the ``text_statistics``, ``log_ratio``, ``base_failed`` and ``kept`` to every row, without a shuffle.
@@ -83,8 +88,8 @@ def fit_quality_model(
     with Workspace(documents.sparkSession) as work:
         target = work.store(ids.withColumn("trusted", F.lit(True)))
         flagged = attach(documents.select("doc_id", "text"), F.col("doc_id"), target)
-        ngrams = flagged.select("trusted", F.explode(ngram_buckets(F.col("text"), params.buckets)).alias("bucket"))
-        counts = work.store(ngrams.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count("*").alias("raw")))
+        by_bucket = ngram_buckets(flagged, params.buckets).groupBy("bucket")
+        counts = work.store(by_bucket.agg(F.count("trusted").alias("target"), F.count("*").alias("raw")))
         target_share = counts.select(F.try_divide(F.sum("target"), F.sum("raw"))).first()[0] or 0.0
 
         def log_ratio(in_target: Column) -> Column:
@@ -98,13 +103,29 @@ def fit_quality_model(
     return QualityModel(params, tuple(weights.get(b, 0) for b in range(params.buckets)), typical - params.margin)
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every unigram and bigram of a text, case kept."""
+def ngram_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """In place of each ``text``, a row with the ``bucket`` of each of its n-grams.
+
+    Generators, unlike lambdas, stay in generated code, and an aggregate consumes their rows as they come.
+    """
+    tokens = F.col("tokens")
+    pairs = F.inline(F.arrays_zip(tokens, _following(tokens))).alias("token", "following")
+    paired = rows.withColumn("tokens", _tokens(F.col("text"))).select("*", pairs)
+    bucket = F.explode(F.array(*_buckets(F.col("token"), F.col("following"), buckets)))
+    return paired.select(*rows.drop("text").columns, bucket.alias("bucket"))
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
+
+
+def _following(tokens: Column) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
 
-    def both_orders(hashes: Column) -> Column:
-        return F.transform(F.concat(hashes, _pair_hashes(hashes, 1)), lambda each: F.pmod(each, F.lit(buckets)))
 
-    return let(_hashes(F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)), both_orders)
+def _buckets(token: Column, following: Column, count: int) -> list[Column]:
+    """The buckets of a token, case kept, and of its bigram with the next token or with the end of the text."""
+    return [F.pmod(F.xxhash64(token, *more), F.lit(count)) for more in ([], [or_empty(following)])]
 
 
 def text_statistics(text: Column, repeat_window: int) -> Column:
@@ -139,8 +160,8 @@ def _hashes(tokens: Column) -> Column:
 
 def _pair_hashes(hashes: Column, distance: int) -> Column:
     """A hash of each element with the one ``distance`` places later."""
-    count = F.greatest(F.size(hashes) - distance, F.lit(0))
-    return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, distance + 1, count), lambda a, b: F.xxhash64(a, b))
+    leading = F.slice(hashes, 1, F.greatest(F.size(hashes) - distance, F.lit(0)))
+    return F.transform(leading, lambda value, place: F.xxhash64(value, hashes[place + distance]))
 
 
 def _window_hashes(tokens: Column, width: int) -> Column:

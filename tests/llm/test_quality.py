@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -64,7 +65,9 @@ def test_prose_is_kept_whether_labelled_or_not_and_junk_goes(corpus, model):
 
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(corpus, model):
-    buckets = dict(corpus.select("doc_id", ngram_buckets(F.col("text"), model.params.buckets)).collect())
+    by_document = ngram_buckets(corpus, model.params.buckets).groupBy("doc_id")
+    buckets = dict(by_document.agg(F.collect_list("bucket")).collect())
+    assert len(buckets[0]) == 2 * len(re.findall(r"\w+|[^\w\s]+", CLEAN[0]))
     raw = Counter(bucket for each in buckets.values() for bucket in each)
     target = Counter(bucket for n in range(0, len(CLEAN), 2) for bucket in buckets[n])
     share = target.total() / raw.total()
@@ -80,7 +83,7 @@ def test_junk_at_the_end_of_a_long_text_counts(spark, model):
 def test_judging_needs_no_python_no_shuffle_and_one_pass_per_step(corpus, model):
     plan = plan_of(model.judge(corpus).where("kept"))
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
-    assert plan.count("regexp_extract_all") <= 3
+    assert (plan.count("regexp_extract_all"), plan.count("regexp_replace")) == (2, 1)
 
 
 def test_repeated_rows_and_clashing_columns(spark, model):
