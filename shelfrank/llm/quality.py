@@ -10,15 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.expressions import let
+from shelfrank.functions.expressions import exprs, let
 from shelfrank.llm.columns import WORD, attach, or_empty, with_fields, words
 from shelfrank.sources.scratch import Workspace
 
 SYMBOL = "[#*$%&|<>]"
 # Runs of letters and digits, and runs of other visible characters, so that markup counts apart from its words.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+"
-# Weights are whole thousandths of a nat, so that sums are exact and the same on every machine.
+# Weights are whole thousandths of a nat, so that a document's sum is exact and the same on every machine.
 _WEIGHT_UNIT = 1000
+_MAX_COPIED_TEXTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -81,15 +82,16 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams of all ``documents``, and of those whose ``doc_id`` is among the ``trusted``, in one pass.
 
-    The threshold lies ``margin`` below the mean score of trusted text that the model has not seen. Without any
-    trusted text all weights are 0, and only the basic rules reject.
+    Copies of a text share one count, or a good text would look like junk just for being copied often. The threshold
+    lies ``margin`` below the mean score of trusted text that the model has not seen. Without any trusted text all
+    weights are 0, and only the basic rules reject.
     """
     ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(params.max_trusted)
     with Workspace(documents.sparkSession) as work:
         target = work.store(ids.withColumn("trusted", F.lit(True)))
-        flagged = attach(documents.select("doc_id", "text"), F.col("doc_id"), target)
+        flagged = attach(_with_shares(documents.select("doc_id", "text"), work), F.col("doc_id"), target)
         by_bucket = ngram_buckets(flagged, params.buckets).groupBy("bucket")
-        counts = work.store(by_bucket.agg(F.count("trusted").alias("target"), F.count("*").alias("raw")))
+        counts = work.store(by_bucket.agg(*exprs("sum(IF(trusted, share, 0)) AS target", "sum(share) AS raw")))
         target_share = counts.select(F.try_divide(F.sum("target"), F.sum("raw"))).first()[0] or 0.0
 
         def log_ratio(in_target: Column) -> Column:
@@ -98,11 +100,19 @@ def fit_quality_model(
             return F.round(_WEIGHT_UNIT * F.log((in_target + params.smoothing) / (expected + params.smoothing)))
 
         weights = dict(counts.select("bucket", log_ratio(F.col("target")).cast("int")).collect())
-        unseen = F.sum(F.col("target") * log_ratio(F.col("target") - 1).cast("long"))
+        unseen = F.sum(F.col("target") * log_ratio(F.greatest(F.col("target") - 1, F.lit(0))))
         typical = counts.where("target > 0").select(unseen / F.sum("target") / _WEIGHT_UNIT).first()[0] or 0.0
     return QualityModel(params, tuple(weights.get(b, 0) for b in range(params.buckets)), typical - params.margin)
 
 
+def _with_shares(documents: DataFrame, work: Workspace) -> DataFrame:
+    """Add each row's ``share`` of its text. Copies too few to move a bucket are left out of the lookup."""
+    key = F.xxhash64("text")
+    noticeable = F.col("count") > max(documents.count() / _MAX_COPIED_TEXTS, 1)
+    copied = work.store(documents.groupBy(key.alias("text_hash")).count().where(noticeable))
+    return attach(documents, key, copied).selectExpr(*documents.columns, "1 / coalesce(count, 1) AS share")
+
+
 def ngram_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     """In place of each ``text``, a row with the ``bucket`` of each of its n-grams.
 

@@ -92,6 +92,13 @@ def test_repeated_rows_and_clashing_columns(spark, model):
     assert rows_of(fit_quality_model(rows, ids(spark, [1])).judge(rows), "log_ratio", "kept") == [(0, True)] * 2
 
 
+def test_a_good_text_is_not_rejected_for_making_up_a_third_of_the_corpus(spark):
+    texts = [*CLEAN, *[prose("copied", 200)] * 90]
+    flooded = documents(spark, enumerate(texts + JUNK))
+    fitted = fit_quality_model(flooded, ids(spark, range(0, len(CLEAN), 2)))
+    assert rows_of(fitted.judge(flooded).where("kept"), "doc_id") == list(zip(range(len(texts))))
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     clean = documents(spark, enumerate(CLEAN))
     fitted = fit_quality_model(clean, clean, QualityParams(max_trusted=30))
