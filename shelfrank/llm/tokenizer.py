@@ -2,22 +2,22 @@
 
 import json
 import os
-import string
-from itertools import chain, repeat
+import re
+from itertools import chain, compress, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from shelfrank.llm.batches import binary_array, bounds_of, text_bytes
 
 # How token ids are held in binary columns.
 TOKEN = np.dtype("<u4")
 
-CACHED_WORDS = 700_000
-CACHED_BYTES = 16 << 20
+CACHED_WORDS = 1_250_000
+CACHED_IDS = 10_000_000
 
 # Settings under which no token reaches from a word into the white space or the sentence mark that follows it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -33,8 +33,12 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-# A word ends inside this string, so no word contains it.
-_SEPARATOR = "\x01 \x02"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+# U+180E was white space in older versions of Unicode.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "\u180e"
+# A word of its own that can follow any joinable word, and how byte-level vocabularies spell its last byte.
+_SEPARATOR, _SEPARATOR_SPELLING = " \x01", "\u0101"
+_JOINABLE = re.compile(f"[ \n][^\x01]*[^\x01{_WHITE_SPACE}]")
 _WORDS_PER_CALL = 500
 
 
@@ -74,10 +78,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.wordwise = _treats_words_independently(json.loads(definition))
-        if self.wordwise:
-            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-            self._forget()
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False)
+        knows_separator = any(_SEPARATOR_SPELLING in token for token in self._separator.tokens[-1:])
+        self.wordwise = knows_separator and _treats_words_independently(json.loads(definition))
+        self._slots: dict[bytes, int] = {}
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._reused = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each."""
@@ -91,32 +97,40 @@ class Encoder:
         bounds = encoded.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         return encoded.values.to_numpy(), bounds
 
-    def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-        self._cached_bytes = 0
-
     def _slots_of(self, distinct_words: pa.Array) -> np.ndarray:
         """Where each word's ids are in the cache, after adding the words that it lacks."""
-        if len(self._slots) > CACHED_WORDS or self._cached_bytes > CACHED_BYTES:
-            self._forget()
+        while len(self._ids) > CACHED_WORDS or len(self._ids.values) > CACHED_IDS:
+            self._evict()
         words = distinct_words.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
+        self._reused[slots[slots >= 0]] = True
         if new := words[slots < 0].tolist():
             new_slots = range(len(self._ids), len(self._ids) + len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+            self._ids = pa.concat_arrays([self._ids, self._encode_words([word.decode() for word in new])])
             self._slots.update(zip(new, new_slots))
-            self._cached_bytes += sum(map(len, new))
+            self._reused = np.pad(self._reused, (0, len(new)))
             slots[slots < 0] = np.arange(new_slots.start, new_slots.stop)
         return slots
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        """Encode many words per call, since a call costs more than a word."""
-        separator = _SEPARATOR.encode()
-        groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        ids, _ = self._ask([(separator.join(group) + separator).decode() for group in groups])
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+    def _evict(self) -> None:
+        """Keep only the words that were asked for again since the last eviction."""
+        self._slots = {word: slot for slot, word in enumerate(compress(self._slots, self._reused.tolist()))}
+        self._ids = self._ids.filter(self._reused)
+        self._reused = np.zeros(len(self._ids), bool)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Encode most words many per call, since a call costs more than a word."""
+        joinable = np.fromiter(map(_JOINABLE.fullmatch, words), bool, len(words))
+        joined = list(compress(words, joinable))
+        groups = (joined[first : first + _WORDS_PER_CALL] for first in range(0, len(joined), _WORDS_PER_CALL))
+        ids, _ = self._ask([_SEPARATOR.join(group) + _SEPARATOR for group in groups])
+        width = len(self._separator)
+        ends = np.flatnonzero(ids == self._separator.ids[-1]) + 1 - width
+        bounds = np.append(0, ends - width * np.arange(len(ends)))
+        together = pa.LargeListArray.from_arrays(bounds, np.delete(ids, ends[:, None] + np.arange(width)))
+        ids, bounds = self._ask(list(compress(words, ~joinable)))
+        encoded = pa.concat_arrays([together, pa.LargeListArray.from_arrays(bounds, ids)])
+        return encoded.take(np.where(joinable, np.cumsum(joinable), len(joined) + np.cumsum(~joinable)) - 1)
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
@@ -125,22 +139,22 @@ class Encoder:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut where a blank or line end follows a visible character, and where ``.`` or ``,`` follows A-Z or a-z."""
+    """Cut where a blank or line end follows a visible character, and where ``.`` or ``,`` follows a Latin-1 letter."""
     blank = (data == ord(" ")) | (data == ord("\n"))
     places = np.flatnonzero(blank | (data == ord(".")) | (data == ord(",")))
-    last, before_last = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
-    # Every white-space character beyond ASCII has one of these as its last byte but one.
-    maybe_space = _among(last, string.whitespace.encode()) | (last > 127) & _among(before_last, b"\x80\x81\x9a\xa0\xc2")
+    ending = data.take(places - 2, mode="clip").astype(np.intp) << 8 | data.take(places - 1, mode="clip")
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[places] = np.where(blank[places], ~maybe_space, _among(last, string.ascii_letters.encode()))
+    cuts[places] = np.where(blank[places], ~_endings(_WHITE_SPACE).take(ending), _endings(_LETTERS).take(ending))
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 
 
-def _among(data: np.ndarray, members: bytes) -> np.ndarray:
-    table = np.zeros(256, bool)
-    table[list(members)] = True
-    return table.take(data)
+def _endings(characters: str) -> np.ndarray:
+    """For every pair of bytes, whether UTF-8 text that ends with it may end with one of the characters."""
+    table = np.zeros((256, 256), bool)
+    for *leading, last in map(str.encode, characters):
+        table[leading[-1] if leading else ..., last] = True
+    return table.ravel()
 
 
 def _treats_words_independently(settings: dict) -> bool:
@@ -150,7 +164,7 @@ def _treats_words_independently(settings: dict) -> bool:
 
     def stays_whole(token: dict) -> bool:
         reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not reaches_out and not any(mark.isspace() or mark in ".,\x01\x02" for mark in token["content"])
+        return not reaches_out and not any(mark.isspace() or mark in ".,\x01" for mark in token["content"])
 
     return (
         steps(settings["pre_tokenizer"], "pretokenizers") in _WORDWISE_SPLITTERS

@@ -17,7 +17,7 @@ from shelfrank.llm.tokenizer import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose
 
 WHITE_SPACE = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
-PIECES = [*WHITE_SPACE, *" \n.,'sΣİé7\u0301\u180e\x01\x02", "'ll", "Word", "<|endoftext|>", "\x01 \x02"]
+PIECES = [*WHITE_SPACE, *" \n.,'sΣİé7\u0301\u180e\x01\x02", "'ll", "Word", "<|endoftext|>", " \x01", "×", "ß"]
 texts = st.lists(st.sampled_from([" ", "\n", "a", "."]) | st.sampled_from(PIECES) | st.text(max_size=3)).map("".join)
 
 each_tokenizer = pytest.mark.parametrize("name", [recipe.RECORD_TOKENIZER, recipe.SEQUENCE_TOKENIZER])
@@ -52,7 +52,12 @@ def test_every_kind_of_white_space_before_a_blank(name):
 
 
 @each_tokenizer
-def test_a_full_cache_starts_over(name, monkeypatch):
+def test_every_early_character_before_a_full_stop(name):
+    assert_same_ids(*both_encoders(name), [f"a {chr(point)}. b" for point in range(0x800)])
+
+
+@each_tokenizer
+def test_a_full_cache_makes_room(name, monkeypatch):
     monkeypatch.setattr("shelfrank.llm.tokenizer.CACHED_WORDS", 50)
     for seed in range(4):
         assert_same_ids(*both_encoders(name), [prose(seed, 2000), *ODD_TEXTS])
