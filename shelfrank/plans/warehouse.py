@@ -79,6 +79,10 @@ def build_models(source: Namespace, target: Namespace, as_of: datetime, build: s
     def enrich(raw_events: DataFrame) -> DataFrame:
         return marts.with_event_date(marts.fact_events(staging.EVENTS.select(raw_events), products))
 
+    def update_keyless_mart() -> None:
+        _follow(target, "fact_events", target, "user_product_interactions", marts.keyless, build)
+        target.publish("user_product_interactions")
+
     with JobPool(target.spark) as pool:
         checks = [
             pool.submit(require_unique, users, "user_id", "the accounts"),
@@ -91,10 +95,10 @@ def build_models(source: Namespace, target: Namespace, as_of: datetime, build: s
         views = pool.submit(create_staging_views, source, target.open())
         dimension = pool.submit(store, "dim_users", marts.dim_users(users, events))
         fact = _follow(source, "events", target, "fact_events", enrich, build, labels, by="event_date")
-        keyless = pool.submit(_follow, target, "fact_events", target, "user_product_interactions", marts.keyless, build)
+        others = [views, pool.submit(target.publish, "fact_events"), pool.submit(update_keyless_mart)]
         store("mart_user_features", user_features(fact, dimension.result(), as_of))
-        keyless.result()
-        views.result()
+        for job in others:
+            job.result()
 
 
 def _follow(
@@ -115,6 +119,5 @@ def _follow(
         if last["version"] < note["version"]:
             table.append(derive(upstream.written_since(last["version"])), note=note, by=by)
     elif last.get("build") != build:
-        table.replace(derive(upstream.read() if upstream.exists() else source.read(input_name)), note, by=by)
-    target.publish(name)
+        return table.replace(derive(upstream.read() if upstream.exists() else source.read(input_name)), note, by=by)
     return table.read()
