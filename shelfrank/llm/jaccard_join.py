@@ -2,16 +2,11 @@
 
 1. Documents with equal sets become one node.
 2. Nodes that share a PartEnum signature are candidates. No similar pair can fail to share one.
-3. Candidates are put in blocks of bounded size, with those that share signatures in the same block where possible.
-4. A task verifies one block against itself, or against the members of another that share a signature with it. So a
-   text travels once per block that it meets, not once per signature or partner, and pairs never become rows.
-5. The tasks' links are merged into connected components.
+3. Candidates are verified exactly, block by block (see ``jaccard_blocks``).
+4. The tasks' links are merged into connected components.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,49 +15,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfrank.llm.batches import bounded_slices, runs
+from shelfrank.llm.batches import bounded_slices
 from shelfrank.llm.columns import attach, digest, or_empty
-from shelfrank.llm.components import LinkSummary, duplicate_groups
+from shelfrank.llm.components import duplicate_groups
+from shelfrank.llm.jaccard_blocks import JaccardParams, Verifier
 from shelfrank.llm.part_enum import PartEnum
-from shelfrank.llm.shingles import intersection_sizes, shingle_sets
+from shelfrank.llm.shingles import shingle_sets
 from shelfrank.operators import skew
 from shelfrank.sources.scratch import Workspace, materialize
 
 # A shingle counts as common where this many different sets of one batch hold it.
 _COMMON_IN_BATCH = 3
-# What a text weighs in a block beyond its bytes, which bounds the number of texts too.
-_TEXT_OVERHEAD_BYTES = 512
-_SETS_PER_PRODUCT = 1024
 
 
-@dataclass(frozen=True)
-class JaccardParams:
-    """Only ``shingle_words`` and ``threshold`` affect the result. The others bound a task and a broadcast."""
+def jaccard_classes(
+    documents: DataFrame, params: JaccardParams = JaccardParams(), count_links: bool = False
+) -> DataFrame:
+    """For every row its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
-    shingle_words: int = 5
-    threshold: Fraction = Fraction(80, 100)
-    block_bytes: int = 4 << 20
-    max_common_shingles: int = 1 << 20
-
-    def __post_init__(self):
-        if not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must be a Fraction above 0 and at most 1")
-
-
-def jaccard_classes(documents: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
-    """For every row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
-
-    Two rows link if the similarity of their sets (see ``shingle_sets``) is the threshold or more. ``component_id`` is
-    the smallest ``doc_id`` reachable by links, and ``n_links`` counts the other rows linked directly. A text that is
+    Two rows link if the similarity of their sets (see ``shingle_sets``) is the threshold or more. A text that is
     null or has no words links with nothing. Repeated rows link with each other, rows that merely share an id do
     not, and a null id is never the smallest. Other columns are ignored, and an empty table gives no rows.
+
+    ``count_links`` adds ``n_links``, the other rows linked directly. That takes a look at every candidate pair, also
+    within a group of near copies that is known to be connected.
     """
-    return _classified(documents, params).select("doc_id", "n_shingles", "component_id", "n_links")
+    classified = _classified(documents, params, count_links)
+    return classified.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(documents: DataFrame, params: JaccardParams = JaccardParams()) -> DataFrame:
     """Keep exactly one row of each class of ``jaccard_classes``, with all its columns: that with the smallest id."""
-    linked = _classified(documents, params).where("n_links > 0")
+    linked = _classified(documents, params, count_links=False).where("n_links > 0")
     alone = attach(documents, _row_key(), linked.select("row_key"), "anti")
     leaders = attach(documents, _row_key(), linked.where("leads").select("row_key"), "semi")
     once_each = leaders.groupBy(_row_key()).agg(F.first(F.struct("*")).alias("row")).select("row.*")
@@ -74,7 +58,7 @@ def _row_key() -> Column:
     return digest(F.concat(or_empty(F.col("doc_id")), F.lit(" "), or_empty(F.col("text"))))
 
 
-def _classified(documents: DataFrame, params: JaccardParams) -> DataFrame:
+def _classified(documents: DataFrame, params: JaccardParams, count_links: bool) -> DataFrame:
     texts = documents.selectExpr("CAST(doc_id AS long)", "CAST(text AS string)")
     with Workspace(documents.sparkSession) as work:
         profiles = work.store(_profiles(texts, params))
@@ -83,8 +67,10 @@ def _classified(documents: DataFrame, params: JaccardParams) -> DataFrame:
         sample = _signatures(texts.sample(skew.SAMPLED_SHARE, seed=0), common, params)
         hot = skew.hot_keys_of_sample(["signature"], sample)
         shared = work.store(_shared(_signatures(texts, common, params), hot))
-        candidates = _in_blocks(nodes, shared, params, work)
-        summaries = work.store(_verified(texts, candidates, _meetings(candidates, shared, hot), params))
+        candidates = work.store(nodes.join(shared.groupBy("set_hash").agg(F.min("anchor").alias("anchor")), "set_hash"))
+        wanted = attach(texts, _row_key(), candidates.select("row_key", "node"), "inner").drop("doc_id")
+        verifier = Verifier(candidates, wanted.dropDuplicates(["node"]), shared, hot, params, work)
+        summaries = verifier.every_link() if count_links else verifier.spanning_links()
         groups = duplicate_groups(nodes, summaries, work).selectExpr(
             "struct(set_hash, set_check) AS set_key", "n_links", "component_id", "IF(leads, row_key, NULL) AS leader"
         )
@@ -170,63 +156,13 @@ def _signatures(texts: DataFrame, common: Broadcast, params: JaccardParams) -> D
 def _shared(signatures: DataFrame, hot: skew.HotKeys) -> DataFrame:
     """The rows of signatures that several sets hold, each with an ``anchor`` that all its holders agree on.
 
-    A hot signature is taken as shared and is its own anchor, so its rows need not meet in one task.
+    The anchor is the lowest ``set_hash``, so it tends to be lower the more holders there are. A hot signature is taken
+    as shared and gives a still lower anchor by itself, so its rows need not meet in one task.
     """
     is_hot = F.expr(hot.condition)
     salted = signatures.withColumn("salt", F.when(is_hot, F.spark_partition_id()).otherwise(-1))
     bucket = Window.partitionBy("signature", "salt")
     spanned = salted.withColumns({"low": F.min("set_hash").over(bucket), "high": F.max("set_hash").over(bucket)})
     shared = spanned.where("salt >= 0 OR low != high")
-    return shared.selectExpr("signature", "set_hash", "IF(salt >= 0, signature, low) AS anchor")
-
-
-def _in_blocks(nodes: DataFrame, shared: DataFrame, params: JaccardParams, work: Workspace) -> DataFrame:
-    """The candidates, stored with a ``block``: one per lowest anchor, or several where its texts are too many."""
-    anchored = work.store(nodes.join(shared.groupBy("set_hash").agg(F.min("anchor").alias("anchor")), "set_hash"))
-    needed = F.expr(f"ceil(sum(n_bytes + {_TEXT_OVERHEAD_BYTES}L) / {params.block_bytes}) AS n_blocks")
-    crowded = work.store(anchored.groupBy("anchor").agg(needed).where("n_blocks > 1"))
-    block = "xxhash64(anchor, pmod(set_hash, coalesce(n_blocks, 1))) AS block"
-    placed = attach(anchored, F.col("anchor"), crowded).selectExpr("row_key", "set_hash", "node", "copies", block)
-    return work.store(placed)
-
-
-def _meetings(candidates: DataFrame, shared: DataFrame, hot: skew.HotKeys) -> DataFrame:
-    """For each ``set_hash`` every ``partner`` block that holds one of its signatures, its own block included."""
-    placed = attach(shared, F.col("set_hash"), candidates.selectExpr("set_hash", "block AS partner"))
-    blocks = placed.select("signature", "partner").distinct()
-    holders = shared.select("signature", "set_hash")
-    met = skew.lookup_join(holders.distinct() if hot else holders, blocks, ["signature"], "inner", hot)
-    return met.select("set_hash", "partner").distinct()
-
-
-def _verified(texts: DataFrame, candidates: DataFrame, meetings: DataFrame, params: JaccardParams) -> DataFrame:
-    """The link summaries of all pairs of blocks that meet. A pair of nodes is in at most one of them."""
-
-    def verify(blocks: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        return _links_among(members.sort_by("node"), blocks[0] == blocks[1], params)
-
-    members = attach(texts, _row_key(), candidates, "inner").drop("doc_id").dropDuplicates(["set_hash", "node"])
-    dealt = members.join(meetings, "set_hash").selectExpr(
-        "least(block, partner) AS one", "greatest(block, partner) AS other", "block", "node", "copies", "text"
-    )
-    return dealt.groupBy("one", "other").applyInArrow(verify, LinkSummary.SCHEMA)
-
-
-def _links_among(members: pa.Table, within_block: bool, params: JaccardParams) -> pa.Table:
-    """Compare the members of one block with each other, or else those of two blocks across."""
-    sets = shingle_sets(members["text"].combine_chunks(), params.shingle_words)
-    sizes = np.array([len(each) for each in sets])
-    summary = LinkSummary(members["node"].to_numpy(), members["copies"].to_numpy())
-
-    def chunks(chosen: np.ndarray) -> list[np.ndarray]:
-        places = np.flatnonzero(chosen)
-        return [places[first:end] for first, end in runs(np.arange(len(places)) // _SETS_PER_PRODUCT)]
-
-    blocks = members["block"].to_numpy()
-    ours, theirs = chunks(blocks == blocks[0]), chunks(blocks != blocks[0])
-    for left, right in [*zip(ours, ours), *combinations(ours, 2)] if within_block else product(ours, theirs):
-        common = intersection_sizes([sets[i] for i in left], None if left is right else [sets[i] for i in right])
-        union = sizes[left, None] + sizes[right] - common
-        first, second = np.nonzero(common * params.threshold.denominator >= union * params.threshold.numerator)
-        summary.add(left[first], right[second])
-    return summary.table()
+    anchor = f"IF(salt >= 0, {-(2**63)}L + shiftrightunsigned(signature, 40), low) AS anchor"
+    return shared.selectExpr("signature", "set_hash", anchor)

@@ -79,7 +79,7 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of near duplicates, and its number of links."""
+    """Every document's number of shingles and its class of near duplicates."""
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 

@@ -10,7 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm.jaccard_join import JaccardParams, drop_near_duplicates, jaccard_classes
+from shelfrank.llm import jaccard_blocks
+from shelfrank.llm.jaccard_blocks import JaccardParams
+from shelfrank.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from shelfrank.llm.part_enum import PartEnum
 from shelfrank.llm.shingles import shingle_sets
 from tests.helpers import ordered, rows_of
@@ -79,16 +81,26 @@ def test_hashed_sets_have_the_sizes_and_overlaps_of_the_real_ones(texts):
 
 def test_classes_equal_those_of_all_pairs(spark):
     rows = with_clashing_columns(documents(spark, corpus()), "n_shingles", "row_key", "node", "signature")
-    assert rows_of(jaccard_classes(rows)) == all_pairs(corpus())
+    assert rows_of(jaccard_classes(rows, count_links=True)) == all_pairs(corpus())
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)], ids=str)
-def test_splitting_large_groups_changes_nothing(spark, like_a_large_corpus, monkeypatch, threshold):
-    monkeypatch.setattr("shelfrank.llm.jaccard_join._SETS_PER_PRODUCT", 7)
+@pytest.mark.parametrize("threshold, count_links", [(Fraction(4, 5), False), (Fraction(1, 2), True)], ids=str)
+def test_splitting_large_groups_changes_nothing(spark, like_a_large_corpus, monkeypatch, threshold, count_links):
+    monkeypatch.setattr("shelfrank.llm.jaccard_blocks._SETS_PER_PRODUCT", 7)
     monkeypatch.setattr("shelfrank.llm.shingles._MATRIX_CELLS", 2000)
     monkeypatch.setattr("shelfrank.operators.skew.shuffle_partitions", lambda spark: 200)
-    params = JaccardParams(threshold=threshold, block_bytes=20_000)
-    assert rows_of(jaccard_classes(documents(spark, corpus()).repartition(3), params)) == all_pairs(corpus(), threshold)
+    params = JaccardParams(threshold=threshold, block_bytes=15_000)
+    found = jaccard_classes(documents(spark, corpus()).repartition(3), params, count_links)
+    assert rows_of(found) == [row[: len(found.columns)] for row in all_pairs(corpus(), threshold)]
+
+
+def test_the_work_on_a_group_of_near_copies_is_linear(spark, monkeypatch):
+    compared, links_among = spark.sparkContext.accumulator(0), jaccard_blocks._links_among
+    monkeypatch.setattr(jaccard_blocks, "_links_among", lambda *a: compared.add(len(a[0])) or links_among(*a))
+    rows = documents(spark, [(n, edited(prose(0, 200), n, 1)) for n in range(1000)])
+    found = jaccard_classes(rows, JaccardParams(block_bytes=40_000))
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 1000)]
+    assert 1000 < compared.value < 6 * 1000
 
 
 def test_one_whole_row_of_each_class_stays(spark, at_either_scale):

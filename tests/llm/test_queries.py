@@ -54,7 +54,7 @@ def test_quality_verdicts_agree_with_the_labels(results, tables):
 
 def test_near_duplicates_equal_those_of_all_pairs(results, tables):
     expected = all_pairs(list(zip(tables["documents"].doc_id, tables["documents"].text)))
-    assert sorted(results["jaccard_join"].itertuples(index=False, name=None)) == expected
+    assert sorted(results["jaccard_join"].itertuples(index=False, name=None)) == [row[:3] for row in expected]
 
 
 def test_counted_and_packed_tokens_agree(results, tables, encode):
