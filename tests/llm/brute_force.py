@@ -1,7 +1,13 @@
 """Classes of linked rows, straight from the definition."""
 
+import string
+from fractions import Fraction
+
 import numpy as np
 
+from tests.helpers import ordered
+from tests.llm.corpus import words_of
+
 
 def classes(ids: list, linked: np.ndarray) -> list[tuple]:
     """Each row's number of links and the smallest id that it reaches, from the matrix of all links."""
@@ -10,3 +16,18 @@ def classes(ids: list, linked: np.ndarray) -> list[tuple]:
         reach = reach.astype(np.float32) @ reach > 0
     smallest = [min((ids[n] for n in np.flatnonzero(row) if ids[n] is not None), default=None) for row in reach]
     return list(zip((linked.sum(axis=1) - linked.diagonal()).tolist(), smallest))
+
+
+def shingles_of(text: str | None) -> set:
+    words = words_of((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+
+
+def all_pairs(rows: list[tuple], threshold: Fraction = Fraction(4, 5)) -> list[tuple]:
+    """The doc_id, number of shingles, class and number of links of each (doc_id, text)."""
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles_of(text) for _, text in rows]
+    shared = np.array([[len(a & b) for b in sets] for a in sets])
+    union = shared.diagonal()[:, None] + shared.diagonal() - shared
+    linked = (shared > 0) & (shared * threshold.denominator >= union * threshold.numerator)
+    found = zip(ids, sets, classes(ids, linked))
+    return ordered((doc_id, len(shingles), smallest, n_links) for doc_id, shingles, (n_links, smallest) in found)

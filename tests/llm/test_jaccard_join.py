@@ -1,6 +1,5 @@
 """The Jaccard join equals a comparison of all pairs, and its signatures are both complete and selective."""
 
-import string
 from collections import Counter
 from fractions import Fraction
 
@@ -15,27 +14,13 @@ from shelfrank.llm.jaccard_blocks import JaccardParams
 from shelfrank.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from shelfrank.llm.part_enum import PartEnum
 from shelfrank.llm.shingles import shingle_sets
-from tests.helpers import ordered, rows_of
-from tests.llm.brute_force import classes
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
+from tests.helpers import rows_of
+from tests.llm.brute_force import all_pairs, shingles_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 NO_SHINGLES = np.zeros(0, np.uint64)
 
 
-def shingles_of(text: str | None) -> set:
-    words = words_of((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
-
-
-def all_pairs(rows: list[tuple], threshold: Fraction = Fraction(4, 5)) -> list[tuple]:
-    ids, sets = [doc_id for doc_id, _ in rows], [shingles_of(text) for _, text in rows]
-    shared = np.array([[len(a & b) for b in sets] for a in sets])
-    union = shared.diagonal()[:, None] + shared.diagonal() - shared
-    linked = (shared > 0) & (shared * threshold.denominator >= union * threshold.numerator)
-    found = zip(ids, sets, classes(ids, linked))
-    return ordered((doc_id, len(shingles), smallest, n_links) for doc_id, shingles, (n_links, smallest) in found)
-
-
 def corpus() -> list[tuple]:
     numbered, base, passage = [f"w{n}" for n in range(400)], prose("base", 120), prose("passage", 60)
     texts = [

@@ -13,8 +13,8 @@ from shelfrank.llm.recipe import read_table
 from shelfrank.session import JobPool
 from shelfrank.sources.scratch import materialize
 from tests.helpers import rows_of, table
+from tests.llm.brute_force import all_pairs
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, edited, prose, with_clashing_columns, words_of
-from tests.llm.test_jaccard_join import all_pairs
 
 
 @pytest.fixture(scope="module")
