@@ -103,7 +103,9 @@ class Table:
         self._commit(self._current(), self._new_part(rows, note, by), rows.schema, None)
         return self.read()
 
-    def append(self, rows: DataFrame, mark: Mark | None = None, *, note: dict | None = None, by: str | None = None):
+    def append(
+        self, rows: DataFrame, mark: Mark | None = None, *, note: dict | None = None, by: str | None = None
+    ) -> None:
         """Add ``rows`` as a new part."""
         current = self._current()
         if not current.has(mark):
@@ -123,6 +125,7 @@ class Table:
         self._commit(current, kept | added, rows.schema, mark)
 
     def _new_part(self, rows: DataFrame, note: dict | None, by: str | None) -> dict[str, dict]:
+        """Write a part. Without rows a partitioned write leaves no file, so a plain one then carries the schema."""
         if by and self._partitions_in(part := self._write(rows, [by])):
             return {part: {**(note or {}), _PARTITIONED_BY: by}}
         return {self._write(rows): note or {}}
