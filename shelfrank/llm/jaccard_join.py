@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfrank.llm.batches import bounded_slices
+from shelfrank.llm.batches import bounded_slices, limit_batch_bytes
 from shelfrank.llm.columns import attach, digest, or_empty
 from shelfrank.llm.components import duplicate_groups
 from shelfrank.llm.jaccard_blocks import JaccardParams, Verifier
@@ -59,6 +59,7 @@ def _row_key() -> Column:
 
 
 def _classified(documents: DataFrame, params: JaccardParams, count_links: bool) -> DataFrame:
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.selectExpr("CAST(doc_id AS long)", "CAST(text AS string)")
     with Workspace(documents.sparkSession) as work:
         profiles = work.store(_profiles(texts, params))

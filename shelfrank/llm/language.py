@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.batches import bounded_slices, limit_batch_bytes
 from shelfrank.llm.columns import with_fields
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.sources.scratch import Workspace
@@ -101,6 +102,7 @@ class LanguageModel:
         still names its nearest language, and ties go to the first by name. A model that learned nothing says
         ``und`` but has no distance to reject by. Rows and other columns stay; those of these names are replaced.
         """
+        limit_batch_bytes(documents.sparkSession)
         params, languages, spreads = self.params, self.languages, self.spreads
         weights = documents.sparkSession.sparkContext.broadcast((self.idf, self.centroids))
 
@@ -125,6 +127,7 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame, params: LanguageParams = LanguageParams()) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are skipped, and copies count once."""
+    limit_batch_bytes(labelled.sparkSession)
     with Workspace(labelled.sparkSession) as work:
         examples = work.store(_counted(_sample(labelled, params), params))
         frequencies = np.zeros(1 << params.feature_bits)
@@ -157,11 +160,11 @@ def _sample(labelled: DataFrame, params: LanguageParams) -> DataFrame:
 def _counted(sample: DataFrame, params: LanguageParams) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = NgramCounter(params)
-        for batch in filter(len, batches):
-            features, counts = map(pa.array, zip(*(counter.count(text.as_py()) for text in batch["text"])))
+        for batch in bounded_slices(batches):
+            features, counts = map(pa.array, zip(*(np.int32(counter.count(text.as_py())) for text in batch["text"])))
             yield batch.select(["lang", "place"]).append_column("features", features).append_column("counts", counts)
 
-    return sample.mapInArrow(count, "lang string, place int, features array<long>, counts array<long>")
+    return sample.mapInArrow(count, "lang string, place int, features array<int>, counts array<int>")
 
 
 def _unit_vector(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
