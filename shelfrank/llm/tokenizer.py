@@ -3,21 +3,21 @@
 import json
 import os
 import re
-from itertools import chain, compress, repeat
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfrank.llm.batches import binary_array, bounds_of, text_bytes
+from shelfrank.llm.batches import binary_array, bounds_of, limit_batch_bytes, text_bytes
 
 # How token ids are held in binary columns.
 TOKEN = np.dtype("<u4")
 
-CACHED_WORDS = 1_250_000
-CACHED_IDS = 10_000_000
+CACHE_BYTES = 40 << 20
 
 # Settings under which no token reaches from a word into the white space or the sentence mark that follows it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,6 +51,7 @@ class SharedTokenizer:
     """A tokenizer file, sent once to each executor. Its encoder lives as long as the Python worker."""
 
     def __init__(self, spark: SparkSession, path: str):
+        limit_batch_bytes(spark)
         definition = Path(path).read_text(encoding="utf-8")
         self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
         self._shared = spark.sparkContext.broadcast({"definition": definition})
@@ -81,7 +82,7 @@ class Encoder:
         self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False)
         knows_separator = any(_SEPARATOR_SPELLING in token for token in self._separator.tokens[-1:])
         self.wordwise = knows_separator and _treats_words_independently(json.loads(definition))
-        self._slots: dict[bytes, int] = {}
+        self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
         self._reused = np.zeros(0, bool)
 
@@ -99,27 +100,27 @@ class Encoder:
 
     def _slots_of(self, distinct_words: pa.Array) -> np.ndarray:
         """Where each word's ids are in the cache, after adding the words that it lacks."""
-        while len(self._ids) > CACHED_WORDS or len(self._ids.values) > CACHED_IDS:
+        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._evict()
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        self._reused[slots[slots >= 0]] = True
-        if new := words[slots < 0].tolist():
-            new_slots = range(len(self._ids), len(self._ids) + len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode_words([word.decode() for word in new])])
-            self._slots.update(zip(new, new_slots))
-            self._reused = np.pad(self._reused, (0, len(new)))
-            slots[slots < 0] = np.arange(new_slots.start, new_slots.stop)
+        places = pc.index_in(self._words, distinct_words)
+        known = pc.indices_nonzero(places.is_valid()).to_numpy()
+        slots = np.full(len(distinct_words), -1)
+        slots[places.drop_null().to_numpy()], self._reused[known] = known, True
+        new = distinct_words.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.cast(pa.string()))])
+        self._words = pa.concat_arrays([self._words, new])
+        self._reused = np.pad(self._reused, (0, len(new)))
         return slots
 
     def _evict(self) -> None:
         """Keep only the words that were asked for again since the last eviction."""
-        self._slots = {word: slot for slot, word in enumerate(compress(self._slots, self._reused.tolist()))}
-        self._ids = self._ids.filter(self._reused)
-        self._reused = np.zeros(len(self._ids), bool)
+        self._words, self._ids = self._words.filter(self._reused), self._ids.filter(self._reused)
+        self._reused = np.zeros(len(self._words), bool)
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
+    def _encode_words(self, texts: pa.Array) -> pa.Array:
         """Encode most words many per call, since a call costs more than a word."""
+        words = texts.to_numpy(zero_copy_only=False)
         joinable = np.fromiter(map(_JOINABLE.fullmatch, words), bool, len(words))
         joined = list(compress(words, joinable))
         groups = (joined[first : first + _WORDS_PER_CALL] for first in range(0, len(joined), _WORDS_PER_CALL))

@@ -58,7 +58,7 @@ def test_every_early_character_before_a_full_stop(name):
 
 @each_tokenizer
 def test_a_full_cache_makes_room(name, monkeypatch):
-    monkeypatch.setattr("shelfrank.llm.tokenizer.CACHED_WORDS", 50)
+    monkeypatch.setattr("shelfrank.llm.tokenizer.CACHE_BYTES", 20_000)
     for seed in range(4):
         assert_same_ids(*both_encoders(name), [prose(seed, 2000), *ODD_TEXTS])
 
