@@ -134,8 +134,12 @@ def _following(tokens: Column) -> Column:
 
 
 def _buckets(token: Column, following: Column, count: int) -> list[Column]:
-    """The buckets of a token, case kept, and of its bigram with the next token or with the end of the text."""
-    return [F.pmod(F.xxhash64(token, *more), F.lit(count)) for more in ([], [or_empty(following)])]
+    """The buckets of a token, case kept, and of its bigram with the next token or with the end of the text.
+
+    All doubled tokens share the first bucket. Each of them alone is too rare to show that stuttering is junk.
+    """
+    unigram, bigram = (F.pmod(F.xxhash64(token, *more), F.lit(count)) for more in ([], [or_empty(following)]))
+    return [unigram, F.when(token == following, 0).otherwise(bigram)]
 
 
 def text_statistics(text: Column, repeat_window: int) -> Column:

@@ -99,6 +99,16 @@ def test_a_good_text_is_not_rejected_for_making_up_a_third_of_the_corpus(spark):
     assert rows_of(fitted.judge(flooded).where("kept"), "doc_id") == list(zip(range(len(texts))))
 
 
+def test_stuttering_goes_whichever_words_it_repeats(spark):
+    def stuttered(seed: str) -> str:
+        return " ".join(word for word in dict.fromkeys(re.findall(r"\w+", prose(seed, 30))) for _ in range(6))
+
+    mixed = documents(spark, enumerate([*CLEAN, *(stuttered(f"seen {n}") for n in range(12))]))
+    fitted = fit_quality_model(mixed, ids(spark, range(0, len(CLEAN), 2)))
+    unseen = documents(spark, enumerate([stuttered("unseen"), f"ka ka {prose('unseen', 40)}"]))
+    assert rows_of(fitted.judge(unseen), "doc_id", "base_failed", "kept") == [(0, False, False), (1, False, True)]
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     clean = documents(spark, enumerate(CLEAN))
     fitted = fit_quality_model(clean, clean, QualityParams(max_trusted=30))
