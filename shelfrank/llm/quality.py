@@ -19,7 +19,6 @@ SYMBOL = "[#*$%&|<>]"
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+"
 # Weights are whole thousandths of a nat, so that a document's sum is exact and the same on every machine.
 _WEIGHT_UNIT = 1000
-_MAX_COPIED_TEXTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -106,10 +105,9 @@ def fit_quality_model(
 
 
 def _with_shares(documents: DataFrame, work: Workspace) -> DataFrame:
-    """Add each row's ``share`` of its text. Copies too few to move a bucket are left out of the lookup."""
+    """Add each row's ``share`` of its text: one over the number of rows that hold it."""
     key = F.xxhash64("text")
-    noticeable = F.col("count") > max(documents.count() / _MAX_COPIED_TEXTS, 1)
-    copied = work.store(documents.groupBy(key.alias("text_hash")).count().where(noticeable))
+    copied = work.store(documents.groupBy(key.alias("text_hash")).count().where("count > 1"))
     return attach(documents, key, copied).selectExpr(*documents.columns, "1 / coalesce(count, 1) AS share")
 
 

@@ -99,6 +99,15 @@ def test_a_good_text_is_not_rejected_for_making_up_a_third_of_the_corpus(spark):
     assert rows_of(fitted.judge(flooded).where("kept"), "doc_id") == list(zip(range(len(texts))))
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "joined"])
+def test_copies_share_one_count_however_large_the_corpus(spark, corpus, model, broadcast_rows, monkeypatch):
+    monkeypatch.setattr("shelfrank.llm.columns.MAX_BROADCAST_ROWS", broadcast_rows)
+    once, blank = corpus.select("doc_id", "text"), spark.range(10_000, 260_000).selectExpr("id", "''")
+    fitted = fit_quality_model(once.union(once).union(blank), ids(spark, range(0, len(CLEAN), 2)))
+    assert fitted.threshold == pytest.approx(model.threshold)
+    assert fitted.weights == model.weights
+
+
 def test_stuttering_goes_whichever_words_it_repeats(spark):
     def stuttered(seed: str) -> str:
         return " ".join(word for word in dict.fromkeys(re.findall(r"\w+", prose(seed, 30))) for _ in range(6))
