@@ -5,12 +5,12 @@ With the vectors ``y`` of one side fixed, a vector ``x`` of the other side solve
     (YᵀY + λI + Σ (c - 1) y yᵀ) x = Σ c y
 
 where the sums run over its observed pairs and ``c`` is a pair's strength. Tasks exchange these sums as
-*evidence*: the right-hand side, and rows ``W`` with ``WᵀW = Σ (c - 1) y yᵀ``. The rows can be compressed to
-a square matrix, so a task's evidence about a key has bounded size however many pairs the key has.
+*evidence*: the right-hand side, and the matrix ``WᵀW = Σ (c - 1) y yᵀ`` as its rows ``W`` or as its upper triangle,
+whichever takes fewer numbers. So a task's evidence about a key has bounded size however many pairs the key has.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -18,23 +18,13 @@ import pyarrow as pa
 
 from shelfrank.functions.arrays import from_matrix, in_chunks, owners, runs, to_matrix
 
-EVIDENCE_SCHEMA = "key bigint, target array<double>, root binary"
+EVIDENCE_SCHEMA = "key bigint, target array<double>, gram binary"
 SOLUTION_SCHEMA = "key bigint, factors array<double>, explained double, shared_trace double"
 
 _PAIRS_PER_STEP = 1024
 _KEYS_PER_BATCH = 512
 
 
-def compress(rows: np.ndarray) -> np.ndarray:
-    """At most as many rows as columns, with the same Gram matrix as ``rows``."""
-    if len(rows) <= rows.shape[1]:
-        return rows
-    try:
-        return np.linalg.cholesky(rows.T @ rows).T
-    except np.linalg.LinAlgError:
-        return np.linalg.qr(rows, mode="r")
-
-
 def solve_baskets(
     fixed: np.ndarray, regularization: float, sizes: np.ndarray, members: np.ndarray, strengths: np.ndarray
 ) -> np.ndarray:
@@ -83,32 +73,84 @@ def _roots(fixed: np.ndarray, sizes: np.ndarray, members: np.ndarray, strengths:
         yield baskets, fixed.take(members[pairs], axis=0) * scales[pairs], scales[pairs]
 
 
-def evidence_batch(keys: Sequence, targets: Sequence[np.ndarray], roots: Iterable[np.ndarray]) -> pa.RecordBatch:
-    """Rows of ``EVIDENCE_SCHEMA``. Roots travel as raw doubles, which Spark copies instead of converting."""
-    return pa.record_batch(
-        {
-            "key": pa.array(keys, pa.int64()),
-            "target": from_matrix(np.array(targets)),
-            "root": pa.array([root.tobytes() for root in roots], pa.binary()),
-        }
-    )
-
-
-def root_rows(roots: pa.Array) -> np.ndarray:
-    """The entries of the rows of several roots, end to end."""
-    return np.frombuffer(b"".join(roots.to_pylist()))
-
-
-def gather_evidence(
-    keys: np.ndarray, fixed: np.ndarray, partners: np.ndarray, strengths: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """One evidence row per distinct key. Pair i joins ``keys[i]`` with the vector ``fixed[partners[i]]``."""
-    order = np.argsort(keys, kind="stable")
-    (keys, sizes), partners, strengths = np.unique(keys, return_counts=True), partners[order], strengths[order]
-    targets = _weighted_sums(fixed, sizes, partners, strengths)
-    roots = (pair for baskets, rows, _ in _roots(fixed, sizes, partners, strengths) for pair in zip(baskets, rows))
-    while batch := {basket: compress(rows) for basket, rows in islice(roots, _KEYS_PER_BATCH)}:
-        yield evidence_batch(keys[list(batch)], targets[list(batch)], batch.values())
+class GramFormat:
+    """Gram matrices as flat arrays: the upper triangle, or any shorter array of rows end to end."""
+
+    def __init__(self, rank: int):
+        self._rank = rank
+        self._upper = np.flatnonzero(np.triu(np.ones((rank, rank))))
+
+    def plus_rows(self, gram: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The flat form of ``gram + rowsᵀ rows``."""
+        if gram.size + rows.size < self._upper.size:
+            return np.concatenate([gram, rows.ravel()])
+        return self._triangle_of([gram]) + (rows.T @ rows).take(self._upper)
+
+    def total(self, packed: pa.Array) -> np.ndarray:
+        """The sum of a ``gram`` column of evidence, as a square matrix."""
+        upper = np.zeros((self._rank, self._rank))
+        upper.put(self._upper, self._triangle_of([_unpack(gram) for gram in packed.to_pylist()]))
+        return upper + upper.T - np.diag(upper.diagonal())
+
+    def _triangle_of(self, grams: list[np.ndarray]) -> np.ndarray:
+        triangles = [gram for gram in grams if gram.size == self._upper.size]
+        if shorter := [gram for gram in grams if gram.size < self._upper.size]:
+            rows = np.concatenate(shorter).reshape(-1, self._rank)
+            triangles.append((rows.T @ rows).take(self._upper))
+        return sum(triangles[1:], triangles[0])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Raw doubles, which Spark copies instead of converting."""
+    return values.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed)
+
+
+class EvidenceSums:
+    """The evidence that a task has summed per key and not yet sent. ``size`` counts the numbers held."""
+
+    def __init__(self, rank: int):
+        self.size = 0
+        self._format = GramFormat(rank)
+        self._held: dict[int | None, tuple[int, np.ndarray, np.ndarray]] = {}
+
+    def add(self, key: int | None, target: np.ndarray, rows: np.ndarray) -> None:
+        """Add to a key's right-hand side and to its rows ``W``."""
+        if key not in self._held:
+            self._held[key] = 0, np.zeros_like(target), np.empty(0)
+            self.size += target.size
+        count, total, before = self._held[key]
+        gram = self._format.plus_rows(before, rows)
+        self._held[key] = count + len(rows), total + target, gram
+        self.size += gram.size - before.size
+
+    def add_pairs(self, keys: np.ndarray, fixed: np.ndarray, partners: np.ndarray, strengths: np.ndarray) -> None:
+        """Pair i joins ``keys[i]`` with the vector ``fixed[partners[i]]``."""
+        order = np.argsort(keys, kind="stable")
+        (keys, sizes), partners, strengths = np.unique(keys, return_counts=True), partners[order], strengths[order]
+        targets = _weighted_sums(fixed, sizes, partners, strengths)
+        for baskets, stack, _ in _roots(fixed, sizes, partners, strengths):
+            for key, target, rows in zip(keys[baskets].tolist(), targets[baskets], stack):
+                self.add(key, target, rows)
+
+    def release(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
+        """Give up rows of ``EVIDENCE_SCHEMA`` until at most ``keep`` numbers are held.
+
+        The keys with the fewest rows go first, since they gain least from being summed further.
+        """
+        rarest_last = sorted(self._held, key=lambda key: -self._held[key][0]) if self.size > keep else []
+        while self.size > keep:
+            leaving = []
+            while self.size > keep and len(leaving) < _KEYS_PER_BATCH:
+                _, target, gram = self._held.pop(key := rarest_last.pop())
+                self.size -= target.size + gram.size
+                leaving.append((key, target, _pack(gram)))
+            keys, targets, grams = zip(*leaving)
+            columns = pa.array(keys, pa.int64()), from_matrix(np.array(targets)), pa.array(grams, pa.binary())
+            yield pa.record_batch(list(columns), ["key", "target", "gram"])
 
 
 def solve_evidence(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -136,11 +178,11 @@ def solve_evidence(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Ite
 
 
 def _sums_per_batch(batches: Iterable[pa.RecordBatch], rank: int) -> Iterator[tuple]:
+    grams = GramFormat(rank)
     for batch in in_chunks(batches, _PAIRS_PER_STEP):
         keys, targets = batch["key"], to_matrix(batch["target"])
         for run in runs(np.asarray(keys.is_null()), np.asarray(keys.fill_null(0))):
-            rows = root_rows(batch["root"][run]).reshape(-1, rank)
-            yield keys[run.start].as_py(), rows.T @ rows, targets[run].sum(axis=0)
+            yield keys[run.start].as_py(), grams.total(batch["gram"][run]), targets[run].sum(axis=0)
 
 
 def _solution_batch(solutions: list[tuple], shared: np.ndarray) -> pa.RecordBatch:
