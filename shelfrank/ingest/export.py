@@ -17,7 +17,7 @@ def export_csv(rows: DataFrame, path: str) -> Table:
     The result's ``folders()`` names the files' folder and its ``read()`` reads them back with the schema of
     ``rows``. All values survive that, except that empty text comes back as null.
     """
-    export = Table(rows.sparkSession, path, "csv", csv_files.FILE_OPTIONS)
+    export = Table(rows.sparkSession, path, "csv", csv_files.part_options(rows))
     export.replace(rows)
     return export
 
@@ -32,7 +32,7 @@ def export_delivery(spark: SparkSession, tables: Mapping[str, DataFrame], folder
 
     def write(entry: RawFile) -> None:
         fields = _under_field_names(tables[entry.table_name], entry)
-        fields.write.save(f"{draft}/{entry.file_name}", "csv", **csv_files.FILE_OPTIONS)
+        fields.write.save(f"{draft}/{entry.file_name}", "csv", **csv_files.part_options(fields))
 
     with files.drafted(spark, folder) as draft, JobPool(spark) as pool:
         list(pool.map(write, [entry for entry in MANIFEST if entry.table_name in tables]))

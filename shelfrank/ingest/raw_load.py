@@ -84,13 +84,14 @@ def _load(path: str, entry: RawFile, target: Namespace, multiline: bool) -> dict
         lines = csv_files.records(csv_files.scan_lines(target.spark, path), header)
         records = lines.withColumn("fields", csv_files.checked_fields("line_text", columns))
 
-    def store(name: str, rows: DataFrame, struct: str) -> int:
+    def store(name: str, rows: DataFrame) -> int:
         written = Observation()
-        target.store(name, rows.dropna(subset=struct).select(f"{struct}.*").observe(written, F.expr("count(*) AS n")))
+        target.store(name, rows.observe(written, F.expr("count(*) AS n")))
         return written.get["n"]
 
-    fault = "IF(fields IS NULL, struct(file_path, line_text), NULL) AS fault"
-    with cached(records.selectExpr("fields", fault)) as rows:
-        rejected = store(f"{entry.table_name}_rejected", rows, "fault")
-        loaded = store(entry.table_name, rows, "fields")
+    fault = "IF(fields IS NULL, struct(file_path, line_text), NULL) AS _fault"
+    # Spark's cache compresses plain columns, whereas a struct takes several times the size of its text.
+    with cached(records.selectExpr("fields.*", fault)) as rows:
+        rejected = store(f"{entry.table_name}_rejected", rows.where("_fault IS NOT NULL").select("_fault.*"))
+        loaded = store(entry.table_name, rows.where("_fault IS NULL").drop("_fault"))
     return report | {"status": "loaded", "rows_loaded": loaded, "rows_rejected": rejected}

@@ -31,6 +31,11 @@ FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# A file whose records may span lines is read whole by one task, so exports come in parts of about this size.
+PART_BYTES = 16 << 20
+# As long as a timestamp, the longest of the usual values that aren't text.
+_VALUE_BYTES = 26
+
 # For reading lines. Left to itself, Spark would also end a line at a carriage return inside a field.
 LINE_OPTIONS = {"lineSep": "\n"}
 
@@ -38,6 +43,17 @@ LINE_OPTIONS = {"lineSep": "\n"}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
+def part_options(rows: DataFrame) -> dict[str, str]:
+    """``FILE_OPTIONS`` that write ``rows`` in files of about ``PART_BYTES``, going by their mean width."""
+
+    def width(name: str, kind: str) -> Column:
+        column = F.col("`" + name.replace("`", "``") + "`")
+        return F.coalesce(F.octet_length(column), F.lit(0)) if kind == "string" else F.lit(_VALUE_BYTES)
+
+    (mean,) = rows.select(F.avg(sum(width(*column) + 1 for column in rows.dtypes))).first()
+    return FILE_OPTIONS | {"maxRecordsPerFile": str(max(1, int(PART_BYTES / (mean or 1))))}
+
+
 def has_fields(line: str, count: int) -> Column:
     """Whether a line has ``count`` fields, with quotes only around whole fields and doubled inside them."""
     return F.col(line).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")

@@ -118,6 +118,18 @@ def test_any_text_survives_an_export_and_a_load(spark, tmp_path_factory, rows):
     assert rows_of(raw.read("marketing")) == ordered([value or None for value in row] for row in rows)
 
 
+def test_one_large_partition_is_exported_in_parts_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfrank.sources.csv_files.PART_BYTES", 20_000, raising=False)
+    rows = [(f"{n:03d}\n{'ż' * 200}", "Mail", None) for n in range(300)]
+    marketing = table(spark, "campaign string, channel string, discount string", rows).coalesce(1)
+    export_delivery(spark, {"marketing": marketing}, f"{tmp_path}/delivery")
+    single, raw = export_csv(marketing, f"{tmp_path}/single"), Namespace.scratch(spark, "raw")
+    for folder in (f"{tmp_path}/delivery/marketing_data.csv", *single.folders()):
+        assert max(part.stat().st_size for part in Path(folder).glob("*.csv")) < 21_000
+    load_raw_tables(f"{tmp_path}/delivery", raw, [MARKETING_FILE], multiline=True)
+    assert rows_of(raw.read("marketing")) == rows_of(single.read()) == rows
+
+
 def test_malformed_records_that_span_lines_are_quarantined(spark, tmp_path):
     raw = Namespace.scratch(spark, "raw")
     deliver(tmp_path / "marketing_data.csv", MARKETING_FILE.header, '"too\nfew",1', '"two\nlines",Mail,0.1', "1,2,3,4")
