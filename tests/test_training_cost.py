@@ -52,3 +52,8 @@ def test_a_sweep_needs_no_more_memory_for_more_users():
 def test_a_batch_of_long_baskets_is_cut_into_blocks():
     few, many = (peak_bytes(solver_for(400).evidence(baskets(1, n, 400), 1, 1)) for n in (2_000, 8_000))
     assert many < 1.2 * few
+
+
+def test_reading_the_fitted_users_needs_no_more_memory_for_more_users():
+    few, many = (peak_bytes(solver_for(5).users(baskets(n, 10_000, 3))) for n in (6, 24))
+    assert many < 1.2 * few
