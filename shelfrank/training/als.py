@@ -26,11 +26,12 @@ class AlsParams:
 DEFAULT_PARAMS = AlsParams()
 
 
-def fit(pairs: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> Model:
+def fit(pairs: DataFrame, params: AlsParams = DEFAULT_PARAMS, at_once: int = 1) -> Model:
     """A model of ``pairs`` (user_id, product_id, strength), in which a product's code is its id.
 
     The products start from pseudo-random entries of mean 0 and variance 1. A tiny start gives about the same
     scores, but lets weak directions weigh as much as strong ones in the product vectors, which blurs their cosines.
+    ``at_once`` is the number of fits that run side by side, and so share the cluster's cores.
     """
     pairs = pairs.withColumnRenamed("product_id", "product_code")
     draw = f"sqrt(3) * xxhash64({params.seed:d}, product_code, axis) / pow(2, 63)"
@@ -39,7 +40,7 @@ def fit(pairs: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> Model:
         .distinct()
         .selectExpr("product_code", f"transform(sequence(1, {params.factors:d}), axis -> {draw}) AS factors")
     )
-    factorization = start_factorization(pairs, start, params.regularization)
+    factorization = start_factorization(pairs, start, params.regularization, at_once=at_once)
     for _ in range(params.iterations):
         factorization.sweep()
     return Model(factorization.users(), factorization.products().selectExpr("*", "product_code AS product_id"))

@@ -75,8 +75,8 @@ class ParameterSearch:
             self._runs = [Run.named(f"search {content}", self._name, params) for params in self._grid]
             finished = {row.run_id for row in self._finished().select("run_id").collect()}
             sizes = {"n_train": n_train, "n_held_out": n_held_out}
-            open_runs = (run for run in self._runs if run.run_id not in finished)
-            list(pool.map(lambda run: self._try_setting(run, pairs, sizes), open_runs))
+            open_runs = [run for run in self._runs if run.run_id not in finished]
+            list(pool.map(lambda run: self._try_setting(run, pairs, sizes, min(at_once, len(open_runs))), open_runs))
         return self.results()
 
     def results(self) -> DataFrame:
@@ -93,9 +93,9 @@ class ParameterSearch:
         """The stored model of the best setting."""
         return self._registry.load(self._best_run_id())
 
-    def _try_setting(self, run: Run, pairs: DataFrame, sizes: dict[str, int]) -> None:
+    def _try_setting(self, run: Run, pairs: DataFrame, sizes: dict[str, int], at_once: int) -> None:
         with self._registry.recording(run):
-            model = self._registry.save_model(run.run_id, fit(pairs.where("NOT is_held_out"), run.params))
+            model = self._registry.save_model(run.run_id, fit(pairs.where("NOT is_held_out"), run.params, at_once))
             quality = ranking_metrics(with_targets(model.listed_ids(), pairs.where("is_held_out"))).first().asDict()
             run.metrics = sizes | {name: value or 0.0 for name, value in quality.items()}
 

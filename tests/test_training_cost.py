@@ -9,6 +9,7 @@ import pytest
 
 from shelfrank.functions.arrays import from_matrix
 from shelfrank.operators import factorization
+from shelfrank.session import configured
 from tests import brute_force
 from tests.helpers import rows_of, table
 
@@ -57,3 +58,19 @@ def test_a_batch_of_long_baskets_is_cut_into_blocks():
 def test_reading_the_fitted_users_needs_no_more_memory_for_more_users():
     few, many = (peak_bytes(solver_for(5).users(baskets(n, 10_000, 3))) for n in (6, 24))
     assert many < 1.2 * few
+
+
+@pytest.mark.parametrize("at_once", [1, 4])
+def test_a_sweep_sends_summaries_for_its_share_of_the_cores_only(spark, at_once, monkeypatch):
+    cores, sent = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0)
+    evidence = factorization._UserSolver.evidence
+
+    def counted(*arguments):
+        sent.add(1)
+        return evidence(*arguments)
+
+    monkeypatch.setattr(factorization._UserSolver, "evidence", counted)
+    monkeypatch.setattr(factorization, "MAX_PAIRS_PER_TASK", 20)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        started(spark, np.full((30 * cores, 2), 2), np.eye(2), at_once=at_once).sweep()
+    assert sent.value == min(cores, 1 + cores // at_once)
