@@ -74,3 +74,17 @@ def test_a_sweep_sends_summaries_for_its_share_of_the_cores_only(spark, at_once,
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         started(spark, np.full((30 * cores, 2), 2), np.eye(2), at_once=at_once).sweep()
     assert sent.value == min(cores, 1 + cores // at_once)
+
+
+@pytest.mark.parametrize("held", [0, 100, 10_000])
+def test_evidence_that_is_sent_early_gives_the_same_vectors(spark, held, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_HELD_EVIDENCE", held)
+    monkeypatch.setattr(factorization, "MAX_PAIRS_PER_BLOCK", 10)
+    draw = np.random.default_rng(1)
+    strengths, products = draw.integers(1, 4, (60, 12)) * (draw.random((60, 12)) < 0.3), draw.normal(size=(12, 5))
+    strengths[0], strengths[:, 0] = 500, 2
+    fitting = started(spark, strengths, products)
+    for _ in range(2):
+        _, products, loss = brute_force.sweep(strengths, products, 0.1)
+        assert fitting.sweep() == pytest.approx(loss, rel=1e-9)
+    assert np.array([vector for _, vector in rows_of(fitting.products())]) == pytest.approx(products, abs=1e-9)
