@@ -23,6 +23,9 @@ SOLUTION_SCHEMA = "key bigint, factors array<double>, explained double, shared_t
 
 _PAIRS_PER_STEP = 1024
 _KEYS_PER_BATCH = 512
+_INT48 = np.dtype([("low", "<u2"), ("high", "<i4")])
+_MAX_INT48 = (1 << 47) - 1
+_SMALLEST_UNIT = np.finfo(np.float64).tiny
 
 
 def solve_baskets(
@@ -101,12 +104,19 @@ class GramFormat:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Raw doubles, which Spark copies instead of converting."""
-    return values.tobytes()
+    """One unit, then each value as a 48-bit multiple of it, since a matrix needs no exponent per entry.
+
+    The error is below 4e-15 of the largest entry, about what summing the doubles in another order changes.
+    """
+    unit = max(np.abs(values).max(initial=0) / _MAX_INT48, _SMALLEST_UNIT)
+    whole, parts = np.rint(values / unit).astype(np.int64), np.empty(len(values), _INT48)
+    parts["low"], parts["high"] = whole & 0xFFFF, whole >> 16
+    return unit.tobytes() + parts.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed)
+    unit, parts = np.frombuffer(packed, count=1), np.frombuffer(packed, _INT48, offset=8)
+    return (parts["high"] * 65536.0 + parts["low"]) * unit
 
 
 class EvidenceSums:

@@ -88,3 +88,9 @@ def test_evidence_that_is_sent_early_gives_the_same_vectors(spark, held, monkeyp
         _, products, loss = brute_force.sweep(strengths, products, 0.1)
         assert fitting.sweep() == pytest.approx(loss, rel=1e-9)
     assert np.array([vector for _, vector in rows_of(fitting.products())]) == pytest.approx(products, abs=1e-9)
+
+
+def test_a_task_sends_six_bytes_per_distinct_entry_of_a_product_however_many_users_it_has():
+    sent = pa.Table.from_batches(solver_for(1).evidence(baskets(30, 10_000, 1), 1, 1)).drop_null()
+    assert sent.num_rows == 1
+    assert sent.nbytes < 6 * RANK * (RANK + 1) / 2 + 8 * RANK + 64
