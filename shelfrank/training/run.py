@@ -70,7 +70,8 @@ def _whole_model(fitted: Model, matrix: InteractionMatrix, factors: int) -> Mode
     vector = F.expr(f"coalesce(factors, array_repeat(0F, {factors}))")
     everyone = per_user(matrix.cells(), "sort_array(collect_list(product_code)) AS seen_codes")
     # The planner can't tell how large freshly solved vectors are, and must not broadcast them.
-    users = everyone.join(fitted.users.drop("seen_codes").hint("merge"), "user_id", "left")
+    # They are shuffled at the width at which they will be stored.
+    users = everyone.join(fitted.narrowed().users.drop("seen_codes").hint("merge"), "user_id", "left")
     products = matrix.codes("product").join(fitted.products.drop("product_code"), "product_id", "left")
     return Model(users.withColumn("factors", vector), products.withColumn("factors", vector))
 

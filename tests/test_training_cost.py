@@ -10,6 +10,9 @@ import pytest
 from shelfrank.functions.arrays import from_matrix
 from shelfrank.operators import factorization
 from shelfrank.session import configured
+from shelfrank.training.matrix import InteractionMatrix
+from shelfrank.training.model import Model
+from shelfrank.training.run import _whole_model
 from tests import brute_force
 from tests.helpers import rows_of, table
 
@@ -94,3 +97,13 @@ def test_a_task_sends_six_bytes_per_distinct_entry_of_a_product_however_many_use
     sent = pa.Table.from_batches(solver_for(1).evidence(baskets(30, 10_000, 1), 1, 1)).drop_null()
     assert sent.num_rows == 1
     assert sent.nbytes < 6 * RANK * (RANK + 1) / 2 + 8 * RANK + 64
+
+
+def test_user_vectors_are_narrowed_before_they_are_joined_and_are_stored_the_same(spark, tmp_path):
+    matrix = InteractionMatrix(spark, str(tmp_path))
+    matrix.write(table(spark, "user_id bigint, product_id bigint, strength bigint", [(n, 7, 1) for n in range(3)]))
+    users = table(spark, "user_id bigint, factors array<double>", [(0, [0.1, -1 / 3]), (1, [3e-90, -1e-90])])
+    fitted = Model(users, table(spark, "product_id bigint, factors array<double>", [(7, [1.0, 2.0])]))
+    whole = _whole_model(fitted, matrix, 2)
+    assert dict(whole.users.dtypes)["factors"] == "array<float>"
+    assert rows_of(whole.narrowed().users, "user_id", "factors") == [*rows_of(fitted.narrowed().users), (2, [0, 0])]
