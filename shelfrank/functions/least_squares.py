@@ -16,38 +16,45 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.functions.arrays import from_matrix, in_chunks, owners, runs, to_matrix
+from shelfrank.functions.arrays import from_matrix, in_chunks, owners, places_in_runs, runs, to_matrix
 
 EVIDENCE_SCHEMA = "key bigint, target array<double>, gram binary"
 SOLUTION_SCHEMA = "key bigint, factors array<double>, explained double, shared_trace double"
 
 _PAIRS_PER_STEP = 1024
-_KEYS_PER_BATCH = 512
+_VECTORS_PER_STEP = 1024
+_KEYS_PER_BATCH = 64
 _INT48 = np.dtype([("low", "<u2"), ("high", "<i4")])
 _MAX_INT48 = (1 << 47) - 1
 _SMALLEST_UNIT = np.finfo(np.float64).tiny
 
 
-def solve_baskets(
-    fixed: np.ndarray, regularization: float, sizes: np.ndarray, members: np.ndarray, strengths: np.ndarray
-) -> np.ndarray:
-    """The exact vector of each basket: ``sizes`` consecutive ``members``, which are rows of ``fixed``.
+class BasketSolver:
+    """Finds the exact vectors of baskets whose members are rows of ``fixed``.
 
     After whitening by the shared ``YᵀY + λI``, a basket whose strengths are all 1 is solved by the sum of its
     members. Its n stronger members correct that sum through an n-by-n system (the Woodbury identity).
     """
-    rank = fixed.shape[1]
-    whitener = np.linalg.inv(np.linalg.cholesky(fixed.T @ fixed + regularization * np.eye(rank)))
-    whitened = fixed @ whitener.T
-    solved = _weighted_sums(whitened, sizes, members, np.ones_like(strengths))
-    for baskets, rows, scales in _roots(whitened, sizes, members, strengths):
-        columns, plain, count = rows.transpose(0, 2, 1), solved[baskets, :, None], rows.shape[1]
-        if count < rank:
-            vectors = plain + columns @ np.linalg.solve(rows @ columns + np.eye(count), scales - rows @ plain)
-        else:
-            vectors = np.linalg.solve(columns @ rows + np.eye(rank), plain + columns @ scales)
-        solved[baskets] = vectors[..., 0]
-    return solved @ whitener
+
+    def __init__(self, fixed: np.ndarray, regularization: float):
+        self._whitener = np.linalg.inv(np.linalg.cholesky(fixed.T @ fixed + regularization * np.eye(fixed.shape[1])))
+        self._whitened = fixed @ self._whitener.T
+
+    def solve(self, sizes: np.ndarray, members: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+        """The vector of each basket of ``sizes`` consecutive ``members``."""
+        rank = len(self._whitener)
+        solved = _weighted_sums(self._whitened, sizes, members, np.ones_like(strengths))
+        for baskets, rows, scales in _roots(self._whitened, sizes, members, strengths):
+            columns, plain, count = rows.transpose(0, 2, 1), solved[baskets, :, None], rows.shape[1]
+            if count < rank:
+                vectors = plain + columns @ np.linalg.solve(rows @ columns + np.eye(count), scales - rows @ plain)
+            else:
+                vectors = np.linalg.solve(columns @ rows + np.eye(rank), plain + columns @ scales)
+            solved[baskets] = vectors[..., 0]
+        # A slice at a time, so that the vectors are never held twice.
+        for part in np.array_split(solved, 1 + len(solved) // _VECTORS_PER_STEP):
+            part[:] = part @ self._whitener
+        return solved
 
 
 def _equally_long(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -84,10 +91,12 @@ class GramFormat:
         self._upper = np.flatnonzero(np.triu(np.ones((rank, rank))))
 
     def plus_rows(self, gram: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The flat form of ``gram + rowsᵀ rows``."""
+        """The flat form of ``gram + rowsᵀ rows``. A triangle is updated in place."""
         if gram.size + rows.size < self._upper.size:
             return np.concatenate([gram, rows.ravel()])
-        return self._triangle_of([gram]) + (rows.T @ rows).take(self._upper)
+        triangle = self._triangle_of([gram])
+        triangle += (rows.T @ rows).take(self._upper)
+        return triangle
 
     def total(self, packed: pa.Array) -> np.ndarray:
         """The sum of a ``gram`` column of evidence, as a square matrix."""
@@ -140,7 +149,10 @@ class EvidenceSums:
     def add_pairs(self, keys: np.ndarray, fixed: np.ndarray, partners: np.ndarray, strengths: np.ndarray) -> None:
         """Pair i joins ``keys[i]`` with the vector ``fixed[partners[i]]``."""
         order = np.argsort(keys, kind="stable")
-        (keys, sizes), partners, strengths = np.unique(keys, return_counts=True), partners[order], strengths[order]
+        keys, partners, strengths = keys[order], partners[order], strengths[order]
+        # A best seller is added in pieces, since gathering all of its partners would copy most of ``fixed``.
+        starts = np.flatnonzero(places_in_runs(keys) % _VECTORS_PER_STEP == 0)
+        keys, sizes = keys[starts], np.diff(starts, append=len(keys))
         targets = _weighted_sums(fixed, sizes, partners, strengths)
         for baskets, stack, _ in _roots(fixed, sizes, partners, strengths):
             for key, target, rows in zip(keys[baskets].tolist(), targets[baskets], stack):

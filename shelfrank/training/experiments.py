@@ -26,7 +26,8 @@ def holdout_recommendations(events: DataFrame, params: AlsParams = DEFAULT_PARAM
 def holdout_metrics(events: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
     """Every ranking metric, on the held-out pairs, of a model fitted without them."""
     pairs = materialize(with_holdout(pair_strengths(events), seed=params.seed))
-    judged = with_targets(fit(pairs.where("NOT is_held_out"), params).listed_ids(), pairs.where("is_held_out"))
+    model = fit(pairs.where("NOT is_held_out"), params).materialized()
+    judged = with_targets(model.listed_ids(), pairs.where("is_held_out"))
     return ranking_metrics(judged, catalog_size=pairs.select("product_id").distinct().count())
 
 

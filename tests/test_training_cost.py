@@ -1,6 +1,7 @@
 """Training holds and sends a bounded amount per task, and loses nothing by that."""
 
 import tracemalloc
+from datetime import datetime
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,6 +11,8 @@ import pytest
 from shelfrank.functions.arrays import from_matrix
 from shelfrank.operators import factorization
 from shelfrank.session import configured
+from shelfrank.training import experiments
+from shelfrank.training.als import AlsParams
 from shelfrank.training.matrix import InteractionMatrix
 from shelfrank.training.model import Model
 from shelfrank.training.run import _whole_model
@@ -17,6 +20,7 @@ from tests import brute_force
 from tests.helpers import rows_of, table
 
 RANK = 64
+QUICK = AlsParams(factors=3, iterations=1)
 
 
 def solver_for(catalog: int):
@@ -48,6 +52,18 @@ def started(spark, strengths, products, **options):
     return factorization.start_factorization(pairs, start, 0.1, **options)
 
 
+def visits(spark):
+    """Twelve users who each touch five of nine products, one a day."""
+    rows = [(user, (user + 2 * day) % 9, datetime(2024, 1, day)) for user in range(12) for day in range(1, 6)]
+    return table(spark, "user_id bigint, product_id bigint, event_timestamp timestamp_ntz", rows)
+
+
+def python_steps(rows, capsys) -> int:
+    """The steps of a plan that each take a Python worker of their own."""
+    rows.explain()
+    return capsys.readouterr().out.count("MapInArrow")
+
+
 def test_a_sweep_needs_no_more_memory_for_more_users():
     few, many = (peak_bytes(solver_for(5).evidence(baskets(n, 10_000, 3), 1, 1)) for n in (6, 24))
     assert many < 1.2 * few
@@ -107,3 +123,30 @@ def test_user_vectors_are_narrowed_before_they_are_joined_and_are_stored_the_sam
     whole = _whole_model(fitted, matrix, 2)
     assert dict(whole.users.dtypes)["factors"] == "array<float>"
     assert rows_of(whole.narrowed().users, "user_id", "factors") == [*rows_of(fitted.narrowed().users), (2, [0, 0])]
+
+
+def test_a_sweep_holds_the_vectors_of_one_block_once():
+    one_block = 8 * RANK * factorization.MAX_USERS_PER_BLOCK
+    assert peak_bytes(solver_for(5).evidence(baskets(6, 10_000, 3), 1, 1)) < 2 * one_block
+
+
+@pytest.mark.parametrize("batches, users", [(1, 36), (4, 9), (36, 1)])
+@pytest.mark.parametrize("size, expected", [(2, [10, 10, 10, 6]), (4, [8, 8, 8, 8, 4]), (31, [1] * 36)])
+def test_a_block_ends_with_the_basket_that_fills_it(batches, users, size, expected, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_USERS_PER_BLOCK", 10)
+    monkeypatch.setattr(factorization, "MAX_PAIRS_PER_BLOCK", 30)
+    blocks = list(factorization._blocks(baskets(batches, users, size)))
+    assert [block.num_rows for block in blocks] == expected
+    assert pa.concat_tables(blocks) == pa.Table.from_batches(baskets(1, 36, size))
+
+
+def test_evidence_leaves_a_task_in_small_batches():
+    (batch,) = baskets(1, 40, 600)
+    strong = batch.set_column(2, "strengths", from_matrix(np.full((40, 600), 2.0)))
+    sent = list(solver_for(600).evidence([strong], 1, 1))
+    assert sum(batch.num_rows for batch in sent) == 601
+    assert max(batch.nbytes for batch in sent) < 1 << 20
+
+
+def test_held_out_metrics_take_one_python_worker_per_task(spark, capsys):
+    assert python_steps(experiments.holdout_metrics(visits(spark), QUICK), capsys) == 1
