@@ -21,6 +21,7 @@ from tests.helpers import rows_of, table
 
 RANK = 64
 QUICK = AlsParams(factors=3, iterations=1)
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def solver_for(catalog: int):
@@ -150,3 +151,36 @@ def test_evidence_leaves_a_task_in_small_batches():
 
 def test_held_out_metrics_take_one_python_worker_per_task(spark, capsys):
     assert python_steps(experiments.holdout_metrics(visits(spark), QUICK), capsys) == 1
+
+
+@pytest.fixture
+def no_batch_size(spark):
+    with configured(spark, {BATCH_BYTES: "64m"}):
+        spark.conf.unset(BATCH_BYTES)
+        yield
+
+
+def test_a_sweep_reaches_python_in_small_batches(spark, no_batch_size, monkeypatch):
+    total, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def weighed(batch):
+        total.add(batch.nbytes)
+        large.add(int(batch.nbytes > 2 << 20))
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    started(spark, np.full((33, 300), 2), np.random.default_rng(2).normal(size=(300, RANK))).sweep()
+    assert total.value > 3 << 20
+    assert large.value == 0
+    assert spark.conf.get(BATCH_BYTES, None) is None
+
+
+def test_a_batch_size_that_the_session_chose_is_kept(spark):
+    with configured(spark, {BATCH_BYTES: "5m"}):
+        started(spark, np.full((3, 2), 2), np.eye(2)).sweep()
+        assert spark.conf.get(BATCH_BYTES) == "5m"
