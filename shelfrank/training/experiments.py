@@ -20,7 +20,8 @@ from shelfrank.training.registry import Registry, Run
 def holdout_recommendations(events: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
     """The lists of a model fitted without the held-out pairs, with ``is_hit`` where it found one of them."""
     pairs = materialize(with_holdout(pair_strengths(events), seed=params.seed))
-    return mark_hits(fit(pairs.where("NOT is_held_out"), params).recommend(), pairs.where("is_held_out"))
+    model = fit(pairs.where("NOT is_held_out"), params).materialized()
+    return mark_hits(model.recommend(), pairs.where("is_held_out"))
 
 
 def holdout_metrics(events: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
@@ -35,7 +36,7 @@ def time_backtest(events: DataFrame, cutoff: datetime, params: AlsParams = DEFAU
     """The lists of a model fitted on staged events before ``cutoff``, with ``is_hit`` where they came true."""
     past = materialize(pair_strengths(events.where(f"event_timestamp < {timestamp(cutoff)}")))
     future = links(events.where(f"event_timestamp >= {timestamp(cutoff)}"))
-    return mark_hits(fit(past, params).recommend(), future)
+    return mark_hits(fit(past, params).materialized().recommend(), future)
 
 
 def labelled_factors(events: DataFrame, products: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:

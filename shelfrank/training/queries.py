@@ -104,7 +104,7 @@ def als_factor_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for the users who became active after the served model was trained."""
     shop = Shop(spark, data_dir)
-    return fold_in(ModelStore(shop).served(), pair_strengths(shop.events)).recommend()
+    return fold_in(ModelStore(shop).served(), pair_strengths(shop.events)).materialized().recommend()
 
 
 def als_continue_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ import pytest
 from shelfrank.functions.arrays import from_matrix
 from shelfrank.operators import factorization
 from shelfrank.session import configured
-from shelfrank.training import experiments
-from shelfrank.training.als import AlsParams
+from shelfrank.training import experiments, queries
+from shelfrank.training.als import AlsParams, fit
+from shelfrank.training.interactions import pair_strengths, with_holdout
 from shelfrank.training.matrix import InteractionMatrix
 from shelfrank.training.model import Model
 from shelfrank.training.run import _whole_model
@@ -184,3 +185,18 @@ def test_a_batch_size_that_the_session_chose_is_kept(spark):
     with configured(spark, {BATCH_BYTES: "5m"}):
         started(spark, np.full((3, 2), 2), np.eye(2)).sweep()
         assert spark.conf.get(BATCH_BYTES) == "5m"
+
+
+def test_held_out_lists_take_one_python_worker_per_task_and_equal_the_fitted_models(spark, capsys):
+    lists = experiments.holdout_recommendations(visits(spark), QUICK)
+    assert python_steps(lists, capsys) == 1
+    fitted = fit(with_holdout(pair_strengths(visits(spark))).where("NOT is_held_out"), QUICK)
+    assert np.array(rows_of(lists.drop("is_hit"))) == pytest.approx(np.array(rows_of(fitted.recommend())), abs=1e-12)
+
+
+def test_backtest_lists_take_one_python_worker_per_task(spark, capsys):
+    assert python_steps(experiments.time_backtest(visits(spark), datetime(2024, 1, 4), QUICK), capsys) == 1
+
+
+def test_lists_for_newcomers_take_one_python_worker_per_task(spark, odd_shop, capsys):
+    assert python_steps(queries.als_fold_in(spark, odd_shop), capsys) == 1
