@@ -13,6 +13,7 @@ from shelfrank.llm.packing import pack_documents
 from shelfrank.llm.quality import QualityModel, fit_quality_model
 from shelfrank.llm.tokenizer import tokenizer_file
 from shelfrank.llm.url_filter import ALLOW, BLOCK
+from shelfrank.sources.scratch import limit_read_buffers
 
 RECORD_TOKENIZER, RECORD_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
@@ -34,26 +35,31 @@ def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> Q
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents without letters, and those far from every language that the documents are labelled with."""
+    limit_read_buffers(spark)
     return fit_language_model(documents).predict(_wrapped(documents)).where("NOT rejected").select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that fail the basic rules or score far below trusted text."""
+    limit_read_buffers(spark)
     return quality_model(spark, documents, data_dir).judge(_wrapped(documents)).where("kept").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
+    limit_read_buffers(spark)
     return drop_near_duplicates(documents)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights. Copies keep their ``doc_id``."""
+    limit_read_buffers(spark)
     return mix(documents, SOURCE_WEIGHTS, MIX)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of a document, with its ``tokens``, their CRC-32, and its place in a sequence."""
+    limit_read_buffers(spark)
     pieces = pack_documents(documents, tokenizer_file(SEQUENCE_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     columns = ("doc_id", "piece", "start", "length", "crc32(tokens) AS ids_crc32", "sequence_id", "offset", "tokens")
     return pieces.selectExpr(*columns)

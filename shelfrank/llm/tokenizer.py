@@ -3,7 +3,8 @@
 import json
 import os
 import re
-from itertools import chain, compress
+from array import array
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfrank.llm.batches import binary_array, bounds_of, limit_batch_bytes, text_bytes
+from shelfrank.llm.batches import binary_array, limit_batch_bytes, text_bytes
 
 # How token ids are held in binary columns.
 TOKEN = np.dtype("<u4")
 
 CACHE_BYTES = 40 << 20
+_CACHE_PART_BYTES = 1 << 20
+_CACHED = pa.schema({"word": pa.binary(), "ids": pa.large_list(pa.uint32())})
 
 # Settings under which no token reaches from a word into the white space or the sentence mark that follows it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -82,8 +85,7 @@ class Encoder:
         self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False)
         knows_separator = any(_SEPARATOR_SPELLING in token for token in self._separator.tokens[-1:])
         self.wordwise = knows_separator and _treats_words_independently(json.loads(definition))
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._cache_parts: list[pa.RecordBatch] = []
         self._reused = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,30 +95,39 @@ class Encoder:
         data, text_bounds = text_bytes(texts)
         word_bounds = _word_bounds(data, text_bounds)
         words = binary_array(data, word_bounds).dictionary_encode()
-        slots = self._slots_of(words.dictionary)
-        encoded = self._ids.take(slots).take(words.indices)
+        encoded = self._ids_of(words.dictionary).take(words.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         return encoded.values.to_numpy(), bounds
 
-    def _slots_of(self, distinct_words: pa.Array) -> np.ndarray:
-        """Where each word's ids are in the cache, after adding the words that it lacks."""
-        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
+        """Each word's ids. The words that the cache lacks are encoded and added to it."""
+        while sum(part.nbytes for part in self._cache_parts) > CACHE_BYTES:
             self._evict()
-        places = pc.index_in(self._words, distinct_words)
-        known = pc.indices_nonzero(places.is_valid()).to_numpy()
+        cache = pa.Table.from_batches(self._cache_parts, _CACHED)
+        places = pc.index_in(cache["word"], distinct_words)
+        asked_for, known = places.is_valid(), places.drop_null().to_numpy()
         slots = np.full(len(distinct_words), -1)
-        slots[places.drop_null().to_numpy()], self._reused[known] = known, True
+        slots[known] = np.arange(len(known))
         new = distinct_words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.cast(pa.string()))])
-        self._words = pa.concat_arrays([self._words, new])
-        self._reused = np.pad(self._reused, (0, len(new)))
-        return slots
+        slots[slots < 0] = len(known) + np.arange(len(new))
+        new_ids = self._encode_words(new.cast(pa.string()))
+        self._remember(pa.record_batch([new, new_ids], schema=_CACHED))
+        self._reused = np.pad(self._reused | asked_for.to_numpy(), (0, len(new)))
+        return pa.concat_arrays([*cache["ids"].filter(asked_for).chunks, new_ids]).take(slots)
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        """Add to the cache without copying it. Only a small last part is rewritten, so that the parts stay few."""
+        if self._cache_parts and self._cache_parts[-1].nbytes < _CACHE_PART_BYTES:
+            entries = pa.concat_batches([self._cache_parts.pop(), entries])
+        self._cache_parts.append(entries)
 
     def _evict(self) -> None:
-        """Keep only the words that were asked for again since the last eviction."""
-        self._words, self._ids = self._words.filter(self._reused), self._ids.filter(self._reused)
-        self._reused = np.zeros(len(self._words), bool)
+        """Keep only the words that were asked for again since the last eviction, letting go of one part at a time."""
+        parts, reused, self._cache_parts = self._cache_parts, self._reused, []
+        self._reused = np.zeros(reused.sum(), bool)
+        while parts:
+            kept, reused = np.split(reused, [len(parts[0])])
+            self._remember(parts.pop(0).filter(kept))
 
     def _encode_words(self, texts: pa.Array) -> pa.Array:
         """Encode most words many per call, since a call costs more than a word."""
@@ -134,9 +145,11 @@ class Encoder:
         return encoded.take(np.where(joinable, np.cumsum(joinable), len(joined) + np.cumsum(~joinable)) - 1)
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return np.fromiter(chain.from_iterable(ids), TOKEN, bounds[-1]), bounds
+        ids, bounds = array("I"), [0]
+        for text in texts:
+            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return np.asarray(ids, TOKEN), np.array(bounds, np.int64)
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
